@@ -26,7 +26,11 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     holdings = _shared_holdings(customers, "source_system")
     components = connected_components(_edges(holdings))
     members = summarize(holdings, ["customer_id", "source_system"], node="min(node)")
-    members = stash(members.join(components, "node").drop("node"))
+    members = stash(
+        members.join(components, "node", "left").selectExpr(
+            "customer_id", "source_system", "coalesce(component, node) AS component"
+        )
+    )
     clusters = summarize(
         members,
         ["component"],
