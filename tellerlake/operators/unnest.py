@@ -30,17 +30,15 @@ def customer_records(
         keep_empty: give a document without customers one row with a null `customer`.
     """
     shape = _struct({"bank": "string", CUSTOMER.array: _array_shape(CUSTOMER, columns)})
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return (
-        with_parsed_json(documents, "json_data", "document", shape)
-        .selectExpr(
-            "id AS document_id", "* EXCEPT (id, json_data, is_json)", "document.bank AS bank_name"
-        )
-        .selectExpr(
-            "* EXCEPT (document)",
-            f"{explode}(document.{CUSTOMER.array}) AS ({CUSTOMER.position}, {CUSTOMER.name})",
-        )
+    parsed = with_parsed_json(documents, "json_data", "document", shape).selectExpr(
+        "id AS document_id", "* EXCEPT (id, json_data, is_json)", "document.bank AS bank_name"
+    )
+    # For an inner explode Spark would add a filter on the array, and parse again to evaluate it.
+    records = parsed.selectExpr(
+        "* EXCEPT (document)",
+        f"posexplode_outer(document.{CUSTOMER.array}) AS ({CUSTOMER.position}, {CUSTOMER.name})",
     )
+    return records if keep_empty else records.where(f"{CUSTOMER.position} IS NOT NULL")
 
 
 def elements(records: DataFrame, entity: Entity, inherit: Collection[str] = ()) -> DataFrame:

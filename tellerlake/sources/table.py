@@ -162,5 +162,5 @@ class Table:
         if not self.spec.cluster_by:
             return rows
         # The key comes second so that one very frequent value still spreads over several files.
-        order = [*self.spec.cluster_by, *(self.spec.key or [F.xxhash64("*")])]
+        order = [*self.spec.cluster_by, *(self.spec.key or [F.xxhash64(*self.spec.names)])]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)

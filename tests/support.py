@@ -2,8 +2,9 @@
 
 import json
 import math
+import os
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -48,6 +49,16 @@ def add_part(folder, spec, rows):
     (table / f".{name}").rename(table / name)
 
 
+def put_file(path, text, modified_at):
+    """Let a file appear at once, complete and with the given time."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    hidden.write_text(text, encoding="utf-8")
+    seconds = modified_at.replace(tzinfo=UTC).timestamp()
+    os.utime(hidden, (seconds, seconds))
+    hidden.replace(path)
+
+
 def input_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

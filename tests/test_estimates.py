@@ -17,7 +17,7 @@ from tellerlake.plans.inputs import star_of
 from tellerlake.schema.fields import CUSTOMER, TRANSACTION
 from tellerlake.schema.tables import snapshot_spec
 from tests.brute_force import greatest_per_group
-from tests.support import assert_same_rows, day, frame, input_rows, rows_of
+from tests.support import assert_same_rows, frame, input_rows, rows_of
 
 
 def current(data_dir, name):
