@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tellerlake.functions.literals import timestamp_literal
 from tellerlake.layers.refresh import utc_now
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.constraints import with_surrogate_id
@@ -18,7 +19,7 @@ from tellerlake.operators.merge import append_new
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
 from tellerlake.session import run_concurrently
 from tellerlake.sources.json_files import BAD_ARCHIVE, STRICT_JSON, JsonFormat, read_documents
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -74,13 +75,13 @@ def load_files(
     if log.exists():
         done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
         files = drop_known(files, done.select(*FILE_KEY))
-    with cached(read_documents(files, json_format)) as documents:
+    with staged(read_documents(files, json_format), large_values=True) as documents:
         return load_documents(warehouse, documents, now)
 
 
 def load_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> int:
     """Store the result of `read_documents`, and return the number of documents added."""
-    load_time = f"TIMESTAMP_NTZ '{(now or utc_now()).isoformat()}'"
+    load_time = timestamp_literal(now or utc_now())
     rejected = documents.where("reject_reason IS NOT NULL")
     added, _ = run_concurrently(
         warehouse.spark,

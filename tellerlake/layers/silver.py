@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerlake.layers.bronze import ADOPTED_BATCH
 from tellerlake.layers.refresh import Backlog, Refresh, backlog, run_refreshes
-from tellerlake.operators.joins import broadcast_if_small
-from tellerlake.operators.ranking import latest_per_key
+from tellerlake.operators.aggregates import summarize
+from tellerlake.operators.joins import fits_broadcast
+from tellerlake.operators.parsing import spread_out
 from tellerlake.operators.unnest import customer_records, elements, typed_columns
 from tellerlake.schema.fields import ENTITIES, Entity
 from tellerlake.schema.tables import BRONZE, entity_columns, silver_spec
-from tellerlake.sources.scratch import staged
+from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -23,11 +25,21 @@ from tellerlake.sources.warehouse import Warehouse
 def keep_latest(documents: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the document with the greatest (`order`, id) of each group.
 
-    The choice is made on the audit columns alone, and while the chosen ids can be broadcast the
-    documents themselves are not shuffled.
+    The choice is made on the audit columns alone. Few groups have more than one document, and
+    while those can be broadcast the documents are filtered where they are read.
     """
-    chosen = latest_per_key(documents.drop("json_data"), per, [*order, "id"]).select("id")
-    return documents.join(broadcast_if_small(chosen), "id", "left_semi")
+    group = f"struct({', '.join(per)})"
+    groups = summarize(
+        documents,
+        [F.expr(f"{group} AS _group")],
+        _documents="count(*)",
+        _kept=f"max(struct({', '.join(order)}, id)).id",
+    )
+    contested = groups.where("_documents > 1")
+    if fits_broadcast(contested):
+        displaced = F.expr(f"{group} = _group AND id != _kept")
+        return spread_out(documents).join(F.broadcast(contested), displaced, "left_anti")
+    return documents.join(groups, F.expr("id = _kept"), "left_semi")
 
 
 def without_reloads(documents: DataFrame) -> DataFrame:
@@ -41,7 +53,17 @@ def silver_rows(documents: DataFrame, entity: Entity, strict: bool = False) -> D
     Unreadable documents and non-arrays give no rows; null elements, null ids and repeats stay. A
     value that does not convert becomes null, or fails the job if `strict`.
     """
-    return _typed_rows(customer_records(documents, entity_columns(entity)), entity, strict)
+    return typed_rows(customer_records(documents, entity_columns(entity)), entity, strict)
+
+
+def typed_rows(records: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
+    """An entity's silver rows from `customer_records`, which several entities can share."""
+    own = {field.column for field in entity.fields}
+    names = silver_spec(entity).names
+    rows = elements(records, entity, entity.inherits).selectExpr(
+        *(name for name in names if name not in own), *typed_columns(entity, entity.fields, strict)
+    )
+    return rows.selectExpr(*names)
 
 
 def refresh_silver(
@@ -80,21 +102,12 @@ def _take_in(
     def store(records: DataFrame, entity: Entity) -> int:
         table = warehouse.table(silver_spec(entity))
         write = table.replace if due.full else table.append
-        return write(_typed_rows(records, entity, strict), due.batches[-1])
+        return write(typed_rows(records, entity, strict), due.batches[-1])
 
     columns = {column for entity in entities for column in entity_columns(entity)}
-    with staged(customer_records(documents, columns)) as records:
+    with cached(customer_records(documents, columns)) as records:
         refreshes = {
             silver_spec(entity).name: Refresh(partial(store, records, entity), due.full)
             for entity in entities
         }
         run_refreshes(warehouse, refreshes)
-
-
-def _typed_rows(records: DataFrame, entity: Entity, strict: bool) -> DataFrame:
-    own = {field.column for field in entity.fields}
-    names = silver_spec(entity).names
-    rows = elements(records, entity, entity.inherits).selectExpr(
-        *(name for name in names if name not in own), *typed_columns(entity, entity.fields, strict)
-    )
-    return rows.selectExpr(*names)

@@ -13,7 +13,7 @@ from tellerlake.schema.declaration import TableSpec, columns_of
 from tellerlake.schema.tables import FILE_KEY
 from tellerlake.session import run_concurrently
 from tellerlake.sources.delimited import CsvFormat, read_delimited
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def load_declared(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Dat
             return table.replace(accepted)
         return append_new(table, accepted, spec.key) if spec.key else table.append(accepted)
 
-    with cached(conform(rows, spec).distinct()) as checked:
+    with staged(conform(rows, spec).distinct()) as checked:
         quarantine = _quarantine(warehouse, spec.name, checked)
         run_concurrently(
             warehouse.spark,
@@ -58,7 +58,7 @@ def load_delimited(
 
     Returns the table together with its quarantine.
     """
-    with cached(read_delimited(files, types, csv_format)) as lines:
+    with staged(read_delimited(files, types, csv_format)) as lines:
         accepted = lines.where(_ACCEPTED).drop("reject_reason", "rejected_line")
         table = warehouse.table(TableSpec(name, columns_of(dict(accepted.dtypes))))
         quarantine = _quarantine(warehouse, name, lines)

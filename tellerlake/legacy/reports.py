@@ -16,6 +16,7 @@ from tellerlake.operators.aggregates import side_by_side, summarize, union_label
 from tellerlake.reports import dashboard
 from tellerlake.reports.transactions import TXN_MONTH
 from tellerlake.schema.star import DIM_BRANCH, FACTS, Star
+from tellerlake.sources.scratch import stash
 
 _BRANCH_GROUP = ("region", "state", "branch_name", "branch_type")
 
@@ -97,7 +98,7 @@ def regional_perf(documents: DataFrame) -> DataFrame:
     """Branch figures over every description of a branch joined to its accounts and its loans."""
     columns = "current_balance interest_earned_ytd loan_amount loan_outstanding_balance".split()
     star = legacy_star(documents, [*columns, *DIM_BRANCH.columns.values()], parse_once=True)
-    places = summarize(star.branches, ["branch_id", *_BRANCH_GROUP], descriptions="count(*)")
+    places = stash(summarize(star.branches, ["branch_id", *_BRANCH_GROUP], descriptions="count(*)"))
     joined = (
         places.join(_account_sums(star, "branch_id"), "branch_id", "left")
         .join(_loan_sums(star, "branch_id"), "branch_id", "left")

@@ -13,6 +13,7 @@ from tellerlake.schema.fields import (
     CARD,
     COLUMN_TYPES,
     CUSTOMER,
+    ENTITIES,
     LOAN,
     TEXT,
     TIMESTAMP,
@@ -24,20 +25,17 @@ FILE_TIME = "index_record_ts"
 # Of the documents with one file time, the one that is greatest in these, and then in id, is kept.
 DOCUMENT_ORDER = ("_stg_file_load_ts", "_stg_file_name")
 
+_DOCUMENT_COLUMNS = {
+    FILE_TIME: TIMESTAMP,
+    "json_version": TEXT,
+    "_stg_file_name": TEXT,
+    "_stg_file_load_ts": TIMESTAMP,
+    "_copy_data_ts": TIMESTAMP,
+    "bank_name": TEXT,
+}
+
 SILVER_WIDE = TableSpec(
-    "silver_wide",
-    columns_of(
-        {
-            FILE_TIME: TIMESTAMP,
-            "json_version": TEXT,
-            "_stg_file_name": TEXT,
-            "_stg_file_load_ts": TIMESTAMP,
-            "_copy_data_ts": TIMESTAMP,
-            "bank_name": TEXT,
-            **COLUMN_TYPES,
-        }
-    ),
-    replace_by=FILE_TIME,
+    "silver_wide", columns_of({**_DOCUMENT_COLUMNS, **COLUMN_TYPES}), replace_by=FILE_TIME
 )
 
 
@@ -49,27 +47,31 @@ def one_per_file_time(documents: DataFrame) -> DataFrame:
 def wide_rows(documents: DataFrame) -> DataFrame:
     """One row per customer and combination of account-beneficiary pair, transaction, loan and card.
 
-    A list without elements acts as one null element. Transactions, the longest list, are exploded
-    first and spread over the cluster, so a large customer's combinations are made by many tasks.
+    A list without elements acts as one null element. Values are converted once, before they are
+    multiplied, and stay packed in structs until the end. Transactions, the longest list, are
+    exploded first and spread out, so a large customer's combinations are made by many tasks.
     """
-    rows = _unpack(customer_records(documents, keep_empty=True), CUSTOMER)
+    rows = customer_records(documents, keep_empty=True).selectExpr(
+        f"* EXCEPT ({CUSTOMER.name})",
+        f"struct({', '.join(typed_columns(CUSTOMER, CUSTOMER.fields))}) AS {CUSTOMER.name}",
+        *map(_typed_array, CUSTOMER.children),
+    )
     rows = _cross(rows, TRANSACTION).repartition(
         "document_id", CUSTOMER.position, TRANSACTION.position
     )
-    for entity in (ACCOUNT, LOAN, CARD, BENEFICIARY):
+    for entity in (ACCOUNT, LOAN, CARD):
         rows = _cross(rows, entity)
-    return rows.selectExpr(*SILVER_WIDE.names)
+    rows = rows.selectExpr("*", "explode_outer(account.beneficiaries) AS beneficiary")
+    unpacked = rows.selectExpr(*_DOCUMENT_COLUMNS, *(f"{entity.name}.*" for entity in ENTITIES))
+    return unpacked.drop(BENEFICIARY.array)
 
 
-def _cross(rows: DataFrame, entity: Entity) -> DataFrame:
-    exploded = f"posexplode_outer({entity.array}) AS ({entity.position}, {entity.name})"
-    return _unpack(rows.selectExpr(f"* EXCEPT ({entity.array})", exploded), entity)
+def _typed_array(entity: Entity) -> str:
+    members = ", ".join([*typed_columns(entity, entity.fields), *map(_typed_array, entity.children)])
+    array = f"{entity.parent.name}.{entity.array}"
+    return f"transform({array}, {entity.name} -> struct({members})) AS {entity.array}"
 
 
-def _unpack(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Replace an entity's struct by its typed columns and its arrays."""
-    return rows.selectExpr(
-        f"* EXCEPT ({entity.name})",
-        *typed_columns(entity, entity.fields),
-        *(f"{entity.name}.{child.array}" for child in entity.children),
-    )
+def _cross(rows: DataFrame, entity: Entity) -> DataFrame:
+    exploded = f"posexplode_outer({entity.array}) AS ({entity.position}, {entity.name})"
+    return rows.selectExpr(f"* EXCEPT ({entity.array})", exploded)

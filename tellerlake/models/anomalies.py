@@ -59,13 +59,13 @@ def rank_anomalies(star: Star) -> DataFrame:
         **{f"{name}_mean": f"avg({name})" for name in SIGNALS},
         **{f"{name}_deviation": f"stddev_pop({name})" for name in SIGNALS},
     )
-    scored = _with_score(profiles.join(norms, "peers"))
+    scored = _with_score(profiles.join(stash(norms), "peers"))
     # Scores have three places and a maximum, so a segment's histogram is small at any size.
     higher = "sum(customers) OVER (PARTITION BY peers ORDER BY anomaly_score DESC) - customers"
     ranks = summarize(scored, ["peers", "anomaly_score"], customers="count(*)").selectExpr(
         "peers", "anomaly_score", f"{higher} + 1 AS segment_rank"
     )
-    return scored.join(ranks, ["peers", "anomaly_score"]).select(
+    return scored.join(stash(ranks), ["peers", "anomaly_score"]).select(
         "customer_id",
         "peers.customer_segment",
         "transactions",

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
+from tellerlake.functions.literals import text_literal
 from tellerlake.operators.aggregates import summarize, with_shares
 
 # Rarer values of a category get no feature of their own, which bounds the features at 200 each.
@@ -43,7 +44,7 @@ def indicators(rows: DataFrame, categories: Iterable[str]) -> list[str]:
         f"value IS NOT NULL AND share * {len(texts)} >= {_MIN_CATEGORY_SHARE}"
     )
     return [
-        f"double({texts[row.category]} <=> {_text_literal(row.value)})"
+        f"double({texts[row.category]} <=> {text_literal(row.value)})"
         for row in sorted(common.collect())
     ]
 
@@ -51,9 +52,3 @@ def indicators(rows: DataFrame, categories: Iterable[str]) -> list[str]:
 def adding_columns(columns: Iterable[str]) -> SQLTransformer:
     """A pipeline stage that adds the given select-list entries."""
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-
-
-def _text_literal(value: str) -> str:
-    """A value from the data as SQL. Anything but plain words is spelt in bytes, to be safe."""
-    is_plain = value.replace(" ", "").isalnum()
-    return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"

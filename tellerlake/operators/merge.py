@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.joins import drop_known, narrow_to
-from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 
 
@@ -38,7 +37,4 @@ def upsert(table: Table, rows: DataFrame, batch: int | None = None) -> int:
 
     Only those rows are written, and only the key and the version of the stored ones are read.
     """
-    if not table.exists():
-        return table.append(rows, batch)
-    with cached(rows):
-        return table.append(newer_rows(table, rows), batch)
+    return table.append(newer_rows(table, rows) if table.exists() else rows, batch)

@@ -29,3 +29,15 @@ def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataF
         f"{is_json} AS is_json",
         f"if({is_json}, try_variant_get(_wrapped, '$[0]', '{shape}'), NULL) AS {name}",
     )
+
+
+def spread_out(documents: DataFrame) -> DataFrame:
+    """Deal bronze documents out to all cores if their files would leave most of them idle.
+
+    JSON compresses so well that a few file splits can hold minutes of parsing. A table with enough
+    splits, as any large one has, is left where it is.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores, "id")

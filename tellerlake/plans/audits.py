@@ -10,7 +10,7 @@ from tellerlake.layers.gold import derive_star
 from tellerlake.layers.silver import silver_rows
 from tellerlake.plans.inputs import landing_of, star_of
 from tellerlake.quality import documents, keys, loads, reconciliation, validation
-from tellerlake.schema.fields import CUSTOMER, ENTITIES
+from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CUSTOMER, ENTITIES
 from tellerlake.schema.star import GOLD_SOURCES
 from tellerlake.schema.tables import REFRESH_LOG, snapshot_spec
 from tellerlake.sources.inputs import LOAD_ATTEMPTS, RAW_DOCUMENTS, Inputs
@@ -51,6 +51,13 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.stated_total_mismatches(snapshots)
 
 
+def beneficiary_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose beneficiaries' shares do not add up to 100 percent."""
+    inputs = Inputs(spark, data_dir)
+    accounts, beneficiaries = inputs.snapshots(ACCOUNT), inputs.snapshots(BENEFICIARY)
+    return reconciliation.beneficiary_share_gaps(accounts, beneficiaries)
+
+
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that silver gets its declared types; count the values that each column would lose."""
     bronze = Inputs(spark, data_dir).documents()
@@ -92,6 +99,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_history(inputs.read(LOAD_ATTEMPTS), inputs.documents())
 
 
+def load_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long files took to reach bronze each month, and how many took over ten minutes."""
+    return loads.load_delays(Inputs(spark, data_dir).documents())
+
+
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest refreshes of each table."""
     return loads.refresh_history(Inputs(spark, data_dir).read(REFRESH_LOG))

@@ -101,7 +101,7 @@ def json_lenient_load(
 ) -> DataFrame:
     """Load awkward JSON uploads with the lenient options on; describe each cleaned document."""
     uploads = landing_of(spark, data_dir, FileFilter("", (".json", ".json.gz")), UPLOAD_FILES)
-    documents = stash(read_documents(uploads.files(), LENIENT_JSON))
+    documents = stash(read_documents(uploads.files(), LENIENT_JSON), large_values=True)
     bronze.load_documents(Warehouse.at(spark, output_dir), documents)
     shape = f"struct<bank: string, schema_version: string, customers: array<map<string, {IGNORED}>>>"
     accepted = documents.where("json_data IS NOT NULL")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.legacy import reports
+from tellerlake.legacy.gaps import fact_gaps
 from tellerlake.legacy.star import legacy_star, repeated_rows
 from tellerlake.legacy.wide import SILVER_WIDE, one_per_file_time, wide_rows
 from tellerlake.schema.star import FACTS
@@ -67,3 +68,8 @@ def fraud_by_reason_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_exposure_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy dashboard's twenty largest exposures."""
     return reports.top_risk_exposure(Inputs(spark, data_dir).documents())
+
+
+def migration_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each legacy fact overstates the true one, and how many entities it lost."""
+    return fact_gaps(Inputs(spark, data_dir).documents())

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.functions.rules import Criteria, LabelRule
 from tellerlake.layers.gold import current_snapshots
 from tellerlake.plans.inputs import star_of
 from tellerlake.reports import customers, dashboard, history, portfolio, slices, transactions
 from tellerlake.reports.views import view
 from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, LOAN
+from tellerlake.schema.star import DIM_BRANCH
 from tellerlake.sources.inputs import Inputs
+from tellerlake.sources.scratch import stash
 from tellerlake.sources.warehouse import Warehouse
 
 LABEL_RULES = (
-    customers.LabelRule(750, 850, "Low", "Prime"),
-    customers.LabelRule(300, 850, "High", "Watch"),
-    customers.LabelRule(650, 850, None, "Standard"),
-    customers.LabelRule(300, 649, None, "Subprime"),
+    LabelRule(750, 850, "Low", "Prime"),
+    LabelRule(300, 850, "High", "Watch"),
+    LabelRule(650, 850, None, "Standard"),
+    LabelRule(300, 649, None, "Subprime"),
 )
 
 ALLOWED_CRITERIA = (
-    customers.Criteria("High", "Excellent", "Verified"),
-    customers.Criteria("High", "Good", "Verified"),
-    customers.Criteria("Middle", "Excellent", "Verified"),
+    Criteria("High", "Excellent", "Verified"),
+    Criteria("High", "Good", "Verified"),
+    Criteria("Middle", "Excellent", "Verified"),
 )
 
 WATCHED_SLICE = slices.CustomerSlice(
@@ -54,7 +57,9 @@ def monthly_txn_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_perf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account holders, deposits and loans per branch."""
-    return view("regional_perf", star_of(spark, data_dir))
+    star = star_of(spark, data_dir)
+    # Only once the dimension is written does Spark know its size, and that it can be broadcast.
+    return view("regional_perf", star.replacing(DIM_BRANCH, stash(star.branches)))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +117,12 @@ def rate_vs_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.rate_vs_amount(star_of(spark, data_dir))
 
 
+def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit granted and drawn, and cards over their limit, per card type and status."""
+    cards = current_snapshots(Inputs(spark, data_dir).snapshots(CARD), CARD)
+    return portfolio.card_utilization(cards)
+
+
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's count, amount and share of transactions."""
     return transactions.channel_mix(star_of(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Jobs that build and store one silver or gold table, replacing the earlier one."""
+"""Jobs that build and store one silver or gold table, replacing the earlier one.
+
+In silver, a value that does not convert becomes null, or fails the job if it is `strict`.
+"""
 
 from __future__ import annotations
 
@@ -13,44 +16,50 @@ from tellerlake.sources.warehouse import Warehouse
 
 
 def silver_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Flatten bronze into one typed row per customer record."""
-    return _store_silver(spark, data_dir, output_dir, fields.CUSTOMER)
+    return _store_silver(spark, data_dir, output_dir, fields.CUSTOMER, strict)
 
 
-def silver_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Flatten bronze into one typed row per account record, with its product and balances."""
-    return _store_silver(spark, data_dir, output_dir, fields.ACCOUNT)
+    return _store_silver(spark, data_dir, output_dir, fields.ACCOUNT, strict)
 
 
 def silver_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Flatten bronze into one typed row per transaction record."""
-    return _store_silver(spark, data_dir, output_dir, fields.TRANSACTION)
+    return _store_silver(spark, data_dir, output_dir, fields.TRANSACTION, strict)
 
 
-def silver_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_loans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Flatten bronze into one typed row per loan record; objects in text fields stay JSON."""
-    return _store_silver(spark, data_dir, output_dir, fields.LOAN)
+    return _store_silver(spark, data_dir, output_dir, fields.LOAN, strict)
 
 
-def silver_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Flatten bronze into one typed row per credit card record."""
-    return _store_silver(spark, data_dir, output_dir, fields.CARD)
+    return _store_silver(spark, data_dir, output_dir, fields.CARD, strict)
 
 
 def silver_beneficiaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Flatten bronze into one typed row per beneficiary of each account record."""
-    return _store_silver(spark, data_dir, output_dir, fields.BENEFICIARY)
+    return _store_silver(spark, data_dir, output_dir, fields.BENEFICIARY, strict)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The latest profile of each customer."""
-    return _store_gold(spark, data_dir, output_dir, star.DIM_CUSTOMER)
+    """The latest profile of each customer. The stored table also has the region, for slicing."""
+    return _store_gold(spark, data_dir, output_dir, star.DIM_CUSTOMER).drop("primary_branch_region")
 
 
 def dim_branch_current(
@@ -103,11 +112,11 @@ def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def _store_silver(
-    spark: SparkSession, data_dir: str, output_dir: str | None, entity: fields.Entity
+    spark: SparkSession, data_dir: str, output_dir: str | None, entity: fields.Entity, strict: bool
 ) -> DataFrame:
     documents = silver.without_reloads(Inputs(spark, data_dir).documents())
     stored = Warehouse.at(spark, output_dir).table(silver_spec(entity))
-    stored.replace(silver.silver_rows(documents, entity))
+    stored.replace(silver.silver_rows(documents, entity, strict))
     return stored.read().drop(*LINEAGE_COLUMNS)
 
 

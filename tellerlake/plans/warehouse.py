@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.functions.literals import timestamp_literal
 from tellerlake.layers.bronze import adopt_bronze, load_files
 from tellerlake.layers.build import build_warehouse, refresh_warehouse
-from tellerlake.layers.gold import gold_rows, merge_into_gold
+from tellerlake.layers.gold import merge_into_gold
 from tellerlake.operators.aggregates import side_by_side
 from tellerlake.plans.inputs import landing_of
 from tellerlake.quality import changes
@@ -87,15 +88,14 @@ def gold_incremental_refresh(
     """Fill gold, merge in the rows loaded since `increment_from`, and tell what became of each."""
     warehouse, tables = Warehouse.at(spark, output_dir), _CUSTOMERS_AND_FACTS
     snapshots = {entity: Inputs(spark, data_dir).snapshots(entity) for entity in GOLD_SOURCES}
-    is_new = f"_copy_data_ts >= TIMESTAMP_NTZ '{increment_from}'"
+    is_new = f"_copy_data_ts >= {timestamp_literal(increment_from)}"
     earlier = {entity: rows.where(f"({is_new}) IS NOT TRUE") for entity, rows in snapshots.items()}
     increment = {entity: rows.where(is_new) for entity, rows in snapshots.items()}
 
     merge_into_gold(warehouse, earlier, tables, full=True)
     before = _gold(warehouse, tables)
     merge_into_gold(warehouse, increment, tables)
-    offered = {table: gold_rows(table, increment[table.source]) for table in tables}
-    return changes.merge_actions(offered, before, _gold(warehouse, tables))
+    return changes.merge_actions(increment, before, _gold(warehouse, tables))
 
 
 def publish_views(

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.aggregates import side_by_side, summarize, union_labeled
-from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, CUSTOMER, LOAN, TRANSACTION
+from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, CUSTOMER, LOAN, TRANSACTION, Entity
 from tellerlake.schema.star import GOLD_TABLES, GoldTable
 from tellerlake.schema.tables import BRONZE, silver_spec
 from tellerlake.sources.warehouse import Warehouse
@@ -71,13 +71,19 @@ def id_turnover(before: GoldRows, after: GoldRows) -> DataFrame:
     )
 
 
-def merge_actions(offered: GoldRows, before: GoldRows, after: GoldRows) -> DataFrame:
-    """What a merge did with each id that it was offered: 'insert', 'update' or 'stale'."""
+def merge_actions(
+    merged: Mapping[Entity, DataFrame], before: GoldRows, after: GoldRows
+) -> DataFrame:
+    """What became of each id in the `merged` silver rows: 'insert', 'update' or 'stale'."""
+    offered = {
+        table.name: merged[table.source].selectExpr(f"{table.columns[table.key]} AS business_id")
+        for table in after
+    }
     action = """CASE WHEN previous IS NULL THEN 'insert'
                      WHEN version > previous THEN 'update' ELSE 'stale' END"""
     return (
         _versions(after)
-        .join(_versions(offered), _GOLD_KEY, "left_semi")
+        .join(union_labeled("table_name", offered), _GOLD_KEY, "left_semi")
         .join(_versions(before).withColumnRenamed("version", "previous"), _GOLD_KEY, "left")
         .selectExpr(
             *_GOLD_KEY,

@@ -10,7 +10,7 @@ from tellerlake.functions.conversions import convert
 from tellerlake.legacy.wide import DOCUMENT_ORDER, FILE_TIME
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.joins import salted_join
-from tellerlake.operators.parsing import IGNORED, with_parsed_json
+from tellerlake.operators.parsing import IGNORED, spread_out, with_parsed_json
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.operators.unnest import customer_records, elements, raw_value
 from tellerlake.schema.fields import COLUMN_TYPES, CUSTOMER, DATE, ENTITIES, INTEGER, TEXT, Entity
@@ -25,7 +25,7 @@ def header_check(documents: DataFrame) -> DataFrame:
         "struct<extract_date: string, schema_version: string, record_count: string,"
         f" customers: array<{IGNORED}>>"
     )
-    headers = with_parsed_json(documents, "json_data", "header", shape).selectExpr(
+    headers = with_parsed_json(spread_out(documents), "json_data", "header", shape).selectExpr(
         "id",
         f"{convert('header.extract_date', DATE)} AS extract_date",
         "header.schema_version",
@@ -38,7 +38,8 @@ def header_check(documents: DataFrame) -> DataFrame:
 
 def cast_failures(documents: DataFrame) -> DataFrame:
     """Per silver column that is not text: its elements, and how many lack a value or a good one."""
-    records = stash(customer_records(documents, _CONVERTED_COLUMNS).select(CUSTOMER.name))
+    records = customer_records(spread_out(documents), _CONVERTED_COLUMNS)
+    records = stash(records.select(CUSTOMER.name))
     return union_all(_cast_failures_of(records, entity) for entity in ENTITIES)
 
 
@@ -85,8 +86,9 @@ def schema_drift(documents: DataFrame) -> DataFrame:
         others = f"array_except(map_keys({holder}), array({listed}))"
         unknown.append(f"transform({others}, key -> '{prefix}' || key)")
     paths = f"array_distinct(flatten(array_compact(array({', '.join(unknown)}))))"
+    shape = f"struct<customers: array<{shape}>>"
     found = (
-        with_parsed_json(documents, "json_data", "document", f"struct<customers: array<{shape}>>")
+        with_parsed_json(spread_out(documents), "json_data", "document", shape)
         .selectExpr("id", FILE_TIME, "explode_outer(document.customers) AS customer")
         .selectExpr("id", FILE_TIME, f"explode({paths}) AS path")
     )

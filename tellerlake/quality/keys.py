@@ -25,12 +25,19 @@ def duplicate_keys(snapshots: Mapping[Entity, DataFrame]) -> DataFrame:
         )
         for entity, rows in snapshots.items()
     }
-    counts = summarize(
+    # A record belongs to one extract, so the extracts' distinct records add up.
+    per_extract = summarize(
         union_labeled("table_name", ids),
+        ["table_name", "business_id", "index_record_ts"],
+        copies="count(*)",
+        records="count(DISTINCT record_id)",
+    )
+    counts = summarize(
+        per_extract,
         ["table_name", "business_id"],
-        dup_count="count(*)",
-        versions="count(DISTINCT record_id)",
-        extract_times="count(DISTINCT index_record_ts)",
+        dup_count="sum(copies)",
+        versions="sum(records)",
+        extract_times="count(*)",
     )
     return counts.where("dup_count > 1")
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.literals import timestamp_literal
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.constraints import require_filled
 from tellerlake.operators.joins import salted_join
@@ -70,7 +71,7 @@ def load_history(
     if now is None:
         end = load_log.selectExpr("max(last_load_time)").scalar()
     else:
-        end = F.expr(f"TIMESTAMP_NTZ '{now.isoformat()}'")
+        end = F.expr(timestamp_literal(now))
     recent = load_log.where(F.col("last_load_time") >= end - F.lit(look_back))
     stored = summarize(bronze, [F.expr("_stg_file_name AS file_name")], bronze_rows="count(*)")
     return (
@@ -80,6 +81,22 @@ def load_history(
     )
 
 
+def load_delays(bronze: DataFrame, target: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Per month of loading, how long documents took from their file's time into bronze.
+
+    Documents without a load time form the null month.
+    """
+    delay = "CAST(_copy_data_ts - index_record_ts AS decimal(20, 6))"
+    return summarize(
+        bronze,
+        [F.expr("trunc(date(_copy_data_ts), 'month') AS load_month")],
+        documents="count(*)",
+        late_documents=f"count_if({delay} > {target.total_seconds():f})",
+        avg_delay_seconds=f"avg(double({delay}))",
+        max_delay_seconds=f"max(double({delay}))",
+    )
+
+
 def refresh_history(refresh_log: DataFrame, count: int = 5) -> DataFrame:
     """The latest refreshes of each table, whatever their state, numbered from 1 in `recency`."""
     order = ["refresh_start_time", "refresh_id"]

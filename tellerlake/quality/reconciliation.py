@@ -1,4 +1,4 @@
-"""Comparing what a sender states about a customer with the details sent in the same record."""
+"""Checking that the details sent in a record add up to the totals they should."""
 
 from __future__ import annotations
 
@@ -61,3 +61,23 @@ def stated_total_mismatches(snapshots: Mapping[Entity, DataFrame]) -> DataFrame:
     return compared.where(
         f"stated_count != found_count OR abs(stated_balance - found_balance) > {_HALF_A_CENT}"
     )
+
+
+def beneficiary_share_gaps(
+    accounts: DataFrame, beneficiaries: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
+    """The accounts whose newest snapshot names beneficiaries whose shares do not total 100.
+
+    `tolerance` is in percentage points, and lets three shares of 33.33 pass.
+    """
+    shares = summarize(
+        beneficiaries.select("record_id", "account_record_id", "beneficiary_percentage").distinct(),
+        ["account_record_id"],
+        beneficiaries="count(*)",
+        total_share="coalesce(sum(beneficiary_percentage), 0)",
+    )
+    current = current_snapshots(accounts, ACCOUNT).selectExpr(
+        "account_id", "customer_id", "record_id AS account_record_id"
+    )
+    off = shares.where(f"abs(total_share - 100) > {tolerance:f}")
+    return current.join(off, "account_record_id").drop("account_record_id")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tellerlake.functions.bands import CREDIT_TIERS, INCOME_TIERS, Tiers
+from tellerlake.functions.rules import Criteria, LabelRule, first_matching_label, is_allowed
 from tellerlake.operators.aggregates import histogram, summarize, with_shares
 from tellerlake.reports.portfolio import AT_RISK
 from tellerlake.schema.star import Star
@@ -17,27 +16,6 @@ MIX_ATTRIBUTES = ("customer_segment", "employment_status", "kyc_status")
 RISK_RATINGS = ("Low", "Medium", "High")
 
 
-class LabelRule(NamedTuple):
-    """Labels the scores within both bounds that have `rating`; None stands for any rating."""
-
-    lowest_score: int
-    highest_score: int
-    rating: str | None
-    label: str
-
-    def matches(self) -> Column:
-        in_range = F.col("credit_score").between(self.lowest_score, self.highest_score)
-        return in_range if self.rating is None else in_range & (F.col("risk_rating") == self.rating)
-
-
-class Criteria(NamedTuple):
-    """An allowed combination of tiers and identity-check status."""
-
-    income_tier: str
-    credit_tier: str
-    kyc_status: str
-
-
 def income_histogram(star: Star, width: int = 10_000) -> DataFrame:
     """Customers per band of annual income."""
     return histogram(star.customers, "annual_income", width)
@@ -59,10 +37,12 @@ def credit_risk_matrix(star: Star, tiers: Tiers = CREDIT_TIERS) -> DataFrame:
     return summarize(star.customers, [tier], **cells, other=other)
 
 
-def label_customers(star: Star, rules: Sequence[LabelRule], otherwise: str = "Unrated") -> DataFrame:
+def label_customers(
+    star: Star, rules: Sequence[LabelRule], otherwise: str = "Unrated"
+) -> DataFrame:
     """Give each customer the label of the first rule that matches."""
-    label = F.coalesce(*(F.when(rule.matches(), rule.label) for rule in rules), F.lit(otherwise))
-    return star.customers.select("customer_id", "credit_score", "risk_rating", label.alias("label"))
+    label = f"{first_matching_label(rules, otherwise)} AS label"
+    return star.customers.selectExpr("customer_id", "credit_score", "risk_rating", label)
 
 
 def flag_criteria(
@@ -78,8 +58,7 @@ def flag_criteria(
         credit_tiers.of("credit_score").alias("credit_tier"),
         "kyc_status",
     )
-    is_allowed = F.array(*Criteria._fields).isin(*(F.lit(list(criteria)) for criteria in allowed))
-    return tiered.withColumn("meets_criteria", is_allowed)
+    return tiered.selectExpr("*", f"{is_allowed(allowed)} AS meets_criteria")
 
 
 def customer_overview(star: Star, cards: DataFrame, beneficiaries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deposits and the loan book. Amounts add up as they are, whatever their sign or currency."""
+"""Deposits, loans and cards. Amounts add up as they are, whatever their sign or currency."""
 
 from __future__ import annotations
 
@@ -68,3 +68,20 @@ def rate_vs_amount(star: Star, rate_width: int = 1, amount_width: int = 25_000)
         bucket("loan_amount", amount_width).alias("amount_bucket"),
     ]
     return summarize(priced, cell, loans="count(*)")
+
+
+def card_utilization(cards: DataFrame) -> DataFrame:
+    """Credit granted and drawn per card type and status, from the current card snapshots.
+
+    `utilization` is worked out over the cards that have both a balance and a positive limit.
+    """
+    measurable = "FILTER (WHERE card_credit_limit > 0 AND card_current_balance IS NOT NULL)"
+    return summarize(
+        cards,
+        ["card_type", "card_status"],
+        cards="count(*)",
+        over_limit_cards="count_if(card_current_balance > card_credit_limit)",
+        total_limit="sum(card_credit_limit)",
+        total_balance="sum(card_current_balance)",
+        utilization=f"sum(card_current_balance) {measurable} / sum(card_credit_limit) {measurable}",
+    )

@@ -52,5 +52,4 @@ def sliced_kpis(star: Star, chosen: CustomerSlice) -> DataFrame:
 
     The view already leaves out the facts of other customers, so the facts are not filtered twice.
     """
-    sliced = slice_star(star, chosen)
-    return view("kpi_summary", Star(lambda table: (star if table in FACTS else sliced).table(table)))
+    return view("kpi_summary", star.replacing(DIM_CUSTOMER, chosen.keep(star.customers)))

@@ -29,9 +29,8 @@ VIEWS = (
 def view(name: str, star: Star) -> DataFrame:
     """Evaluate one of `VIEWS` over a star."""
     query = _definition(name)
-    tables = {
-        table.name: star.table(table) for table in GOLD_TABLES if f"{{{table.name}}}" in query
-    }
+    used = [table for table in GOLD_TABLES if f"{{{table.name}}}" in query]
+    tables = {table.name: star.table(table).drop("version") for table in used}
     spark = next(iter(tables.values())).sparkSession
     return spark.sql(query, **tables)
 

@@ -165,6 +165,10 @@ class Star:
     def __init__(self, load: Callable[[GoldTable], DataFrame]) -> None:
         self.table = cache(load)
 
+    def replacing(self, table: GoldTable, rows: DataFrame) -> Star:
+        """The same star with other rows for one table."""
+        return Star(lambda wanted: rows if wanted is table else self.table(wanted))
+
     @property
     def customers(self) -> DataFrame:
         return self.table(DIM_CUSTOMER)

@@ -15,7 +15,9 @@ LANDING_FILES = TableSpec(
     "landing_files", columns_of({"file_name": TEXT, "modified_at": TIMESTAMP, "content": TEXT})
 )
 UPLOAD_FILES = TableSpec(
-    "upload_files", columns_of({"file_name": TEXT, "modified_at": TIMESTAMP, "content": "binary"})
+    "upload_files",
+    columns_of({"file_name": TEXT, "modified_at": TIMESTAMP, "content": "binary"}),
+    key=("file_name",),
 )
 RAW_DOCUMENTS = TableSpec("raw_documents", BRONZE.columns)
 LOAD_ATTEMPTS = TableSpec("load_log", columns_of(LOAD_ATTEMPT_COLUMNS))

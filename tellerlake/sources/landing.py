@@ -68,7 +68,10 @@ class Landing(ABC):
 
 @dataclass(frozen=True)
 class LandingTable(Landing):
-    """A Parquet table of arrival notices that carry the files' content."""
+    """A Parquet table of arrival notices that carry the files' content.
+
+    Notices may repeat, unless `spec` declares a key.
+    """
 
     spec: TableSpec = LANDING_FILES
 
@@ -82,7 +85,7 @@ class LandingTable(Landing):
         return self._notices().selectExpr(*FILE_KEY, size).distinct()
 
     def once_each(self, arrivals: DataFrame) -> DataFrame:
-        return latest_per_key(arrivals, FILE_KEY, FILE_KEY)
+        return arrivals if self.spec.key else latest_per_key(arrivals, FILE_KEY, FILE_KEY)
 
     def _notices(self) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(self.path)

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 from tellerlake.sources.folders import Folder
 
+# By default Parquet buffers a hundred rows before it looks at their size, and Spark reads
+# thousands at a time. Small row groups keep both within memory when a row is a whole file.
+_LARGE_VALUE_OPTIONS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "10",
+}
+
 
 def _scratch_root(spark: SparkSession) -> str:
     """Our part of the shared folder that `spark.checkpoint.dir` names.
@@ -33,37 +41,46 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, path: str, **options: str) -> int:
+def write_counted(rows: DataFrame, path: str, large_values: bool = False) -> int:
     """Write Parquet to a new folder and return the row count, which costs no second pass."""
+    options = _LARGE_VALUE_OPTIONS if large_values else {}
     written = Observation()
     rows.observe(written, F.expr("count(*) AS rows")).write.options(**options).parquet(path)
     return written.get["rows"]
 
 
-def stash_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def stash_counted(rows: DataFrame, large_values: bool = False) -> tuple[DataFrame, int]:
     """Like `stash`, and also return the number of rows."""
     path = scratch_path(rows.sparkSession, "stash")
-    count = write_counted(rows, path)
+    count = write_counted(rows, path, large_values)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Compute a frame once into the scratch folder and read it back, without its lineage."""
-    return stash_counted(rows)[0]
+def stash(rows: DataFrame, large_values: bool = False) -> DataFrame:
+    """Compute a frame once into the scratch folder and read it back, without its lineage.
+
+    Spark then knows the frame's true size. In a join it broadcasts a small one, and can split the
+    other side's skewed keys against a large one.
+    """
+    return stash_counted(rows, large_values)[0]
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, large_values: bool = False) -> Iterator[DataFrame]:
     """Like `stash`, for a block of work after which the copy is removed again."""
     spark = rows.sparkSession
     with Folder(spark, _scratch_root(spark)).temporary() as path:
-        rows.write.parquet(path)
+        write_counted(rows, path, large_values)
         yield spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several actions use it."""
+    """Keep a frame on the executors while several actions use it; lost parts are recomputed.
+
+    After a shuffle prefer `staged`: a cached frame keeps every shuffle partition, however small,
+    and each would become a file of its own.
+    """
     try:
         yield rows.persist()
     finally:

@@ -27,14 +27,6 @@ from tellerlake.sources.scratch import write_counted
 # Readers of an upserted table filter out superseded rows; this many batches of them are enough.
 COMPACT_AFTER_BATCHES = 64
 
-# By default Parquet buffers a hundred rows before it looks at their size, and Spark reads
-# thousands at a time. Small row groups keep both within memory when a row is a whole file.
-_LARGE_VALUE_OPTIONS = {
-    "parquet.block.size": str(16 * 1024 * 1024),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "10",
-}
-
 _PUBLISHING = Lock()
 
 
@@ -142,8 +134,7 @@ class Table:
 
     def _write(self, rows: DataFrame, batch: int | None, replace: bool) -> int:
         pending = self._folder.pending()
-        options = _LARGE_VALUE_OPTIONS if self.spec.large_values else {}
-        count = write_counted(self._laid_out(rows), pending, **options)
+        count = write_counted(self._laid_out(rows), pending, self.spec.large_values)
         if self.spec.key and count > 1:
             require_unique(self.spark.read.schema(self.spec.ddl).parquet(pending), self.spec.key)
         with _PUBLISHING:

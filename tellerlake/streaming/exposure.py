@@ -21,7 +21,7 @@ from tellerlake.schema.declaration import TableSpec, columns_of
 from tellerlake.schema.fields import INTEGER, NUMBER, TEXT
 from tellerlake.schema.star import DIM_CUSTOMER, FACT_LOANS, GoldTable
 from tellerlake.session import run_concurrently
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, start
@@ -74,8 +74,8 @@ def update_exposure(
     exposure = warehouse.table(EXPOSURE)
     known_customers, known_loans = warehouse.table(CUSTOMERS.spec), warehouse.table(LOANS.spec)
     with (
-        cached(newer_rows(known_customers, gold_rows(CUSTOMERS, customers))) as new_customers,
-        cached(newer_rows(known_loans, gold_rows(LOANS, loans))) as new_loans,
+        staged(newer_rows(known_customers, gold_rows(CUSTOMERS, customers))) as new_customers,
+        staged(newer_rows(known_loans, gold_rows(LOANS, loans))) as new_loans,
     ):
         if not exposure.has_reached(batch):
             owners = "explode(array(customer_id, replaced.customer_id)) AS customer_id"

@@ -13,10 +13,11 @@ from tellerlake.layers.refresh import Refresh, run_refreshes
 from tellerlake.legacy.wide import DOCUMENT_ORDER, FILE_TIME, SILVER_WIDE, wide_rows
 from tellerlake.operators.joins import broadcast_if_small
 from tellerlake.operators.merge import newer_rows
+from tellerlake.operators.parsing import spread_out
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.declaration import TableSpec, columns_of
 from tellerlake.schema.fields import TIMESTAMP, Entity
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, SILVER_LAG, start
 
@@ -68,8 +69,9 @@ def merge_into_wide(warehouse: Warehouse, documents: DataFrame) -> int:
     """
     shown = warehouse.table(WIDE_DOCUMENTS)
     ranked = documents.selectExpr(FILE_TIME, f"struct({', '.join(DOCUMENT_ORDER)}, id) AS version")
-    with cached(newer_rows(shown, latest_per_key(ranked, [FILE_TIME], ["version"]))) as winners:
-        winning = documents.join(broadcast_if_small(winners.select("version.id")), "id", "left_semi")
+    with staged(newer_rows(shown, latest_per_key(ranked, [FILE_TIME], ["version"]))) as winners:
+        winning_ids = broadcast_if_small(winners.select("version.id"))
+        winning = spread_out(documents).join(winning_ids, "id", "left_semi")
         written = warehouse.table(SILVER_WIDE).append(wide_rows(winning))
         shown.append(winners)
     return written

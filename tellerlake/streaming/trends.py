@@ -18,7 +18,7 @@ from tellerlake.reports.transactions import TXN_MONTH
 from tellerlake.schema.declaration import TableSpec, columns_of
 from tellerlake.schema.fields import DATE, INTEGER, TEXT
 from tellerlake.schema.star import FACT_TRANSACTIONS
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, start
 
@@ -54,7 +54,7 @@ def update_trend(warehouse: Warehouse, transactions: DataFrame, batch: int) -> N
     either still finds the changes that the ledger lacks, or finds none.
     """
     trend, ledger = warehouse.table(TREND), warehouse.table(LEDGER.spec)
-    with cached(newer_rows(ledger, gold_rows(LEDGER, transactions))) as changes:
+    with staged(newer_rows(ledger, gold_rows(LEDGER, transactions))) as changes:
         if not trend.has_reached(batch):
             replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
             parts = [trend.read(), _contributions(changes, "+"), _contributions(replaced, "-")]

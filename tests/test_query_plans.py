@@ -12,7 +12,7 @@ from tellerlake.plans.inputs import landing_of
 from tellerlake.schema.fields import BENEFICIARY
 from tellerlake.sources.inputs import Inputs
 from tellerlake.sources.json_files import read_documents
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, rows_of, settings
 
 # These jobs store or iterate on the way, so the plan of their result says nothing about them.
 EAGER = {"pep_link_distance", "post_load_validation"}
@@ -46,13 +46,27 @@ def test_versions_are_thinned_out_before_the_shuffle_and_read_narrowly(spark, od
     assert scanned == ["record_id", "index_record_ts", "customer_id", "risk_rating"]
 
 
-def test_documents_are_parsed_once_and_never_shuffled(spark, odd_dir):
-    documents = without_reloads(Inputs(spark, odd_dir).documents())
-
-    plan = physical_plan(silver_rows(documents, BENEFICIARY))
+@pytest.mark.parametrize("split_bytes, shuffles", [("256", 0), ("128m", 1)])
+def test_documents_are_parsed_once_and_shuffled_only_to_fill_idle_cores(
+    spark, odd_dir, split_bytes, shuffles
+):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        documents = without_reloads(Inputs(spark, odd_dir).documents())
+        plan = physical_plan(silver_rows(documents, BENEFICIARY))
 
     assert plan.count("parseJson") == 1
-    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert plan[: plan.index("FileScan")].count("Exchange") == shuffles
+
+
+def test_too_many_reloads_to_broadcast_give_the_same_documents(spark, odd_dir, monkeypatch):
+    documents = Inputs(spark, odd_dir).documents()
+    expected = rows_of(without_reloads(documents))
+
+    monkeypatch.setattr("tellerlake.operators.joins.BROADCAST_BYTES", 0)
+    kept = without_reloads(documents)
+
+    assert "Broadcast" not in physical_plan(kept)
+    assert rows_of(kept) == expected and len(expected) < documents.count()
 
 
 @pytest.mark.parametrize(

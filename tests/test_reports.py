@@ -5,15 +5,18 @@ from datetime import date, timedelta
 import pytest
 
 from tellerlake.functions.bands import Tiers
+from tellerlake.functions.rules import Criteria, LabelRule
 from tellerlake.layers.gold import derive_star
 from tellerlake.quality.loads import latest_loads, load_history
 from tellerlake.quality.validation import validate
 from tellerlake.reports import compliance, customers, dashboard, transactions
 from tellerlake.reports.slices import CustomerSlice, slice_star
+from tellerlake.reports.sql_functions import publish_functions
 from tellerlake.schema.fields import CUSTOMER, LOAN
 from tellerlake.schema.star import GOLD_SOURCES
 from tellerlake.schema.tables import BRONZE, snapshot_spec
 from tellerlake.sources.inputs import LOAD_ATTEMPTS, Inputs
+from tellerlake.sources.warehouse import Warehouse
 from tests.support import day, document, frame, rows_of
 
 
@@ -61,20 +64,33 @@ def test_the_caller_says_which_statuses_are_failures(star):
 
 
 def test_the_caller_gives_the_label_rules(star):
-    rules = [customers.LabelRule(0, 500, None, "it's low"), customers.LabelRule(0, 999, "High", "x")]
+    rules = [LabelRule(0, 500, None, "it's low"), LabelRule(0, 999, "High", "x")]
 
     labels = customers.label_customers(star, rules, otherwise="none")
 
     assert rows_of(labels, "customer_id", "label") == [("C1", "it's low"), ("C2", "none")]
 
 
-@pytest.mark.parametrize("allowed", [[], [customers.Criteria("Rich", "Poor", "Pending")]])
+@pytest.mark.parametrize("allowed", [[], [Criteria("Rich", "Poor", "Pending")]])
 def test_the_caller_gives_the_tiers_and_criteria(star, allowed):
     flags = customers.flag_criteria(star, allowed, income_tiers=Tiers({"Broke": 1}, top="Rich"))
 
     assert rows_of(flags, "customer_id", "meets_criteria") == [("C1", bool(allowed)), ("C2", False)]
 
 
+def test_sql_users_get_the_rules_as_functions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "demo_", "default")
+    publish_functions(warehouse, [], [])
+    publish_functions(warehouse, [LabelRule(1, 9, "Low", "Prime")], [Criteria("a", "b", "c")])
+
+    answers = spark.sql("""
+        SELECT demo_customer_label(5, 'Low'), demo_customer_label(NULL, 'Low'),
+               demo_meets_criteria('a', 'b', 'c'), demo_meets_criteria('a', 'b', NULL),
+               demo_json_int(parse_json('"2.5"')), demo_json_int(parse_json('[1]'))""")
+
+    assert answers.collect() == [("Prime", "Unrated", True, False, 3, None)]
+
+
 def test_the_caller_sets_the_review_threshold_and_date(star):
     assert compliance.compliance_flags(star, date(2030, 1, 1)).isEmpty()
 
