@@ -15,7 +15,7 @@ from tellerlake.layers.refresh import utc_now
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.constraints import with_surrogate_id
 from tellerlake.operators.joins import drop_known
-from tellerlake.operators.merge import append_new
+from tellerlake.operators.merge import append_new, unknown_rows
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
 from tellerlake.session import run_concurrently
 from tellerlake.sources.json_files import BAD_ARCHIVE, STRICT_JSON, JsonFormat, read_documents
@@ -105,8 +105,8 @@ def _append_accepted(bronze: Table, documents: DataFrame, load_time: str) -> int
     accepted = documents.where("json_data IS NOT NULL").selectExpr(
         *_FILE_LINEAGE, "json_data", "record_count", f"{load_time} AS _copy_data_ts"
     )
-    rows = with_surrogate_id(accepted, "id", _next_id(bronze, "id"))
-    return append_new(bronze, rows, ["_stg_file_name", "index_record_ts"])
+    new = unknown_rows(bronze, accepted, ["_stg_file_name", "index_record_ts"])
+    return _append_with_ids(bronze, new, "id")
 
 
 def _log_files(log: Table, documents: DataFrame, load_time: str) -> None:
@@ -126,11 +126,15 @@ def _log_files(log: Table, documents: DataFrame, load_time: str) -> None:
         first_error_message=f"({first_error}).reject_reason",
         last_load_time=load_time,
     )
-    entries = with_surrogate_id(entries, "load_id", _next_id(log, "load_id"))
-    append_new(log, entries, [*FILE_KEY, "status"])
+    _append_with_ids(log, unknown_rows(log, entries, [*FILE_KEY, "status"]), "load_id")
 
 
-def _next_id(table: Table, column: str) -> int:
-    if not table.exists():
-        return 1
-    return table.read().selectExpr(f"greatest(max({column}), 0) + 1").first()[0]
+def _append_with_ids(table: Table, rows: DataFrame, column: str) -> int:
+    """Append rows under ids above all existing ones.
+
+    The ids are drawn by the tasks that write, after any shuffle, so a retry cannot repeat one.
+    """
+    start = 1
+    if table.exists():
+        start = table.read().selectExpr(f"greatest(max({column}), 0) + 1").first()[0]
+    return table.append(with_surrogate_id(rows, column, start))

@@ -1,4 +1,4 @@
-"""How far the legacy facts are from the true ones, for explaining why figures move in a migration."""
+"""How far the legacy facts are from the true ones, to explain why figures move in a migration."""
 
 from __future__ import annotations
 

@@ -38,9 +38,16 @@ def fact_repeats(star: Star) -> DataFrame:
 
 def kpi_summary(documents: DataFrame) -> DataFrame:
     """The headline figures over customers joined to all three facts at once."""
-    columns = """credit_score current_balance interest_earned_ytd transaction_amount
-                 fraud_is_flagged loan_amount loan_outstanding_balance"""
-    star = legacy_star(documents, columns.split(), parse_once=True)
+    columns = [
+        "credit_score",
+        "current_balance",
+        "interest_earned_ytd",
+        "transaction_amount",
+        "fraud_is_flagged",
+        "loan_amount",
+        "loan_outstanding_balance",
+    ]
+    star = legacy_star(documents, columns, parse_once=True)
     transactions = summarize(
         star.transactions,
         ["customer_id"],
@@ -96,7 +103,7 @@ def kpi_summary(documents: DataFrame) -> DataFrame:
 
 def regional_perf(documents: DataFrame) -> DataFrame:
     """Branch figures over every description of a branch joined to its accounts and its loans."""
-    columns = "current_balance interest_earned_ytd loan_amount loan_outstanding_balance".split()
+    columns = ["current_balance", "interest_earned_ytd", "loan_amount", "loan_outstanding_balance"]
     star = legacy_star(documents, [*columns, *DIM_BRANCH.columns.values()], parse_once=True)
     places = stash(summarize(star.branches, ["branch_id", *_BRANCH_GROUP], descriptions="count(*)"))
     joined = (
@@ -139,11 +146,20 @@ def regional_perf(documents: DataFrame) -> DataFrame:
 
 def loan_portfolio(documents: DataFrame) -> DataFrame:
     """The loan book by type, purpose and status, over the repeated loans."""
-    columns = """loan_type loan_purpose loan_status loan_amount loan_outstanding_balance
-                 loan_interest_rate loan_term_months loan_missed_payments loan_emi_amount
-                 loan_origination_fee"""
+    columns = [
+        "loan_type",
+        "loan_purpose",
+        "loan_status",
+        "loan_amount",
+        "loan_outstanding_balance",
+        "loan_interest_rate",
+        "loan_term_months",
+        "loan_missed_payments",
+        "loan_emi_amount",
+        "loan_origination_fee",
+    ]
     return summarize(
-        legacy_star(documents, columns.split()).loans,
+        legacy_star(documents, columns).loans,
         ["loan_type", "loan_purpose", "loan_status"],
         loan_count="count(DISTINCT loan_id)",
         total_loan_amount="sum(loan_amount * repeats)",
@@ -158,10 +174,16 @@ def loan_portfolio(documents: DataFrame) -> DataFrame:
 
 def monthly_txn_trends(documents: DataFrame) -> DataFrame:
     """Monthly volume over the repeated transactions; the flag counts can exceed `txn_count`."""
-    columns = """transaction_date transaction_type transaction_channel transaction_amount
-                 is_international fraud_is_flagged"""
+    columns = [
+        "transaction_date",
+        "transaction_type",
+        "transaction_channel",
+        "transaction_amount",
+        "is_international",
+        "fraud_is_flagged",
+    ]
     return summarize(
-        legacy_star(documents, columns.split()).transactions,
+        legacy_star(documents, columns).transactions,
         [F.expr(TXN_MONTH), "transaction_type", "channel"],
         txn_count="count(DISTINCT transaction_id)",
         total_amount="sum(amount * repeats)",
@@ -185,9 +207,16 @@ def fraud_by_reason(documents: DataFrame) -> DataFrame:
 
 def top_risk_exposure(documents: DataFrame, count: int = 20) -> DataFrame:
     """The dashboard's largest exposures, over the repeated loans of all extracts."""
-    columns = """full_name credit_score aml_risk_score pep_status risk_rating
-                 loan_outstanding_balance loan_missed_payments"""
-    star = legacy_star(documents, columns.split(), parse_once=True)
+    columns = [
+        "full_name",
+        "credit_score",
+        "aml_risk_score",
+        "pep_status",
+        "risk_rating",
+        "loan_outstanding_balance",
+        "loan_missed_payments",
+    ]
+    star = legacy_star(documents, columns, parse_once=True)
     return dashboard.top_risk_exposure(star, count, "repeats")
 
 

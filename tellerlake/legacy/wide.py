@@ -67,9 +67,9 @@ def wide_rows(documents: DataFrame) -> DataFrame:
 
 
 def _typed_array(entity: Entity) -> str:
-    members = ", ".join([*typed_columns(entity, entity.fields), *map(_typed_array, entity.children)])
+    members = [*typed_columns(entity, entity.fields), *map(_typed_array, entity.children)]
     array = f"{entity.parent.name}.{entity.array}"
-    return f"transform({array}, {entity.name} -> struct({members})) AS {entity.array}"
+    return f"transform({array}, {entity.name} -> struct({', '.join(members)})) AS {entity.array}"
 
 
 def _cross(rows: DataFrame, entity: Entity) -> DataFrame:

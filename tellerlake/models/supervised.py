@@ -58,9 +58,12 @@ def fit(task: Task, examples: DataFrame) -> PipelineModel:
     scaled, flags = run_concurrently(
         spark, [lambda: z_scores(train, task.numeric), lambda: indicators(train, task.categorical)]
     )
-    features = [*(f"least(greatest({z}, -{_Z_LIMIT}), {_Z_LIMIT})" for z in scaled.values()), *flags]
+    clipped = [f"least(greatest({z}, -{_Z_LIMIT}), {_Z_LIMIT})" for z in scaled.values()]
+    features = clipped + flags
     observed = train.selectExpr(
-        f"array({', '.join(features)}) AS features", f"double({task.label}) AS label", "1D AS weight"
+        f"array({', '.join(features)}) AS features",
+        f"double({task.label}) AS label",
+        "1D AS weight",
     )
     # Two nearly weightless average examples keep the fit defined with one class or no rows at all.
     prior = spark.range(2, numPartitions=1).selectExpr(

@@ -81,7 +81,12 @@ def loan_examples(star: Star, train_before: date = date(2023, 7, 1)) -> DataFram
         "customer_id", "credit_score", "annual_income", "risk_rating", "employment_status"
     )
     loans = star.loans.selectExpr(
-        *"loan_id customer_id loan_type loan_amount interest_rate term_months".split(),
+        "loan_id",
+        "customer_id",
+        "loan_type",
+        "loan_amount",
+        "interest_rate",
+        "term_months",
         f"{AT_RISK} AS at_risk",
         _split_by_date("loan_status", "disbursement_date", train_before),
     )
@@ -91,8 +96,14 @@ def loan_examples(star: Star, train_before: date = date(2023, 7, 1)) -> DataFram
 def fraud_examples(star: Star, train_before: date = date(2024, 1, 1)) -> DataFrame:
     """Every transaction. Earlier ones with a known flag are for training."""
     return star.transactions.selectExpr(
-        *"transaction_id amount transaction_type channel transaction_timestamp".split(),
-        *"is_international merchant_category fraud_is_flagged".split(),
+        "transaction_id",
+        "amount",
+        "transaction_type",
+        "channel",
+        "transaction_timestamp",
+        "is_international",
+        "merchant_category",
+        "fraud_is_flagged",
         _split_by_date("fraud_is_flagged", "transaction_date", train_before),
     )
 
@@ -101,12 +112,21 @@ def churn_examples(customers: DataFrame) -> DataFrame:
     """Every current customer snapshot. Of those with a score, ids ending in 0 or 5 are held out."""
     split = """CASE WHEN churn_risk_score IS NULL THEN 'missing'
                     WHEN right(customer_id, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"""
-    inputs = """age onboarding_date last_login_date index_record_ts customer_segment
-                has_mobile_app has_online_banking total_accounts total_loans total_credit_cards
-                total_deposit_balance total_loan_outstanding"""
-    return customers.selectExpr(
-        "customer_id", *inputs.split(), "churn_risk_score", f"{split} AS split"
-    )
+    inputs = [
+        "age",
+        "onboarding_date",
+        "last_login_date",
+        "index_record_ts",
+        "customer_segment",
+        "has_mobile_app",
+        "has_online_banking",
+        "total_accounts",
+        "total_loans",
+        "total_credit_cards",
+        "total_deposit_balance",
+        "total_loan_outstanding",
+    ]
+    return customers.selectExpr("customer_id", *inputs, "churn_risk_score", f"{split} AS split")
 
 
 def _split_by_date(label: str, day: str, train_before: date) -> str:

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while edge_count:
         merges.append(_merge_nearby(edges, seed=len(merges)))
-        edges, edge_count = stash_counted(_contract(edges, merges[-1]))
+        edges, edge_count = stash_counted(_edges_between_merged(edges, merges[-1]))
 
     components = edges.selectExpr("node", "node AS component")
     for merged in reversed(merges):
@@ -47,7 +47,7 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _edges_between_merged(edges: DataFrame, merged: DataFrame) -> DataFrame:
     other_end = merged.selectExpr("node AS neighbour", "target AS other_target")
     return (
         edges.join(merged, "node")

@@ -1,5 +1,4 @@
-"""Joins for the two cases that a plain one handles badly: hot keys, and a huge side to be kept
-out of the shuffle."""
+"""Joins that a plain one handles badly: against a huge table, and on a hot key."""
 
 from __future__ import annotations
 
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 from tellerlake.operators.aggregates import summarize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+# The size of a frame of key columns: their text, and what a hash table adds per row.
+_BYTES = "coalesce(sum(octet_length(string(struct(*))) + 32), 0)"
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -21,8 +21,7 @@ MAX_HOT_KEYS = 1_000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame of a few key columns, and tell whether it is small enough to broadcast."""
-    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
-    return (rows.selectExpr(size).first()[0] or 0) <= BROADCAST_BYTES
+    return rows.selectExpr(_BYTES).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -31,14 +30,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, while scanning, the rows of a large table that match no row of `keys`.
+    """Drop, while scanning, rows of a large table that match no row of `keys`.
 
-    This only saves work for a join that follows: with too many keys to broadcast, the table is
-    returned whole.
+    This only saves work for a join that follows: rows without a match may remain.
     """
-    if fits_broadcast(keys):
-        return table.join(F.broadcast(keys), keys.columns, "left_semi")
-    return table
+    return _narrowed(table, keys)[0]
 
 
 def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -46,11 +42,21 @@ def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     With few `rows`, as in an incremental load, neither side is shuffled however large `known` is.
     """
-    keys = known.columns
-    wanted = rows.select(*keys)
-    if fits_broadcast(wanted):
-        known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi").distinct())
-    return rows.join(known, keys, "left_anti")
+    matching, are_few = _narrowed(known, rows.select(*known.columns))
+    if are_few:
+        matching = F.broadcast(matching.distinct())
+    return rows.join(matching, known.columns, "left_anti")
+
+
+def _narrowed(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Filter by the keys' ranges, so that Parquet skips whole files, and by the keys if few."""
+    ranges = [f"struct(string(min({name})), string(max({name})))" for name in keys.columns]
+    size, *bounds = keys.selectExpr(_BYTES, *ranges).first()
+    for (name, type_), ends in zip(keys.dtypes, bounds, strict=True):
+        table = table.where(F.col(name).between(*(F.lit(end).cast(type_) for end in ends)))
+    if size > BROADCAST_BYTES:
+        return table, False
+    return table.join(F.broadcast(keys), keys.columns, "left_semi"), True
 
 
 def salted_join(

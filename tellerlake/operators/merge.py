@@ -10,11 +10,14 @@ from tellerlake.operators.joins import drop_known, narrow_to
 from tellerlake.sources.table import Table
 
 
+def unknown_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose `keys` the table does not hold yet."""
+    return drop_known(rows, table.read().select(*keys)) if table.exists() else rows
+
+
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Append the rows whose `keys` the table does not hold yet, and return their number."""
-    if table.exists():
-        rows = drop_known(rows, table.read().select(*keys))
-    return table.append(rows)
+    """Append the `unknown_rows`, and return their number."""
+    return table.append(unknown_rows(table, rows, keys))
 
 
 def newer_rows(table: Table, rows: DataFrame) -> DataFrame:

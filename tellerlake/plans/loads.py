@@ -92,8 +92,10 @@ def json_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse.at(spark, output_dir)
     uploads = landing_of(spark, data_dir, FileFilter("", (".jsonl", ".jsonl.gz")), UPLOAD_FILES)
     bronze.load_files(warehouse, uploads.files(), JSON_LINES)
-    shown = "file_name status row_parsed row_count customer_count first_error_line".split()
-    return warehouse.table(LOAD_LOG).read().select(*shown)
+    log = warehouse.table(LOAD_LOG).read()
+    return log.select(
+        "file_name", "status", "row_parsed", "row_count", "customer_count", "first_error_line"
+    )
 
 
 def json_lenient_load(
@@ -103,7 +105,8 @@ def json_lenient_load(
     uploads = landing_of(spark, data_dir, FileFilter("", (".json", ".json.gz")), UPLOAD_FILES)
     documents = stash(read_documents(uploads.files(), LENIENT_JSON), large_values=True)
     bronze.load_documents(Warehouse.at(spark, output_dir), documents)
-    shape = f"struct<bank: string, schema_version: string, customers: array<map<string, {IGNORED}>>>"
+    customers = f"array<map<string, {IGNORED}>>"
+    shape = f"struct<bank: string, schema_version: string, customers: {customers}>"
     accepted = documents.where("json_data IS NOT NULL")
     return with_parsed_json(accepted, "json_data", "document", shape).selectExpr(
         "file_name",
@@ -132,5 +135,6 @@ def declared_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the card records into a table declared in configuration; list each with its outcome."""
+    spec = TableSpec.from_config(CARD_RECORDS)
     cards = Inputs(spark, data_dir).snapshots(CARD)
-    return load_declared(Warehouse.at(spark, output_dir), TableSpec.from_config(CARD_RECORDS), cards)
+    return load_declared(Warehouse.at(spark, output_dir), spec, cards)

@@ -47,9 +47,20 @@ def silver_stream_refresh(
     """Keep the wide silver table current as bronze grows; return its ids and main amounts."""
     warehouse = Warehouse.at(spark, output_dir)
     await_all(maintain_wide(warehouse, Inputs(spark, data_dir).stream(RAW_DOCUMENTS), ON_DEMAND))
-    shown = """index_record_ts _stg_file_name customer_id account_id beneficiary_id transaction_id
-               loan_id card_id current_balance transaction_amount loan_outstanding_balance"""
-    return warehouse.table(SILVER_WIDE).read().select(*shown.split())
+    shown = [
+        "index_record_ts",
+        "_stg_file_name",
+        "customer_id",
+        "account_id",
+        "beneficiary_id",
+        "transaction_id",
+        "loan_id",
+        "card_id",
+        "current_balance",
+        "transaction_amount",
+        "loan_outstanding_balance",
+    ]
+    return warehouse.table(SILVER_WIDE).read().select(*shown)
 
 
 def gold_stream_refresh(

@@ -67,7 +67,10 @@ def id_turnover(before: GoldRows, after: GoldRows) -> DataFrame:
     ids = union_labeled("state", {"before": _versions(before), "after": _versions(after)})
     presence = summarize(ids, _GOLD_KEY, change="sum(if(state = 'after', 1, -1))")
     return summarize(
-        presence, ["table_name"], ids_dropped="count_if(change < 0)", ids_added="count_if(change > 0)"
+        presence,
+        ["table_name"],
+        ids_dropped="count_if(change < 0)",
+        ids_added="count_if(change > 0)",
     )
 
 

@@ -33,7 +33,8 @@ def header_check(documents: DataFrame) -> DataFrame:
         "bigint(array_size(header.customers)) AS found_count",
     )
     complete = "extract_date IS NOT NULL AND schema_version IS NOT NULL"
-    return headers.selectExpr("*", f"{complete} AND (claimed_count = found_count) IS TRUE AS passed")
+    counted_right = "(claimed_count = found_count) IS TRUE"
+    return headers.selectExpr("*", f"{complete} AND {counted_right} AS passed")
 
 
 def cast_failures(documents: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def dedup_audit(documents: DataFrame) -> DataFrame:
     Texts are compared by their SHA-256, so the documents are read once and never shuffled.
     """
     shown = ["id", FILE_TIME, "_stg_file_name", "record_count"]
-    digests = stash(documents.selectExpr(*shown, "_stg_file_load_ts", "sha2(json_data, 256) digest"))
+    digests = stash(
+        documents.selectExpr(*shown, "_stg_file_load_ts", "sha2(json_data, 256) AS digest")
+    )
     kept = latest_per_key(digests, [FILE_TIME], [*DOCUMENT_ORDER, "id"]).selectExpr(
         FILE_TIME, "id AS kept_id", "digest AS kept_digest"
     )

@@ -32,6 +32,7 @@ def stage_backlog(landing: Landing, load_log: DataFrame) -> DataFrame:
     moments = summarize(events, FILE_KEY, size_bytes="max(size_bytes)", tried="count(attempt)")
     files = with_running_count(moments, *FILE_KEY, "tried", "since", backwards=True)
     latest = latest_per_key(load_log, ["file_name"], ["last_load_time", "load_id"])
+    state = "CASE WHEN NOT wanted THEN 'Ignored' WHEN since = 0 THEN 'Waiting' ELSE status END"
     return (
         salted_join(
             files.where("size_bytes IS NOT NULL"),
@@ -44,7 +45,7 @@ def stage_backlog(landing: Landing, load_log: DataFrame) -> DataFrame:
         .selectExpr(
             *FILE_KEY,
             "size_bytes",
-            "CASE WHEN NOT wanted THEN 'Ignored' WHEN since = 0 THEN 'Waiting' ELSE status END state",
+            f"{state} AS state",
             "if(wanted, since, 0) AS attempts",
             "if(wanted AND since > 0, last_load_time, NULL) AS last_load_time",
         )
@@ -53,9 +54,11 @@ def stage_backlog(landing: Landing, load_log: DataFrame) -> DataFrame:
 
 def latest_loads(bronze: DataFrame, count: int = 3) -> DataFrame:
     """The audit columns of the documents loaded last. Fails if a required one is not filled."""
-    shown = "id index_record_ts record_count json_version _stg_file_name _copy_data_ts".split()
-    newest = bronze.select(*shown).orderBy(F.desc_nulls_last("_copy_data_ts"), F.desc("id"))
-    return require_filled(newest.limit(count), [name for name in shown if name in BRONZE.required])
+    audit = bronze.select(
+        "id", "index_record_ts", "record_count", "json_version", "_stg_file_name", "_copy_data_ts"
+    )
+    newest = audit.orderBy(F.desc_nulls_last("_copy_data_ts"), F.desc("id")).limit(count)
+    return require_filled(newest, [name for name in BRONZE.required if name in newest.columns])
 
 
 def load_history(

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.quality.keys import orphans
 from tellerlake.schema.fields import Entity
-from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_TABLES, GoldTable, Star
+from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_TABLES, Star
 from tellerlake.schema.tables import BRONZE, entity_columns, silver_spec
 from tellerlake.sources.scratch import stash
 
@@ -56,39 +56,44 @@ def validate(
     id in every row; and every transaction must belong to a known customer. A check that cannot be
     run, say because its column is gone, fails with nothing observed and stops no other.
     """
-    spark = bronze.sparkSession
-
-    def check(table: str, rows: Callable[[], DataFrame], **counts: str) -> DataFrame:
-        try:
-            observed = summarize(rows(), **counts)
-        except AnalysisException as error:
-            logger.warning("cannot check %s of %s: %s", list(counts), table, error.getCondition())
-            observed = spark.range(1).selectExpr(*(f"bigint(NULL) AS {name}" for name in counts))
-        results = observed.unpivot([], list(counts), "check_name", "observed")
-        return results.withColumn("table_name", F.lit(table))
-
-    unfilled = " OR ".join(f"{name} IS NULL" for name in BRONZE.required)
-    checks = [
-        check(bronze_name, lambda: bronze, row_count="count(*)", unfilled=f"count_if({unfilled})"),
-        *(
-            check(
-                silver_name(entity),
-                partial(summarize, rows, [entity.id], copies="count(*)"),
-                row_count="coalesce(sum(copies), 0)",
-                null_keys=f"coalesce(sum(copies) FILTER (WHERE {entity.id} IS NULL), 0)",
-                duplicate_keys=f"count_if({entity.id} IS NOT NULL AND copies > 1)",
-                mistyped=f"{len(mistyped_columns(rows, entity))}L",
-            )
-            for entity, rows in silver.items()
-        ),
-        *(check(gold.name, partial(star.table, gold), row_count="count(*)") for gold in GOLD_TABLES),
-        check(FACT_TRANSACTIONS.name, partial(_orphans, star, FACT_TRANSACTIONS), orphans="count(*)"),
-    ]
-    passed = "if(check_name = 'row_count', observed > 0, observed = 0) IS TRUE AS passed"
-    return Validation(
-        stash(union_all(checks).selectExpr("check_name", "table_name", "observed", passed))
-    )
-
+    observe = partial(_observe, bronze.sparkSession)
+    has_gap = " OR ".join(f"{name} IS NULL" for name in BRONZE.required)
+    unfilled = f"count_if({has_gap})"
+    checks = [observe(bronze_name, lambda: bronze, row_count="count(*)", unfilled=unfilled)]
+    for entity, rows in silver.items():
+        per_id = partial(summarize, rows, [entity.id], copies="count(*)")
+        checks.append(observe(silver_name(entity), per_id, **_silver_checks(entity, rows)))
+    for table in GOLD_TABLES:
+        checks.append(observe(table.name, partial(star.table, table), row_count="count(*)"))
+    checks.append(observe(FACT_TRANSACTIONS.name, partial(_orphans, star), orphans="count(*)"))
 
-def _orphans(star: Star, fact: GoldTable) -> DataFrame:
-    return orphans(star.table(fact), star.customers, fact.key)
+    passed = "if(check_name = 'row_count', observed > 0, observed = 0) IS TRUE AS passed"
+    results = union_all(checks).selectExpr("check_name", "table_name", "observed", passed)
+    return Validation(stash(results))
+
+
+def _silver_checks(entity: Entity, rows: DataFrame) -> dict[str, str]:
+    """A silver table's checks, as aggregates over the `copies` of each of its ids."""
+    return {
+        "row_count": "coalesce(sum(copies), 0)",
+        "null_keys": f"coalesce(sum(copies) FILTER (WHERE {entity.id} IS NULL), 0)",
+        "duplicate_keys": f"count_if({entity.id} IS NOT NULL AND copies > 1)",
+        "mistyped": f"{len(mistyped_columns(rows, entity))}L",
+    }
+
+
+def _orphans(star: Star) -> DataFrame:
+    return orphans(star.transactions, star.customers, FACT_TRANSACTIONS.key)
+
+
+def _observe(
+    spark: SparkSession, table: str, rows: Callable[[], DataFrame], **checks: str
+) -> DataFrame:
+    """One row per named aggregate over `rows()`, with its value in `observed`."""
+    try:
+        counted = summarize(rows(), **checks)
+    except AnalysisException as error:
+        logger.warning("cannot check %s of %s: %s", list(checks), table, error.getCondition())
+        counted = spark.range(1).selectExpr(*(f"bigint(NULL) AS {name}" for name in checks))
+    results = counted.unpivot([], list(checks), "check_name", "observed")
+    return results.withColumn("table_name", F.lit(table))

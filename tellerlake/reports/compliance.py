@@ -18,7 +18,9 @@ def aml_exposure(star: Star, bands: Tiers = AML_BANDS) -> DataFrame:
     deposits = summarize(
         star.accounts, ["customer_id"], accounts="count(*)", balance="sum(current_balance)"
     )
-    debts = summarize(star.loans, ["customer_id"], loans="count(*)", owed="sum(outstanding_balance)")
+    debts = summarize(
+        star.loans, ["customer_id"], loans="count(*)", owed="sum(outstanding_balance)"
+    )
     on_scale = F.expr("aml_risk_score BETWEEN 0 AND 100")
     band = F.when(on_scale, bands.of("aml_risk_score")).otherwise("Unknown")
     customers = star.customers.select("customer_id", band.alias("aml_band"))

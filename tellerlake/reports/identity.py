@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from tellerlake.operators.aggregates import summarize, union_all
+from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.graph import connected_components, nearest_sources
 from tellerlake.operators.joins import salted_join
 from tellerlake.sources.scratch import stash
@@ -52,12 +52,8 @@ def pep_link_distance(customers: DataFrame) -> DataFrame:
     holdings = _shared_holdings(customers, "pep_status")
     exposed = holdings.where(_IS_PEP).selectExpr("node", "customer_id AS source")
     reached = holdings.join(nearest_sources(_edges(holdings), exposed), "node")
-    paths = union_all(
-        [
-            customers.where(_IS_PEP).selectExpr("customer_id", "0 AS hops", "customer_id AS source"),
-            reached.selectExpr("customer_id", "hops + 1 AS hops", "source"),
-        ]
-    )
+    peps = customers.where(_IS_PEP).selectExpr("customer_id", "0 AS hops", "customer_id AS source")
+    paths = peps.unionByName(reached.selectExpr("customer_id", "hops + 1 AS hops", "source"))
     return summarize(
         paths, ["customer_id"], hops="min(hops)", nearest_pep_id="min(struct(hops, source)).source"
     )

@@ -13,7 +13,9 @@ AT_RISK = "loan_status IN ('Defaulted', 'Delinquent')"
 
 def aum_by_region_branch(star: Star) -> DataFrame:
     """Assets under management, and their share of the bank's, per branch, region and in total."""
-    booked = summarize(star.accounts, ["branch_id"], accounts="count(*)", aum="sum(current_balance)")
+    booked = summarize(
+        star.accounts, ["branch_id"], accounts="count(*)", aum="sum(current_balance)"
+    )
     names = star.branches.select("branch_id", "region", "branch_name")
     levels = roll_up(
         booked.join(names, "branch_id", "left"),

@@ -26,6 +26,8 @@ class TableSpec:
         cluster_by: columns by which the files are sorted, so that filters on them skip files.
         replace_by: a column whose newly written values supersede all earlier rows that hold
             them. It turns an append into an upsert.
+        auto_compact: whether its batches are rewritten as one now and then, as those of an
+            upserted table always are.
         large_values: whether single cells can be megabytes long.
         drop_before_create: whether creating the table discards an existing one.
     """
@@ -35,6 +37,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     replace_by: str | None = None
+    auto_compact: bool = False
     large_values: bool = False
     drop_before_create: bool = False
 

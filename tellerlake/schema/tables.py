@@ -64,6 +64,7 @@ LOAD_LOG = TableSpec(
             "first_error_line": INTEGER,
         }
     ),
+    auto_compact=True,
 )
 
 REFRESH_LOG = TableSpec(
@@ -79,6 +80,7 @@ REFRESH_LOG = TableSpec(
             "rows_changed": INTEGER,
         }
     ),
+    auto_compact=True,
 )
 
 # Where a silver row came from, and when it was loaded.

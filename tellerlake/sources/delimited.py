@@ -150,7 +150,7 @@ def _reject_reason(types: Mapping[str, str], csv_format: CsvFormat) -> Column:
         for index, (name, type_) in enumerate(types.items())
         if type_ != TEXT
     ]
+    has_bad_value = " OR ".join(unconverted) or "false"
     return F.expr(
-        f"""CASE WHEN {miscounted} THEN '{COLUMN_COUNT}'
-                 WHEN {" OR ".join(unconverted) or "false"} THEN '{BAD_VALUE}' END"""
+        f"CASE WHEN {miscounted} THEN '{COLUMN_COUNT}' WHEN {has_bad_value} THEN '{BAD_VALUE}' END"
     )

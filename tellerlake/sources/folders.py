@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -23,10 +25,14 @@ class Folder:
 
     def numbered(self, stem: str) -> list[int]:
         """The numbers n, ascending, for which the relative path `<stem>=<n>` exists."""
-        matches = self._fs.globStatus(self._to_path(f"{self.path}/{stem}=*")) or ()
-        return sorted(int(match.getPath().getName().rpartition("=")[2]) for match in matches)
-
-    def create(self, name: str = ".") -> None:
+        matches = self._fs.globStatus(self._to_path(f"{self.path}/{stem}=*"))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        # Fetched as one text, since a call into the JVM per folder would take seconds.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{stem}=(\d+)[,}}]", listing)))
+
+    def create(self, name: str) -> None:
+        """Make the subfolder `name`, unless it exists."""
         self._fs.mkdirs(self._to_path(f"{self.path}/{name}"))
 
     def pending(self) -> str:

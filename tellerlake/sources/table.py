@@ -13,7 +13,8 @@ point and a running query keeps the rows it started with. One application writes
 from __future__ import annotations
 
 from collections.abc import Sequence
-from threading import Lock
+from threading import Lock, RLock
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from tellerlake.schema.declaration import TableSpec
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.scratch import write_counted
 
-# Readers of an upserted table filter out superseded rows; this many batches of them are enough.
 COMPACT_AFTER_BATCHES = 64
+# Naming the wanted batches tells Spark their true size. Many are quicker to find by listing all.
+_MAX_NAMED_FOLDERS = 256
 
-_PUBLISHING = Lock()
+_WRITE_LOCKS: WeakValueDictionary = WeakValueDictionary()
+_WRITE_LOCKS_GUARD = Lock()
 
 
 class Table:
@@ -40,8 +43,12 @@ class Table:
         self.spec = spec
         self.sql_name = sql_name
         self._folder = Folder(spark, path)
+        # Streams of one application share tables, such as the refresh log, and take turns on them.
+        with _WRITE_LOCKS_GUARD:
+            self._writing = _WRITE_LOCKS.setdefault(path, RLock())
 
     def generation(self) -> int:
+        """The number of the current generation; it rises whenever the table is rewritten."""
         return self._state()[0]
 
     def batches(self) -> list[int]:
@@ -49,6 +56,7 @@ class Table:
         return self._state()[1]
 
     def exists(self) -> bool:
+        """Whether the table has ever been written, even without rows."""
         return bool(self.batches())
 
     def has_reached(self, batch: int) -> bool:
@@ -67,7 +75,7 @@ class Table:
         return rows.drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows that were written in the given batches."""
+        """The rows that were written in the given run of successive batches."""
         return self._scan(self.generation(), batches).drop("batch")
 
     def read_stream(self) -> DataFrame:
@@ -79,7 +87,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add `rows` as a batch, by default the next one, and return their number."""
-        if self.spec.replace_by and len(self.batches()) >= COMPACT_AFTER_BATCHES:
+        compacts = self.spec.auto_compact or self.spec.replace_by
+        if compacts and len(self.batches()) >= COMPACT_AFTER_BATCHES:
             self.compact()
         return self._write(rows, batch, replace=False)
 
@@ -88,13 +97,15 @@ class Table:
         return self._write(rows, batch, replace=True)
 
     def truncate(self) -> None:
+        """Replace the table by an empty one."""
         self.replace(self.read_batches([]))
 
     def compact(self) -> None:
         """Rewrite the table as a single batch, without the rows that were superseded."""
-        batches = self.batches()
-        if len(batches) > 1:
-            self.replace(self.read(), batches[-1])
+        with self._writing:
+            batches = self.batches()
+            if len(batches) > 1:
+                self.replace(self.read(), batches[-1])
 
     def retired_folders(self) -> list[str]:
         """The earlier generations. Their owner can delete them once no query reads them."""
@@ -130,6 +141,8 @@ class Table:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
         base = f"{self._folder.path}/generation={generation}"
         reader = self.spark.read.schema(schema).option("basePath", base)
+        if len(batches) > _MAX_NAMED_FOLDERS:
+            return reader.parquet(base).where(f"batch BETWEEN {batches[0]} AND {batches[-1]}")
         return reader.parquet(*(f"{base}/batch={number}" for number in batches))
 
     def _write(self, rows: DataFrame, batch: int | None, replace: bool) -> int:
@@ -137,15 +150,15 @@ class Table:
         count = write_counted(self._laid_out(rows), pending, self.spec.large_values)
         if self.spec.key and count > 1:
             require_unique(self.spark.read.schema(self.spec.ddl).parquet(pending), self.spec.key)
-        with _PUBLISHING:
+        with self._writing:
             generation, batches = self._state()
             if replace and batches:
                 generation += 1
             if batch is None:
                 batch = max(batches, default=0) + 1
             self._folder.publish(pending, f"generation={generation}/batch={batch}")
-        if self.sql_name:
-            self.register()
+            if self.sql_name:
+                self.register()
         return count
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

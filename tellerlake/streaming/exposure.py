@@ -6,8 +6,6 @@ customers whom it touched: by a new profile, or by a loan that they gained, chan
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,7 +86,7 @@ def update_exposure(
             exposure.append(_with_deletions(exposure, listed, touched), batch)
         run_concurrently(
             warehouse.spark,
-            [partial(known_customers.append, new_customers), partial(known_loans.append, new_loans)],
+            [lambda: known_customers.append(new_customers), lambda: known_loans.append(new_loans)],
         )
 
 

@@ -36,7 +36,14 @@ _SUMS = {
 TREND = TableSpec("txn_trend", columns_of({**_GROUP, **_SUMS}))
 LEDGER = FACT_TRANSACTIONS.narrowed(
     "txn_trend_ledger",
-    "transaction_date transaction_type channel amount is_international fraud_is_flagged".split(),
+    [
+        "transaction_date",
+        "transaction_type",
+        "channel",
+        "amount",
+        "is_international",
+        "fraud_is_flagged",
+    ],
 )
 
 

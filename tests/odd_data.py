@@ -100,7 +100,8 @@ def tables(seed):
             for n in range(60)
         ],
         "refresh_log": [
-            _row(random, REFRESH_LOG) | {"refresh_id": n, "table_name": random.choice("aaaaaaabbbc")}
+            _row(random, REFRESH_LOG)
+            | {"refresh_id": n, "table_name": random.choice("aaaaaaabbbc")}
             for n in range(40)
         ],
     }
@@ -177,8 +178,9 @@ def _any_text(random):
 
 def _landing_files(random):
     files = {}
+    names = ["raw-data/json/%d.json"] * 8 + ["raw-data/json/%d.JSON", "old/%d.json"]
     for _ in range(60):
-        name = random.choice(["raw-data/json/%d.json"] * 8 + ["raw-data/json/%d.JSON", "old/%d.json"])
+        name = random.choice(names)
         files[name % random.randrange(12), random.choice(_TIMES[::4])] = _any_text(random)
     for number in range(4):
         lines = ["|".join(map(random.choice, _CSV_FIELDS)) for _ in range(20 * number)]

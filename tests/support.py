@@ -68,7 +68,8 @@ def extract(*customers):
 
 
 def notice(name, modified_at, content):
-    return {"file_name": f"raw-data/json/{name}.json", "modified_at": modified_at, "content": content}
+    file_name = f"raw-data/json/{name}.json"
+    return {"file_name": file_name, "modified_at": modified_at, "content": content}
 
 
 def document(id, time, json_data, name=None, **audit):

@@ -58,7 +58,11 @@ def test_null_fields_are_stripped_at_every_depth_only_on_request(spark):
 
 
 def test_rejects_keep_their_bytes_their_place_and_a_reason(spark):
-    contents = {"lines": b'\n{"customers": []}\r\n\xff\n{"a": 1}\n{', "cut.gz": b"\x1f\x8b", "void": b""}
+    contents = {
+        "lines": b'\n{"customers": []}\r\n\xff\n{"a": 1}\n{',
+        "cut.gz": b"\x1f\x8b",
+        "void": b"",
+    }
 
     documents = read_documents(files_of(spark, contents), JsonFormat("auto", lines=True))
 
@@ -102,9 +106,10 @@ def test_csv_options(spark, options, text, expected):
 
 def test_csv_load_quarantines_bad_lines_and_takes_a_file_once(spark, warehouse):
     files = files_of(spark, {"f.csv": b"1,2024-01-31\n2,2024-02-31\n3\n"})
+    types = {"n": "bigint", "on_day": "date"}
 
     for _ in range(2):
-        lines = load_delimited(warehouse, "days", files, {"n": "bigint", "on_day": "date"}, CsvFormat())
+        lines = load_delimited(warehouse, "days", files, types, CsvFormat())
 
     assert rows_of(lines, "line_no", "n", "on_day", "reject_reason", "rejected_line") == [
         (1, 1, date(2024, 1, 31), None, None),

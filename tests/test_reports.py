@@ -154,7 +154,7 @@ def test_validation_reports_every_fault_even_when_a_check_cannot_run(spark, odd_
 
     outcome = validate(bronze, silver, derive_star(silver.get))
 
-    failures = {(row.check_name, row.table_name): row.observed for row in outcome.failures().collect()}
+    failures = {(check, table): seen for check, table, seen, _ in outcome.failures().collect()}
     assert not outcome.passed()
     assert failures["unfilled", "bronze"] == 1
     assert failures["mistyped", "silver_customers"] == 2

@@ -1,6 +1,7 @@
 """Stored tables: appends, replacements, upserts, constraints and catalog views."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 
 from tellerlake.layers.typed_loads import load_declared
 from tellerlake.operators.constraints import ConstraintViolation
-from tellerlake.operators.merge import append_new, upsert
+from tellerlake.operators.merge import append_new, unknown_rows, upsert
 from tellerlake.schema.declaration import ColumnSpec, TableSpec, columns_of
+from tellerlake.session import run_concurrently
 from tellerlake.sources import table as table_module
 from tellerlake.sources.scratch import scratch_path, staged
 from tellerlake.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, settings
+from tests.support import frame, physical_plan, rows_of, settings
 
 PLAIN = TableSpec("things", columns_of({"name": "string", "version": "bigint"}))
 UPSERTED = replace(PLAIN, replace_by="name")
@@ -77,6 +79,16 @@ def test_append_new_skips_known_keys(warehouse, things):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_the_search_for_known_keys_is_pushed_down_as_a_range(spark, warehouse, things):
+    table = warehouse.table(PLAIN)
+    table.append(things(("a", 1), ("m", 1)))
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(unknown_rows(table, things(("m", 2), ("p", 2)), ["name"]))
+
+    assert "GreaterThanOrEqual(name,m), LessThanOrEqual(name,p)" in plan
+
+
 def test_upserts_show_in_reads_and_in_the_catalog_across_compaction(
     spark, tmp_path, things, monkeypatch
 ):
@@ -95,6 +107,31 @@ def test_upserts_show_in_reads_and_in_the_catalog_across_compaction(
     assert (table.generation(), table.batches()) == (2, [3, 4])
 
 
+def test_a_log_loses_nothing_when_threads_append_while_it_compacts(
+    spark, warehouse, things, monkeypatch
+):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_BATCHES", 3)
+    log = replace(PLAIN, auto_compact=True)
+
+    def write_entries(name):
+        for number in range(4):
+            warehouse.table(log).append(things((name, number)))
+
+    run_concurrently(spark, [partial(write_entries, name) for name in "abc"])
+
+    assert rows_of(warehouse.table(log).read()) == [(name, n) for name in "abc" for n in range(4)]
+    assert warehouse.table(log).generation() > 1
+
+
+def test_a_long_run_of_batches_is_read_without_its_neighbours(warehouse, things, monkeypatch):
+    monkeypatch.setattr(table_module, "_MAX_NAMED_FOLDERS", 1)
+    table = warehouse.table(PLAIN)
+    for batch in (1, 2, 10, 11):
+        table.append(things(("a", batch)), batch)
+
+    assert rows_of(table.read_batches([2, 10])) == [("a", 10), ("a", 2)]
+
+
 def test_clustering_sorts_files_and_still_splits_a_frequent_value(spark, warehouse, things):
     spec = replace(PLAIN, cluster_by=("name",))
     rows = [("hot" if n % 4 else f"cold{n}", n) for n in range(400)]
