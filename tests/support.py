@@ -86,8 +86,11 @@ def document(id, time, json_data, name=None, **audit):
 
 
 def duckdb_over(folder):
-    """An in-process DuckDB connection with a view per table of the folder."""
-    connection = duckdb.connect()
+    """An in-process DuckDB connection with a view per table of the folder.
+
+    It may not spill, so a query that outgrows its memory fails instead of filling the disk.
+    """
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"})
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
