@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.layers.build import build_warehouse
+from tellerlake.layers.build import build_warehouse, refresh_warehouse
 from tellerlake.plans import (
     audits,
     compliance,
@@ -22,10 +22,11 @@ from tellerlake.plans import (
     warehouse,
 )
 from tellerlake.quality.changes import control_totals
+from tellerlake.quality.loads import load_history, refresh_history, stage_backlog
 from tellerlake.quality.validation import validate
 from tellerlake.reports.views import VIEWS, view
 from tellerlake.schema.star import GOLD_SOURCES
-from tellerlake.schema.tables import BRONZE, silver_spec
+from tellerlake.schema.tables import BRONZE, LOAD_LOG, REFRESH_LOG, silver_spec
 from tellerlake.session import build_session
 from tellerlake.sources.landing import FileFilter, LandingFolder
 from tellerlake.sources.warehouse import Warehouse
@@ -71,6 +72,10 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     control_totals(target).show(truncate=False)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    refresh_warehouse(_warehouse(spark, arguments), full=arguments.full)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stream_warehouse(
         _warehouse(spark, arguments),
@@ -93,6 +98,14 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if outcome.passed() else 1
 
 
+def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    target = _warehouse(spark, arguments)
+    load_log = target.table(LOAD_LOG).read()
+    stage_backlog(_landing(spark, arguments), load_log).groupBy("state").count().show()
+    load_history(load_log, target.table(BRONZE).read()).show(truncate=False)
+    refresh_history(target.table(REFRESH_LOG).read(), count=1).show(truncate=False)
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.table_prefix, arguments.database)
 
@@ -137,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--reload", action="store_true", help="forget all earlier loads first")
     build.add_argument("--strict", action="store_true", help="fail on an unconvertible value")
 
+    refresh = command("refresh", _refresh, [stored], "refresh silver and gold without loading")
+    refresh.add_argument("--full", action="store_true", help="rebuild them from all of bronze")
+
     stream = command("stream", _stream, [stored, landed], "keep all layers current")
     stream.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
     stream.add_argument("--silver-lag", default=SILVER_LAG)
@@ -146,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     show_view.add_argument("name", choices=VIEWS)
 
     command("validate", _validate, [stored, result], "run the checks; exit with 1 if any fails")
+    command("status", _status, [stored, landed], "show waiting files, recent loads and refreshes")
 
     commands.add_parser("jobs", help="list the jobs")
     run = command("run", _run, [result], "run a job over a data folder")

@@ -76,6 +76,8 @@ def load_files(
         done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
         files = drop_known(files, done.select(*FILE_KEY))
     with staged(read_documents(files, json_format), large_values=True) as documents:
+        if log.exists() and documents.isEmpty():
+            return 0
         return load_documents(warehouse, documents, now)
 
 

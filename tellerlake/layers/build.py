@@ -10,6 +10,7 @@ from tellerlake.layers.silver import refresh_silver
 from tellerlake.reports.views import publish_views
 from tellerlake.schema.fields import ENTITIES, Entity
 from tellerlake.schema.star import GOLD_TABLES
+from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG, silver_spec
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import Landing
 from tellerlake.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ def build_warehouse(
     reload: bool = False,
     strict: bool = False,
 ) -> None:
-    """Load the new files, refresh silver and gold, and publish the views if there is a database.
+    """Load the new files, refresh silver and gold, and publish it all if there is a database.
 
     With `reload`, bronze is emptied first, and nothing of earlier loads remains in any layer.
     With `strict`, a value that does not convert fails the job instead of becoming null.
@@ -43,4 +44,5 @@ def build_warehouse(
     load_files(warehouse, landing.files(), json_format)
     refresh_warehouse(warehouse, strict=strict)
     if warehouse.database:
+        warehouse.publish([BRONZE, QUARANTINE, LOAD_LOG, REFRESH_LOG, *map(silver_spec, ENTITIES)])
         publish_views(warehouse)

@@ -27,7 +27,7 @@ _REPEATS = {
     LOAN: "account_pairs * transactions * cards",
 }
 
-_REPEATS_PER_CHUNK = 10_000
+_REPEATS_PER_CHUNK = 100
 
 
 def legacy_star(documents: DataFrame, columns: Collection[str], parse_once: bool = False) -> Star:

@@ -36,17 +36,13 @@ def view(name: str, star: Star) -> DataFrame:
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the views in the warehouse's database.
+    """Publish the gold tables, and create or replace the views over them.
 
     They refer to the gold tables by name, so they show every later refresh by themselves.
     """
-    if not warehouse.database:
-        raise ValueError("views can only be published for a warehouse that names a database")
     spark = warehouse.spark
+    warehouse.publish(table.spec for table in GOLD_TABLES)
     tables = {table.name: warehouse.sql_name(table.name) for table in GOLD_TABLES}
-    for table in GOLD_TABLES:
-        if not spark.catalog.tableExists(tables[table.name]):
-            warehouse.table(table.spec).register()
     statements = [
         f"CREATE OR REPLACE VIEW {warehouse.sql_name(name)} AS {_definition(name).format(**tables)}"
         for name in VIEWS

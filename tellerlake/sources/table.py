@@ -34,7 +34,7 @@ _WRITE_LOCKS_GUARD = Lock()
 
 
 class Table:
-    """A declared table at `path`. If it has a `sql_name`, every write keeps that view current."""
+    """A declared table at `path`. Once registered as `sql_name`, every write updates that view."""
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, sql_name: str | None = None
@@ -157,7 +157,7 @@ class Table:
             if batch is None:
                 batch = max(batches, default=0) + 1
             self._folder.publish(pending, f"generation={generation}/batch={batch}")
-            if self.sql_name:
+            if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
                 self.register()
         return count
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.schema.declaration import TableSpec, columns_of, is_plain_name
 from tellerlake.schema.star import Star
+from tellerlake.session import run_concurrently
 from tellerlake.sources.scratch import scratch_path
 from tellerlake.sources.table import Table
 
@@ -18,8 +20,8 @@ class Warehouse:
 
     Attributes:
         prefix: put before every table name, so that several warehouses can share a root.
-        database: the catalog database in which SQL users find the tables. Without one, nothing
-            is registered; give it to every job that writes to a published warehouse.
+        database: the catalog database in which SQL users find the published tables. Give it to
+            every job that writes to them, so that the catalog follows.
     """
 
     spark: SparkSession
@@ -40,12 +42,15 @@ class Warehouse:
         return cls(spark, root or scratch_path(spark, "warehouse"), prefix, database)
 
     def path(self, name: str) -> str:
+        """The folder of a table or a model."""
         return f"{self.root.rstrip('/')}/{self.prefix}{name}"
 
     def sql_name(self, name: str) -> str | None:
+        """The qualified name of a table, a view or a function in the catalog."""
         return f"{self.database}.{self.prefix}{name}" if self.database else None
 
     def table(self, spec: TableSpec) -> Table:
+        """The declared table, whether or not it has been written."""
         return Table(self.spark, self.path(spec.name), spec, self.sql_name(spec.name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -54,6 +59,14 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def publish(self, specs: Iterable[TableSpec]) -> None:
+        """Make those of the tables that have been written available to SQL users by name."""
+        if not self.database:
+            raise ValueError("only a warehouse that names a database can be published")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        tables = map(self.table, specs)
+        run_concurrently(self.spark, [table.register for table in tables if table.exists()])
+
     def star(self) -> Star:
         """The stored gold tables."""
         return Star(lambda table: self.table(table.spec).read())

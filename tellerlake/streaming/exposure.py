@@ -120,7 +120,7 @@ def _with_deletions(exposure: Table, listed: DataFrame, touched: DataFrame) -> D
     """A row for each touched customer who is on the list now, or was on it before."""
     if not exposure.exists():
         return listed
-    before = exposure.read().selectExpr("customer_id", "loans AS loans_before")
+    before = narrow_to(exposure.read(), touched).selectExpr("customer_id", "loans AS loans_before")
     return (
         touched.join(listed, "customer_id", "left")
         .join(before, "customer_id", "left")

@@ -74,12 +74,11 @@ def stream_warehouse(
     silver_lag: str = SILVER_LAG,
     gold_lag: str = GOLD_LAG,
 ) -> None:
-    """Run all layers from where they last stopped, until interrupted or `until_caught_up`."""
-    if until_caught_up:
-        await_all(ingest(warehouse, landing, json_format, ON_DEMAND))
-        await_all(follow_bronze(warehouse, ON_DEMAND))
-        await_all(follow_silver(warehouse, ON_DEMAND))
-    else:
+    """Catch all layers up from where they stopped, then keep them current until interrupted."""
+    await_all(ingest(warehouse, landing, json_format, ON_DEMAND))
+    await_all(follow_bronze(warehouse, ON_DEMAND))
+    await_all(follow_silver(warehouse, ON_DEMAND))
+    if not until_caught_up:
         await_all(
             ingest(warehouse, landing, json_format),
             follow_bronze(warehouse, silver_lag),

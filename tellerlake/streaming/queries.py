@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.sources.warehouse import Warehouse
 
-# How far a table may fall behind its source, as a Spark interval. With ON_DEMAND in place of a
-# lag, the query takes in what is there and stops.
+# The time between two refreshes of a table from its source. With ON_DEMAND in place of a lag, the
+# query takes in what is there and stops.
 INGEST_LAG = "30 seconds"
 SILVER_LAG = "10 minutes"
 GOLD_LAG = "20 minutes"

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tellerlake.cli import all_jobs
 from tellerlake.session import build_session
 from tellerlake.sources.warehouse import Warehouse
 from tests import odd_data
@@ -48,3 +50,23 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, data_dir):
+    """The jobs that a module's tests name. On tables this small, several at once are faster."""
+
+    def run(name):
+        return all_jobs()[name](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["job"] for item in tests if "result" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_jobs, job):
+    """What the job named by the test's `job` parameter returns, as an Arrow table."""
+    return running_jobs[job].result()

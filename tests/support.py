@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tellerlake.sources.table import Table
 
@@ -25,6 +26,11 @@ _ARROW_TYPES = {
 }
 
 
+def for_jobs(*names):
+    """Run a test for each named job, whose output it gets through the `result` fixture."""
+    return pytest.mark.parametrize("job", names)
+
+
 def day(number, **offset):
     """A time on the given day of 2024."""
     return datetime(2024, 1, 1) + timedelta(days=number - 1, **offset)
@@ -103,6 +109,11 @@ def rows_of(result, *columns):
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def tuples(table):
+    """An Arrow table's rows."""
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def assert_same_rows(actual, expected):
     """Compare two bags of rows, allowing for the order in which floats were added up."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -4,20 +4,18 @@ import re
 from collections import defaultdict
 from hashlib import md5
 
+import pyarrow.compute as pc
 import pytest
 
-from tellerlake.plans import audits, loads, migration, streams, tables
 from tellerlake.schema.fields import CARD, CUSTOMER, ENTITIES, LOAN, TRANSACTION
 from tests import brute_force
 from tests.brute_force import UNREADABLE, customer_count, items, lookup, parse
-from tests.support import assert_same_rows, input_rows
+from tests.support import assert_same_rows, for_jobs, input_rows, tuples
 
 
 def assert_columns_match(result, expected_rows):
-    actual = result.toArrow()
-    names = actual.schema.names
-    expected = ([row[name] for name in names] for row in expected_rows)
-    assert_same_rows(map(dict.values, actual.to_pylist()), expected)
+    expected = ([row[name] for name in result.schema.names] for row in expected_rows)
+    assert_same_rows(tuples(result), expected)
 
 
 def landed_documents(data_dir):
@@ -38,30 +36,27 @@ def landed_documents(data_dir):
 
 
 def assert_unique_above(result, floor):
-    ids = [row.id for row in result.collect()]
+    ids = result["id"].to_pylist()
     assert len(set(ids)) == len(ids)
     assert all(id > floor for id in ids)
 
 
-def test_bronze_load(spark, data_dir):
-    result = loads.bronze_load(spark, data_dir)
-
+@for_jobs("bronze_load")
+def test_bronze_load(result, data_dir):
     assert_columns_match(result.drop("id"), landed_documents(data_dir))
-    assert_unique_above(result.where("reject_reason IS NULL"), 0)
-    assert result.where("reject_reason IS NOT NULL AND id IS NOT NULL").isEmpty()
-
+    assert_unique_above(result.filter(pc.field("reject_reason").is_null()), 0)
+    assert result["id"].is_valid() == result["reject_reason"].is_null()
 
-def test_bronze_auto_ingest(spark, data_dir):
-    result = streams.bronze_auto_ingest(spark, data_dir)
 
+@for_jobs("bronze_auto_ingest")
+def test_bronze_auto_ingest(result, data_dir):
     accepted = [row for row in landed_documents(data_dir) if not row["reject_reason"]]
     assert_columns_match(result.drop("id"), accepted)
     assert_unique_above(result, 0)
 
 
-def test_bronze_append_new_files(spark, data_dir):
-    result = loads.bronze_append_new_files(spark, data_dir)
-
+@for_jobs("bronze_append_new_files")
+def test_bronze_append_new_files(result, data_dir):
     existing = input_rows(data_dir, "raw_documents")
     held = {(row["_stg_file_name"], row["index_record_ts"]) for row in existing}
     added = [
@@ -69,12 +64,14 @@ def test_bronze_append_new_files(spark, data_dir):
         for row in landed_documents(data_dir)
         if not row["reject_reason"] and (row["_stg_file_name"], row["index_record_ts"]) not in held
     ]
-    assert_columns_match(result.where("NOT is_new").drop("is_new"), existing)
-    assert_columns_match(result.where("is_new").drop("is_new", "id"), added)
-    assert_unique_above(result.where("is_new"), max((row["id"] for row in existing), default=0))
+    old, new = result.filter(~pc.field("is_new")), result.filter(pc.field("is_new"))
+    assert_columns_match(old.drop("is_new"), existing)
+    assert_columns_match(new.drop(["is_new", "id"]), added)
+    assert_unique_above(new, max((row["id"] for row in existing), default=0))
 
 
-def test_json_lines_load(spark, data_dir):
+@for_jobs("json_lines_load")
+def test_json_lines_load(result, data_dir):
     expected = []
     for name, content in brute_force.unpacked(input_rows(data_dir, "upload_files"), ".jsonl"):
         counts = {
@@ -88,10 +85,11 @@ def test_json_lines_load(spark, data_dir):
         status = "Loaded" if not failed else "Partially loaded" if good else "Load failed"
         expected.append((name, status, len(counts), len(good), sum(good), min(bad, default=None)))
 
-    assert_same_rows(loads.json_lines_load(spark, data_dir).collect(), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_json_lenient_load(spark, data_dir):
+@for_jobs("json_lenient_load")
+def test_json_lenient_load(result, data_dir):
     def without_nulls(pairs):
         return {key: value for key, value in dict(pairs).items() if value is not None}
 
@@ -104,10 +102,11 @@ def test_json_lenient_load(spark, data_dir):
                 header = found.get("bank"), found.get("schema_version")
                 expected.append((name, position, *header, customer_count(found), keys))
 
-    assert_same_rows(loads.json_lenient_load(spark, data_dir).collect(), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_csv_transactions_load(spark, data_dir):
+@for_jobs("csv_transactions_load")
+def test_csv_transactions_load(result, data_dir):
     files = brute_force.landed(input_rows(data_dir, "landing_files"), "raw-data/csv/", ".csv")
     expected = [
         (*file, number, *brute_force.csv_line(line))
@@ -116,32 +115,33 @@ def test_csv_transactions_load(spark, data_dir):
         if number > 1 and line
     ]
 
-    assert_same_rows(loads.csv_transactions_load(spark, data_dir).collect(), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-@pytest.mark.parametrize("entity", [CUSTOMER, TRANSACTION, LOAN, CARD], ids=lambda e: e.plural)
-def test_silver_table(spark, data_dir, entity):
-    result = getattr(tables, f"silver_{entity.plural}")(spark, data_dir)
-
+@pytest.mark.parametrize(
+    "job, entity", [(f"silver_{of.plural}", of) for of in (CUSTOMER, TRANSACTION, LOAN, CARD)]
+)
+def test_silver_table(result, data_dir, entity):
     assert_columns_match(result, brute_force.silver(input_rows(data_dir, "raw_documents"), entity))
 
 
-def test_silver_wide(spark, data_dir):
-    result = migration.silver_wide(spark, data_dir)
-
+@for_jobs("silver_wide")
+def test_silver_wide(result, data_dir):
     assert len(result.columns) == 174
     assert_columns_match(result, brute_force.wide(input_rows(data_dir, "raw_documents")))
 
 
-def test_dim_customer(spark, data_dir):
+@for_jobs("dim_customer")
+def test_dim_customer(result, data_dir):
     snapshots = [row for row in input_rows(data_dir, "customer_snapshots") if row["customer_id"]]
     order = ["index_record_ts", "record_id"]
     expected = brute_force.greatest_per_group(snapshots, ["customer_id"], order)
 
-    assert_columns_match(tables.dim_customer(spark, data_dir), expected)
+    assert_columns_match(result, expected)
 
 
-def test_cast_failure_report(spark, data_dir):
+@for_jobs("cast_failure_report")
+def test_cast_failure_report(result, data_dir):
     documents = [parse(row["json_data"]) for row in input_rows(data_dir, "raw_documents")]
     expected = []
     for entity in ENTITIES:
@@ -152,10 +152,11 @@ def test_cast_failure_report(spark, data_dir):
             expected.append((field.column, len(found), missing, nulls - missing))
 
     assert len(expected) == 87
-    assert_same_rows(audits.cast_failure_report(spark, data_dir).collect(), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_schema_drift_report(spark, data_dir):
+@for_jobs("schema_drift_report")
+def test_schema_drift_report(result, data_dir):
     fields = {tuple(field.keys) for field in CUSTOMER.fields}
     objects = {path[:depth] for path in fields for depth in range(1, len(path))}
     arrays = {("accounts",), ("transactions",), ("loans",), ("credit_cards",)}
@@ -174,4 +175,4 @@ def test_schema_drift_report(spark, data_dir):
                 seen[path].append((row["index_record_ts"], row["id"]))
     expected = [(path, len(at), len(set(at)), min(at)[0], max(at)[0]) for path, at in seen.items()]
 
-    assert_same_rows(audits.schema_drift_report(spark, data_dir).collect(), expected)
+    assert_same_rows(tuples(result), expected)

@@ -12,12 +12,12 @@ from tellerlake.models.anomalies import rank_anomalies
 from tellerlake.models.segments import SEGMENTS, assign_segments
 from tellerlake.models.store import load_model
 from tellerlake.models.supervised import fit
-from tellerlake.plans import compliance, models, reports
+from tellerlake.plans import models
 from tellerlake.plans.inputs import star_of
 from tellerlake.schema.fields import CUSTOMER, TRANSACTION
 from tellerlake.schema.tables import snapshot_spec
 from tests.brute_force import greatest_per_group
-from tests.support import assert_same_rows, frame, input_rows, rows_of
+from tests.support import assert_same_rows, for_jobs, frame, input_rows, rows_of, tuples
 
 
 def current(data_dir, name):
@@ -30,7 +30,8 @@ def roc_auc(labels, scores):
     return ((positives > negatives) + (positives == negatives) / 2).mean()
 
 
-def test_active_customers_are_within_five_percent(spark, data_dir):
+@for_jobs("approx_active_customers")
+def test_active_customers_are_within_five_percent(result, data_dir):
     groups = defaultdict(list, {("total", None, None): []})
     for row in current(data_dir, "transaction"):
         month = row["transaction_date"] and row["transaction_date"].replace(day=1)
@@ -40,26 +41,23 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         groups["channel", None, channel].append(row["customer_id"])
         groups["total", None, None].append(row["customer_id"])
 
-    result = reports.approx_active_customers(spark, data_dir).collect()
-
     assert len(result) == len(groups)
-    for *group, txn_count, estimate in result:
+    for *group, txn_count, estimate in tuples(result):
         customers = groups[tuple(group)]
         exact = len(set(customers) - {None})
         assert txn_count == len(customers)
         assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
+@for_jobs("approx_amount_percentiles")
+def test_percentiles_are_amounts_of_nearly_the_right_rank(result, data_dir):
     groups = defaultdict(list)
     for row in current(data_dir, "transaction"):
         if (amount := row["transaction_amount"]) is not None:
             groups[row["transaction_type"], row["transaction_channel"]].append(amount)
 
-    result = reports.approx_amount_percentiles(spark, data_dir).collect()
-
     assert len(result) == len(groups)
-    for kind, channel, count, *estimates in result:
+    for kind, channel, count, *estimates in tuples(result):
         amounts = sorted(groups[kind, channel])
         assert count == len(amounts)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -98,19 +96,16 @@ def test_churn_model_explains_half_the_held_out_variance(spark, supplied_dir, wa
     assert reported.r_squared == pytest.approx(explained)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "job, entity",
     [
-        (models.loan_default_model, "loan"),
-        (models.fraud_flag_model, "transaction"),
-        (models.churn_score_model, "customer"),
+        ("loan_default_model", "loan"),
+        ("fraud_flag_model", "transaction"),
+        ("churn_score_model", "customer"),
     ],
 )
-def test_every_row_gets_a_prediction(request, spark, folder, job, entity):
-    data_dir = request.getfixturevalue(folder)
-
-    scored = job(spark, data_dir).collect()
+def test_every_row_gets_a_prediction(result, data_dir, entity):
+    scored = tuples(result)
 
     expected_ids = sorted(row[f"{entity}_id"] for row in current(data_dir, entity))
     assert sorted(row[0] for row in scored) == expected_ids
@@ -156,15 +151,14 @@ def test_clusters_are_compact_and_can_be_assigned_again(spark, supplied_dir, war
     assert rows_of(again) == rows_of(result)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-def test_clustering_takes_few_or_no_complete_customers(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
-
-    assert models.customer_clusters(spark, data_dir).count() == len(current(data_dir, "customer"))
+@for_jobs("customer_clusters")
+def test_every_customer_is_listed_however_few_are_complete(result, data_dir):
+    assert len(result) == len(current(data_dir, "customer"))
 
 
-def test_anomaly_ranks_follow_the_scores_within_each_segment(spark, data_dir):
-    ranked = compliance.aml_anomaly_ranking(spark, data_dir).collect()
+@for_jobs("aml_anomaly_ranking")
+def test_anomaly_ranks_follow_the_scores_within_each_segment(result, data_dir):
+    ranked = list(result.to_pandas().itertuples())
 
     known = {row["customer_id"] for row in current(data_dir, "customer")}
     active = {row["customer_id"] for row in current(data_dir, "transaction")}

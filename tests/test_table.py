@@ -100,8 +100,10 @@ def test_upserts_show_in_reads_and_in_the_catalog_across_compaction(
         ([("a", 7), ("c", 1)], 2, [("a", 7), ("b", 5), ("c", 1)]),
         ([("a", 7), ("b", 8)], 1, [("a", 7), ("b", 8), ("c", 1)]),
     ]
-    for offered, written, expected in steps:
+    for step, (offered, written, expected) in enumerate(steps):
         assert upsert(table, things(*offered)) == written
+        if step == 0:
+            table.register()
         assert rows_of(table.read()) == rows_of(spark.table("upserted_things")) == expected
 
     assert (table.generation(), table.batches()) == (2, [3, 4])

@@ -5,6 +5,7 @@ import pytest
 from tellerlake import cli
 from tellerlake.layers.bronze import load_files, load_outcomes
 from tellerlake.layers.build import build_warehouse, refresh_warehouse
+from tellerlake.layers.refresh import utc_now
 from tellerlake.layers.silver import silver_rows
 from tellerlake.legacy import reports as legacy
 from tellerlake.legacy.star import legacy_star, repeated_rows
@@ -83,6 +84,7 @@ def land(spark, tmp_path):
 
 
 def test_a_build_that_fails_in_any_layer_is_completed_by_the_next(warehouse, land):
+    began = utc_now()
     build_warehouse(warehouse, land(notice("first", day(2), THREE_CUSTOMERS)))
     landing = land(
         notice("newer", day(3), balance_of("A1", 1100)),
@@ -105,6 +107,7 @@ def test_a_build_that_fails_in_any_layer_is_completed_by_the_next(warehouse, lan
         *[("Loaded", None)] * 3,
     ]
     failed = warehouse.table(REFRESH_LOG).read().where("refresh_state = 'FAILED'")
+    assert all(began <= row.refresh_end_time <= utc_now() for row in failed.collect())
     assert rows_of(failed, "table_name") == [("fact_account_balances",), ("silver_accounts",)]
 
 
@@ -125,7 +128,7 @@ def test_views_follow_loads_and_reloads_without_being_published_again(spark, tmp
     assert deposits() == 1450
 
     build_warehouse(warehouse, landing, reload=True)
-    assert deposits() == 450
+    assert deposits() == 450 and spark.table("demo_bronze").count() == 1
     load(extra)
     assert deposits() == 1450
 
@@ -162,10 +165,13 @@ def test_a_folder_is_loaded_by_name_and_time(spark, warehouse, tmp_path):
 def test_command_line_builds_validates_and_answers(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     stored = ["--warehouse", str(tmp_path / "warehouse")]
+    landed = ["--landing", str(tmp_path / "landing")]
     put_file(tmp_path / "landing" / "first.json", THREE_CUSTOMERS, day(1))
 
     assert cli.main(["validate", *stored]) == 1
-    assert cli.main(["build", "--landing", str(tmp_path / "landing"), *stored]) == 0
+    assert cli.main(["build", *landed, *stored]) == 0
+    assert cli.main(["refresh", "--full", *stored]) == 0
+    assert cli.main(["status", *landed, *stored]) == 0
     assert cli.main(["validate", *stored]) == 0
     assert cli.main(["view", "kpi_summary", *stored, "--save", str(tmp_path / "kpis")]) == 0
     assert cli.main(["jobs"]) == 0
@@ -173,7 +179,8 @@ def test_command_line_builds_validates_and_answers(spark, tmp_path, capsys, monk
     assert spark.read.parquet(str(tmp_path / "kpis")).collect() == [
         (3, 3, 450.0, 150.0, None, 3, 45.0, 2, None, 1500.0, 674.5, 1)
     ]
-    assert "top_risk_exposure " in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "|first.json|Loaded|" in printed and "top_risk_exposure " in printed
 
 
 def test_strict_mode_names_the_value_that_does_not_convert(spark):
