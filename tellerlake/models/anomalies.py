@@ -1,4 +1,8 @@
-"""Ranking customers by how far their transactions stray from those of their segment."""
+"""Ranking customers by how far their transactions stray from those of their segment.
+
+Every signal is measured as an excess over the segment in standard deviations, and counts only in
+the suspicious direction: more than the peers.
+"""
 
 from __future__ import annotations
 
@@ -12,43 +16,41 @@ from tellerlake.sources.scratch import stash
 # Cash of this amount or more must be reported, so amounts just below it suggest structuring.
 REPORTING_THRESHOLD = 10_000
 
-# A share is taken over this many extra, ordinary transactions, so that one of one is not extreme.
-_SHARE_PRIOR = 5
-# No single signal counts for more than this many deviations, which also bounds the score.
-_Z_LIMIT = 10
-
-
-def _share(condition: str) -> str:
-    return f"count_if({condition}) / (count(*) + {_SHARE_PRIOR})"
-
-
-# Per customer. In each, more than the peers is the suspicious direction.
-SIGNALS = {
+# Figures per customer, compared with the segment's mean and deviation.
+LEVELS = {
     "frequency": "log1p(count(*))",
     "volume": "log1p(coalesce(sum(abs(amount)), 0))",
     "largest_amount": "log1p(coalesce(max(abs(amount)), 0))",
-    "international_share": _share("is_international"),
-    "night_share": _share(AT_NIGHT),
-    "wire_share": _share("transaction_type = 'Wire'"),
-    "near_threshold_share": _share(
+}
+
+# Kinds of transaction, whose count is compared with what the segment's share of them would give.
+SHARES = {
+    "international_share": "is_international",
+    "night_share": AT_NIGHT,
+    "wire_share": "transaction_type = 'Wire'",
+    "near_threshold_share": (
         f"abs(amount) >= 0.9 * {REPORTING_THRESHOLD} AND abs(amount) < {REPORTING_THRESHOLD}"
     ),
 }
 
+# No single signal counts for more than this, which also bounds the score.
+_MAX_EXCESS = 10
+
 
 def rank_anomalies(star: Star) -> DataFrame:
     """Score every customer who has transactions, and rank them within their segment.
 
-    `anomaly_score` is the length of the vector of a customer's excesses over the segment's means,
-    in standard deviations; `main_signal` names the largest. `segment_rank` is 1 for the most
-    unusual, and equal scores share a rank. Customers without a segment are each other's peers.
+    `anomaly_score` is the length of the vector of a customer's excesses, and `main_signal` names
+    the largest. `segment_rank` is 1 for the most unusual, and equal scores share a rank. Customers
+    without a segment are each other's peers.
     """
     behaviour = summarize(
         star.transactions,
         ["customer_id"],
         transactions="count(*)",
         total_amount="sum(abs(amount))",
-        **SIGNALS,
+        **LEVELS,
+        **{name: f"count_if({condition})" for name, condition in SHARES.items()},
     )
     segments = star.customers.selectExpr("customer_id", "struct(customer_segment) AS peers")
     profiles = stash(behaviour.join(segments, "customer_id"))
@@ -56,16 +58,12 @@ def rank_anomalies(star: Star) -> DataFrame:
         profiles,
         ["peers"],
         peer_count="count(*)",
-        **{f"{name}_mean": f"avg({name})" for name in SIGNALS},
-        **{f"{name}_deviation": f"stddev_pop({name})" for name in SIGNALS},
+        **{f"{name}_mean": f"avg({name})" for name in LEVELS},
+        **{f"{name}_deviation": f"stddev_pop({name})" for name in LEVELS},
+        **{f"{name}_usual": f"sum({name}) / sum(transactions)" for name in SHARES},
     )
     scored = _with_score(profiles.join(stash(norms), "peers"))
-    # Scores have three places and a maximum, so a segment's histogram is small at any size.
-    higher = "sum(customers) OVER (PARTITION BY peers ORDER BY anomaly_score DESC) - customers"
-    ranks = summarize(scored, ["peers", "anomaly_score"], customers="count(*)").selectExpr(
-        "peers", "anomaly_score", f"{higher} + 1 AS segment_rank"
-    )
-    return scored.join(stash(ranks), ["peers", "anomaly_score"]).select(
+    return _with_rank(scored).select(
         "customer_id",
         "peers.customer_segment",
         "transactions",
@@ -78,15 +76,37 @@ def rank_anomalies(star: Star) -> DataFrame:
 
 
 def _with_score(profiles: DataFrame) -> DataFrame:
-    excesses = [
-        f"least(greatest(round(try_divide({name} - {name}_mean, {name}_deviation), 6), 0),"
-        f" {_Z_LIMIT}) AS {name}_excess"
-        for name in SIGNALS
+    excesses = {name: _level_excess(name) for name in LEVELS}
+    excesses |= {name: _share_excess(name) for name in SHARES}
+    clipped = [
+        f"least(greatest({sql}, 0), {_MAX_EXCESS}) AS {name}_excess"
+        for name, sql in excesses.items()
     ]
-    squares = " + ".join(f"pow({name}_excess, 2)" for name in SIGNALS)
-    named = ", ".join(f"struct({name}_excess AS excess, '{name}' AS name)" for name in SIGNALS)
-    return profiles.selectExpr("*", *excesses).selectExpr(
-        "*",
-        f"round(sqrt({squares}), 3) AS anomaly_score",
-        f"if({squares} > 0, greatest({named}).name, NULL) AS main_signal",
+    squares = " + ".join(f"pow({name}_excess, 2)" for name in excesses)
+    named = ", ".join(f"struct({name}_excess AS excess, '{name}' AS name)" for name in excesses)
+    return (
+        profiles.selectExpr("*", *clipped)
+        .selectExpr("*", f"round(sqrt({squares}), 3) AS anomaly_score")
+        .selectExpr("*", f"if(anomaly_score > 0, greatest({named}).name, NULL) AS main_signal")
+    )
+
+
+def _level_excess(name: str) -> str:
+    """The z-score. Among peers who are all alike, floating-point noise must not pass for one."""
+    return f"if({name}_deviation > 1e-9, ({name} - {name}_mean) / {name}_deviation, 0)"
+
+
+def _share_excess(name: str) -> str:
+    """The Poisson deviance residual. Unlike a z-score it stays modest for a single rare event."""
+    expected = f"({name}_usual * transactions)"
+    deviance = f"2 * ({name} * ln({name} / {expected}) - ({name} - {expected}))"
+    return f"if({name} > {expected}, sqrt(greatest({deviance}, 0)), 0)"
+
+
+def _with_rank(scored: DataFrame) -> DataFrame:
+    """Rank through each segment's histogram, which scores of three places keep small."""
+    higher = "sum(customers) OVER (PARTITION BY peers ORDER BY anomaly_score DESC) - customers"
+    ranks = summarize(scored, ["peers", "anomaly_score"], customers="count(*)").selectExpr(
+        "peers", "anomaly_score", f"{higher} + 1 AS segment_rank"
     )
+    return scored.join(stash(ranks), ["peers", "anomaly_score"])

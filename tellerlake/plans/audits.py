@@ -68,7 +68,10 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents the one-per-file-time rule drops, and whether they were true copies."""
+    """Which documents the one-per-file-time rule drops, and whether they were true copies.
+
+    A 'lost' document is data that the legacy warehouse never showed.
+    """
     return documents.dedup_audit(Inputs(spark, data_dir).documents())
 
 
@@ -78,7 +81,10 @@ def document_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys in customer records that silver ignores, and when they were seen."""
+    """The keys in customer records that silver ignores, and when they were seen.
+
+    A new or misspelt key is otherwise lost without any error.
+    """
     return documents.schema_drift(Inputs(spark, data_dir).documents())
 
 

@@ -27,14 +27,20 @@ def compliance_flags(
 
 
 def transaction_velocity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that are at least their customer's third within 24 hours."""
+    """The transactions that are at least their customer's third within 24 hours.
+
+    Bursts can mean that a large sum was split up to stay unnoticed.
+    """
     return compliance.velocity_flags(star_of(spark, data_dir))
 
 
 def customer_risk_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the validity periods of each customer's rating and compliance statuses."""
+    """Store the validity periods of each customer's rating and compliance statuses.
+
+    An audit can look up in them what was known about a customer on any date.
+    """
     periods = history.risk_history(Inputs(spark, data_dir).snapshots(CUSTOMER))
     return Warehouse.at(spark, output_dir).save("customer_risk_history", periods)
 
@@ -42,16 +48,25 @@ def customer_risk_history(
 def customer_identity_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the groups of customer ids that a shared email, phone or tax number connects."""
+    """Store the groups of customer ids that a shared email, phone or tax number connects.
+
+    One person can have an id in each source system. A cluster is named by its smallest id.
+    """
     clusters = identity.identity_clusters(customers_of(spark, data_dir))
     return Warehouse.at(spark, output_dir).save("customer_identity_clusters", clusters)
 
 
 def pep_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers linked to a politically exposed person, and how closely."""
+    """The customers linked to a politically exposed person, and how closely.
+
+    A link is a shared email, phone or tax number, and chains of any length count.
+    """
     return identity.pep_link_distance(customers_of(spark, data_dir))
 
 
 def aml_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank customers by how unusual their transactions are within their segment."""
+    """Rank customers by how unusual their transactions are within their segment.
+
+    It tells an analyst whom to look at first, and by `main_signal` what to look for.
+    """
     return rank_anomalies(star_of(spark, data_dir))

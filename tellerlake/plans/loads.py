@@ -67,7 +67,11 @@ CARD_RECORDS = {
 
 
 def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the landed JSON extracts into bronze; list each file as accepted or rejected."""
+    """Load the landed JSON extracts into bronze; list each file as accepted or rejected.
+
+    Documents are kept whole, with their file's name, time and MD5, so silver can be rebuilt from
+    them at any time. A rejected file has a reason instead of an id.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     bronze.load_files(warehouse, landing_of(spark, data_dir).files())
     return bronze.load_outcomes(warehouse)
@@ -76,7 +80,11 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bronze_append_new_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the files that an existing bronze table lacks; list its old and new documents."""
+    """Add the files that an existing bronze table lacks; list its old and new documents.
+
+    This is how a bronze table from another system is taken over: its rows stay as they are, and new
+    ids continue above its greatest.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     bronze.adopt_bronze(warehouse, Inputs(spark, data_dir).documents())
     bronze.load_files(warehouse, landing_of(spark, data_dir).files())
@@ -88,7 +96,10 @@ def bronze_append_new_files(
 
 
 def json_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the good lines of plain or gzipped JSON Lines uploads; report each file's outcome."""
+    """Load the good lines of plain or gzipped JSON Lines uploads; report each file's outcome.
+
+    A damaged line costs only itself, but an archive that does not unpack to its end loads nothing.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     uploads = landing_of(spark, data_dir, FileFilter("", (".jsonl", ".jsonl.gz")), UPLOAD_FILES)
     bronze.load_files(warehouse, uploads.files(), JSON_LINES)
@@ -101,7 +112,10 @@ def json_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def json_lenient_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load awkward JSON uploads with the lenient options on; describe each cleaned document."""
+    """Load awkward JSON uploads with the lenient options on; describe each cleaned document.
+
+    `customer_fields` counts the keys that are left in the customers once nulls are stripped.
+    """
     uploads = landing_of(spark, data_dir, FileFilter("", (".json", ".json.gz")), UPLOAD_FILES)
     documents = stash(read_documents(uploads.files(), LENIENT_JSON), large_values=True)
     bronze.load_documents(Warehouse.at(spark, output_dir), documents)
@@ -134,7 +148,11 @@ def csv_transactions_load(
 def declared_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the card records into a table declared in configuration; list each with its outcome."""
+    """Load the card records into a table declared in configuration; list each with its outcome.
+
+    Nulls take their defaults and values their types. A record that then lacks a required column is
+    rejected under that column's name.
+    """
     spec = TableSpec.from_config(CARD_RECORDS)
     cards = Inputs(spark, data_dir).snapshots(CARD)
     return load_declared(Warehouse.at(spark, output_dir), spec, cards)

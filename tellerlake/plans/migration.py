@@ -26,7 +26,10 @@ def silver_wide(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def gold_facts_as_written(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the three facts with their repeats; show how often each entity is repeated."""
+    """Store the three facts with their repeats; show how often each entity is repeated.
+
+    An entity has a row for each combination of its customer's other products, in every extract.
+    """
     warehouse = Warehouse.at(spark, output_dir, prefix="legacy_")
     columns = {column for fact in FACTS for column in fact.columns.values()}
     star = legacy_star(Inputs(spark, data_dir).documents(), columns, parse_once=True)

@@ -14,7 +14,10 @@ from tellerlake.sources.warehouse import Warehouse
 def loan_default_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from older loans how likely each loan is to be non-performing."""
+    """Learn from older loans how likely each loan is to be non-performing.
+
+    Loans granted from July 2023 on are held out, to test the model as it would be used.
+    """
     examples = tasks.loan_examples(star_of(spark, data_dir))
     return train_and_score(Warehouse.at(spark, output_dir), tasks.LOAN_DEFAULT, examples)
 
@@ -22,7 +25,10 @@ def loan_default_model(
 def fraud_flag_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from past fraud flags which transactions to review first."""
+    """Learn from past fraud flags which transactions to review first.
+
+    Transactions from 2024 on are held out, to test the model as it would be used.
+    """
     examples = tasks.fraud_examples(star_of(spark, data_dir))
     return train_and_score(Warehouse.at(spark, output_dir), tasks.FRAUD_FLAG, examples)
 

@@ -36,7 +36,10 @@ WATCHED_SLICE = slices.CustomerSlice(
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank's headline figures for customers, deposits, transactions and loans."""
+    """The bank's headline figures for customers, deposits, transactions and loans.
+
+    Facts count only if their customer is known; `orphan_facts` lists the others.
+    """
     return view("kpi_summary", star_of(spark, data_dir))
 
 
@@ -164,7 +167,10 @@ def customer_criteria_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of the customers in `WATCHED_SLICE`."""
+    """The headline figures of the customers in `WATCHED_SLICE`.
+
+    Any other report takes the same filters through `slice_star`.
+    """
     return slices.sliced_kpis(star_of(spark, data_dir), WATCHED_SLICE)
 
 
@@ -182,19 +188,28 @@ def customer_overview(
 
 
 def month_end_aum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assets under management by product type at each month end."""
+    """Assets under management by product type at each month end.
+
+    Extracts come irregularly, so each account's last known balance is carried forward.
+    """
     return history.month_end_aum(Inputs(spark, data_dir).snapshots(ACCOUNT))
 
 
 def loan_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How loans roll between statuses from one extract to the next."""
+    """How loans roll between statuses from one extract to the next.
+
+    A rising share from 'Active' to 'Delinquent' is an early sign of a worsening book.
+    """
     return history.loan_status_transitions(Inputs(spark, data_dir).snapshots(LOAN))
 
 
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of the customers per month and channel; estimate all roll-ups from those."""
+    """Store a sketch of the customers per month and channel; estimate all roll-ups from those.
+
+    Distinct counts cannot be added up, but sketches can, so no roll-up reads the facts again.
+    """
     sketches = transactions.activity_sketches(star_of(spark, data_dir))
     stored = Warehouse.at(spark, output_dir).save("activity_sketches", sketches)
     return transactions.active_customers(stored)

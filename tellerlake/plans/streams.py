@@ -44,7 +44,10 @@ def warehouse_stream(
 def silver_stream_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the wide silver table current as bronze grows; return its ids and main amounts."""
+    """Keep the wide silver table current as bronze grows; return its ids and main amounts.
+
+    When a document displaces another of the same file time, the other's rows are withdrawn.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     await_all(maintain_wide(warehouse, Inputs(spark, data_dir).stream(RAW_DOCUMENTS), ON_DEMAND))
     shown = [

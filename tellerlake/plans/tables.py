@@ -96,12 +96,19 @@ def fact_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def dim_branch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every distinct description that a branch has had."""
+    """Every distinct description that a branch has had.
+
+    A branch whose staff count changed has several rows, as in the legacy warehouse. Join facts to
+    `dim_branch_current` instead.
+    """
     return _store_descriptions(spark, data_dir, output_dir, star.DIM_BRANCH)
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every distinct description that a product has had."""
+    """Every distinct description that a product has had.
+
+    A renamed product has several rows, as in the legacy warehouse.
+    """
     return _store_descriptions(spark, data_dir, output_dir, star.DIM_PRODUCT)
 
 

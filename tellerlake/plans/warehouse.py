@@ -40,7 +40,10 @@ def warehouse_build(
 def warehouse_full_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reload an existing warehouse from the landed files alone; compare it before and after."""
+    """Reload an existing warehouse from the landed files alone; compare it before and after.
+
+    `ids_dropped` counts the ids that only earlier loads had, and `ids_added` those that are new.
+    """
     warehouse = _existing_warehouse(spark, data_dir, output_dir)
     before = _gold(warehouse, GOLD_TABLES)
     counts_before = _row_counts(warehouse, before)
@@ -59,7 +62,10 @@ def warehouse_full_reload(
 def incremental_load_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load only the new files into an existing warehouse; show that they reached gold."""
+    """Load only the new files into an existing warehouse; show that they reached gold.
+
+    Content that is merely sent again under a new name raises the count of bronze, but not of gold.
+    """
     warehouse = _existing_warehouse(spark, data_dir, output_dir)
     baseline = warehouse.save(
         "baseline_counts", _row_counts(warehouse, _gold(warehouse, _CUSTOMERS_AND_FACTS))
@@ -85,7 +91,10 @@ def gold_incremental_refresh(
     output_dir: str | None = None,
     increment_from: datetime = datetime(2024, 12, 25),
 ) -> DataFrame:
-    """Fill gold, merge in the rows loaded since `increment_from`, and tell what became of each."""
+    """Fill gold, merge in the rows loaded since `increment_from`, and tell what became of each.
+
+    An id is 'stale' if it came only in extracts older than the one that gold already held.
+    """
     warehouse, tables = Warehouse.at(spark, output_dir), _CUSTOMERS_AND_FACTS
     snapshots = {entity: Inputs(spark, data_dir).snapshots(entity) for entity in GOLD_SOURCES}
     is_new = f"_copy_data_ts >= {timestamp_literal(increment_from)}"

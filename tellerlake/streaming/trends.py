@@ -16,19 +16,22 @@ from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.merge import newer_rows
 from tellerlake.reports.transactions import TXN_MONTH
 from tellerlake.schema.declaration import TableSpec, columns_of
-from tellerlake.schema.fields import DATE, INTEGER, TEXT
+from tellerlake.schema.fields import DATE, INTEGER, NUMBER, TEXT
 from tellerlake.schema.star import FACT_TRANSACTIONS
 from tellerlake.sources.scratch import staged
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, start
 
-# Amounts are kept as decimals, in which taking one back leaves no residue.
+# Amounts are kept as decimals, in which taking one back leaves no residue. An absurdly large one
+# is summed apart, so that it cannot overflow them and stop the stream for good.
 _AMOUNT = "decimal(38,10)"
+_IS_OUTSIZED = "abs(amount) >= 1e15"
 _GROUP = {"txn_month": DATE, "transaction_type": TEXT, "channel": TEXT}
 _SUMS = {
     "txn_count": INTEGER,
     "amount_count": INTEGER,
     "amount_sum": _AMOUNT,
+    "outsized_sum": NUMBER,
     "international_count": INTEGER,
     "fraud_flagged_count": INTEGER,
 }
@@ -72,17 +75,15 @@ def update_trend(warehouse: Warehouse, transactions: DataFrame, batch: int) -> N
 
 def read_trend(warehouse: Warehouse) -> DataFrame:
     """The stored trend, with the columns of the `monthly_txn_trends` view."""
-    return (
-        warehouse.table(TREND)
-        .read()
-        .selectExpr(
-            *_GROUP,
-            "txn_count",
-            "if(amount_count > 0, double(amount_sum), NULL) AS total_amount",
-            "try_divide(double(amount_sum), amount_count) AS avg_amount",
-            "international_count",
-            "fraud_flagged_count",
-        )
+    sums = warehouse.table(TREND).read()
+    total = "if(amount_count > 0, double(amount_sum) + outsized_sum, NULL)"
+    return sums.selectExpr(
+        *_GROUP,
+        "txn_count",
+        f"{total} AS total_amount",
+        f"try_divide({total}, amount_count) AS avg_amount",
+        "international_count",
+        "fraud_flagged_count",
     )
 
 
@@ -93,7 +94,8 @@ def _contributions(transactions: DataFrame, sign: str) -> DataFrame:
         "channel",
         f"{sign}1 AS txn_count",
         f"{sign}int(amount IS NOT NULL) AS amount_count",
-        f"{sign}CAST(amount AS {_AMOUNT}) AS amount_sum",
+        f"{sign}CAST(if({_IS_OUTSIZED}, 0, amount) AS {_AMOUNT}) AS amount_sum",
+        f"{sign}if({_IS_OUTSIZED}, amount, 0) AS outsized_sum",
         f"{sign}int(is_international IS TRUE) AS international_count",
         f"{sign}int(fraud_is_flagged IS TRUE) AS fraud_flagged_count",
     )

@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tellerlake.layers.build import build_warehouse
 from tellerlake.plans import streams
 from tellerlake.plans.sql import cross_checks
-from tellerlake.schema.tables import BRONZE, REFRESH_LOG
+from tellerlake.schema.fields import TRANSACTION
+from tellerlake.schema.tables import BRONZE, REFRESH_LOG, snapshot_spec
 from tellerlake.sources.landing import FileFilter, LandingFolder
 from tellerlake.streaming import ingest
+from tellerlake.streaming.trends import read_trend, update_trend
 from tests import odd_data
 from tests.support import (
     add_part,
@@ -20,6 +22,7 @@ from tests.support import (
     duckdb_over,
     extract,
     failing_writes,
+    frame,
     input_rows,
     put_file,
     rows_of,
@@ -54,6 +57,23 @@ def test_shuffled_deliveries_with_failures_give_the_batch_result(spark, odd_dir,
         assert_same_rows(result.collect(), connection.sql(cross_checks()[name]).fetchall())
 
 
+def test_a_correction_takes_back_an_absurd_amount_without_a_trace(spark, warehouse):
+    def apply(batch, *changes):
+        rows = [
+            {"transaction_id": id, "transaction_channel": channel, "transaction_amount": amount}
+            | {"index_record_ts": day(batch)}
+            for id, channel, amount in changes
+        ]
+        update_trend(warehouse, frame(spark, snapshot_spec(TRANSACTION), rows), batch)
+        return rows_of(read_trend(warehouse), "channel", "txn_count", "total_amount")
+
+    first = apply(1, ("T1", "ATM", 0.1), ("T2", "ATM", 1e300), ("T3", "Web", 5.0))
+    corrected = apply(2, ("T2", "ATM", 0.2), ("T3", "POS", None))
+
+    assert first == [("ATM", 2, 1e300), ("Web", 1, 5.0)]
+    assert corrected == [("ATM", 2, 0.3), ("POS", 1, None)]
+
+
 def wait_until(condition, seconds=180):
     deadline = time.monotonic() + seconds
     while not condition():

@@ -1,4 +1,7 @@
-"""A whole warehouse on three customers: reruns, failures midway, late files, reloads and views."""
+"""A whole warehouse on three customers: reruns, failures midway, late files, reloads and views.
+
+The customers and the damaged files are made up for the tests.
+"""
 
 import pytest
 
