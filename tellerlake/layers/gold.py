@@ -15,7 +15,7 @@ from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.merge import upsert
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.fields import Entity
-from tellerlake.schema.star import GOLD_TABLES, VERSION_ORDER, VERSION_PARTS, GoldTable, Star
+from tellerlake.schema.star import FACTS, GOLD_TABLES, VERSION_ORDER, VERSION_PARTS, GoldTable, Star
 from tellerlake.schema.tables import silver_spec
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
@@ -80,19 +80,23 @@ def calendar(star: Star) -> DataFrame:
 def refresh_gold(
     warehouse: Warehouse, tables: Sequence[GoldTable] = GOLD_TABLES, full: bool = False
 ) -> None:
-    """Bring the stored gold tables up to date with the warehouse's own silver tables."""
+    """Bring the stored gold tables up to date with the warehouse's own silver tables.
+
+    Dimensions go first, so a reader never meets a fact before its customer, branch and product.
+    """
 
     def take_in(table: GoldTable, silver: Table, due: Backlog) -> int:
         rows = silver.read_batches(due.batches)
         return _merge(warehouse, table, rows, due.full, due.batches[-1])
 
-    refreshes = {}
+    dimensions, facts = {}, {}
     for table in tables:
         silver = warehouse.table(silver_spec(table.source))
         due = backlog(silver.batches(), warehouse.table(table.spec), full)
         if due.batches:
-            refreshes[table.name] = Refresh(partial(take_in, table, silver, due), due.full)
-    run_refreshes(warehouse, refreshes)
+            step = facts if table in FACTS else dimensions
+            step[table.name] = Refresh(partial(take_in, table, silver, due), due.full)
+    run_refreshes(warehouse, dimensions, facts)
 
 
 def merge_into_gold(

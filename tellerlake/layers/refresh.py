@@ -46,8 +46,8 @@ def backlog(source_batches: Sequence[int], target: Table, full: bool = False) ->
     return Backlog(tuple(batch for batch in source_batches if batch > done[-1]), full=False)
 
 
-def run_refreshes(warehouse: Warehouse, refreshes: Mapping[str, Refresh]) -> None:
-    """Run the refreshes of independent tables side by side, and log each, even if one fails."""
+def run_refreshes(warehouse: Warehouse, *steps: Mapping[str, Refresh]) -> None:
+    """Run the steps in order, the tables of each side by side, and log even a failed refresh."""
     entries = []
 
     def run_logged(table_name: str, refresh: Refresh) -> None:
@@ -62,7 +62,8 @@ def run_refreshes(warehouse: Warehouse, refreshes: Mapping[str, Refresh]) -> Non
             entries.append(dict(zip(REFRESH_LOG.names, entry, strict=True)))
 
     try:
-        run_concurrently(warehouse.spark, [partial(run_logged, *job) for job in refreshes.items()])
+        for step in steps:
+            run_concurrently(warehouse.spark, [partial(run_logged, *job) for job in step.items()])
     finally:
         if entries:
             rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries), REFRESH_LOG.ddl)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.layers.gold import derive_star
 from tellerlake.layers.silver import silver_rows
+from tellerlake.operators.constraints import ConstraintViolation
 from tellerlake.plans.inputs import landing_of, star_of
 from tellerlake.quality import documents, keys, loads, reconciliation, validation
 from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CUSTOMER, ENTITIES
@@ -18,8 +20,11 @@ from tellerlake.sources.inputs import LOAD_ATTEMPTS, RAW_DOCUMENTS, Inputs
 logger = logging.getLogger(__name__)
 
 
-def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all validation checks and log the verdict; list the row, key and orphan checks."""
+def post_load_validation(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
+    """Run all validation checks and log the verdict; list the row, key and orphan checks.
+
+    With `must_pass`, a failed verdict is raised, so that a scheduler stops what depends on it.
+    """
     inputs = Inputs(spark, data_dir)
     silver = {entity: inputs.read_as_stored(snapshot_spec(entity)) for entity in GOLD_SOURCES}
     outcome = validation.validate(
@@ -29,7 +34,11 @@ def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze_name=RAW_DOCUMENTS.name,
         silver_name=lambda entity: snapshot_spec(entity).name,
     )
-    logger.info("validation of %s %s", data_dir, "passed" if outcome.passed() else "failed")
+    failed = [f"{row.check_name} of {row.table_name}" for row in outcome.failures().collect()]
+    verdict = f"failed: {', '.join(failed)}" if failed else "passed"
+    logger.info("validation of %s %s", data_dir, verdict)
+    if failed and must_pass:
+        raise ConstraintViolation(f"validation {verdict}")
     return outcome.results.where(f"check_name IN {validation.ROW_CHECKS}")
 
 
@@ -99,10 +108,15 @@ def latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.latest_loads(Inputs(spark, data_dir).documents())
 
 
-def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_history(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = None,
+    look_back: timedelta = timedelta(hours=1),
+) -> DataFrame:
     """The load attempts of the log's last hour, and whether their files reached bronze."""
     inputs = Inputs(spark, data_dir)
-    return loads.load_history(inputs.read(LOAD_ATTEMPTS), inputs.documents())
+    return loads.load_history(inputs.read(LOAD_ATTEMPTS), inputs.documents(), now, look_back)
 
 
 def load_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:

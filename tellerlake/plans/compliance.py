@@ -20,10 +20,10 @@ def aml_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_flags(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31), aml_threshold: float = 75
 ) -> DataFrame:
     """The customers to review for a high score, or a flagged or expired identity check."""
-    return compliance.compliance_flags(star_of(spark, data_dir), as_of)
+    return compliance.compliance_flags(star_of(spark, data_dir), as_of, aml_threshold)
 
 
 def transaction_velocity_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.functions.rules import Criteria, LabelRule
@@ -131,9 +133,11 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.channel_mix(star_of(spark, data_dir))
 
 
-def failed_txn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_txn_trend(
+    spark: SparkSession, data_dir: str, failed_statuses: Sequence[str] = ("Failed",)
+) -> DataFrame:
     """The monthly count and rate of failed transactions."""
-    return transactions.failed_txn_trend(star_of(spark, data_dir))
+    return transactions.failed_txn_trend(star_of(spark, data_dir), failed_statuses)
 
 
 def txn_trends_by_segment_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,22 +160,28 @@ def credit_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.credit_risk_matrix(star_of(spark, data_dir))
 
 
-def customer_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each customer by the first of `LABEL_RULES` that matches."""
-    return customers.label_customers(star_of(spark, data_dir), LABEL_RULES)
+def customer_rule_labels(
+    spark: SparkSession, data_dir: str, rules: Sequence[LabelRule] = LABEL_RULES
+) -> DataFrame:
+    """Label each customer by the first rule that matches their credit score and risk rating."""
+    return customers.label_customers(star_of(spark, data_dir), rules)
 
 
-def customer_criteria_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the customers whose tiers and status are among `ALLOWED_CRITERIA`."""
-    return customers.flag_criteria(star_of(spark, data_dir), ALLOWED_CRITERIA)
+def customer_criteria_flags(
+    spark: SparkSession, data_dir: str, allowed: Sequence[Criteria] = ALLOWED_CRITERIA
+) -> DataFrame:
+    """Flag the customers whose income tier, credit tier and identity-check status are allowed."""
+    return customers.flag_criteria(star_of(spark, data_dir), allowed)
 
 
-def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of the customers in `WATCHED_SLICE`.
+def sliced_kpis(
+    spark: SparkSession, data_dir: str, chosen: slices.CustomerSlice = WATCHED_SLICE
+) -> DataFrame:
+    """The headline figures of the customers in the chosen segments, ratings and regions.
 
     Any other report takes the same filters through `slice_star`.
     """
-    return slices.sliced_kpis(star_of(spark, data_dir), WATCHED_SLICE)
+    return slices.sliced_kpis(star_of(spark, data_dir), chosen)
 
 
 def customer_overview(

@@ -27,7 +27,7 @@ def channel_mix(star: Star) -> DataFrame:
     return with_shares(channels, count_share="txn_count", amount_share="total_amount")
 
 
-def failed_txn_trend(star: Star, failed_statuses: Sequence[str] = ("Failed",)) -> DataFrame:
+def failed_txn_trend(star: Star, failed_statuses: Sequence[str]) -> DataFrame:
     """The monthly count and rate of transactions with one of `failed_statuses`."""
     marked = star.transactions.withColumn("failed", F.col("status").isin(*failed_statuses))
     return summarize(

@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models hold up on rows they have not seen."""
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -121,6 +122,23 @@ def test_fit_copes_with_one_class_and_ignores_the_test_labels(spark, odd_dir):
     assert all(0 <= row.probability < 0.05 for row in scored)
 
 
+def test_a_planted_rule_is_learnt_whatever_its_category_is_called(spark):
+    risky = r"it's ${odd} \ __THIS__"
+    kinds = [risky, "Groceries", "", None]
+    rows = [
+        {"transaction_id": f"T{n}", "merchant_category": kinds[n % 4]}
+        | {"fraud_is_flagged": n % 4 == 0, "transaction_date": date(2023 + n // 160, 6, 1)}
+        for n in range(200)
+    ]
+    rows.append({"transaction_id": "new", "merchant_category": "unseen", "fraud_is_flagged": False})
+    examples = tasks.fraud_examples(derive_star(lambda of: frame(spark, snapshot_spec(of), rows)))
+
+    held_out = fit(tasks.FRAUD_FLAG, examples).transform(examples).where("split = 'test'").collect()
+
+    assert len(held_out) == 41
+    assert all((row.score > 0.5) == row.fraud_is_flagged for row in held_out)
+
+
 def test_a_saved_model_scores_again_without_training(spark, odd_dir, warehouse):
     trained = models.fraud_flag_model(spark, odd_dir, warehouse.root)
 
@@ -169,6 +187,41 @@ def test_anomaly_ranks_follow_the_scores_within_each_segment(result, data_dir):
         assert row.segment_rank == 1 + sum(peer.anomaly_score > row.anomaly_score for peer in peers)
 
 
+@for_jobs("aml_anomaly_ranking")
+def test_anomaly_scores_match_plain_numpy(result, data_dir):
+    def profile(rows):
+        amounts = [abs(row["transaction_amount"] or 0) for row in rows]
+        times = [row["transaction_timestamp"] for row in rows if row["transaction_timestamp"]]
+        return [
+            len(rows),
+            sum(amounts),
+            max(amounts),
+            sum(row["is_international"] is True for row in rows),
+            sum(time.hour < 5 for time in times),
+            sum(row["transaction_type"] == "Wire" for row in rows),
+            sum(9_000 <= amount < 10_000 for amount in amounts),
+        ]
+
+    by_customer, segments, expected = defaultdict(list), defaultdict(dict), {}
+    for row in current(data_dir, "transaction"):
+        by_customer[row["customer_id"]].append(row)
+    for row in current(data_dir, "customer"):
+        if own := by_customer[row["customer_id"]]:
+            segments[row["customer_segment"]][row["customer_id"]] = profile(own)
+    for peers in segments.values():
+        figures = np.array(list(peers.values()), dtype=float)
+        sizes, levels, seen = figures[:, :1], np.log1p(figures[:, :3]), figures[:, 3:]
+        due = sizes * seen.sum(axis=0) / sizes.sum()
+        with np.errstate(all="ignore"):
+            z_scores = np.where(levels.std(0) > 1e-9, (levels - levels.mean(0)) / levels.std(0), 0)
+            deviances = np.where(seen > due, 2 * (seen * np.log(seen / due) - seen + due), 0)
+        excesses = np.hstack([z_scores, np.sqrt(deviances.clip(0))]).clip(0, 10)
+        expected.update(zip(peers, np.linalg.norm(excesses, axis=1)))
+
+    scores = dict(tuples(result.select(["customer_id", "anomaly_score"])))
+    assert scores == pytest.approx(expected, abs=0.001)
+
+
 def test_structuring_stands_out_only_among_peers_who_do_not_do_it(spark):
     amounts = {f"R{n}": 40.0 + n for n in range(30)} | {f"B{n}": 9500.0 + n for n in range(30)}
     amounts["R7"] = 9507.0

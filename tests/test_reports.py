@@ -7,6 +7,8 @@ import pytest
 from tellerlake.functions.bands import Tiers
 from tellerlake.functions.rules import Criteria, LabelRule
 from tellerlake.layers.gold import derive_star
+from tellerlake.operators.constraints import ConstraintViolation
+from tellerlake.plans.audits import post_load_validation
 from tellerlake.quality.loads import latest_loads, load_history
 from tellerlake.quality.validation import validate
 from tellerlake.reports import compliance, customers, dashboard, transactions
@@ -161,3 +163,8 @@ def test_validation_reports_every_fault_even_when_a_check_cannot_run(spark, odd_
     assert failures["null_keys", "silver_loans"] is None
     assert failures["row_count", "fact_loans"] is None
     assert failures["orphans", "fact_transactions"] > 0
+
+
+def test_a_validation_that_must_pass_raises_its_failures(spark, odd_dir):
+    with pytest.raises(ConstraintViolation, match="orphans of fact_transactions"):
+        post_load_validation(spark, odd_dir, must_pass=True)
