@@ -14,7 +14,7 @@ from tellerlake.functions.literals import timestamp_literal
 from tellerlake.layers.refresh import utc_now
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.constraints import with_surrogate_id
-from tellerlake.operators.joins import drop_known
+from tellerlake.operators.joins import drop_known, keep_matching
 from tellerlake.operators.merge import append_new, unknown_rows
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
 from tellerlake.session import run_concurrently
@@ -71,14 +71,18 @@ def load_files(
         now: the load time to record; by default the current time in UTC.
         retry_failed: read the files that failed before again, say with a more lenient format.
     """
+
+    def load(new_files: DataFrame) -> int:
+        with staged(read_documents(new_files, json_format), large_values=True) as documents:
+            return load_documents(warehouse, documents, now)
+
     log = warehouse.table(LOAD_LOG)
-    if log.exists():
-        done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
-        files = drop_known(files, done.select(*FILE_KEY))
-    with staged(read_documents(files, json_format), large_values=True) as documents:
-        if log.exists() and documents.isEmpty():
-            return 0
-        return load_documents(warehouse, documents, now)
+    if not log.exists():
+        return load(files)
+    done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
+    # The waiting files are found by name and time alone, so that older ones need not be opened.
+    with staged(drop_known(files.select(*FILE_KEY), done.select(*FILE_KEY))) as waiting:
+        return 0 if waiting.isEmpty() else load(keep_matching(files, waiting))
 
 
 def load_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> int:

@@ -24,11 +24,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(_BYTES).first()[0] <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it measures small, else leave it to a shuffle join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, while scanning, rows of a large table that match no row of `keys`.
 
@@ -37,6 +32,12 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return _narrowed(table, keys)[0]
 
 
+def keep_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep exactly the rows of a large table that match a row of `keys`, skipping what it can."""
+    narrowed, is_exact = _narrowed(table, keys)
+    return narrowed if is_exact else narrowed.join(keys, keys.columns, "left_semi")
+
+
 def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the rows that match a row of `known` on all of its columns.
 
@@ -49,7 +50,10 @@ def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _narrowed(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Filter by the keys' ranges, so that Parquet skips whole files, and by the keys if few."""
+    """Filter by the keys' ranges, which skips whole files, and by the keys themselves if few.
+
+    Also returns whether they were few.
+    """
     ranges = [f"struct(string(min({name})), string(max({name})))" for name in keys.columns]
     size, *bounds = keys.selectExpr(_BYTES, *ranges).first()
     for (name, type_), ends in zip(keys.dtypes, bounds, strict=True):

@@ -114,9 +114,10 @@ class LandingFolder(Landing):
             recursiveFileLookup=True,
             pathGlobFilter=f"*{{{','.join(wanted.suffixes)}}}",
         )
+        # Spark applies a filter on `_metadata` to its list of files, before it opens any.
         return files.select(
             F.substr("path", F.lit(len(root) + 1)).alias("file_name"),
-            utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
+            utc_wall_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
             F.col("length").alias("size_bytes"),
             "content",
         ).where(wanted.matches())

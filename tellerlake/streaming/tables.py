@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerlake.layers.gold import merge_into_gold
 from tellerlake.layers.refresh import Refresh, run_refreshes
 from tellerlake.legacy.wide import DOCUMENT_ORDER, FILE_TIME, SILVER_WIDE, wide_rows
-from tellerlake.operators.joins import broadcast_if_small
+from tellerlake.operators.joins import keep_matching
 from tellerlake.operators.merge import newer_rows
 from tellerlake.operators.parsing import spread_out
 from tellerlake.operators.ranking import latest_per_key
@@ -70,8 +70,7 @@ def merge_into_wide(warehouse: Warehouse, documents: DataFrame) -> int:
     shown = warehouse.table(WIDE_DOCUMENTS)
     ranked = documents.selectExpr(FILE_TIME, f"struct({', '.join(DOCUMENT_ORDER)}, id) AS version")
     with staged(newer_rows(shown, latest_per_key(ranked, [FILE_TIME], ["version"]))) as winners:
-        winning_ids = broadcast_if_small(winners.select("version.id"))
-        winning = spread_out(documents).join(winning_ids, "id", "left_semi")
+        winning = keep_matching(spread_out(documents), winners.select("version.id"))
         written = warehouse.table(SILVER_WIDE).append(wide_rows(winning))
         shown.append(winners)
     return written

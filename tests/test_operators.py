@@ -119,9 +119,12 @@ def test_keys_are_broadcast_only_while_they_measure_small(spark, monkeypatch, li
 
     with settings(spark, NO_AUTOMATIC_HELP):
         new = joins.drop_known(spark.range(50), spark.range(2, 1000))
+        matching = joins.keep_matching(spark.range(1000), spark.range(0, 100, 10))
 
         assert ("BroadcastExchange" in physical_plan(new)) == broadcasts
+        assert ("BroadcastExchange" in physical_plan(matching)) == broadcasts
         assert rows_of(new) == [(0,), (1,)]
+        assert rows_of(matching) == [(id,) for id in range(0, 100, 10)]
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,7 @@ from tellerlake.schema.star import FACTS
 from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG
 from tellerlake.sources.inputs import LANDING_FILES
 from tellerlake.sources.json_files import JsonFormat
-from tellerlake.sources.landing import LandingFolder, LandingTable
+from tellerlake.sources.landing import FileFilter, LandingFolder, LandingTable
 from tellerlake.sources.warehouse import Warehouse
 from tests.support import (
     add_part,
@@ -32,6 +32,7 @@ from tests.support import (
     notice,
     put_file,
     rows_of,
+    settings,
 )
 
 THREE_CUSTOMERS = extract(
@@ -165,6 +166,17 @@ def test_a_folder_is_loaded_by_name_and_time(spark, warehouse, tmp_path):
     assert landing.listing().count() == 4
 
 
+def test_a_later_load_does_not_open_the_earlier_files(spark, warehouse, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path / "landing"), FileFilter())
+    put_file(tmp_path / "landing" / "old.json", THREE_CUSTOMERS, day(1))
+    load_files(warehouse, landing.files())
+    put_file(tmp_path / "landing" / "new.json", extract(), day(2))
+
+    # Opening the old file would now fail, as it is longer than this.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert load_files(warehouse, landing.files()) == 1
+
+
 def test_command_line_builds_validates_and_answers(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     stored = ["--warehouse", str(tmp_path / "warehouse")]
