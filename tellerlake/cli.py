@@ -28,6 +28,7 @@ from tellerlake.reports.views import VIEWS, view
 from tellerlake.schema.star import GOLD_SOURCES
 from tellerlake.schema.tables import BRONZE, LOAD_LOG, REFRESH_LOG, silver_spec
 from tellerlake.session import build_session
+from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import FileFilter, LandingFolder
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.ingest import stream_warehouse
@@ -67,8 +68,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = _warehouse(spark, arguments)
-    landing = _landing(spark, arguments)
-    build_warehouse(target, landing, reload=arguments.reload, strict=arguments.strict)
+    landing, json_format = _landing(spark, arguments), _json_format(arguments)
+    build_warehouse(target, landing, json_format, reload=arguments.reload, strict=arguments.strict)
     control_totals(target).show(truncate=False)
 
 
@@ -80,6 +81,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stream_warehouse(
         _warehouse(spark, arguments),
         _landing(spark, arguments),
+        _json_format(arguments),
         until_caught_up=arguments.until_caught_up,
         silver_lag=arguments.silver_lag,
         gold_lag=arguments.gold_lag,
@@ -115,6 +117,10 @@ def _landing(spark: SparkSession, arguments: argparse.Namespace) -> LandingFolde
     return LandingFolder(spark, arguments.landing, wanted)
 
 
+def _json_format(arguments: argparse.Namespace) -> JsonFormat:
+    return JsonFormat(arguments.compression, **dict.fromkeys(arguments.json, True))
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -132,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--landing", required=True, help="folder in which extracts arrive")
     landed.add_argument("--file-prefix", default="", help="how wanted file names start")
     landed.add_argument("--file-suffix", default=".json", help="how wanted file names end")
+    landed.add_argument("--compression", default="none", choices=["none", "gzip", "auto"])
+    switches = [name for name, value in vars(STRICT_JSON).items() if value is False]
+    landed.add_argument("--json", nargs="+", default=[], choices=switches, help="format options")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the whole result to this new Parquet folder")

@@ -10,7 +10,7 @@ from tellerlake.schema.fields import DATE, FLAG, INTEGER, NUMBER, TEXT, TIMESTAM
 # Spark's casts alone would read 'NaN' and '5d' as numbers, '2024' as a date and 'n' as false.
 _DECIMAL_NUMBER = "^ *[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]{1,3})? *$"
 _ISO_DATE_TIME = (
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     "([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
 

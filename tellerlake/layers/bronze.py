@@ -140,7 +140,14 @@ def _append_with_ids(table: Table, rows: DataFrame, column: str) -> int:
 
     The ids are drawn by the tasks that write, after any shuffle, so a retry cannot repeat one.
     """
-    start = 1
-    if table.exists():
-        start = table.read().selectExpr(f"greatest(max({column}), 0) + 1").first()[0]
-    return table.append(with_surrogate_id(rows, column, start))
+    return table.append(with_surrogate_id(rows, column, _greatest_id(table, column) + 1))
+
+
+def _greatest_id(table: Table, column: str) -> int:
+    """At least 0. Ids rise from batch to batch, so the last batch will do unless it is empty."""
+    batches = table.batches()
+    for searched in filter(None, (batches[-1:], batches[:-1])):
+        found = table.read_batches(searched).selectExpr(f"max({column})").first()[0]
+        if found is not None:
+            return max(found, 0)
+    return 0

@@ -11,6 +11,7 @@ from tellerlake.functions.bands import AML_BANDS, Tiers
 from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.joins import salted_join
 from tellerlake.schema.star import Star
+from tellerlake.sources.scratch import stash
 
 
 def aml_exposure(star: Star, bands: Tiers = AML_BANDS) -> DataFrame:
@@ -56,7 +57,8 @@ def velocity_flags(star: Star, min_count: int = 3) -> DataFrame:
     linear however dense the bursts, and splits the busiest customer by day.
     """
     moment = ["customer_id", "transaction_timestamp"]
-    timed = star.transactions.dropna(subset=moment)
+    transactions = star.transactions.select("transaction_id", *moment, "amount")
+    timed = stash(transactions.dropna(subset=moment))
     entries = summarize(timed, moment, n="count(*)", amount="sum(abs(amount))").selectExpr(
         "*",
         """inline(array(struct(transaction_timestamp AS at, true AS happens),

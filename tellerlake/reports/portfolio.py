@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tellerlake.functions.bands import bucket
 from tellerlake.operators.aggregates import roll_up, summarize, with_shares
 from tellerlake.schema.star import Star
+from tellerlake.sources.scratch import stash
 
 AT_RISK = "loan_status IN ('Defaulted', 'Delinquent')"
 
@@ -17,13 +18,14 @@ def aum_by_region_branch(star: Star) -> DataFrame:
         star.accounts, ["branch_id"], accounts="count(*)", aum="sum(current_balance)"
     )
     names = star.branches.select("branch_id", "region", "branch_name")
+    branches = stash(booked.join(names, "branch_id", "left"))
     levels = roll_up(
-        booked.join(names, "branch_id", "left"),
+        branches,
         {"branch": ["region", "branch_id", "branch_name"], "region": ["region"], "total": []},
         accounts="coalesce(sum(accounts), 0)",
         aum="sum(aum)",
     )
-    return with_shares(levels, booked, share="aum")
+    return with_shares(levels, branches, share="aum")
 
 
 def npl_ratio(star: Star) -> DataFrame:

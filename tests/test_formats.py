@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -10,6 +11,7 @@ from tellerlake.layers.typed_loads import load_delimited
 from tellerlake.sources.delimited import CsvFormat, read_delimited
 from tellerlake.sources.inputs import UPLOAD_FILES
 from tellerlake.sources.json_files import JsonFormat, read_documents
+from tests.brute_force import customer_count, parse
 from tests.support import day, frame, rows_of
 
 # Per option: a file that only this option lets through, and the document that it then gives.
@@ -57,6 +59,28 @@ def test_null_fields_are_stripped_at_every_depth_only_on_request(spark):
     assert accepted(spark, contents, JsonFormat()) == [original]
 
 
+def test_randomly_damaged_documents_are_judged_as_python_judges_them(spark):
+    def is_document(content):
+        try:
+            return customer_count(parse(content.decode())) is not None
+        except UnicodeDecodeError:
+            return False
+
+    random = Random(1)
+    good = rb'{"a":1,"b":-1.5e3,"customers":[{"x":null,"y":[true,"s\n"]},{}]}'
+    splinters = rb'" \ , { } [ ] 0 . e - // \ud800 "a":2, "\u0061":2, null'.split()
+    splinters += [b"", b" ", b"\t", b"\0", b"\xe9", b"\xef\xbb\xbf"]
+    contents = {}
+    for number in range(2000):
+        at, cut = random.randint(0, len(good)), random.randrange(2)
+        contents[str(number)] = good[:at] + random.choice(splinters) + good[at + cut :]
+
+    documents = read_documents(files_of(spark, contents)).collect()
+
+    verdicts = {row.file_name: row.reject_reason is None for row in documents}
+    assert verdicts == {name: is_document(content) for name, content in contents.items()}
+
+
 def test_rejects_keep_their_bytes_their_place_and_a_reason(spark):
     contents = {
         "lines": b'\n{"customers": []}\r\n\xff\n{"a": 1}\n{',

@@ -30,6 +30,7 @@ CONVERSIONS = {
         "2024-02-29": date(2024, 2, 29),
         "2024-02-29T23:00:00-05:00": date(2024, 2, 29),
         "2023-02-29": None,
+        "0000-01-01": None,
         "2024": None,
         "2024-01-01 soon": None,
     },

@@ -105,6 +105,7 @@ def test_a_build_that_fails_in_any_layer_is_completed_by_the_next(warehouse, lan
     assert rows_of(control_totals(warehouse)) == completed
     assert {("bronze", 3, 5.0), ("silver_accounts", 5, 1557.0)} <= set(completed)
     assert {("silver_customers", 5, 1349.0), ("fact_account_balances", 3, 1450.0)} <= set(completed)
+    assert warehouse.table(BRONZE).read().select("id").distinct().count() == 3
     assert rows_of(warehouse.table(QUARANTINE).read(), "reject_reason") == [("malformed",)]
     assert rows_of(warehouse.table(LOAD_LOG).read(), "status", "first_error_message") == [
         ("Load failed", "malformed"),
@@ -180,8 +181,8 @@ def test_a_later_load_does_not_open_the_earlier_files(spark, warehouse, tmp_path
 def test_command_line_builds_validates_and_answers(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     stored = ["--warehouse", str(tmp_path / "warehouse")]
-    landed = ["--landing", str(tmp_path / "landing")]
-    put_file(tmp_path / "landing" / "first.json", THREE_CUSTOMERS, day(1))
+    landed = ["--landing", str(tmp_path / "landing"), "--json", "strip_outer_array"]
+    put_file(tmp_path / "landing" / "first.json", f"[{THREE_CUSTOMERS}]", day(1))
 
     assert cli.main(["validate", *stored]) == 1
     assert cli.main(["build", *landed, *stored]) == 0
