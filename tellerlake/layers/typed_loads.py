@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tellerlake.operators.aggregates import union_all
 from tellerlake.operators.constraints import conform
-from tellerlake.operators.merge import append_new
+from tellerlake.operators.merge import append_new, unknown_rows
 from tellerlake.schema.declaration import TableSpec, columns_of
+from tellerlake.schema.fields import INTEGER, TEXT, TIMESTAMP
 from tellerlake.schema.tables import FILE_KEY
 from tellerlake.session import run_concurrently
 from tellerlake.sources.delimited import CsvFormat, read_delimited
@@ -56,19 +57,16 @@ def load_delimited(
 ) -> DataFrame:
     """Append the lines of delimited files to the typed table `name`, each file once.
 
-    Returns the table together with its quarantine.
+    The quarantine is written first, so a file that is in the table is complete and is not parsed
+    again. Returns the table together with its quarantine.
     """
-    with staged(read_delimited(files, types, csv_format)) as lines:
-        accepted = lines.where(_ACCEPTED).drop("reject_reason", "rejected_line")
-        table = warehouse.table(TableSpec(name, columns_of(dict(accepted.dtypes))))
+    origin = {"file_name": TEXT, "modified_at": TIMESTAMP, "line_no": INTEGER}
+    table = warehouse.table(TableSpec(name, columns_of({**origin, **types})))
+    new_files = unknown_rows(table, files, FILE_KEY)
+    with staged(read_delimited(new_files, types, csv_format)) as lines:
         quarantine = _quarantine(warehouse, name, lines)
-        run_concurrently(
-            warehouse.spark,
-            [
-                lambda: append_new(table, accepted, FILE_KEY),
-                lambda: append_new(quarantine, lines.where(_REJECTED), FILE_KEY),
-            ],
-        )
+        append_new(quarantine, lines.where(_REJECTED), FILE_KEY)
+        table.append(lines.where(_ACCEPTED))
     return union_all([table.read(), quarantine.read()])
 
 

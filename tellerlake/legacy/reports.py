@@ -123,16 +123,7 @@ def regional_perf(documents: DataFrame) -> DataFrame:
         total_interest_ytd="sum(interest * per_account)",
         total_loan_outstanding="sum(outstanding * per_loan)",
     )
-    account_ids = summarize(
-        star.accounts.join(places, "branch_id"),
-        _BRANCH_GROUP,
-        customer_count="count(DISTINCT customer_id)",
-        account_count="count(DISTINCT account_id)",
-    )
-    loan_ids = summarize(
-        star.loans.join(places, "branch_id"), _BRANCH_GROUP, loan_count="count(DISTINCT loan_id)"
-    )
-    return side_by_side([sums, account_ids, loan_ids], _BRANCH_GROUP).selectExpr(
+    return side_by_side([sums, _ids_per_place(star, places)], _BRANCH_GROUP).selectExpr(
         *_BRANCH_GROUP,
         "coalesce(customer_count, 0) AS customer_count",
         "coalesce(account_count, 0) AS account_count",
@@ -220,6 +211,31 @@ def top_risk_exposure(documents: DataFrame, count: int = 20) -> DataFrame:
     return dashboard.top_risk_exposure(star, count, "repeats")
 
 
+def _ids_per_place(star: Star, places: DataFrame) -> DataFrame:
+    """Count the distinct customers, accounts and loans of each group of branch descriptions.
+
+    A large branch gathers dozens of misspelt descriptions, and joining its facts to each would
+    multiply them. So ids are first counted by the set of branches they were seen at, nearly always
+    one and never more than the bank has, and only those sets are joined.
+    """
+    ids = {
+        "customer_count": star.accounts.selectExpr("branch_id", "customer_id AS id"),
+        "account_count": star.accounts.selectExpr("branch_id", "account_id AS id"),
+        "loan_count": star.loans.selectExpr("branch_id", "loan_id AS id"),
+    }
+    seen = union_labeled("figure", ids).dropna()
+    per_id = summarize(seen, ["figure", "id"], seen_at="array_sort(collect_set(branch_id))")
+    per_place = (
+        summarize(per_id, ["figure", "seen_at"], ids="count(*)")
+        .selectExpr("*", "explode(seen_at) AS branch_id")
+        .join(places, "branch_id")
+        .select("figure", "seen_at", "ids", *_BRANCH_GROUP)
+        .distinct()
+    )
+    counts = {figure: f"sum(ids) FILTER (WHERE figure = '{figure}')" for figure in ids}
+    return summarize(per_place, _BRANCH_GROUP, **counts)
+
+
 def _account_sums(star: Star, key: str) -> DataFrame:
     return summarize(
         star.accounts,

@@ -44,9 +44,8 @@ def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
     With few `rows`, as in an incremental load, neither side is shuffled however large `known` is.
     """
     matching, are_few = _narrowed(known, rows.select(*known.columns))
-    if are_few:
-        matching = F.broadcast(matching.distinct())
-    return rows.join(matching, known.columns, "left_anti")
+    matching = matching.distinct()
+    return rows.join(F.broadcast(matching) if are_few else matching, known.columns, "left_anti")
 
 
 def _narrowed(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:

@@ -12,7 +12,7 @@ from tellerlake.sources.delimited import CsvFormat, read_delimited
 from tellerlake.sources.inputs import UPLOAD_FILES
 from tellerlake.sources.json_files import JsonFormat, read_documents
 from tests.brute_force import customer_count, parse
-from tests.support import day, frame, rows_of
+from tests.support import day, failing_writes, frame, rows_of
 
 # Per option: a file that only this option lets through, and the document that it then gives.
 FORGIVEN = {
@@ -132,6 +132,8 @@ def test_csv_load_quarantines_bad_lines_and_takes_a_file_once(spark, warehouse):
     files = files_of(spark, {"f.csv": b"1,2024-01-31\n2,2024-02-31\n3\n"})
     types = {"n": "bigint", "on_day": "date"}
 
+    with failing_writes("days"), pytest.raises(OSError):
+        load_delimited(warehouse, "days", files, types, CsvFormat())
     for _ in range(2):
         lines = load_delimited(warehouse, "days", files, types, CsvFormat())
 

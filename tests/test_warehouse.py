@@ -233,6 +233,21 @@ def test_legacy_figures_worked_out_by_hand(spark):
     assert (branch.total_deposits, branch.total_loan_outstanding) == (24_600, 117_000)
 
 
+def test_a_legacy_account_at_two_branches_of_one_name_counts_once(spark):
+    def holder(branch_id, name, staff):
+        branch = {"branch_id": branch_id, "branch_name": name, "staff_count": staff}
+        accounts = [{"account_id": "A1", "current_balance": 10}]
+        return {"customer_id": branch_id, "primary_branch": branch, "accounts": accounts}
+
+    holders = [holder("B1", "Main", 5), holder("B1", "MAIN", 5), holder("B2", "Main", 9)]
+    bronze = frame(spark, BRONZE, [document(1, day(1), extract(*holders))])
+
+    branches = legacy.regional_perf(bronze)
+
+    shown = rows_of(branches, "branch_name", "customer_count", "account_count", "total_deposits")
+    assert shown == [("MAIN", 1, 1, 20.0), ("Main", 2, 1, 30.0)]
+
+
 def test_repeated_facts_are_the_wide_rows_with_an_id(spark, monkeypatch):
     monkeypatch.setattr("tellerlake.legacy.star._REPEATS_PER_CHUNK", 4)
     bronze = frame(spark, BRONZE, [document(n, day(n), THREE_CUSTOMERS) for n in (1, 2)])
