@@ -20,19 +20,16 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     return table.append(unknown_rows(table, rows, keys))
 
 
-def newer_rows(table: Table, rows: DataFrame) -> DataFrame:
+def newer_rows(table: Table, rows: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
     """Keep the rows whose key the table lacks or holds with a lower `version`.
 
-    `rows` has one row per key. The struct `replaced` is added: the stored row, or null.
+    `rows` has one row per key. The struct `replaced` is added: the columns to `remember` and the
+    version of the stored row, or null if there is none.
     """
     key = table.spec.replace_by
     stored = narrow_to(table.read(), rows.select(key)) if table.exists() else table.read()
-    stored = stored.selectExpr(key, "version AS _stored_version", "struct(*) AS replaced")
-    return (
-        rows.join(stored, key, "left")
-        .where("_stored_version IS NULL OR version > _stored_version")
-        .drop("_stored_version")
-    )
+    stored = stored.selectExpr(key, f"struct({', '.join([*remember, 'version'])}) AS replaced")
+    return rows.join(stored, key, "left").where("replaced IS NULL OR version > replaced.version")
 
 
 def upsert(table: Table, rows: DataFrame, batch: int | None = None) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tellerlake.functions.conversions import convert, convert_or_fail
 from tellerlake.operators.parsing import with_parsed_json
+from tellerlake.schema.declaration import struct_type
 from tellerlake.schema.fields import CUSTOMER, Entity, Field
 
 
@@ -88,4 +89,4 @@ def _array_shape(entity: Entity, columns: Collection[str] | None) -> str | None:
 
 def _struct(members: Mapping) -> str:
     types = {key: _struct(of) if isinstance(of, dict) else of for key, of in members.items()}
-    return f"struct<{', '.join(f'`{key}`: {type_}' for key, type_ in types.items())}>"
+    return struct_type(types)

@@ -78,18 +78,13 @@ def dedup_audit(documents: DataFrame) -> DataFrame:
 def schema_drift(documents: DataFrame) -> DataFrame:
     """The keys in customer records that no silver column reads, and when they were seen."""
     known = _known_customer_keys()
-    shape = IGNORED
+    # Objects are read as maps, as deep as the known ones go, so that all their keys show.
+    customer = IGNORED
     for _ in range(1 + max(map(len, known))):
-        shape = f"map<string, {shape}>"
-    unknown = []
-    for path, keys in known.items():
-        holder = "customer" + "".join(f"['{key}']" for key in path)
-        listed = ", ".join(f"'{key}'" for key in sorted(keys))
-        prefix = "".join(f"{key}." for key in path)
-        others = f"array_except(map_keys({holder}), array({listed}))"
-        unknown.append(f"transform({others}, key -> '{prefix}' || key)")
-    paths = f"array_distinct(flatten(array_compact(array({', '.join(unknown)}))))"
-    shape = f"struct<customers: array<{shape}>>"
+        customer = f"map<string, {customer}>"
+    shape = f"struct<customers: array<{customer}>>"
+    unknown = ", ".join(_unknown_paths(path, keys) for path, keys in known.items())
+    paths = f"array_distinct(flatten(array_compact(array({unknown}))))"
     found = (
         with_parsed_json(spread_out(documents), "json_data", "document", shape)
         .selectExpr("id", FILE_TIME, "explode_outer(document.customers) AS customer")
@@ -105,6 +100,14 @@ def schema_drift(documents: DataFrame) -> DataFrame:
     )
 
 
+def _unknown_paths(path: tuple[str, ...], known_keys: set[str]) -> str:
+    """SQL for the dotted paths of the other keys in the object at `path`; null if there is none."""
+    holder = "customer" + "".join(f"['{key}']" for key in path)
+    listed = ", ".join(f"'{key}'" for key in sorted(known_keys))
+    prefix = "".join(f"{key}." for key in path)
+    return f"transform(array_except(map_keys({holder}), array({listed})), key -> '{prefix}' || key)"
+
+
 def _known_customer_keys() -> dict[tuple[str, ...], set[str]]:
     """The keys that silver reads in a customer and in each object nested in it, by path."""
     known = defaultdict(set, {(): {child.array for child in CUSTOMER.children}})

@@ -77,6 +77,11 @@ def columns_of(types: Mapping[str, str], required: Collection[str] = ()) -> tupl
     return tuple(ColumnSpec(name, type_, name in required) for name, type_ in types.items())
 
 
+def struct_type(types: Mapping[str, str]) -> str:
+    """The Spark SQL type of a struct with the given members."""
+    return f"struct<{', '.join(f'`{name}`: {type_}' for name, type_ in types.items())}>"
+
+
 def is_plain_name(name: str) -> bool:
     """Whether `name` is safe both as a SQL identifier and as a folder name."""
     return name.isascii() and name.isidentifier()

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from tellerlake.schema.declaration import TableSpec, columns_of
+from tellerlake.schema.declaration import TableSpec, columns_of, struct_type
 from tellerlake.schema.fields import ACCOUNT, COLUMN_TYPES, CUSTOMER, LOAN, TRANSACTION, Entity
 
 # Of two rows with one business id, the one with the greater `version` is the newer. The parts
@@ -20,7 +20,7 @@ VERSION_PARTS = {
     "customer_pos": "int",
     "element_pos": "int",
 }
-VERSION_TYPE = f"struct<{','.join(f'{name}:{type_}' for name, type_ in VERSION_PARTS.items())}>"
+VERSION_TYPE = struct_type(VERSION_PARTS)
 VERSION_ORDER = tuple(f"version.{name}" for name in VERSION_PARTS)
 
 

@@ -59,10 +59,6 @@ class Table:
         """Whether the table has ever been written, even without rows."""
         return bool(self.batches())
 
-    def has_reached(self, batch: int) -> bool:
-        """Whether `batch`, or a later one, has been written."""
-        return any(number >= batch for number in self.batches())
-
     def read(self) -> DataFrame:
         """The rows as they are now; none if the table was never written."""
         generation, batches = self._state()

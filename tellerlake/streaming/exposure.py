@@ -53,37 +53,33 @@ def maintain_exposure(
     def needed(table: GoldTable, rows: DataFrame) -> DataFrame:
         return rows.select("index_record_ts", "record_id", *table.columns.values())
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
+    def apply_batch(rows: DataFrame, _: int) -> None:
         arrived = (rows.where(f"stream = '{name}'") for name in ("customers", "loans"))
-        update_exposure(warehouse, *arrived, batch)
+        update_exposure(warehouse, *arrived)
 
     streams = {"customers": needed(CUSTOMERS, customers), "loans": needed(LOANS, loans)}
     return start(warehouse, EXPOSURE.name, union_labeled("stream", streams), apply_batch, lag)
 
 
-def update_exposure(
-    warehouse: Warehouse, customers: DataFrame, loans: DataFrame, batch: int
-) -> None:
+def update_exposure(warehouse: Warehouse, customers: DataFrame, loans: DataFrame) -> None:
     """Apply one micro-batch.
 
-    The exposures are written first, and skipped if they have this batch already, so a replay only
-    completes the upserts of customers and loans.
+    The exposures are written first, as they will be once the customers and loans are stored. A
+    replay after a failure thus writes some of the same rows again, and then completes the rest.
     """
     exposure = warehouse.table(EXPOSURE)
     known_customers, known_loans = warehouse.table(CUSTOMERS.spec), warehouse.table(LOANS.spec)
     with (
         staged(newer_rows(known_customers, gold_rows(CUSTOMERS, customers))) as new_customers,
-        staged(newer_rows(known_loans, gold_rows(LOANS, loans))) as new_loans,
+        staged(newer_rows(known_loans, gold_rows(LOANS, loans), ["customer_id"])) as new_loans,
     ):
-        if not exposure.has_reached(batch):
-            owners = "explode(array(customer_id, replaced.customer_id)) AS customer_id"
-            touched = union_all([new_customers.select("customer_id"), new_loans.selectExpr(owners)])
-            touched = touched.dropna().distinct()
-            listed = _exposures(
-                _after(known_customers, new_customers, touched),
-                _after(known_loans, new_loans, touched),
-            )
-            exposure.append(_with_deletions(exposure, listed, touched), batch)
+        owners = "explode(array(customer_id, replaced.customer_id)) AS customer_id"
+        touched = union_all([new_customers.select("customer_id"), new_loans.selectExpr(owners)])
+        touched = touched.dropna().distinct()
+        listed = _exposures(
+            _after(known_customers, new_customers, touched), _after(known_loans, new_loans, touched)
+        )
+        exposure.append(_with_deletions(exposure, listed, touched))
         run_concurrently(
             warehouse.spark,
             [lambda: known_customers.append(new_customers), lambda: known_loans.append(new_loans)],

@@ -1,24 +1,24 @@
 """The monthly transaction trend, kept current as transactions and their corrections stream in.
 
-A ledger holds what each transaction currently contributes. A newer version adds its own
-contribution to the trend and takes back the one it replaces, so no batch adds up old rows again.
+A ledger holds each transaction's newest version, and beside it the values that this replaced. The
+trend follows the ledger: it adds the one and takes back the other, and never sums old rows again.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.layers.gold import gold_rows
+from tellerlake.layers.refresh import backlog
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.merge import newer_rows
 from tellerlake.reports.transactions import TXN_MONTH
-from tellerlake.schema.declaration import TableSpec, columns_of
-from tellerlake.schema.fields import DATE, INTEGER, NUMBER, TEXT
-from tellerlake.schema.star import FACT_TRANSACTIONS
-from tellerlake.sources.scratch import staged
+from tellerlake.schema.declaration import ColumnSpec, TableSpec, columns_of, struct_type
+from tellerlake.schema.fields import DATE, FLAG, INTEGER, NUMBER, TEXT
+from tellerlake.schema.star import FACT_TRANSACTIONS, VERSION_TYPE
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, start
 
@@ -35,42 +35,49 @@ _SUMS = {
     "international_count": INTEGER,
     "fraud_flagged_count": INTEGER,
 }
+_COUNTED = {
+    "transaction_date": DATE,
+    "transaction_type": TEXT,
+    "channel": TEXT,
+    "amount": NUMBER,
+    "is_international": FLAG,
+    "fraud_is_flagged": FLAG,
+}
+_VERSIONS = FACT_TRANSACTIONS.narrowed("txn_trend_ledger", list(_COUNTED))
+_REPLACED = ColumnSpec("replaced", struct_type({**_COUNTED, "version": VERSION_TYPE}))
 
+LEDGER = replace(_VERSIONS.spec, columns=(*_VERSIONS.spec.columns, _REPLACED))
 TREND = TableSpec("txn_trend", columns_of({**_GROUP, **_SUMS}))
-LEDGER = FACT_TRANSACTIONS.narrowed(
-    "txn_trend_ledger",
-    [
-        "transaction_date",
-        "transaction_type",
-        "channel",
-        "amount",
-        "is_international",
-        "fraud_is_flagged",
-    ],
-)
 
 
 def maintain_trend(
     warehouse: Warehouse, transactions: DataFrame, lag: str | None = GOLD_LAG
 ) -> StreamingQuery:
     """Update the stored trend after each batch of a stream of silver transactions."""
-    return start(warehouse, TREND.name, transactions, partial(update_trend, warehouse), lag)
+
+    def apply_batch(rows: DataFrame, _: int) -> None:
+        update_trend(warehouse, rows)
+
+    return start(warehouse, TREND.name, transactions, apply_batch, lag)
 
 
-def update_trend(warehouse: Warehouse, transactions: DataFrame, batch: int) -> None:
-    """Apply one micro-batch.
+def update_trend(warehouse: Warehouse, transactions: DataFrame) -> None:
+    """Enter the newer versions in the ledger, then bring the trend up to date with the ledger.
 
-    The trend is written before the ledger, and skipped if it has this batch already. A replay thus
-    either still finds the changes that the ledger lacks, or finds none.
+    Rows seen before are not newer, so neither a replay nor a lost checkpoint counts one twice.
     """
-    trend, ledger = warehouse.table(TREND), warehouse.table(LEDGER.spec)
-    with staged(newer_rows(ledger, gold_rows(LEDGER, transactions))) as changes:
-        if not trend.has_reached(batch):
-            replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
-            parts = [trend.read(), _contributions(changes, "+"), _contributions(replaced, "-")]
-            sums = summarize(union_all(parts), list(_GROUP), **{n: f"sum({n})" for n in _SUMS})
-            trend.replace(sums.where("txn_count > 0"), batch)
-        ledger.append(changes)
+    ledger, trend = warehouse.table(LEDGER), warehouse.table(TREND)
+    ledger.append(newer_rows(ledger, gold_rows(_VERSIONS, transactions), list(_COUNTED)))
+
+    due = backlog(ledger.batches(), trend)
+    if due.full:
+        parts = [_contributions(ledger.read(), "+")]
+    else:
+        changes = ledger.read_batches(due.batches)
+        replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
+        parts = [trend.read(), _contributions(changes, "+"), _contributions(replaced, "-")]
+    sums = summarize(union_all(parts), list(_GROUP), **{name: f"sum({name})" for name in _SUMS})
+    trend.replace(sums.where("txn_count > 0"), due.batches[-1])
 
 
 def read_trend(warehouse: Warehouse) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,7 +40,11 @@ FAILURES = {
 
 
 @pytest.mark.parametrize("name", FAILURES)
-def test_shuffled_deliveries_with_failures_give_the_batch_result(spark, odd_dir, tmp_path, name):
+def test_shuffled_deliveries_with_failures_give_the_batch_result(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    # Low enough that the tables are also compacted on the way.
+    monkeypatch.setattr("tellerlake.sources.table.COMPACT_AFTER_BATCHES", 3)
     job, folders = getattr(streams, name), (str(tmp_path / "data"), str(tmp_path / "warehouse"))
     rows = {spec: input_rows(odd_dir, spec.name) for spec in odd_data.SPECS}
     for table in rows.values():
@@ -57,6 +62,22 @@ def test_shuffled_deliveries_with_failures_give_the_batch_result(spark, odd_dir,
         assert_same_rows(result.collect(), connection.sql(cross_checks()[name]).fetchall())
 
 
+@pytest.mark.parametrize("name", ["monthly_txn_trends_stream", "risk_exposure_stream"])
+def test_a_stream_that_lost_its_checkpoint_starts_over_without_harm(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    job, folders = getattr(streams, name), (str(tmp_path / "data"), str(tmp_path / "warehouse"))
+    for delivery in range(2):
+        for spec in odd_data.SPECS:
+            add_part(folders[0], spec, input_rows(odd_dir, spec.name)[delivery::2])
+        checkpoint = Mock(return_value=str(tmp_path / f"checkpoint-{delivery}"))
+        monkeypatch.setattr("tellerlake.streaming.queries._checkpoint", checkpoint)
+        result = job(spark, *folders)
+
+    with duckdb_over(odd_dir) as connection:
+        assert_same_rows(result.collect(), connection.sql(cross_checks()[name]).fetchall())
+
+
 def test_a_correction_takes_back_an_absurd_amount_without_a_trace(spark, warehouse):
     def apply(batch, *changes):
         rows = [
@@ -64,7 +85,7 @@ def test_a_correction_takes_back_an_absurd_amount_without_a_trace(spark, warehou
             | {"index_record_ts": day(batch)}
             for id, channel, amount in changes
         ]
-        update_trend(warehouse, frame(spark, snapshot_spec(TRANSACTION), rows), batch)
+        update_trend(warehouse, frame(spark, snapshot_spec(TRANSACTION), rows))
         return rows_of(read_trend(warehouse), "channel", "txn_count", "total_amount")
 
     first = apply(1, ("T1", "ATM", 0.1), ("T2", "ATM", 1e300), ("T3", "Web", 5.0))

@@ -68,7 +68,7 @@ def test_a_batch_number_is_never_used_twice(warehouse, things):
     with pytest.raises(OSError, match="cannot publish"):
         table.append(things(("b", 1)), batch=5)
 
-    assert table.has_reached(5) and not table.has_reached(6)
+    assert table.batches() == [5] and rows_of(table.read()) == [("a", 1)]
 
 
 def test_append_new_skips_known_keys(warehouse, things):
