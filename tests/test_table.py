@@ -1,8 +1,10 @@
 """Stored tables: appends, replacements, upserts, constraints and catalog views."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -109,6 +111,16 @@ def test_upserts_show_in_reads_and_in_the_catalog_across_compaction(
     assert (table.generation(), table.batches()) == (2, [3, 4])
 
 
+def test_a_view_whose_files_have_expired_is_repointed_by_the_next_write(spark, tmp_path, things):
+    with staged(things(("gone", 0))) as expiring:
+        spark.sql(f"CREATE VIEW stale_things AS SELECT * FROM parquet.`{expiring.inputFiles()[0]}`")
+        spark.sql("CREATE VIEW stale_names AS SELECT name FROM stale_things")
+
+    Warehouse(spark, str(tmp_path), "stale_", "default").table(PLAIN).replace(things(("a", 1)))
+
+    assert rows_of(spark.table("stale_names")) == [("a",)]
+
+
 def test_a_log_loses_nothing_when_threads_append_while_it_compacts(
     spark, warehouse, things, monkeypatch
 ):
@@ -178,6 +190,18 @@ def test_scratch_data_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "work").startswith(shared)
 
 
+@pytest.mark.parametrize("master, allowed", [("local[2]", True), ("yarn", False)])
+def test_only_a_local_session_may_lack_the_shared_folder(tmp_path, monkeypatch, master, allowed):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    context = Mock(master=master, **{"getCheckpointDir.side_effect": [None, "chosen"]})
+    session = Mock(conf={}, sparkContext=context)
+
+    with nullcontext() if allowed else pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        assert scratch_path(session, "work").startswith("chosen/")
+
+    assert context.setCheckpointDir.called == allowed
+
+
 def test_staged_rows_are_removed_after_their_block(things):
     with staged(things(("a", 1))) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
