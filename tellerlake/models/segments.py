@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -25,16 +27,21 @@ _FEATURES = {
 _COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in _FEATURES)
 
 
-def fit_segments(customers: DataFrame, count: int = 6, seed: int = 1) -> PipelineModel:
-    """Learn the scaling and the cluster centres from the customers who have all five inputs."""
+def fit_segments(customers: DataFrame, count: int = 6, starts: int = 3) -> PipelineModel:
+    """Learn the scaling and the cluster centres from the customers who have all five inputs.
+
+    One start of k-means now and then ends in a poor local optimum, so the best of several is kept.
+    """
     complete = customers.where(_COMPLETE)
     scaled = z_scores(complete, _FEATURES)
     stages = [
         adding_columns(f"{sql} AS _{name}" for name, sql in scaled.items()),
         VectorAssembler(inputCols=[f"_{name}" for name in scaled], outputCol="features"),
     ]
-    k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.02)
-    return PipelineModel([*stages, k_means.fit(PipelineModel(stages).transform(complete))])
+    points = PipelineModel(stages).transform(complete)
+    learners = [KMeans(k=count, seed=seed, maxIter=100, tol=0.02) for seed in range(starts)]
+    fitted = run_concurrently(points.sparkSession, [partial(each.fit, points) for each in learners])
+    return PipelineModel([*stages, min(fitted, key=lambda model: model.summary.trainingCost)])
 
 
 def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
