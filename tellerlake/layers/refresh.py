@@ -31,6 +31,7 @@ class Refresh(NamedTuple):
 
 
 def utc_now() -> datetime:
+    """The current time as the logs record it: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

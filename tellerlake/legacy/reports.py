@@ -48,27 +48,8 @@ def kpi_summary(documents: DataFrame) -> DataFrame:
         "loan_outstanding_balance",
     ]
     star = legacy_star(documents, columns, parse_once=True)
-    transactions = summarize(
-        star.transactions,
-        ["customer_id"],
-        transaction_rows="sum(repeats)",
-        volume="sum(amount * repeats)",
-        flagged=count_where("fraud_is_flagged", "repeats"),
-    )
-    joined = (
-        star.customers.join(_account_sums(star, "customer_id"), "customer_id", "left")
-        .join(transactions, "customer_id", "left")
-        .join(_loan_sums(star, "customer_id"), "customer_id", "left")
-        .fillna({"account_rows": 1, "transaction_rows": 1, "loan_rows": 1, "flagged": 0})
-        .selectExpr(
-            "*",
-            "double(transaction_rows) * loan_rows AS per_account",
-            "CAST(account_rows AS decimal(38, 0)) * loan_rows AS per_transaction",
-            "double(account_rows) * transaction_rows AS per_loan",
-        )
-    )
     sums = summarize(
-        joined,
+        _customers_with_facts(star),
         total_customers="count(*)",
         total_deposit_balance="sum(balance * per_account)",
         avg_account_balance="try_divide(sum(balance * per_account), sum(balances * per_account))",
@@ -211,6 +192,29 @@ def top_risk_exposure(documents: DataFrame, count: int = 20) -> DataFrame:
     return dashboard.top_risk_exposure(star, count, "repeats")
 
 
+def _customers_with_facts(star: Star) -> DataFrame:
+    """Each customer's fact sums, and how often the joins repeat a row of each fact (`per_*`)."""
+    transactions = summarize(
+        star.transactions,
+        ["customer_id"],
+        transaction_rows="sum(repeats)",
+        volume="sum(amount * repeats)",
+        flagged=count_where("fraud_is_flagged", "repeats"),
+    )
+    return (
+        star.customers.join(_account_sums(star, "customer_id"), "customer_id", "left")
+        .join(transactions, "customer_id", "left")
+        .join(_loan_sums(star, "customer_id"), "customer_id", "left")
+        .fillna({"account_rows": 1, "transaction_rows": 1, "loan_rows": 1, "flagged": 0})
+        .selectExpr(
+            "*",
+            "double(transaction_rows) * loan_rows AS per_account",
+            "CAST(account_rows AS decimal(38, 0)) * loan_rows AS per_transaction",
+            "double(account_rows) * transaction_rows AS per_loan",
+        )
+    )
+
+
 def _ids_per_place(star: Star, places: DataFrame) -> DataFrame:
     """Count the distinct customers, accounts and loans of each group of branch descriptions.
 

@@ -9,6 +9,7 @@ from tellerlake.sources.warehouse import Warehouse
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+    """Store `model` as the next version of `<name>_model`."""
     folder = Folder(warehouse.spark, warehouse.path(f"{name}_model"))
     pending = folder.pending()
     model.save(pending)
@@ -16,6 +17,7 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+    """The newest version of `<name>_model`, whose `transform` scores rows without training."""
     folder = Folder(warehouse.spark, warehouse.path(f"{name}_model"))
     versions = folder.numbered("version")
     if not versions:

@@ -30,9 +30,11 @@ class Validation:
     results: DataFrame
 
     def failures(self) -> DataFrame:
+        """The checks that failed or could not be run."""
         return self.results.where("NOT passed")
 
     def passed(self) -> bool:
+        """The overall verdict."""
         return self.failures().isEmpty()
 
 

@@ -22,6 +22,7 @@ class CustomerSlice:
     regions: Sequence[str] | None = None
 
     def keep(self, customers: DataFrame) -> DataFrame:
+        """The customers who match all filters exactly; a null matches nothing."""
         filters = {
             "customer_segment": self.segments,
             "risk_rating": self.ratings,

@@ -50,6 +50,7 @@ class Inputs:
         return f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """Read a table by its declaration, which spares Spark a job to infer the schema."""
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
@@ -57,10 +58,13 @@ class Inputs:
         return self.spark.read.parquet(self.path(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
+        """Read a table as a stream of the files that it has and gains."""
         return stream_parquet(self.spark, self.path(spec), spec.ddl)
 
     def documents(self) -> DataFrame:
+        """The bronze table that earlier loads left."""
         return self.read(RAW_DOCUMENTS)
 
     def snapshots(self, entity: Entity) -> DataFrame:
+        """An entity's rows from all extracts, so that a business id recurs."""
         return self.read(snapshot_spec(entity))

@@ -66,7 +66,10 @@ def read_documents(files: DataFrame, json_format: JsonFormat = STRICT_JSON) -> D
     """
     rows = files.selectExpr(*FILE_KEY, "md5(content) AS file_md5", "binary(content) AS content")
     rows = _decompress(rows, json_format.compression)
-    rows = _split_lines(rows) if json_format.lines else rows.selectExpr("*", "bigint(NULL) line_no")
+    if json_format.lines:
+        rows = _split_lines(rows)
+    else:
+        rows = rows.selectExpr("*", "bigint(NULL) AS line_no")
     rows = rows.withColumn("text", _text(json_format))
     if json_format.strip_outer_array:
         return _classify(_split_outer_array(rows))

@@ -32,6 +32,7 @@ class FileFilter:
     suffixes: tuple[str, ...] = ("",)
 
     def matches(self) -> Column:
+        """Whether a row's `file_name` is picked."""
         name = F.col("file_name")
         return name.startswith(self.prefix) & reduce(or_, map(name.endswith, self.suffixes))
 
