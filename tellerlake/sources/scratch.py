@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.session import overridden
 from tellerlake.sources.folders import Folder
 
 # By default Parquet buffers a hundred rows before it looks at their size, and Spark reads
@@ -19,6 +20,7 @@ _LARGE_VALUE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "10",
 }
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -65,13 +67,36 @@ def stash(rows: DataFrame, large_values: bool = False) -> DataFrame:
     return stash_counted(rows, large_values)[0]
 
 
+class Workspace:
+    """The intermediate tables of one computation in several steps. See `workspace`."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+
+    def keep_counted(self, rows: DataFrame, large_values: bool = False) -> tuple[DataFrame, int]:
+        """Like `keep`, and also return the number of rows."""
+        spark, path = rows.sparkSession, f"{self._folder}/{uuid4().hex}"
+        with overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
+            count = write_counted(rows, path, large_values)
+        return spark.read.schema(rows.schema).parquet(path), count
+
+    def keep(self, rows: DataFrame, large_values: bool = False) -> DataFrame:
+        """Like `stash`, until the workspace ends. The step's shuffle files are freed at once."""
+        return self.keep_counted(rows, large_values)[0]
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new scratch folder, removed when the block ends. `stash` whatever must outlive it."""
+    with Folder(spark, _scratch_root(spark)).temporary() as folder:
+        yield Workspace(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame, large_values: bool = False) -> Iterator[DataFrame]:
     """Like `stash`, for a block of work after which the copy is removed again."""
-    spark = rows.sparkSession
-    with Folder(spark, _scratch_root(spark)).temporary() as path:
-        write_counted(rows, path, large_values)
-        yield spark.read.schema(rows.schema).parquet(path)
+    with workspace(rows.sparkSession) as work:
+        yield work.keep(rows, large_values)
 
 
 @contextmanager
