@@ -18,7 +18,8 @@ _ISO_DATE_TIME = (
 def convert(text: str, to_type: str) -> str:
     """SQL that converts the expression `text`, giving null where the value does not convert.
 
-    Integers round half away from zero. Dates and timestamps are ISO 8601, with any offset ignored.
+    Integers round half away from zero, and a number too large for its type does not convert. Dates
+    and timestamps are ISO 8601, with any offset ignored.
     """
     if to_type == TEXT:
         return text
@@ -26,6 +27,8 @@ def convert(text: str, to_type: str) -> str:
         return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     value = f"try_cast({text} AS decimal(38, 0))" if to_type == INTEGER else text
     cast = f"try_cast({value} AS {to_type})"
+    if to_type == NUMBER:
+        cast = f"if(abs({cast}) < double('inf'), {cast}, NULL)"
     if to_type in (INTEGER, NUMBER):
         return f"if({text} RLIKE '{_DECIMAL_NUMBER}', {cast}, NULL)"
     if to_type in (DATE, TIMESTAMP):

@@ -8,6 +8,9 @@ from __future__ import annotations
 MILLION = 1_000_000
 BILLION = 1_000_000_000
 
+_BASE = 10**15
+_TICKS = 10**10
+
 
 def weighted_mean(value: str, weight: str) -> str:
     """The mean of the non-null values; null without any."""
@@ -20,22 +23,30 @@ def count_where(condition: str, weight: str = "1") -> str:
 
 
 def rounded_total(value: str, unit: int, places: int, weight: str = "1") -> str:
-    """The sum in multiples of `unit`, rounded half away from zero."""
-    return _rounded_quotient(value, weight, str(unit), places)
+    """The sum in multiples of `unit`, a power of ten, rounded once and half away from zero."""
+    return _rounded_quotient(value, weight, "1", unit, places)
 
 
 def rounded_mean(value: str, places: int) -> str:
-    """The mean, rounded half away from zero."""
-    return _rounded_quotient(value, "1", f"count({value})", places)
+    """The mean, rounded once and half away from zero."""
+    return _rounded_quotient(value, "1", f"nullif(count({value}), 0)", 1, places)
 
 
-def _rounded_quotient(value: str, weight: str, divisor: str, places: int) -> str:
-    """Add up in decimals, so that a tie does not go up or down with the order of the rows.
+def _rounded_quotient(value: str, weight: str, count: str, unit: int, places: int) -> str:
+    """sum(value * weight) / count / unit, by long division in whole numbers.
 
-    Floating point takes over only for a group with values too large for the decimal type.
+    Spark's decimal products and quotients round on their own, which would move a value just below
+    a tie onto it. So each value is written as two digits, in base 1e15: the low one as a whole
+    number of 1e-10 ticks, the high one as a whole double. Any finite value fits.
     """
-    exact = f"try_multiply(try_cast({value} AS decimal(28, 10)), {weight})"
-    all_fit = f"count({exact}) = count({value})"
-    in_decimals = f"round(try_divide(try_sum({exact}), {divisor}), {places})"
-    in_doubles = f"round(try_divide(sum(double({value}) * {weight}), {divisor}), {places})"
-    return f"coalesce(if({all_fit}, double({in_decimals}), NULL), {in_doubles})"
+    low_digit = f"CAST({value} % {_BASE} AS decimal(25, 10)) * {_TICKS}BD"
+    low = f"sum(CAST({low_digit} AS decimal(25, 0)) * bigint({weight}))"
+    high = f"sum(rint(({value} - {value} % {_BASE}) / {_BASE}) * {weight})"
+    whole = f"(({high} - {high} % {count}) / {count})"
+    rest = f"({low} + bigint({high} % {count}) * {_BASE * _TICKS}BD)"
+
+    step = f"({count} * {unit * _TICKS // 10**places}BD)"
+    sign = f"if(sum(double({value}) * {weight}) < 0, -1, 1)"
+    raised = f"(2 * {sign} * {rest} + {step})"
+    steps = f"{sign} * double(({raised} - pmod({raised}, 2 * {step})) / (2 * {step}))"
+    return f"({whole} * {_BASE * 10**places // unit}D + {steps}) / {10**places}"
