@@ -22,16 +22,19 @@ from tellerlake.schema.star import FACT_TRANSACTIONS, VERSION_TYPE
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.queries import GOLD_LAG, start
 
-# Amounts are kept as decimals, in which taking one back leaves no residue. An absurdly large one
-# is summed apart, so that it cannot overflow them and stop the stream for good.
-_AMOUNT = "decimal(38,10)"
-_IS_OUTSIZED = "abs(amount) >= 1e15"
+# Amounts are summed apart by `magnitude`, every sixth power of ten. In units of that power any
+# double is an exact decimal, so taking one back leaves no residue, however large or small it is.
+_MAGNITUDE = "coalesce(int(6 * floor(log10(abs(amount)) / 6)), 0)"
+_IN_UNITS = """CAST(concat(
+    split_part(string(amount), 'E', 1),
+    'E',
+    coalesce(try_cast(split_part(string(amount), 'E', 2) AS int), 0) - magnitude
+) AS decimal(38,18))"""
 _GROUP = {"txn_month": DATE, "transaction_type": TEXT, "channel": TEXT}
 _SUMS = {
     "txn_count": INTEGER,
     "amount_count": INTEGER,
-    "amount_sum": _AMOUNT,
-    "outsized_sum": NUMBER,
+    "amount_sum": "decimal(38,18)",
     "international_count": INTEGER,
     "fraud_flagged_count": INTEGER,
 }
@@ -47,7 +50,7 @@ _VERSIONS = FACT_TRANSACTIONS.narrowed("txn_trend_ledger", list(_COUNTED))
 _REPLACED = ColumnSpec("replaced", struct_type({**_COUNTED, "version": VERSION_TYPE}))
 
 LEDGER = replace(_VERSIONS.spec, columns=(*_VERSIONS.spec.columns, _REPLACED))
-TREND = TableSpec("txn_trend", columns_of({**_GROUP, **_SUMS}))
+TREND = TableSpec("txn_trend", columns_of({**_GROUP, "magnitude": "int", **_SUMS}))
 
 
 def maintain_trend(
@@ -70,39 +73,44 @@ def update_trend(warehouse: Warehouse, transactions: DataFrame) -> None:
     ledger.append(newer_rows(ledger, gold_rows(_VERSIONS, transactions), list(_COUNTED)))
 
     due = backlog(ledger.batches(), trend)
+    if not due.batches:
+        return
     if due.full:
         parts = [_contributions(ledger.read(), "+")]
     else:
         changes = ledger.read_batches(due.batches)
         replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
         parts = [trend.read(), _contributions(changes, "+"), _contributions(replaced, "-")]
-    sums = summarize(union_all(parts), list(_GROUP), **{name: f"sum({name})" for name in _SUMS})
+    added_up = {name: f"sum({name})" for name in _SUMS}
+    sums = summarize(union_all(parts), [*_GROUP, "magnitude"], **added_up)
     trend.replace(sums.where("txn_count > 0"), due.batches[-1])
 
 
 def read_trend(warehouse: Warehouse) -> DataFrame:
     """The stored trend, with the columns of the `monthly_txn_trends` view."""
-    sums = warehouse.table(TREND).read()
-    total = "if(amount_count > 0, double(amount_sum) + outsized_sum, NULL)"
-    return sums.selectExpr(
-        *_GROUP,
-        "txn_count",
-        f"{total} AS total_amount",
-        f"try_divide({total}, amount_count) AS avg_amount",
-        "international_count",
-        "fraud_flagged_count",
+    scaled = f"double(format_number(amount_sum, '0.{'#' * 18}') || 'E' || magnitude)"
+    parts = f"sort_array(collect_list({scaled}))"
+    total = f"if(sum(amount_count) > 0, aggregate({parts}, 0D, (a, b) -> a + b), NULL)"
+    return summarize(
+        warehouse.table(TREND).read(),
+        list(_GROUP),
+        txn_count="sum(txn_count)",
+        total_amount=total,
+        avg_amount=f"try_divide({total}, sum(amount_count))",
+        international_count="sum(international_count)",
+        fraud_flagged_count="sum(fraud_flagged_count)",
     )
 
 
 def _contributions(transactions: DataFrame, sign: str) -> DataFrame:
-    return transactions.selectExpr(
+    return transactions.selectExpr("*", f"{_MAGNITUDE} AS magnitude").selectExpr(
         TXN_MONTH,
         "transaction_type",
         "channel",
+        "magnitude",
         f"{sign}1 AS txn_count",
         f"{sign}int(amount IS NOT NULL) AS amount_count",
-        f"{sign}CAST(if({_IS_OUTSIZED}, 0, amount) AS {_AMOUNT}) AS amount_sum",
-        f"{sign}if({_IS_OUTSIZED}, amount, 0) AS outsized_sum",
+        f"{sign}{_IN_UNITS} AS amount_sum",
         f"{sign}int(is_international IS TRUE) AS international_count",
         f"{sign}int(fraud_is_flagged IS TRUE) AS fraud_flagged_count",
     )
