@@ -1,25 +1,28 @@
 """Loading landed files into bronze: each file once, going on past bad ones.
 
-A load writes bronze and the quarantine first and the load log last, and each of the three takes
+A load writes the quarantine and bronze first and the load log last, and each of the three takes
 only files that it does not hold yet. Wherever a load fails, running it again completes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tellerlake.functions.literals import timestamp_literal
 from tellerlake.layers.refresh import utc_now
 from tellerlake.operators.aggregates import summarize, union_all
-from tellerlake.operators.constraints import with_surrogate_id
-from tellerlake.operators.joins import drop_known, keep_matching
+from tellerlake.operators.constraints import require_filled, with_surrogate_id
+from tellerlake.operators.joins import broadcast_if_small, drop_known, keep_matching
 from tellerlake.operators.merge import append_new, unknown_rows
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
-from tellerlake.session import run_concurrently
+from tellerlake.session import overridden, run_concurrently
 from tellerlake.sources.json_files import BAD_ARCHIVE, STRICT_JSON, JsonFormat, read_documents
-from tellerlake.sources.scratch import staged
+from tellerlake.sources.landing import Landing
+from tellerlake.sources.scratch import parquet_writer, staged, workspace, write_counted
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -40,6 +43,11 @@ _FILE_LINEAGE = (
     "modified_at AS _stg_file_load_ts",
     "file_md5 AS _stg_file_md5",
 )
+_FILE_COLUMNS = {
+    "_stg_file_name": "file_name",
+    "index_record_ts": "modified_at",
+    "_stg_file_md5": "file_md5",
+}
 
 
 def adopt_bronze(warehouse: Warehouse, documents: DataFrame) -> None:
@@ -57,6 +65,17 @@ def empty_bronze(warehouse: Warehouse) -> None:
             table.truncate()
 
 
+def load_landing(
+    warehouse: Warehouse,
+    landing: Landing,
+    json_format: JsonFormat = STRICT_JSON,
+    arrivals: DataFrame | None = None,
+) -> int:
+    """Like `load_files`, for a landing's files, or those in a batch of its stream's `arrivals`."""
+    arrivals = landing.arrivals() if arrivals is None else arrivals
+    return _load_waiting(warehouse, arrivals, partial(landing.open, arrivals), json_format)
+
+
 def load_files(
     warehouse: Warehouse,
     files: DataFrame,
@@ -72,31 +91,58 @@ def load_files(
         retry_failed: read the files that failed before again, say with a more lenient format.
     """
 
-    def load(new_files: DataFrame) -> int:
-        with staged(read_documents(new_files, json_format), large_values=True) as documents:
-            return load_documents(warehouse, documents, now)
+    def chosen(only: DataFrame | None) -> DataFrame:
+        return files if only is None else keep_matching(files, only)
+
+    return _load_waiting(warehouse, files, chosen, json_format, now, retry_failed)
 
+
+def _load_waiting(
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    open_files: Callable[[DataFrame | None], DataFrame],
+    json_format: JsonFormat,
+    now: datetime | None = None,
+    retry_failed: bool = False,
+) -> int:
+    """Find the waiting files by name and time alone, so that older ones need not be opened."""
+    load_time, names = timestamp_literal(now or utc_now()), arrivals.select(*FILE_KEY)
     log = warehouse.table(LOAD_LOG)
     if not log.exists():
-        return load(files)
+        return _store(warehouse, read_documents(open_files(None), json_format), names, load_time)
     done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
-    # The waiting files are found by name and time alone, so that older ones need not be opened.
-    with staged(drop_known(files.select(*FILE_KEY), done.select(*FILE_KEY))) as waiting:
-        return 0 if waiting.isEmpty() else load(keep_matching(files, waiting))
-
-
-def load_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> int:
-    """Store the result of `read_documents`, and return the number of documents added."""
-    load_time = timestamp_literal(now or utc_now())
-    rejected = documents.where("reject_reason IS NOT NULL")
-    added, _ = run_concurrently(
-        warehouse.spark,
-        [
-            lambda: _append_accepted(warehouse.table(BRONZE), documents, load_time),
-            lambda: append_new(warehouse.table(QUARANTINE), rejected, FILE_KEY),
-        ],
-    )
-    _log_files(warehouse.table(LOAD_LOG), documents, load_time)
+    with staged(drop_known(names, done.select(*FILE_KEY)).distinct()) as waiting:
+        if waiting.isEmpty():
+            return 0
+        documents = read_documents(open_files(waiting), json_format)
+        return _store(warehouse, documents, waiting, load_time)
+
+
+def _store(warehouse: Warehouse, documents: DataFrame, names: DataFrame, load_time: str) -> int:
+    """Write the documents once, split by outcome. The folder of the new ones then joins bronze."""
+    bronze = warehouse.table(BRONZE)
+    rows = _as_bronze_rows(bronze, documents, names, load_time)
+    with bronze.folder.temporary() as path:
+
+        def save(counted: DataFrame) -> None:
+            parquet_writer(counted, large_values=True).partitionBy("is_new").save(path)
+
+        # Both folders stay open in a task, which spares it a sort of the payloads.
+        with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            added = write_counted(rows, save, where="is_new")
+        written = warehouse.spark.read.schema(rows.schema).parquet(path)
+        written = written.withColumnsRenamed(_FILE_COLUMNS)
+        rejected = written.where("NOT is_new AND reject_reason IS NOT NULL")
+        quarantine = partial(append_new, warehouse.table(QUARANTINE), rejected, FILE_KEY)
+        with workspace(warehouse.spark) as work:
+            summary = partial(work.keep, _log_entries(written, load_time))
+            entries, _ = run_concurrently(warehouse.spark, [summary, quarantine])
+            if added:
+                bronze.adopt(f"{path}/is_new=true", added)
+            elif not bronze.exists():
+                bronze.truncate()
+            log = warehouse.table(LOAD_LOG)
+            log.append(_with_ids(log, unknown_rows(log, entries, [*FILE_KEY, "status"]), "load_id"))
     return added
 
 
@@ -107,19 +153,32 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
     return union_all([accepted, rejected])
 
 
-def _append_accepted(bronze: Table, documents: DataFrame, load_time: str) -> int:
-    accepted = documents.where("json_data IS NOT NULL").selectExpr(
-        *_FILE_LINEAGE, "json_data", "record_count", f"{load_time} AS _copy_data_ts"
+def _as_bronze_rows(
+    bronze: Table, documents: DataFrame, names: DataFrame, load_time: str
+) -> DataFrame:
+    """Bronze's columns beside those of a reject. `is_new` marks the documents that bronze lacks."""
+    is_new = "json_data IS NOT NULL"
+    if bronze.exists():
+        held = bronze.read().withColumnsRenamed(_FILE_COLUMNS).select(*FILE_KEY)
+        held = keep_matching(held, names).distinct().selectExpr("*", "true AS is_held")
+        documents = documents.join(broadcast_if_small(held), list(FILE_KEY), "left")
+        is_new += " AND is_held IS NULL"
+    rows = documents.selectExpr(
+        *_FILE_LINEAGE,
+        "json_data",
+        "record_count",
+        f"{load_time} AS _copy_data_ts",
+        *("line_no", "doc_pos", "reject_reason", "content"),
+        f"{is_new} AS is_new",
     )
-    new = unknown_rows(bronze, accepted, ["_stg_file_name", "index_record_ts"])
-    return _append_with_ids(bronze, new, "id")
+    return require_filled(_with_ids(bronze, rows, "id"), BRONZE.required, where="is_new")
 
 
-def _log_files(log: Table, documents: DataFrame, load_time: str) -> None:
+def _log_entries(documents: DataFrame, load_time: str) -> DataFrame:
     first_error = (
         "min(struct(line_no, doc_pos, reject_reason)) FILTER (WHERE reject_reason IS NOT NULL)"
     )
-    entries = summarize(
+    return summarize(
         documents,
         FILE_KEY,
         status=f"""CASE WHEN count(reject_reason) = 0 THEN '{LOADED}'
@@ -132,15 +191,14 @@ def _log_files(log: Table, documents: DataFrame, load_time: str) -> None:
         first_error_message=f"({first_error}).reject_reason",
         last_load_time=load_time,
     )
-    _append_with_ids(log, unknown_rows(log, entries, [*FILE_KEY, "status"]), "load_id")
 
 
-def _append_with_ids(table: Table, rows: DataFrame, column: str) -> int:
-    """Append rows under ids above all existing ones.
+def _with_ids(table: Table, rows: DataFrame, column: str) -> DataFrame:
+    """Number rows that are about to be written with ids above all existing ones.
 
     The ids are drawn by the tasks that write, after any shuffle, so a retry cannot repeat one.
     """
-    return table.append(with_surrogate_id(rows, column, _greatest_id(table, column) + 1))
+    return with_surrogate_id(rows, column, _greatest_id(table, column) + 1)
 
 
 def _greatest_id(table: Table, column: str) -> int:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tellerlake.layers.bronze import empty_bronze, load_files
+from tellerlake.functions.rules import CustomerPolicy
+from tellerlake.layers.bronze import empty_bronze, load_landing
 from tellerlake.layers.gold import refresh_gold
 from tellerlake.layers.silver import refresh_silver
+from tellerlake.reports.sql_functions import publish_functions
 from tellerlake.reports.views import publish_views
 from tellerlake.schema.fields import ENTITIES, Entity
-from tellerlake.schema.star import GOLD_TABLES
+from tellerlake.schema.star import DIM_DATE, GOLD_TABLES
 from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG, silver_spec
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import Landing
@@ -33,6 +35,7 @@ def build_warehouse(
     json_format: JsonFormat = STRICT_JSON,
     reload: bool = False,
     strict: bool = False,
+    policy: CustomerPolicy = CustomerPolicy(),
 ) -> None:
     """Load the new files, refresh silver and gold, and publish it all if there is a database.
 
@@ -41,8 +44,15 @@ def build_warehouse(
     """
     if reload:
         empty_bronze(warehouse)
-    load_files(warehouse, landing.files(), json_format)
+    load_landing(warehouse, landing, json_format)
     refresh_warehouse(warehouse, strict=strict)
     if warehouse.database:
-        warehouse.publish([BRONZE, QUARANTINE, LOAD_LOG, REFRESH_LOG, *map(silver_spec, ENTITIES)])
-        publish_views(warehouse)
+        open_warehouse(warehouse, policy)
+
+
+def open_warehouse(warehouse: Warehouse, policy: CustomerPolicy = CustomerPolicy()) -> None:
+    """Give this session's SQL users the tables, views and functions of a built warehouse."""
+    logs = [QUARANTINE, LOAD_LOG, REFRESH_LOG]
+    warehouse.publish([BRONZE, *logs, *map(silver_spec, ENTITIES), DIM_DATE])
+    publish_views(warehouse)
+    publish_functions(warehouse, policy)

@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame
 
 from tellerlake.layers.refresh import Backlog, Refresh, backlog, run_refreshes
 from tellerlake.operators.aggregates import summarize, union_all
-from tellerlake.operators.merge import upsert
+from tellerlake.operators.merge import IS_NEWER, upsert, with_replaced
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.fields import Entity
-from tellerlake.schema.star import FACTS, GOLD_TABLES, VERSION_ORDER, VERSION_PARTS, GoldTable, Star
+from tellerlake.schema.star import (
+    DIM_DATE,
+    FACTS,
+    GOLD_TABLES,
+    VERSION_ORDER,
+    VERSION_PARTS,
+    GoldTable,
+    Star,
+)
 from tellerlake.schema.tables import silver_spec
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -97,6 +106,17 @@ def refresh_gold(
             step = facts if table in FACTS else dimensions
             step[table.name] = Refresh(partial(take_in, table, silver, due), due.full)
     run_refreshes(warehouse, dimensions, facts)
+    if set(FACTS) <= set(tables):
+        _refresh_calendar(warehouse, full)
+
+
+def _refresh_calendar(warehouse: Warehouse, full: bool) -> None:
+    """Its batch number is the sum of those of the facts, which tells whether any has moved on."""
+    stored = warehouse.table(DIM_DATE)
+    newest = [warehouse.table(fact.spec).batches()[-1:] for fact in FACTS]
+    stamp = sum(map(sum, newest))
+    if all(newest) and (full or stored.batches() != [stamp]):
+        stored.replace(calendar(warehouse.star()), stamp)
 
 
 def merge_into_gold(
@@ -104,19 +124,31 @@ def merge_into_gold(
     silver: Mapping[Entity, DataFrame],
     tables: Sequence[GoldTable] = GOLD_TABLES,
     full: bool = False,
+    on_compared: Callable[[GoldTable, DataFrame], None] | None = None,
 ) -> None:
     """Merge silver rows that are kept outside the warehouse into the gold tables they feed.
 
     A row is written only if it is newer than the stored one, so late extracts and repeated merges
     do no harm. With `full` the tables are rebuilt from these rows alone. A warehouse's gold is fed
     either by this function or by `refresh_gold`, not by both.
+
+    `on_compared` is called for each table that is merged into, with the newest offered row of each
+    id and the stored version that it met, as `replaced`.
     """
+
+    def merge(table: GoldTable, rebuild: bool) -> int:
+        if rebuild or not on_compared:
+            return _merge(warehouse, table, silver[table.source], rebuild)
+        stored = warehouse.table(table.spec)
+        with staged(with_replaced(stored, gold_rows(table, silver[table.source]))) as compared:
+            on_compared(table, compared)
+            return stored.append(compared.where(IS_NEWER))
+
     refreshes = {}
     for table in tables:
         if table.source in silver:
             rebuild = full or not warehouse.table(table.spec).exists()
-            merge = partial(_merge, warehouse, table, silver[table.source], rebuild)
-            refreshes[table.name] = Refresh(merge, rebuild)
+            refreshes[table.name] = Refresh(partial(merge, table, rebuild), rebuild)
     run_refreshes(warehouse, refreshes)
 
 

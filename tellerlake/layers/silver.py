@@ -16,8 +16,8 @@ from tellerlake.operators.joins import fits_broadcast
 from tellerlake.operators.parsing import spread_out
 from tellerlake.operators.unnest import customer_records, elements, typed_columns
 from tellerlake.schema.fields import ENTITIES, Entity
-from tellerlake.schema.tables import BRONZE, entity_columns, silver_spec
-from tellerlake.sources.scratch import cached
+from tellerlake.schema.tables import BRONZE, entity_columns, silver_spec, snapshot_spec
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def keep_latest(documents: DataFrame, per: Sequence[str], order: Sequence[str])
     contested = groups.where("_documents > 1")
     if fits_broadcast(contested):
         displaced = F.expr(f"{group} = _group AND id != _kept")
-        return spread_out(documents).join(F.broadcast(contested), displaced, "left_anti")
+        return spread_out(documents, "id").join(F.broadcast(contested), displaced, "left_anti")
     return documents.join(groups, F.expr("id = _kept"), "left_semi")
 
 
@@ -66,6 +66,24 @@ def typed_rows(records: DataFrame, entity: Entity, strict: bool = False) -> Data
     return rows.selectExpr(*names)
 
 
+def stored_snapshots(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """A warehouse's own silver table in the shape of a snapshot table, for the history reports.
+
+    A record id here is an element's place: its file, its document and its array positions. Like a
+    numeric one it names the element, links it to the one around it, and orders equal times.
+    """
+
+    def record_id(element: Entity) -> str:
+        positions = ", ".join(level.position for level in element.nesting)
+        return f"struct(_stg_file_name, document_id, array({positions}) AS positions)"
+
+    ids = {"record_id": record_id(entity)}
+    if entity.parent:
+        ids[f"{entity.parent.name}_record_id"] = record_id(entity.parent)
+    columns = [f"{ids.get(name, name)} AS {name}" for name in snapshot_spec(entity).names]
+    return warehouse.table(silver_spec(entity)).read().selectExpr(*columns)
+
+
 def refresh_silver(
     warehouse: Warehouse,
     entities: Sequence[Entity] = ENTITIES,
@@ -92,6 +110,12 @@ def _documents(bronze: Table, batches: Sequence[int]) -> DataFrame:
     return loaded.unionByName(without_reloads(bronze.read_batches([ADOPTED_BATCH])))
 
 
+def _is_lopsided(documents: DataFrame) -> bool:
+    """Whether one document has more customers than fall to a core, so that a shuffle pays."""
+    largest, total = documents.selectExpr("max(record_count)", "sum(record_count)").first()
+    return bool(total) and largest * documents.sparkSession.sparkContext.defaultParallelism > total
+
+
 def _take_in(
     warehouse: Warehouse,
     documents: DataFrame,
@@ -105,7 +129,7 @@ def _take_in(
         return write(typed_rows(records, entity, strict), due.batches[-1])
 
     columns = {column for entity in entities for column in entity_columns(entity)}
-    with cached(customer_records(documents, columns)) as records:
+    with staged(customer_records(documents, columns, spread=_is_lopsided(documents))) as records:
         refreshes = {
             silver_spec(entity).name: Refresh(partial(store, records, entity), due.full)
             for entity in entities

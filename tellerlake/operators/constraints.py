@@ -37,10 +37,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*typed).selectExpr("*", reason)
 
 
-def require_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass rows through, failing the job that meets a null in one of `columns`."""
+def require_filled(rows: DataFrame, columns: Sequence[str], where: str = "true") -> DataFrame:
+    """Pass rows through, failing the job on a null in `columns` of a row that meets `where`."""
+    failure = "raise_error('required column {} is null')"
     checked = {
-        name: F.expr(f"coalesce({name}, raise_error('required column {name} is null'))")
+        name: F.expr(f"coalesce({name}, if({where}, {failure.format(name)}, NULL))")
         for name in columns
     }
     return rows.withColumns(checked) if checked else rows

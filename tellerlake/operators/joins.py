@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(_BYTES).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a frame, and mark it for broadcast if it fits. Else joins shuffle it."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, while scanning, rows of a large table that match no row of `keys`.
 

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tellerlake.operators.joins import drop_known, narrow_to
+from tellerlake.operators.joins import drop_known, keep_matching
 from tellerlake.sources.table import Table
 
+IS_NEWER = "replaced IS NULL OR version > replaced.version"
+
 
 def unknown_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose `keys` the table does not hold yet."""
@@ -20,16 +22,20 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     return table.append(unknown_rows(table, rows, keys))
 
 
-def newer_rows(table: Table, rows: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows whose key the table lacks or holds with a lower `version`.
+def with_replaced(table: Table, rows: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """To one row per key, add `replaced`: the stored row's version and columns to `remember`.
 
-    `rows` has one row per key. The struct `replaced` is added: the columns to `remember` and the
-    version of the stored row, or null if there is none.
+    It is null if there is no such row. Only the stored rows with these keys are ever shuffled.
     """
     key = table.spec.replace_by
-    stored = narrow_to(table.read(), rows.select(key)) if table.exists() else table.read()
+    stored = keep_matching(table.read(), rows.select(key)) if table.exists() else table.read()
     stored = stored.selectExpr(key, f"struct({', '.join([*remember, 'version'])}) AS replaced")
-    return rows.join(stored, key, "left").where("replaced IS NULL OR version > replaced.version")
+    return rows.join(stored, key, "left")
+
+
+def newer_rows(table: Table, rows: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """The rows `with_replaced` whose key the table lacks or holds with a lower `version`."""
+    return with_replaced(table, rows, remember).where(IS_NEWER)
 
 
 def upsert(table: Table, rows: DataFrame, batch: int | None = None) -> int:

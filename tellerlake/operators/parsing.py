@@ -6,38 +6,74 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-_END_MARK = uuid4().hex
+from tellerlake.schema.declaration import struct_type
+
+_END_MARK = f"end_{uuid4().hex}"
 
 # Casting a JSON value to this type costs nothing, so it suits counting elements or listing keys.
 IGNORED = "struct<>"
 
+# The members of an extract. Each customer is a variant of its own, since one holds at most 128 MiB.
+_ENVELOPE = {
+    "bank": "variant",
+    "extract_date": "variant",
+    "schema_version": "variant",
+    "record_count": "variant",
+    "customers": "array<variant>",
+}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
-def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataFrame:
-    """Add `name`: the JSON in the column `text`, cast to the Spark type `shape`.
+def with_envelope(rows: DataFrame, text: str) -> DataFrame:
+    """Add `envelope`: the known members of the extract in the column `text`, as variants.
 
-    Keys are case-sensitive, and a part that does not have its shape is null. The added column
-    `is_json` tells whether the text is exactly one JSON value with no key repeated in any object;
-    where it is not, `name` is null.
+    Keys are case-sensitive, and a member that is missing is null, as is `customers` if it is no
+    array. The added column `is_json` tells whether the text is exactly one JSON value with no key
+    repeated in any object; where it is not, `envelope` is null.
 
     Spark stops reading after the first value and would silently lose a second document. The text
-    is therefore parsed as the first element of an array whose second must be a random mark.
+    is therefore parsed as the first element of an array whose second must hold a random mark.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    is_json = f"try_variant_get(_wrapped, '$[1]', 'string') <=> '{_END_MARK}'"
-    return rows.selectExpr("*", f"{wrapped} AS _wrapped").selectExpr(
-        "* EXCEPT (_wrapped)",
-        f"{is_json} AS is_json",
-        f"if({is_json}, try_variant_get(_wrapped, '$[0]', '{shape}'), NULL) AS {name}",
+    element = struct_type({**_ENVELOPE, _END_MARK: "int"})
+    listed = f"""concat('{{"{_END_MARK}":[', {text}, ',{{"{_END_MARK}":1}}]}}')"""
+    shape = f"{_END_MARK} array<{element}>, _corrupt_record string"
+    in_parts = f"from_json({listed}, '{shape}', {_STRICT})"
+    has_shape = f"_parts._corrupt_record IS NULL AND get(_parts.{_END_MARK}, 1).{_END_MARK} <=> 1"
+    # What lacks the shape of an extract is parsed once more, whole, to see if it is JSON at all.
+    other = f"try_variant_get(try_parse_json({listed}), '$.{_END_MARK}', 'array<{element}>')"
+    values = f"if({has_shape}, if({_keys_are_unique(text)}, _parts.{_END_MARK}, NULL), {other})"
+    is_json = f"get(_values, 1).{_END_MARK} <=> 1"
+    return (
+        rows.selectExpr("*", f"{in_parts} AS _parts", f"json_object_keys({text}) AS _keys")
+        .selectExpr("* EXCEPT (_parts, _keys)", f"{values} AS _values")
+        .selectExpr(
+            "* EXCEPT (_values)",
+            f"{is_json} AS is_json",
+            f"if({is_json}, _values[0], NULL) AS envelope",
+        )
     )
 
 
-def spread_out(documents: DataFrame) -> DataFrame:
-    """Deal bronze documents out to all cores if their files would leave most of them idle.
+def _keys_are_unique(text: str) -> str:
+    """SQL for what no variant has checked: the outer `_keys`, and those inside unknown members.
+
+    Read as text, an object looks like a string that holds one, so such strings are marked first.
+    """
+    known = ", ".join(f"'{name}'" for name in _ENVELOPE)
+    marked = rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_END_MARK}')"""
+    unknown_are_valid = f"""forall(
+        map_entries(from_json({marked}, 'map<string, string>')),
+        member -> member.key IN ({known}) OR nvl(left(member.value, 1), '') NOT IN ('{{', '[')
+                  OR try_parse_json(member.value) IS NOT NULL)"""
+    return f"""(_keys IS NULL OR size(_keys) = size(array_distinct(_keys))
+                AND (forall(_keys, key -> key IN ({known})) OR {unknown_are_valid}))"""
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, by `keys`, if their files would leave most of the cores idle.
 
     JSON compresses so well that a few file splits can hold minutes of parsing. A table with enough
     splits, as any large one has, is left where it is.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 2 * documents.rdd.getNumPartitions() > cores:
-        return documents
-    return documents.repartition(cores, "id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)

@@ -1,7 +1,7 @@
-"""Turning bronze documents into typed rows, one array at a time and without a shuffle.
+"""Turning bronze documents into typed rows, one array at a time.
 
-A document is parsed once into nested structs of text. Each array is then exploded on its own, so
-sibling arrays never multiply each other, and values are converted last.
+A document is cut into its customers, and each becomes nested structs of text. Each array is then
+exploded on its own, so sibling arrays never multiply each other, and values are converted last.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from tellerlake.functions.conversions import convert, convert_or_fail
-from tellerlake.operators.parsing import with_parsed_json
+from tellerlake.operators.parsing import with_envelope
 from tellerlake.schema.declaration import struct_type
 from tellerlake.schema.fields import CUSTOMER, Entity, Field
 
 
 def customer_records(
-    documents: DataFrame, columns: Collection[str] | None = None, keep_empty: bool = False
+    documents: DataFrame,
+    columns: Collection[str] | None = None,
+    keep_empty: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     """One row per element of each document's `customers`, as the unconverted struct `customer`.
 
@@ -29,17 +32,26 @@ def customer_records(
         columns: the silver columns that will be asked for, if not all. Spark cannot prune the
             inside of a JSON cast by itself.
         keep_empty: give a document without customers one row with a null `customer`.
+        spread: deal the customers out to all cores as soon as they are cut out of their document.
     """
-    shape = _struct({"bank": "string", CUSTOMER.array: _array_shape(CUSTOMER, columns)})
-    parsed = with_parsed_json(documents, "json_data", "document", shape).selectExpr(
-        "id AS document_id", "* EXCEPT (id, json_data, is_json)", "document.bank AS bank_name"
+    records = with_envelope(documents, "json_data").selectExpr(
+        "id AS document_id",
+        "* EXCEPT (id, json_data, is_json, envelope)",
+        "try_cast(envelope.bank AS string) AS bank_name",
+        f"envelope.{CUSTOMER.array}",
     )
     # For an inner explode Spark would add a filter on the array, and parse again to evaluate it.
-    records = parsed.selectExpr(
-        "* EXCEPT (document)",
-        f"posexplode_outer(document.{CUSTOMER.array}) AS ({CUSTOMER.position}, {CUSTOMER.name})",
+    records = records.selectExpr(
+        f"* EXCEPT ({CUSTOMER.array})",
+        f"posexplode_outer({CUSTOMER.array}) AS ({CUSTOMER.position}, {CUSTOMER.name})",
     )
-    return records if keep_empty else records.where(f"{CUSTOMER.position} IS NOT NULL")
+    if not keep_empty:
+        records = records.where(f"{CUSTOMER.position} IS NOT NULL")
+    if spread:
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        records = records.repartition(cores, "document_id", CUSTOMER.position)
+    typed = f"try_cast({CUSTOMER.name} AS {_element_shape(CUSTOMER, columns)}) AS {CUSTOMER.name}"
+    return records.selectExpr(f"* EXCEPT ({CUSTOMER.name})", typed)
 
 
 def elements(records: DataFrame, entity: Entity, inherit: Collection[str] = ()) -> DataFrame:
@@ -73,8 +85,8 @@ def typed_columns(entity: Entity, fields: Iterable[Field], strict: bool = False)
     return columns
 
 
-def _array_shape(entity: Entity, columns: Collection[str] | None) -> str | None:
-    """The Spark type of an entity's array, or None if none of `columns` lies within it."""
+def _element_shape(entity: Entity, columns: Collection[str] | None) -> str | None:
+    """The Spark type of an entity's elements, or None if none of `columns` lies within them."""
     members: dict = {}
     for field in entity.select(columns):
         holder = members
@@ -82,9 +94,9 @@ def _array_shape(entity: Entity, columns: Collection[str] | None) -> str | None:
             holder = holder.setdefault(key, {})
         holder[field.keys[-1]] = "string"
     for child in entity.children:
-        if shape := _array_shape(child, columns):
-            members[child.array] = shape
-    return f"array<{_struct(members)}>" if members else None
+        if shape := _element_shape(child, columns):
+            members[child.array] = f"array<{shape}>"
+    return _struct(members) if members else None
 
 
 def _struct(members: Mapping) -> str:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.layers import bronze
 from tellerlake.layers.typed_loads import load_declared, load_delimited
-from tellerlake.operators.parsing import IGNORED, with_parsed_json
+from tellerlake.operators.parsing import IGNORED, with_envelope
 from tellerlake.plans.inputs import landing_of
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.schema.fields import CARD, DATE, NUMBER, TEXT, TIMESTAMP
-from tellerlake.schema.tables import BRONZE, LOAD_LOG
+from tellerlake.schema.tables import BRONZE, BRONZE_WITH_PLACES, LOAD_LOG
 from tellerlake.sources.delimited import CsvFormat
 from tellerlake.sources.inputs import UPLOAD_FILES, Inputs
-from tellerlake.sources.json_files import JsonFormat, read_documents
+from tellerlake.sources.json_files import JsonFormat
 from tellerlake.sources.landing import CSV_EXTRACTS, FileFilter
-from tellerlake.sources.scratch import stash
 from tellerlake.sources.warehouse import Warehouse
 
 JSON_LINES = JsonFormat(compression="auto", lines=True)
@@ -73,7 +72,7 @@ def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     them at any time. A rejected file has a reason instead of an id.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    bronze.load_files(warehouse, landing_of(spark, data_dir).files())
+    bronze.load_landing(warehouse, landing_of(spark, data_dir))
     return bronze.load_outcomes(warehouse)
 
 
@@ -87,7 +86,7 @@ def bronze_append_new_files(
     """
     warehouse = Warehouse.at(spark, output_dir)
     bronze.adopt_bronze(warehouse, Inputs(spark, data_dir).documents())
-    bronze.load_files(warehouse, landing_of(spark, data_dir).files())
+    bronze.load_landing(warehouse, landing_of(spark, data_dir))
     table = warehouse.table(BRONZE)
     adopted, *loaded = table.batches()
     old = table.read_batches([adopted]).selectExpr("*", "false AS is_new")
@@ -102,7 +101,7 @@ def json_lines_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     warehouse = Warehouse.at(spark, output_dir)
     uploads = landing_of(spark, data_dir, FileFilter("", (".jsonl", ".jsonl.gz")), UPLOAD_FILES)
-    bronze.load_files(warehouse, uploads.files(), JSON_LINES)
+    bronze.load_landing(warehouse, uploads, JSON_LINES)
     log = warehouse.table(LOAD_LOG).read()
     return log.select(
         "file_name", "status", "row_parsed", "row_count", "customer_count", "first_error_line"
@@ -117,19 +116,16 @@ def json_lenient_load(
     `customer_fields` counts the keys that are left in the customers once nulls are stripped.
     """
     uploads = landing_of(spark, data_dir, FileFilter("", (".json", ".json.gz")), UPLOAD_FILES)
-    documents = stash(read_documents(uploads.files(), LENIENT_JSON), large_values=True)
-    bronze.load_documents(Warehouse.at(spark, output_dir), documents)
-    customers = f"array<map<string, {IGNORED}>>"
-    shape = f"struct<bank: string, schema_version: string, customers: {customers}>"
-    accepted = documents.where("json_data IS NOT NULL")
-    return with_parsed_json(accepted, "json_data", "document", shape).selectExpr(
-        "file_name",
+    warehouse = Warehouse.at(spark, output_dir)
+    bronze.load_landing(warehouse, uploads, LENIENT_JSON)
+    keys = f"greatest(size(try_cast(customer AS map<string, {IGNORED}>)), 0)"
+    return with_envelope(warehouse.table(BRONZE_WITH_PLACES).read(), "json_data").selectExpr(
+        "_stg_file_name AS file_name",
         "doc_pos",
-        "document.bank AS bank_name",
-        "document.schema_version",
+        "string(envelope.bank) AS bank_name",
+        "string(envelope.schema_version) AS schema_version",
         "record_count",
-        """aggregate(document.customers, 0L, (keys, customer) -> keys + greatest(size(customer), 0))
-           AS customer_fields""",
+        f"aggregate(envelope.customers, 0L, (sum, customer) -> sum + {keys}) AS customer_fields",
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.aggregates import side_by_side, summarize, union_labeled
-from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, CUSTOMER, LOAN, TRANSACTION, Entity
+from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, CUSTOMER, LOAN, TRANSACTION
 from tellerlake.schema.star import GOLD_TABLES, GoldTable
 from tellerlake.schema.tables import BRONZE, silver_spec
 from tellerlake.sources.warehouse import Warehouse
@@ -74,27 +74,17 @@ def id_turnover(before: GoldRows, after: GoldRows) -> DataFrame:
     )
 
 
-def merge_actions(
-    merged: Mapping[Entity, DataFrame], before: GoldRows, after: GoldRows
-) -> DataFrame:
-    """What became of each id in the `merged` silver rows: 'insert', 'update' or 'stale'."""
-    offered = {
-        table.name: merged[table.source].selectExpr(f"{table.columns[table.key]} AS business_id")
-        for table in after
-    }
-    action = """CASE WHEN previous IS NULL THEN 'insert'
-                     WHEN version > previous THEN 'update' ELSE 'stale' END"""
-    return (
-        _versions(after)
-        .join(union_labeled("table_name", offered), _GOLD_KEY, "left_semi")
-        .join(_versions(before).withColumnRenamed("version", "previous"), _GOLD_KEY, "left")
-        .selectExpr(
-            *_GOLD_KEY,
-            f"{action} AS action",
-            "version.record_id",
-            "version.index_record_ts",
-            "previous.record_id AS previous_record_id",
-        )
+def merge_actions(table: GoldTable, compared: DataFrame) -> DataFrame:
+    """What a merge does with each id, 'insert', 'update' or 'stale', from its own comparison."""
+    action = """CASE WHEN replaced IS NULL THEN 'insert'
+                     WHEN version > replaced.version THEN 'update' ELSE 'stale' END"""
+    return compared.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{table.key} AS business_id",
+        f"{action} AS action",
+        "greatest(version, replaced.version).record_id AS record_id",
+        "greatest(version, replaced.version).index_record_ts AS index_record_ts",
+        "replaced.version.record_id AS previous_record_id",
     )
 
 

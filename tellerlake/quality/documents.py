@@ -10,27 +10,23 @@ from tellerlake.functions.conversions import convert
 from tellerlake.legacy.wide import DOCUMENT_ORDER, FILE_TIME
 from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.joins import salted_join
-from tellerlake.operators.parsing import IGNORED, spread_out, with_parsed_json
+from tellerlake.operators.parsing import IGNORED, spread_out, with_envelope
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.operators.unnest import customer_records, elements, raw_value
 from tellerlake.schema.fields import COLUMN_TYPES, CUSTOMER, DATE, ENTITIES, INTEGER, TEXT, Entity
-from tellerlake.sources.scratch import stash
+from tellerlake.sources.scratch import staged, stash
 
 _CONVERTED_COLUMNS = frozenset(name for name, type_ in COLUMN_TYPES.items() if type_ != TEXT)
 
 
 def header_check(documents: DataFrame) -> DataFrame:
     """Whether each document states its date, its version and the true number of its customers."""
-    shape = (
-        "struct<extract_date: string, schema_version: string, record_count: string,"
-        f" customers: array<{IGNORED}>>"
-    )
-    headers = with_parsed_json(spread_out(documents), "json_data", "header", shape).selectExpr(
+    headers = with_envelope(spread_out(documents, "id"), "json_data").selectExpr(
         "id",
-        f"{convert('header.extract_date', DATE)} AS extract_date",
-        "header.schema_version",
-        f"{convert('header.record_count', INTEGER)} AS claimed_count",
-        "bigint(array_size(header.customers)) AS found_count",
+        f"{convert('string(envelope.extract_date)', DATE)} AS extract_date",
+        "string(envelope.schema_version) AS schema_version",
+        f"{convert('string(envelope.record_count)', INTEGER)} AS claimed_count",
+        "bigint(array_size(envelope.customers)) AS found_count",
     )
     complete = "extract_date IS NOT NULL AND schema_version IS NOT NULL"
     counted_right = "(claimed_count = found_count) IS TRUE"
@@ -39,9 +35,9 @@ def header_check(documents: DataFrame) -> DataFrame:
 
 def cast_failures(documents: DataFrame) -> DataFrame:
     """Per silver column that is not text: its elements, and how many lack a value or a good one."""
-    records = customer_records(spread_out(documents), _CONVERTED_COLUMNS)
-    records = stash(records.select(CUSTOMER.name))
-    return union_all(_cast_failures_of(records, entity) for entity in ENTITIES)
+    records = customer_records(spread_out(documents, "id"), _CONVERTED_COLUMNS)
+    with staged(records.select(CUSTOMER.name)) as parsed:
+        return stash(union_all(_cast_failures_of(parsed, entity) for entity in ENTITIES))
 
 
 def _cast_failures_of(records: DataFrame, entity: Entity) -> DataFrame:
@@ -82,12 +78,12 @@ def schema_drift(documents: DataFrame) -> DataFrame:
     customer = IGNORED
     for _ in range(1 + max(map(len, known))):
         customer = f"map<string, {customer}>"
-    shape = f"struct<customers: array<{customer}>>"
     unknown = ", ".join(_unknown_paths(path, keys) for path, keys in known.items())
     paths = f"array_distinct(flatten(array_compact(array({unknown}))))"
     found = (
-        with_parsed_json(spread_out(documents), "json_data", "document", shape)
-        .selectExpr("id", FILE_TIME, "explode_outer(document.customers) AS customer")
+        with_envelope(spread_out(documents, "id"), "json_data")
+        .selectExpr("id", FILE_TIME, "explode_outer(envelope.customers) AS customer")
+        .selectExpr("id", FILE_TIME, f"try_cast(customer AS {customer}) AS customer")
         .selectExpr("id", FILE_TIME, f"explode({paths}) AS path")
     )
     return summarize(

@@ -149,6 +149,14 @@ FACT_LOANS = GoldTable(
     measure="outstanding_balance",
 )
 
+# The calendar follows from the facts, not from silver.
+DIM_DATE = TableSpec(
+    "dim_date",
+    columns_of(
+        {"calendar_date": "date", **dict.fromkeys("year quarter month day weekday".split(), "int")}
+    ),
+)
+
 DIMENSIONS = (DIM_CUSTOMER, DIM_BRANCH, DIM_PRODUCT)
 FACTS = (FACT_ACCOUNT_BALANCES, FACT_TRANSACTIONS, FACT_LOANS)
 GOLD_TABLES = (*DIMENSIONS, *FACTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tellerlake.schema.declaration import TableSpec, columns_of
 from tellerlake.schema.fields import COLUMN_TYPES, CUSTOMER, INTEGER, TEXT, TIMESTAMP, Entity
 
@@ -28,6 +30,11 @@ BRONZE = TableSpec(
     large_values=True,
 )
 
+# Bronze's files also say where in its file a loaded document stood. This reads them with it.
+BRONZE_WITH_PLACES = replace(
+    BRONZE, columns=(*BRONZE.columns, *columns_of({"line_no": INTEGER, "doc_pos": "int"}))
+)
+
 QUARANTINE = TableSpec(
     "bronze_quarantine",
     columns_of(

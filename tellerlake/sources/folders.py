@@ -35,9 +35,20 @@ class Folder:
         """Make the subfolder `name`, unless it exists."""
         self._fs.mkdirs(self._to_path(f"{self.path}/{name}"))
 
-    def pending(self) -> str:
-        """A fresh path to write to. Spark's readers skip names that start with an underscore."""
-        return f"{self.path}/_pending/{uuid4().hex}"
+    def size(self, name: str) -> int:
+        """The bytes in all files below the subfolder `name`."""
+        return self._fs.getContentSummary(self._to_path(f"{self.path}/{name}")).getLength()
+
+    def time(self) -> float:
+        """The folder's modification time in seconds since 1970; 0 if it does not exist."""
+        path = self._to_path(self.path)
+        exists = self._fs.exists(path)
+        return self._fs.getFileStatus(path).getModificationTime() / 1000 if exists else 0
+
+    def set_time(self, seconds: float) -> None:
+        """Make the folder, unless it exists, and set its modification time."""
+        self._fs.mkdirs(self._to_path(self.path))
+        self._fs.setTimes(self._to_path(self.path), int(1000 * seconds), -1)
 
     def publish(self, pending: str, name: str) -> None:
         """Give a completely written folder its final relative path, in one rename."""
@@ -48,8 +59,11 @@ class Folder:
 
     @contextmanager
     def temporary(self) -> Iterator[str]:
-        """A fresh subfolder for the block to write, removed when the block ends."""
-        path = f"{self.path}/temporary-{uuid4().hex}"
+        """A fresh subfolder for the block to write, removed at its end unless it was published.
+
+        Spark's readers skip it, as its parent's name starts with an underscore.
+        """
+        path = f"{self.path}/_pending/{uuid4().hex}"
         try:
             yield path
         finally:

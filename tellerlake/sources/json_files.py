@@ -1,22 +1,23 @@
 """Reading JSON extracts out of landed files, and telling the good documents from the bad.
 
-The default format never leaves the JVM. Python is called, in Arrow batches, only for what Spark
-has no function for: gunzipping a cell and repairing lenient JSON.
+Strict JSON never leaves the JVM, whatever the format. Only archives, and texts that need repair or
+are an outer array, are handed to Python.
 """
 
 from __future__ import annotations
 
-import gzip
-import json
-import re
-import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tellerlake.operators.parsing import IGNORED, with_parsed_json
+from tellerlake.operators.parsing import with_envelope
 from tellerlake.schema.tables import FILE_KEY
+from tellerlake.sources.json_repair import gunzip, strict_texts
 
 # The reasons for which a file, a line or a document is rejected.
 BAD_ARCHIVE = "bad_archive"
@@ -25,7 +26,7 @@ MALFORMED = "malformed"
 NO_CUSTOMERS = "no_customers"
 
 _IS_GZIP = {"none": "false", "auto": "endswith(file_name, '.gz')", "gzip": "true"}
-_STRING_OR_OCTAL = r'("(?:[^"\\]|\\.)*")|(?<![\w.])(?<![eE][+-])(0[0-7]+)(?![\w.])'
+_IS_ARRAY = r"text RLIKE r'^\s*\['"
 
 
 @dataclass(frozen=True)
@@ -70,26 +71,27 @@ def read_documents(files: DataFrame, json_format: JsonFormat = STRICT_JSON) -> D
         rows = _split_lines(rows)
     else:
         rows = rows.selectExpr("*", "bigint(NULL) AS line_no")
-    rows = rows.withColumn("text", _text(json_format))
-    if json_format.strip_outer_array:
-        return _classify(_split_outer_array(rows))
-    return _classify(rows.selectExpr("*", "0 AS doc_pos"))
+    decode = "make_valid_utf8" if json_format.ignore_utf8_errors else "try_validate_utf8"
+    rows = rows.selectExpr("*", f"{decode}(string(content)) AS text")
+    return _classify(_made_strict(rows, json_format))
+
+
+def _in_python(function: Callable, type_: pa.DataType, value: str, where: str) -> Column:
+    """`function` of `value` for the rows that meet `where`. Others send and get only a null."""
+
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else function(x) for x in values.to_pylist()], type_)
+
+    return F.arrow_udf(apply, from_arrow_type(type_))(F.expr(f"if({where}, {value}, NULL)"))
 
 
 def _decompress(files: DataFrame, compression: str) -> DataFrame:
     """Unpack `content`. A damaged archive keeps its bytes in `damaged` and has no content."""
     if compression == "none":
         return files.selectExpr("*", "binary(NULL) AS damaged")
-
-    @F.udf("binary", useArrow=True)
-    def gunzip(packed: bytes | None) -> bytes | None:
-        try:
-            return None if packed is None else gzip.decompress(packed)
-        except (EOFError, OSError, zlib.error):
-            return None
-
     is_gzip = _IS_GZIP[compression]
-    return files.withColumn("unpacked", gunzip(F.expr(f"if({is_gzip}, content, NULL)"))).selectExpr(
+    unpacked = _in_python(gunzip, pa.binary(), "content", is_gzip)
+    return files.withColumn("unpacked", unpacked).selectExpr(
         "* EXCEPT (content, unpacked)",
         f"if({is_gzip}, unpacked, content) AS content",
         f"if({is_gzip} AND unpacked IS NULL, content, NULL) AS damaged",
@@ -114,49 +116,35 @@ def _split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _text(json_format: JsonFormat) -> Column:
-    decode = F.make_valid_utf8 if json_format.ignore_utf8_errors else F.try_validate_utf8
-    text = decode(F.expr("string(content)"))
-    repairs = (json_format.allow_duplicate, json_format.strip_null_values, json_format.enable_octal)
-    return _repaired(text, *repairs) if any(repairs) else text
-
+def _made_strict(rows: DataFrame, json_format: JsonFormat) -> DataFrame:
+    """Repair each `text` that needs it, and give each element of an outer array its `doc_pos`.
 
-def _repaired(text: Column, allow_duplicate: bool, strip_nulls: bool, octal: bool) -> Column:
-    """Rewrite lenient JSON as strict JSON. Text beyond repair is left for the parser to reject."""
-
-    def build_object(pairs: list) -> dict:
-        members = dict(pairs)
-        if len(members) < len(pairs) and not allow_duplicate:
-            raise ValueError("repeated key")
-        if strip_nulls:
-            return {key: value for key, value in members.items() if value is not None}
-        return members
-
-    @F.udf("string", useArrow=True)
-    def repair(source: str | None) -> str | None:
-        if source is None:
-            return None
-        try:
-            if octal:
-                source = re.sub(_STRING_OR_OCTAL, lambda m: m[1] or str(int(m[2], 8)), source)
-            value = json.loads(source, object_pairs_hook=build_object)
-            return json.dumps(value, separators=(",", ":"), allow_nan=False)
-        except (ValueError, RecursionError):
-            return source
-
-    return repair(text)
-
-
-def _split_outer_array(rows: DataFrame) -> DataFrame:
-    """Give each element of an outer array a row of its own; any other text stays as it is."""
-    rows = rows.selectExpr("*", r"if(text RLIKE r'^\s*\[', text, NULL) AS array_text")
-    items = "if(items IS NULL, array(text), transform(items, item -> to_json(item)))"
+    A text that is beyond repair becomes empty, and is thus rejected as malformed.
+    """
+    needs = {
+        "NOT is_json": json_format.allow_duplicate or json_format.enable_octal,
+        r"text RLIKE r':\s*null'": json_format.strip_null_values,
+        _IS_ARRAY: json_format.strip_outer_array,
+    }
+    if not any(needs.values()):
+        return rows.selectExpr("*", "0 AS doc_pos")
+    is_odd = " OR ".join(condition for condition, applies in needs.items() if applies)
+    repair = partial(
+        strict_texts,
+        allow_duplicate=json_format.allow_duplicate,
+        strip_nulls=json_format.strip_null_values,
+        octal=json_format.enable_octal,
+        split_array=json_format.strip_outer_array,
+    )
+    is_split = f"{json_format.strip_outer_array} AND {_IS_ARRAY} AND texts IS NOT NULL"
     return (
-        with_parsed_json(rows, "array_text", "items", "array<variant>")
-        .withColumn("content", F.expr("if(items IS NULL, content, NULL)"))
+        with_envelope(rows, "text")
+        .selectExpr(*rows.columns, f"{is_odd} AS is_odd")
+        .withColumn("texts", _in_python(repair, pa.list_(pa.string()), "text", "is_odd"))
+        .withColumn("content", F.expr(f"if({is_split}, NULL, content)"))
         .selectExpr(
-            "* EXCEPT (text, array_text, items, is_json)",
-            f"posexplode_outer({items}) AS (doc_pos, text)",
+            "* EXCEPT (text, texts, is_odd)",
+            "posexplode_outer(if(is_odd, nvl(texts, array('')), array(text))) AS (doc_pos, text)",
         )
         .withColumn("content", F.expr("coalesce(content, binary(text))"))
     )
@@ -168,16 +156,15 @@ def _classify(rows: DataFrame) -> DataFrame:
         WHEN content IS NULL THEN NULL
         WHEN text IS NULL THEN '{INVALID_UTF8}'
         WHEN NOT is_json THEN '{MALFORMED}'
-        WHEN document.customers IS NULL THEN '{NO_CUSTOMERS}'
+        WHEN envelope.customers IS NULL THEN '{NO_CUSTOMERS}'
     END"""
-    parsed = with_parsed_json(rows, "text", "document", f"struct<customers: array<{IGNORED}>>")
-    return parsed.selectExpr(
+    return with_envelope(rows, "text").selectExpr(
         *FILE_KEY,
         "file_md5",
         "line_no",
         "doc_pos",
-        "if(document.customers IS NULL, NULL, text) AS json_data",
-        "bigint(array_size(document.customers)) AS record_count",
+        "if(envelope.customers IS NULL, NULL, text) AS json_data",
+        "bigint(array_size(envelope.customers)) AS record_count",
         f"{reason} AS reject_reason",
-        "if(document.customers IS NULL, coalesce(content, damaged), NULL) AS content",
+        "if(envelope.customers IS NULL, coalesce(content, damaged), NULL) AS content",
     )

@@ -1,27 +1,28 @@
 """Where files arrive: a real folder, or a table with one row per arrival notice.
 
-Both give rows of `file_name`, `modified_at` and `content`, as a batch or as a stream.
+Both announce files by `file_name` and `modified_at`, as a batch or as a stream, and open those of
+them that a load asks for.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tellerlake.functions.conversions import utc_wall_clock
+from tellerlake.operators.aggregates import summarize
+from tellerlake.operators.joins import fits_broadcast, keep_matching
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.schema.tables import FILE_KEY
+from tellerlake.sources.folder_source import CONTENT_COLUMNS, FolderListing, read_listed
 from tellerlake.sources.folders import Folder
-from tellerlake.sources.inputs import LANDING_FILES, file_stream, stream_parquet
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from tellerlake.sources.inputs import LANDING_FILES, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,22 @@ class Landing(ABC):
 
     @abstractmethod
     def arrivals(self, streaming: bool = False) -> DataFrame:
-        """The wanted files. One may appear several times."""
+        """Notices of the wanted files, with at least their names and times. They may repeat."""
+
+    @abstractmethod
+    def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """One row, with its `content`, per file of a batch of arrivals.
+
+        `only` narrows these down to some of their names and times, which it lists once each.
+        """
 
     @abstractmethod
     def listing(self) -> DataFrame:
         """Every file once, wanted or not, with `size_bytes` in place of its content."""
 
-    def once_each(self, arrivals: DataFrame) -> DataFrame:
-        """Reduce a batch of arrivals to one row per file."""
-        return arrivals
-
     def files(self) -> DataFrame:
         """The wanted files, once each."""
-        return self.once_each(self.arrivals())
+        return self.open(self.arrivals())
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,26 @@ class LandingTable(Landing):
             return stream_parquet(self.spark, self.path, self.spec.ddl).where(self.wanted.matches())
         return self._notices().where(self.wanted.matches())
 
+    def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Repeats are found by name and time. While they are few, only they are shuffled."""
+        if only is not None:
+            arrivals = keep_matching(arrivals, only)
+        if self.spec.key:
+            return arrivals
+        counts = summarize(arrivals, FILE_KEY, notices="count(*)")
+        repeated = counts.where("notices > 1").select(*FILE_KEY)
+        if not fits_broadcast(repeated):
+            return latest_per_key(arrivals, FILE_KEY, FILE_KEY)
+        single, several = (
+            arrivals.join(F.broadcast(repeated), list(FILE_KEY), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return single.union(latest_per_key(several, FILE_KEY, FILE_KEY))
+
     def listing(self) -> DataFrame:
         size = "bigint(octet_length(content)) AS size_bytes"
         return self._notices().selectExpr(*FILE_KEY, size).distinct()
 
-    def once_each(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals if self.spec.key else latest_per_key(arrivals, FILE_KEY, FILE_KEY)
-
     def _notices(self) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(self.path)
 
@@ -95,30 +112,26 @@ class LandingTable(Landing):
 class LandingFolder(Landing):
     """A folder of files, named relative to it and timed in UTC.
 
-    Spark does not see files of length zero, and as a stream it reads each path only once: a path
-    that is overwritten is picked up by the next batch load.
+    Every file counts, even an empty or hidden one, and an overwritten path is a new file. Senders
+    should therefore upload under a suffix that is not wanted, and then rename.
     """
 
     def arrivals(self, streaming: bool = False) -> DataFrame:
-        reader = file_stream(self.spark, _BINARY_FILE_SCHEMA) if streaming else self.spark.read
-        return self._scan(reader, self.wanted).drop("size_bytes")
+        reader = self.spark.readStream if streaming else self.spark.read
+        return self._listed_by(reader).where(self.wanted.matches())
+
+    def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Only the names are shuffled, so that all cores share the reading."""
+        names = (arrivals if only is None else only).select(*FILE_KEY)
+        names = names.repartition(self.spark.sparkContext.defaultParallelism)
+        return names.mapInArrow(partial(read_listed, self._root()), CONTENT_COLUMNS)
 
     def listing(self) -> DataFrame:
-        return self._scan(self.spark.read, ALL_FILES).drop("content")
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader, wanted: FileFilter) -> DataFrame:
-        root = Folder(self.spark, self.path).qualified().rstrip("/") + "/"
-        # Narrowing the listing keeps unwanted files from being opened at all.
-        files = reader.load(
-            root + wanted.prefix.rpartition("/")[0],
-            format="binaryFile",
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{{{','.join(wanted.suffixes)}}}",
-        )
-        # Spark applies a filter on `_metadata` to its list of files, before it opens any.
-        return files.select(
-            F.substr("path", F.lit(len(root) + 1)).alias("file_name"),
-            utc_wall_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        ).where(wanted.matches())
+        return self._listed_by(self.spark.read)
+
+    def _listed_by(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        self.spark.dataSource.register(FolderListing)
+        return reader.format(FolderListing.name()).load(self._root())
+
+    def _root(self) -> str:
+        return Folder(self.spark, self.path).qualified()

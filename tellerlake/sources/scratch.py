@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.session import overridden
@@ -43,28 +43,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, path: str, large_values: bool = False) -> int:
-    """Write Parquet to a new folder and return the row count, which costs no second pass."""
-    options = _LARGE_VALUE_OPTIONS if large_values else {}
+def write_counted(rows: DataFrame, save: Callable[[DataFrame], None], where: str = "true") -> int:
+    """Run `save` on the rows and count those that meet `where`, which costs no second pass."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.options(**options).parquet(path)
+    save(rows.observe(written, F.expr(f"count_if({where}) AS rows")))
     return written.get["rows"]
 
 
-def stash_counted(rows: DataFrame, large_values: bool = False) -> tuple[DataFrame, int]:
-    """Like `stash`, and also return the number of rows."""
-    path = scratch_path(rows.sparkSession, "stash")
-    count = write_counted(rows, path, large_values)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+def parquet_writer(rows: DataFrame, large_values: bool = False) -> DataFrameWriter:
+    """A writer of Parquet. With `large_values`, single cells may be megabytes long."""
+    return rows.write.format("parquet").options(**(_LARGE_VALUE_OPTIONS if large_values else {}))
 
 
-def stash(rows: DataFrame, large_values: bool = False) -> DataFrame:
+def stash(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the scratch folder and read it back, without its lineage.
 
     Spark then knows the frame's true size. In a join it broadcasts a small one, and can split the
-    other side's skewed keys against a large one.
+    other side's skewed keys against a large one. The copy stays, for the frame to be read later.
     """
-    return stash_counted(rows, large_values)[0]
+    path = scratch_path(rows.sparkSession, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Workspace:
@@ -73,16 +72,16 @@ class Workspace:
     def __init__(self, folder: str) -> None:
         self._folder = folder
 
-    def keep_counted(self, rows: DataFrame, large_values: bool = False) -> tuple[DataFrame, int]:
-        """Like `keep`, and also return the number of rows."""
+    def keep_counted(self, rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        """Like `keep`, and also return the number of rows that meet `where`."""
         spark, path = rows.sparkSession, f"{self._folder}/{uuid4().hex}"
         with overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
-            count = write_counted(rows, path, large_values)
+            count = write_counted(rows, lambda counted: counted.write.parquet(path), where)
         return spark.read.schema(rows.schema).parquet(path), count
 
-    def keep(self, rows: DataFrame, large_values: bool = False) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Like `stash`, until the workspace ends. The step's shuffle files are freed at once."""
-        return self.keep_counted(rows, large_values)[0]
+        return self.keep_counted(rows)[0]
 
 
 @contextmanager
@@ -93,20 +92,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
 
 
 @contextmanager
-def staged(rows: DataFrame, large_values: bool = False) -> Iterator[DataFrame]:
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stash`, for a block of work after which the copy is removed again."""
     with workspace(rows.sparkSession) as work:
-        yield work.keep(rows, large_values)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several actions use it; lost parts are recomputed.
-
-    After a shuffle prefer `staged`: a cached frame keeps every shuffle partition, however small,
-    and each would become a file of its own.
-    """
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        yield work.keep(rows)

@@ -8,27 +8,41 @@
 Appending adds a batch to the newest generation, and replacing starts a new generation. Either
 appears whole or not at all, and no file is ever changed or deleted, so a job can fail at any
 point and a running query keeps the rows it started with. One application writes at a time.
+
+In an upserted table the first batch is the base, and the later ones are changes that supersede some
+of its rows. The base is never shuffled: few changes are broadcast, and a large base is bucketed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 from threading import Lock, RLock
 from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.constraints import require_filled, require_unique
 from tellerlake.schema.declaration import TableSpec
+from tellerlake.sources.buckets import BucketedFolder, bucket_count
 from tellerlake.sources.folders import Folder
-from tellerlake.sources.scratch import write_counted
+from tellerlake.sources.scratch import parquet_writer, write_counted
 
 COMPACT_AFTER_BATCHES = 64
+# The base is rewritten only once the changes are this share of its size. Each changed byte thus
+# causes a bounded amount of rewriting, however large the table is.
+REWRITE_AT_SHARE = 0.25
+# Changes whose files are no larger than this have their keys broadcast.
+SMALL_CHANGES_BYTES = 16 * 1024 * 1024
 # Naming the wanted batches tells Spark their true size. Many are quicker to find by listing all.
 _MAX_NAMED_FOLDERS = 256
 
+_NOT_SUPERSEDED = """
+    SELECT /*+ {strategy}(newest) */ {columns} FROM {rows}
+    LEFT ANTI JOIN (SELECT {key} AS _key, max(batch) AS _batch FROM {changes} GROUP BY 1) AS newest
+    ON {key} = _key AND batch < _batch"""
+
 _WRITE_LOCKS: WeakValueDictionary = WeakValueDictionary()
 _WRITE_LOCKS_GUARD = Lock()
 
@@ -42,7 +56,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.sql_name = sql_name
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         # Streams of one application share tables, such as the refresh log, and take turns on them.
         with _WRITE_LOCKS_GUARD:
             self._writing = _WRITE_LOCKS.setdefault(path, RLock())
@@ -59,16 +73,22 @@ class Table:
         """Whether the table has ever been written, even without rows."""
         return bool(self.batches())
 
+    def current_folder(self) -> str:
+        """Where other tools find the rows. In an upserted table, superseded ones are among them."""
+        return self._path(self.generation())
+
     def read(self) -> DataFrame:
         """The rows as they are now; none if the table was never written."""
         generation, batches = self._state()
-        rows = self._scan(generation, batches)
-        key = self.spec.replace_by
-        if key and len(batches) > 1:
-            later = self._scan(generation, batches[1:]).withColumnRenamed(key, "_key")
-            newest = summarize(later, ["_key"], _newest="max(batch)")
-            rows = rows.join(newest, F.expr(f"{key} = _key AND batch < _newest"), "left_anti")
-        return rows.drop("batch")
+        if not (self.spec.replace_by and batches):
+            return self._scan(generation, batches).drop("batch")
+        bucketed = self._bucketed_base(generation, batches)
+        base = bucketed.read() if bucketed else self._scan(generation, batches[:1]).drop("batch")
+        if len(batches) == 1:
+            return base
+        query = self._current_rows(generation, batches, ["{base}", "{changes}"], "{changes}")
+        base = base.withColumn("batch", F.lit(batches[0]))
+        return self.spark.sql(query, base=base, changes=self._changes(generation, batches))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows that were written in the given run of successive batches."""
@@ -76,22 +96,47 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of the current generation, and of batches yet to come, with their `batch`."""
-        current = f"generation={self.generation()}"
-        self._folder.create(current)
+        generation = self.generation()
+        self.folder.create(f"generation={generation}")
         reader = self.spark.readStream.schema(f"{self.spec.ddl}, batch bigint")
-        return reader.parquet(f"{self._folder.path}/{current}")
+        return reader.parquet(self._path(generation))
+
+    def as_stored(self) -> DataFrame:
+        """The newest batch with the types found in its files, rather than the declared ones."""
+        generation, batches = self._state()
+        if not batches:
+            return self.read()
+        return self.spark.read.parquet(f"{self._path(generation)}/batch={batches[-1]}")
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add `rows` as a batch, by default the next one, and return their number."""
-        compacts = self.spec.auto_compact or self.spec.replace_by
-        if compacts and len(self.batches()) >= COMPACT_AFTER_BATCHES:
-            self.compact()
+        if self.spec.auto_compact or self.spec.replace_by:
+            self._compact_if_due()
         return self._write(rows, batch, replace=False)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> int:
         """Make `rows` the whole table, and return their number."""
         return self._write(rows, batch, replace=True)
 
+    def adopt(self, path: str, count: int, batch: int | None = None, replace: bool = False) -> None:
+        """Rename `count` rows, just written below `folder.temporary()`, into the table.
+
+        An empty batch is left out, unless it starts the table or its number is asked for.
+        """
+        if self.spec.key and count > 1:
+            require_unique(self.spark.read.schema(self.spec.ddl).parquet(path), self.spec.key)
+        with self._writing:
+            generation, batches = self._state()
+            if batches and not (count or replace) and batch is None:
+                return
+            if replace and batches:
+                generation += 1
+            if batch is None:
+                batch = max(batches, default=0) + 1
+            self.folder.publish(path, f"generation={generation}/batch={batch}")
+            if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
+                self.register()
+
     def truncate(self) -> None:
         """Replace the table by an empty one."""
         self.replace(self.read_batches([]))
@@ -104,57 +149,122 @@ class Table:
                 self.replace(self.read(), batches[-1])
 
     def retired_folders(self) -> list[str]:
-        """The earlier generations. Their owner can delete them once no query reads them."""
+        """What the table no longer needs. Its owner can delete it once no query reads it."""
         current = self.generation()
-        earlier = [number for number in self._folder.numbered("generation") if number < current]
-        return [f"{self._folder.path}/generation={number}" for number in earlier]
+        earlier = [number for number in self.folder.numbered("generation") if number < current]
+        merges = [f"{self._path(current)}/{self._merged(n)}" for n in self._merges(current)[:-1]]
+        return [*map(self._path, earlier), *merges]
 
     def register(self) -> None:
         """Create or replace the catalog view `sql_name`, which shows what `read` returns."""
         generation, batches = self._state()
-        files = f"parquet.`{self._folder.qualified()}/generation={generation}`"
-        query = f"SELECT {', '.join(self.spec.names)} FROM {files}"
-        key = self.spec.replace_by
-        if key and len(batches) > 1:
-            query += f"""
-                LEFT ANTI JOIN (
-                    SELECT {key} AS _key, max(batch) AS _newest FROM {files}
-                    WHERE batch BETWEEN {batches[1]} AND {batches[-1]} GROUP BY {key}
-                ) ON {key} = _key AND batch < _newest"""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.sql_name} AS {query} WHERE batch <= {batches[-1]}"
-        )
+        files = f"SELECT * FROM parquet.`{self.folder.qualified()}/generation={generation}`"
+        query = f"SELECT {', '.join(self.spec.names)} FROM ({files} WHERE batch <= {batches[-1]})"
+        if self.spec.replace_by and len(batches) > 1:
+            base = f"({files} WHERE batch = {batches[0]})"
+            changes = f"({files} WHERE batch BETWEEN {batches[1]} AND {batches[-1]})"
+            if bucketed := self._bucketed_base(generation, batches):
+                name = f"{self.sql_name}_base_{sha256(bucketed.path.encode()).hexdigest()[:12]}"
+                bucketed.declare(name)
+                base = f"(SELECT *, {batches[0]} AS batch FROM {name})"
+            query = self._current_rows(generation, batches, [base, changes], changes)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
     def _state(self) -> tuple[int, list[int]]:
-        for generation in reversed(self._folder.numbered("generation")):
-            if batches := self._folder.numbered(f"generation={generation}/batch"):
+        for generation in reversed(self.folder.numbered("generation")):
+            if batches := self.folder.numbered(f"generation={generation}/batch"):
                 return generation, batches
         return 1, []
 
+    def _path(self, generation: int) -> str:
+        return f"{self.folder.path}/generation={generation}"
+
     def _scan(self, generation: int, batches: Sequence[int]) -> DataFrame:
         schema = f"{self.spec.ddl}, batch bigint"
         if not batches:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        base = f"{self._folder.path}/generation={generation}"
+        base = self._path(generation)
         reader = self.spark.read.schema(schema).option("basePath", base)
         if len(batches) > _MAX_NAMED_FOLDERS:
             return reader.parquet(base).where(f"batch BETWEEN {batches[0]} AND {batches[-1]}")
         return reader.parquet(*(f"{base}/batch={number}" for number in batches))
 
-    def _write(self, rows: DataFrame, batch: int | None, replace: bool) -> int:
-        pending = self._folder.pending()
-        count = write_counted(self._laid_out(rows), pending, self.spec.large_values)
-        if self.spec.key and count > 1:
-            require_unique(self.spark.read.schema(self.spec.ddl).parquet(pending), self.spec.key)
+    def _bucketed_base(self, generation: int, batches: Sequence[int]) -> BucketedFolder | None:
+        """The base, if an empty folder `buckets=<n>` in it says that it is bucketed."""
+        base = f"generation={generation}/batch={batches[0]}"
+        counts = self.folder.numbered(f"{base}/buckets")
+        return self._in_buckets(f"{self.folder.path}/{base}", counts[0]) if counts else None
+
+    def _in_buckets(self, path: str, count: int) -> BucketedFolder:
+        path = Folder(self.spark, path).qualified()
+        return BucketedFolder(self.spark, path, self.spec.ddl, self.spec.replace_by, count)
+
+    @staticmethod
+    def _merged(through: int | str) -> str:
+        return f"_merged/through={through}"
+
+    def _merges(self, generation: int) -> list[int]:
+        """The batches up to which the changes have also been written as one folder."""
+        return self.folder.numbered(f"generation={generation}/_merged/through")
+
+    def _changes(self, generation: int, batches: Sequence[int]) -> DataFrame:
+        merges = [number for number in self._merges(generation) if number <= batches[-1]]
+        through = max(merges, default=batches[0])
+        later = self._scan(generation, [number for number in batches if number > through])
+        if not merges:
+            return later
+        reader = self.spark.read.schema(self.spec.ddl)
+        merged = reader.parquet(f"{self._path(generation)}/{self._merged(through)}")
+        return later.unionByName(merged.withColumn("batch", F.lit(through)))
+
+    def _sizes(self, generation: int, batches: Sequence[int]) -> tuple[int, int]:
+        """The bytes of the base, and of all that was written since."""
+        base = self.folder.size(f"generation={generation}/batch={batches[0]}")
+        return base, self.folder.size(f"generation={generation}") - base
+
+    def _current_rows(
+        self, generation: int, batches: Sequence[int], parts: Sequence[str], changes: str
+    ) -> str:
+        """SQL for the rows of the relations `parts` that no later row of `changes` supersedes."""
+        is_small = self._sizes(generation, batches)[1] <= SMALL_CHANGES_BYTES
+        terms = {
+            "strategy": "BROADCAST" if is_small else "SHUFFLE_HASH",
+            "columns": ", ".join(self.spec.names),
+            "key": self.spec.replace_by,
+            "changes": changes,
+        }
+        return " UNION ALL ".join(_NOT_SUPERSEDED.format(rows=rows, **terms) for rows in parts)
+
+    def _compact_if_due(self) -> None:
+        """Keep the files to read few: merge the changes, or rewrite all if they are large."""
         with self._writing:
             generation, batches = self._state()
-            if replace and batches:
-                generation += 1
-            if batch is None:
-                batch = max(batches, default=0) + 1
-            self._folder.publish(pending, f"generation={generation}/batch={batch}")
-            if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
-                self.register()
+            merged = max(self._merges(generation), default=0)
+            if sum(number >= merged for number in batches) < COMPACT_AFTER_BATCHES:
+                return
+            base, changed = self._sizes(generation, batches)
+            if changed >= REWRITE_AT_SHARE * base or not self.spec.replace_by:
+                return self.compact()
+            query = self._current_rows(generation, batches, ["{changes}"], "{changes}")
+            newest = self.spark.sql(query, changes=self._changes(generation, batches))
+            with self.folder.temporary() as path:
+                parquet_writer(newest.hint("rebalance"), self.spec.large_values).save(path)
+                self.folder.publish(path, f"generation={generation}/{self._merged(batches[-1])}")
+
+    def _write(self, rows: DataFrame, batch: int | None, replace: bool) -> int:
+        rows = self._laid_out(rows)
+        is_base = self.spec.replace_by and (replace or not self.exists())
+        buckets = bucket_count(rows) if is_base else 1
+        with self.folder.temporary() as path:
+
+            def save(counted: DataFrame) -> None:
+                if buckets == 1:
+                    return parquet_writer(counted, self.spec.large_values).save(path)
+                self._in_buckets(path, buckets).write(counted)
+                Folder(self.spark, path).create(f"buckets={buckets}")
+
+            count = write_counted(rows, save)
+            self.adopt(path, count, batch, replace)
         return count
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

@@ -8,28 +8,33 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.layers.bronze import load_files
+from tellerlake.layers.bronze import LOAD_FAILED, load_landing
 from tellerlake.layers.gold import refresh_gold
 from tellerlake.layers.silver import refresh_silver
-from tellerlake.operators.aggregates import union_all
+from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.schema.star import GOLD_SOURCES
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, silver_spec
+from tellerlake.sources.folders import Folder
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import Landing
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming import queries
+from tellerlake.streaming.heartbeat import is_alive, start_heartbeat
 from tellerlake.streaming.queries import GOLD_LAG, INGEST_LAG, ON_DEMAND, SILVER_LAG, await_all
 
 _INGEST = "ingest"
 
 
 class IngestStatus(NamedTuple):
-    """Whether this session is ingesting, what it is doing, and how many files are not loaded."""
+    """Whether ingestion runs, in any session, and the landing's `files` by what became of them."""
 
     running: bool
-    message: str
-    waiting_files: int
+    files: int
+    ignored: int
+    loaded: int
+    failed: int
+    waiting: int
 
 
 def ingest(
@@ -41,17 +46,32 @@ def ingest(
     """Load each arriving file into bronze exactly once, however often or late it is announced."""
 
     def load(arrivals: DataFrame, _: int) -> None:
-        load_files(warehouse, landing.once_each(arrivals), json_format)
+        load_landing(warehouse, landing, json_format, arrivals)
 
-    return queries.start(warehouse, _INGEST, landing.arrivals(streaming=True), load, lag)
+    query = queries.start(warehouse, _INGEST, landing.arrivals(streaming=True), load, lag)
+    start_heartbeat(_marker(warehouse), query)
+    return query
 
 
 def ingest_status(warehouse: Warehouse, landing: Landing) -> IngestStatus:
-    """Report on the query that `ingest` starts."""
-    wanted = landing.listing().where(landing.wanted.matches())
-    waiting = wanted.join(warehouse.table(LOAD_LOG).read(), list(FILE_KEY), "left_anti").count()
-    query = queries.running(warehouse, _INGEST)
-    return IngestStatus(query is not None, query.status["message"] if query else "Stopped", waiting)
+    """Report on the query that `ingest` starts. A partly loaded file counts as loaded."""
+    outcomes = summarize(
+        warehouse.table(LOAD_LOG).read(), FILE_KEY, is_loaded=f"bool_or(status != '{LOAD_FAILED}')"
+    )
+    files = landing.listing().withColumn("is_wanted", landing.wanted.matches())
+    counts = summarize(
+        files.join(outcomes, list(FILE_KEY), "left"),
+        files="count(*)",
+        ignored="count_if(NOT is_wanted)",
+        loaded="count_if(is_wanted AND is_loaded)",
+        failed="count_if(is_wanted AND NOT is_loaded)",
+        waiting="count_if(is_wanted AND is_loaded IS NULL)",
+    )
+    return IngestStatus(is_alive(_marker(warehouse)), *counts.first())
+
+
+def _marker(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.path('checkpoints')}/{_INGEST}-heartbeat")
 
 
 def follow_bronze(warehouse: Warehouse, lag: str | None = SILVER_LAG) -> StreamingQuery:

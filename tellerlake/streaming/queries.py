@@ -35,12 +35,6 @@ def start(
     )
 
 
-def running(warehouse: Warehouse, name: str) -> StreamingQuery | None:
-    """The warehouse's query `name`, if this session is running it."""
-    active = warehouse.spark.streams.active
-    return next((query for query in active if query.name == _checkpoint(warehouse, name)), None)
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -70,7 +70,7 @@ def merge_into_wide(warehouse: Warehouse, documents: DataFrame) -> int:
     shown = warehouse.table(WIDE_DOCUMENTS)
     ranked = documents.selectExpr(FILE_TIME, f"struct({', '.join(DOCUMENT_ORDER)}, id) AS version")
     with staged(newer_rows(shown, latest_per_key(ranked, [FILE_TIME], ["version"]))) as winners:
-        winning = keep_matching(spread_out(documents), winners.select("version.id"))
+        winning = keep_matching(spread_out(documents, "id"), winners.select("version.id"))
         written = warehouse.table(SILVER_WIDE).append(wide_rows(winning))
         shown.append(winners)
     return written

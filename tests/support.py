@@ -58,11 +58,11 @@ def add_part(folder, spec, rows):
 def put_file(path, text, modified_at):
     """Let a file appear at once, complete and with the given time."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    hidden = path.with_name(f".{path.name}")
-    hidden.write_text(text, encoding="utf-8")
+    partial = path.with_name(f"{path.name}.part")
+    partial.write_text(text, encoding="utf-8")
     seconds = modified_at.replace(tzinfo=UTC).timestamp()
-    os.utime(hidden, (seconds, seconds))
-    hidden.replace(path)
+    os.utime(partial, (seconds, seconds))
+    partial.replace(path)
 
 
 def input_rows(folder, name):
@@ -137,6 +137,21 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def is_shuffled_whole(result, location):
+    """Whether the files at `location` reach a shuffle before anything has reduced their rows."""
+
+    def carried_up(node, shuffled):
+        line = node.simpleString(1000)
+        if node.nodeName().startswith("Scan parquet"):
+            return shuffled and location in node.relation().location().rootPaths().toString()
+        reduces = "LeftSemi" in line or "functions=[partial_" in line
+        shuffled = line.startswith("Exchange") or shuffled and not reduces
+        children = node.children()
+        return any(carried_up(children.apply(n), shuffled) for n in range(children.size()))
+
+    return carried_up(result._jdf.queryExecution().executedPlan().executedPlan(), False)
+
+
 @contextmanager
 def failing_writes(table_name):
     """Make every write to one table fail, as a lost connection would."""

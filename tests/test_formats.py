@@ -7,7 +7,9 @@ from random import Random
 
 import pytest
 
+from tellerlake.layers.bronze import load_files
 from tellerlake.layers.typed_loads import load_delimited
+from tellerlake.plans.loads import LENIENT_JSON
 from tellerlake.sources.delimited import CsvFormat, read_delimited
 from tellerlake.sources.inputs import UPLOAD_FILES
 from tellerlake.sources.json_files import JsonFormat, read_documents
@@ -59,6 +61,40 @@ def test_null_fields_are_stripped_at_every_depth_only_on_request(spark):
     assert accepted(spark, contents, JsonFormat()) == [original]
 
 
+def test_repair_keeps_numbers_as_written_and_accepts_nothing_that_it_cannot_mend(spark):
+    contents = {
+        "huge": b'{"customers": [{"a": 1e400, "b": null}]}',
+        "long": b'[{"customers": [12345678901234567.89, 1.50, -0]}]',
+        "constant": b'{"bank": NaN, "bank": "b", "customers": []}',
+        "clean": b'{ "customers" : [ 1.0E0 ] }',
+        "void.gz": b"",
+    }
+
+    documents = read_documents(files_of(spark, contents), LENIENT_JSON)
+
+    assert rows_of(documents, "file_name", "json_data", "reject_reason") == [
+        ("clean", '{ "customers" : [ 1.0E0 ] }', None),
+        ("constant", None, "malformed"),
+        ("huge", '{"customers":[{"a":1e400}]}', None),
+        ("long", '{"customers":[12345678901234567.89,1.50,-0]}', None),
+        ("void.gz", None, "bad_archive"),
+    ]
+
+
+def test_python_sees_neither_clean_documents_nor_files_loaded_before(spark, warehouse, monkeypatch):
+    def refuse(*arguments, **options):
+        raise AssertionError("Python was called")
+
+    old = {"old.gz": gzip.compress(FORGIVEN["allow_duplicate"][0])}
+    assert load_files(warehouse, files_of(spark, old), LENIENT_JSON) == 1
+    monkeypatch.setattr("tellerlake.sources.json_files.gunzip", refuse)
+    monkeypatch.setattr("tellerlake.sources.json_files.strict_texts", refuse)
+
+    files = files_of(spark, old | {"clean": b'{"customers": [null]}'})
+
+    assert load_files(warehouse, files, LENIENT_JSON) == 1
+
+
 def test_randomly_damaged_documents_are_judged_as_python_judges_them(spark):
     def is_document(content):
         try:

@@ -1,19 +1,22 @@
 """Streams end up with the batch result, whatever the arrival order and wherever they failed."""
 
 import time
+from dataclasses import replace
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tellerlake.layers.bronze import load_outcomes
 from tellerlake.layers.build import build_warehouse
 from tellerlake.plans import streams
 from tellerlake.plans.sql import cross_checks
 from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.tables import BRONZE, REFRESH_LOG, snapshot_spec
 from tellerlake.sources.landing import FileFilter, LandingFolder
-from tellerlake.streaming import ingest
+from tellerlake.streaming import heartbeat, ingest
+from tellerlake.streaming.queries import ON_DEMAND, await_all
 from tellerlake.streaming.trends import read_trend, update_trend
 from tests import odd_data
 from tests.support import (
@@ -90,9 +93,12 @@ def test_a_correction_takes_back_an_absurd_amount_without_a_trace(spark, warehou
 
     first = apply(1, ("T1", "ATM", 0.1), ("T2", "ATM", 1e300), ("T3", "Web", 5.0))
     corrected = apply(2, ("T2", "ATM", 0.2), ("T3", "POS", None))
+    apply(3, ("T1", "ATM", 1e32), ("T2", "ATM", 2e15), ("T3", "POS", -3e-300), ("T4", "POS", 0.0))
+    beside_another = apply(4, ("T1", "ATM", 5.0))
 
     assert first == [("ATM", 2, 1e300), ("Web", 1, 5.0)]
     assert corrected == [("ATM", 2, 0.3), ("POS", 1, None)]
+    assert beside_another == [("ATM", 2, 2_000_000_000_000_005), ("POS", 2, -3e-300)]
 
 
 def wait_until(condition, seconds=180):
@@ -109,7 +115,7 @@ def test_running_streams_carry_a_months_late_file_to_gold(spark, warehouse, tmp_
     folder = tmp_path / "landing"
     landing = LandingFolder(spark, str(folder), FileFilter(suffixes=(".json",)))
     put_file(folder / "first.json", extract({"customer_id": "C1"}), day(300))
-    assert ingest.ingest_status(warehouse, landing) == (False, "Stopped", 1)
+    assert ingest.ingest_status(warehouse, landing) == (False, 1, 0, 0, 0, 1)
 
     running = [
         ingest.ingest(warehouse, landing, lag="1 second"),
@@ -127,12 +133,53 @@ def test_running_streams_carry_a_months_late_file_to_gold(spark, warehouse, tmp_
         for query in running:
             query.stop()
 
-    assert (status.running, status.waiting_files) == (True, 0)
+    assert (status.running, status.loaded, status.waiting) == (True, 2, 0)
     assert warehouse.table(BRONZE).read().select("id").distinct().count() == 2
     refreshes = warehouse.table(REFRESH_LOG).read().where("table_name = 'dim_customer'")
     assert rows_of(refreshes, "refresh_action", "rows_changed") == [("FULL", 1), ("INCREMENTAL", 1)]
 
 
+def test_a_stream_takes_hidden_empty_and_overwritten_files(spark, warehouse, tmp_path):
+    def catch_up():
+        await_all(ingest.ingest(warehouse, landing, lag=ON_DEMAND))
+        return ingest.ingest_status(warehouse, landing)
+
+    folder = tmp_path / "landing"
+    landing = LandingFolder(spark, str(folder), FileFilter(suffixes=(".json",)))
+    for name in ("ok.json", "_late.json", ".old/.copy.json", "notes.txt"):
+        put_file(folder / name, extract(), day(2))
+    put_file(folder / "empty.json", "", day(2))
+    first = catch_up()
+    put_file(folder / "ok.json", extract({}), day(1))
+    stopped = ingest.ingest_status(warehouse, landing)
+
+    assert first == catch_up() == (False, 5, 1, 3, 1, 0)
+    assert (stopped.loaded, stopped.waiting) == (2, 1)
+    assert rows_of(load_outcomes(warehouse), "_stg_file_name", "record_count", "reject_reason") == [
+        (".old/.copy.json", 0, None),
+        ("_late.json", 0, None),
+        ("empty.json", None, "malformed"),
+        ("ok.json", 0, None),
+        ("ok.json", 1, None),
+    ]
+
+
+def test_another_session_sees_ingestion_until_its_heartbeat_ends(spark, warehouse, tmp_path):
+    def seen_from_outside(seconds_later):
+        later = Mock(time=lambda: time.time() + seconds_later)
+        with patch.object(heartbeat, "_OWN", {}), patch.object(heartbeat, "time", later):
+            return ingest.ingest_status(replace(warehouse, spark=spark.newSession()), landing)[0]
+
+    landing = LandingFolder(spark, str(tmp_path / "not there yet"))
+    query = ingest.ingest(warehouse, landing)
+    try:
+        assert seen_from_outside(0) and not seen_from_outside(600)
+    finally:
+        query.stop()
+
+    assert not ingest.ingest_status(warehouse, landing).running and not seen_from_outside(0)
+
+
 def test_streams_go_on_after_a_batch_reload(spark, warehouse, tmp_path):
     landing, other = (LandingFolder(spark, str(tmp_path / n), FileFilter()) for n in "ab")
     put_file(tmp_path / "a" / "1.json", extract({"customer_id": "gone"}), day(1))

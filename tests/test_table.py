@@ -11,13 +11,13 @@ import pytest
 
 from tellerlake.layers.typed_loads import load_declared
 from tellerlake.operators.constraints import ConstraintViolation
-from tellerlake.operators.merge import append_new, unknown_rows, upsert
+from tellerlake.operators.merge import append_new, newer_rows, unknown_rows, upsert
 from tellerlake.schema.declaration import ColumnSpec, TableSpec, columns_of
 from tellerlake.session import run_concurrently
 from tellerlake.sources import table as table_module
 from tellerlake.sources.scratch import scratch_path, staged
 from tellerlake.sources.warehouse import Warehouse
-from tests.support import frame, physical_plan, rows_of, settings
+from tests.support import frame, is_shuffled_whole, physical_plan, rows_of, settings
 
 PLAIN = TableSpec("things", columns_of({"name": "string", "version": "bigint"}))
 UPSERTED = replace(PLAIN, replace_by="name")
@@ -111,6 +111,54 @@ def test_upserts_show_in_reads_and_in_the_catalog_across_compaction(
     assert (table.generation(), table.batches()) == (2, [3, 4])
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_no_read_and_no_merge_shuffles_the_base(spark, tmp_path, things, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr("tellerlake.sources.buckets.BYTES_PER_BUCKET", 1)
+        monkeypatch.setattr("tellerlake.operators.joins.BROADCAST_BYTES", 0)
+        monkeypatch.setattr(table_module, "SMALL_CHANGES_BYTES", 0)
+    table = Warehouse(spark, str(tmp_path / "it's"), f"large{is_large}_", "default").table(UPSERTED)
+    upsert(table, things(*((f"n{n}", 1) for n in range(300))))
+    upsert(table, things(("n1", 2), ("new", 2)))
+    offered = things(("n1", 1), ("n2", 3))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.register()
+        totals = [rows.groupBy().sum() for rows in (table.read(), spark.table(table.sql_name))]
+        merge = newer_rows(table, offered)
+
+        assert not any(is_shuffled_whole(result, "batch=1") for result in (*totals, merge))
+        assert ("Broadcast" in physical_plan(totals[1])) != is_large
+        assert is_shuffled_whole(table.read().join(offered, "version", "full"), "batch=1")
+        assert [total.first()[0] for total in totals] == [303, 303]
+        assert rows_of(merge, "name", "version") == [("n2", 3)]
+
+
+def test_compaction_leaves_a_base_with_few_changes_alone(spark, warehouse, things, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_BATCHES", 3)
+    table = warehouse.table(UPSERTED)
+    table.append(spark.range(20_000).selectExpr("string(id) AS name", "0L AS version"))
+    base = set(table.read().inputFiles())
+
+    for version in range(1, 7):
+        upsert(table, things(("7", version), (f"new{version}", version)).coalesce(1))
+
+    changed = [("7", 6), *((f"new{version}", version) for version in range(1, 7))]
+    assert rows_of(table.read().where("version > 0")) == changed
+    assert table.read().count() == 20_006 and table.generation() == 1
+    assert len({Path(file).parent for file in set(table.read().inputFiles()) - base}) == 3
+    assert [Path(folder).name for folder in table.retired_folders()] == ["through=3"]
+
+
+def test_an_empty_append_adds_no_folder(warehouse, things):
+    table = warehouse.table(PLAIN)
+    table.append(things(("a", 1)))
+    files = set(Path(warehouse.root).rglob("*"))
+
+    assert table.append(things()) == 0
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
 def test_a_view_whose_files_have_expired_is_repointed_by_the_next_write(spark, tmp_path, things):
     with staged(things(("gone", 0))) as expiring:
         spark.sql(f"CREATE VIEW stale_things AS SELECT * FROM parquet.`{expiring.inputFiles()[0]}`")
@@ -207,4 +255,4 @@ def test_staged_rows_are_removed_after_their_block(things):
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert file.exists() and rows_of(rows) == [("a", 1)]
 
-    assert not file.parent.exists() and file.parent.parent.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
