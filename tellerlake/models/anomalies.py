@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.aggregates import summarize
+from tellerlake.operators.joins import salted_join
+from tellerlake.operators.ranking import with_total_below
 from tellerlake.reports.transactions import AT_NIGHT
 from tellerlake.schema.star import Star
-from tellerlake.sources.scratch import stash
+from tellerlake.sources.scratch import Workspace, stash, workspace
 
 # Cash of this amount or more must be reported, so amounts just below it suggest structuring.
 REPORTING_THRESHOLD = 10_000
@@ -33,9 +35,6 @@ SHARES = {
     ),
 }
 
-# No single signal counts for more than this, which also bounds the score.
-_MAX_EXCESS = 10
-
 
 def rank_anomalies(star: Star) -> DataFrame:
     """Score every customer who has transactions, and rank them within their segment.
@@ -53,8 +52,26 @@ def rank_anomalies(star: Star) -> DataFrame:
         **{name: f"count_if({condition})" for name, condition in SHARES.items()},
     )
     segments = star.customers.selectExpr("customer_id", "struct(customer_segment) AS peers")
-    profiles = stash(behaviour.join(segments, "customer_id"))
-    norms = summarize(
+    with workspace(behaviour.sparkSession) as work:
+        profiles = work.keep(behaviour.join(segments, "customer_id"))
+        compared = salted_join(profiles, _norms(profiles), ["peers"], "inner", "customer_id")
+        ranked = _with_rank(work.keep(_with_score(compared)), work)
+        return stash(
+            ranked.select(
+                "customer_id",
+                "peers.customer_segment",
+                "transactions",
+                "total_amount",
+                "anomaly_score",
+                "main_signal",
+                "segment_rank",
+                "peer_count",
+            )
+        )
+
+
+def _norms(profiles: DataFrame) -> DataFrame:
+    return summarize(
         profiles,
         ["peers"],
         peer_count="count(*)",
@@ -62,31 +79,17 @@ def rank_anomalies(star: Star) -> DataFrame:
         **{f"{name}_deviation": f"stddev_pop({name})" for name in LEVELS},
         **{f"{name}_usual": f"sum({name}) / sum(transactions)" for name in SHARES},
     )
-    scored = _with_score(profiles.join(stash(norms), "peers"))
-    return _with_rank(scored).select(
-        "customer_id",
-        "peers.customer_segment",
-        "transactions",
-        "total_amount",
-        "anomaly_score",
-        "main_signal",
-        "segment_rank",
-        "peer_count",
-    )
 
 
 def _with_score(profiles: DataFrame) -> DataFrame:
     excesses = {name: _level_excess(name) for name in LEVELS}
     excesses |= {name: _share_excess(name) for name in SHARES}
-    clipped = [
-        f"least(greatest({sql}, 0), {_MAX_EXCESS}) AS {name}_excess"
-        for name, sql in excesses.items()
-    ]
+    positive = [f"greatest({sql}, 0) AS {name}_excess" for name, sql in excesses.items()]
     squares = " + ".join(f"pow({name}_excess, 2)" for name in excesses)
     named = ", ".join(f"struct({name}_excess AS excess, '{name}' AS name)" for name in excesses)
     return (
-        profiles.selectExpr("*", *clipped)
-        .selectExpr("*", f"round(sqrt({squares}), 3) AS anomaly_score")
+        profiles.selectExpr("*", *positive)
+        .selectExpr("*", f"sqrt({squares}) AS anomaly_score")
         .selectExpr("*", f"if(anomaly_score > 0, greatest({named}).name, NULL) AS main_signal")
     )
 
@@ -103,10 +106,9 @@ def _share_excess(name: str) -> str:
     return f"if({name} > {expected}, sqrt(greatest({deviance}, 0)), 0)"
 
 
-def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank through each segment's histogram, which scores of three places keep small."""
-    higher = "sum(customers) OVER (PARTITION BY peers ORDER BY anomaly_score DESC) - customers"
-    ranks = summarize(scored, ["peers", "anomaly_score"], customers="count(*)").selectExpr(
-        "peers", "anomaly_score", f"{higher} + 1 AS segment_rank"
+def _with_rank(scored: DataFrame, work: Workspace) -> DataFrame:
+    key = ["peers", "anomaly_score"]
+    scores = with_total_below(summarize(scored, key, tied="count(*)"), *key, "tied", "lower", work)
+    return salted_join(scored, scores, key, "inner", "customer_id").selectExpr(
+        "*", "peer_count - lower - tied + 1 AS segment_rank"
     )
-    return scored.join(stash(ranks), ["peers", "anomaly_score"])

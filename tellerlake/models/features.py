@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from tellerlake.functions.literals import text_literal
-from tellerlake.operators.aggregates import summarize, with_shares
-
-# Rarer values of a category get no feature of their own, which bounds the features at 200 each.
-_MIN_CATEGORY_SHARE = 0.005
+# Every value of a category, however rare, is hashed to one of this many features.
+CATEGORY_BUCKETS = 1 << 15
 
 
 def log_amount(column: str) -> str:
@@ -35,18 +34,33 @@ def z_scores(rows: DataFrame, features: Mapping[str, str]) -> dict[str, str]:
     return scaled
 
 
-def indicators(rows: DataFrame, categories: Iterable[str]) -> list[str]:
-    """Find the common values of each category, and return SQL that is 1 for each and else 0."""
-    texts = [f"string({category})" for category in categories]
-    values = rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (category, value)")
-    counts = summarize(values, ["category", "value"], seen="count(*)")
-    common = with_shares(counts, share="seen").where(
-        f"value IS NOT NULL AND share * {len(texts)} >= {_MIN_CATEGORY_SHARE}"
-    )
-    return [
-        f"double({texts[row.category]} <=> {text_literal(row.value)})"
-        for row in sorted(common.collect())
+def damped(z_score: str) -> str:
+    """SQL that leaves usual z-scores nearly as they are, and grows like a logarithm beyond them.
+
+    A stray input, such as a credit score of 0, then keeps its order but cannot dominate a model.
+    """
+    return f"2 * asinh({z_score} / 2)"
+
+
+def category_terms(categories: Iterable[str]) -> list[str]:
+    """SQL for a number that stands for each category's value, null included."""
+    return [f"xxhash64({number}, string({sql}))" for number, sql in enumerate(categories)]
+
+
+def with_feature_vector(rows: DataFrame) -> DataFrame:
+    """Add `features`: the array `numeric`, then the counts of the array `terms` per bucket."""
+    stages = [
+        HashingTF(inputCol="terms", outputCol="buckets", numFeatures=CATEGORY_BUCKETS),
+        VectorAssembler(inputCols=["numeric", "buckets"], outputCol="features"),
     ]
+    rows = PipelineModel(stages).transform(rows.withColumn("numeric", array_to_vector("numeric")))
+    # The assembler describes every bucket, which would travel with each task.
+    return rows.withMetadata("features", {})
+
+
+def bucket_of(term: str) -> str:
+    """SQL for the number, as text, of the bucket in which `with_feature_vector` counts a term."""
+    return f"string(pmod(hash({term}), {CATEGORY_BUCKETS}))"
 
 
 def adding_columns(columns: Iterable[str]) -> SQLTransformer:

@@ -11,9 +11,9 @@ from tellerlake.sources.warehouse import Warehouse
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Store `model` as the next version of `<name>_model`."""
     folder = Folder(warehouse.spark, warehouse.path(f"{name}_model"))
-    pending = folder.pending()
-    model.save(pending)
-    folder.publish(pending, f"version={max(folder.numbered('version'), default=0) + 1}")
+    with folder.temporary() as pending:
+        model.save(pending)
+        folder.publish(pending, f"version={max(folder.numbered('version'), default=0) + 1}")
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

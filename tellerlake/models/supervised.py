@@ -1,34 +1,38 @@
 """Training, scoring and testing regularized linear scorecards whose predictions lie in [0, 1].
 
 Examples are rows with the inputs, the label and a `split`; only 'train' rows are learnt from. A
-fitted model is a single SQL formula over the raw inputs, so an auditor can read it, and scoring is
-one narrow projection that copes with nulls and unseen categories.
+fitted model is a single SQL formula over the raw inputs, so scoring is one narrow projection that
+copes with nulls and unseen categories.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tellerlake.models.features import adding_columns, indicators, z_scores
+from tellerlake.models.features import (
+    adding_columns,
+    bucket_of,
+    category_terms,
+    damped,
+    with_feature_vector,
+    z_scores,
+)
 from tellerlake.models.store import save_model
 from tellerlake.operators.aggregates import summarize
+from tellerlake.operators.ranking import with_total_below
 from tellerlake.session import run_concurrently
-from tellerlake.sources.scratch import staged
+from tellerlake.sources.scratch import Workspace, workspace
 from tellerlake.sources.warehouse import Warehouse
 
-# Inputs further than this many deviations from the mean, such as a credit score of 0, are clipped.
-_Z_LIMIT = 4
 _PRIOR_WEIGHT = 0.01
-# The area under the ROC curve is read off a histogram of the predictions with this many bins.
-_ROC_BINS = 100_000
 
 
 @dataclass(frozen=True)
@@ -54,33 +58,38 @@ class Task:
 
 def fit(task: Task, examples: DataFrame) -> PipelineModel:
     """Learn from the train rows. The model's `transform` adds the prediction to raw inputs."""
-    spark, train = examples.sparkSession, examples.where("split = 'train'")
-    scaled, flags = run_concurrently(
-        spark, [lambda: z_scores(train, task.numeric), lambda: indicators(train, task.categorical)]
-    )
-    clipped = [f"least(greatest({z}, -{_Z_LIMIT}), {_Z_LIMIT})" for z in scaled.values()]
-    features = clipped + flags
+    train = examples.where("split = 'train'")
+    numeric = [damped(z_score) for z_score in z_scores(train, task.numeric).values()]
+    terms = category_terms(task.categorical)
     observed = train.selectExpr(
-        f"array({', '.join(features)}) AS features",
+        f"array({', '.join(numeric)}) AS numeric",
+        f"array({', '.join(terms)}) AS terms",
         f"double({task.label}) AS label",
         "1D AS weight",
     )
     # Two nearly weightless average examples keep the fit defined with one class or no rows at all.
-    prior = spark.range(2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {len(features)})", "double(id)", f"{_PRIOR_WEIGHT}D"
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0D, {len(numeric)})", "array()", "double(id)", f"{_PRIOR_WEIGHT}D"
     )
     learner = (LogisticRegression if task.classify else LinearRegression)(
         weightCol="weight", regParam=task.ridge, tol=1e-4
     )
-    fitted = learner.fit(observed.union(prior).withColumn("features", array_to_vector("features")))
-
-    terms = [f"double('{weight}') * {sql}" for weight, sql in zip(fitted.coefficients, features)]
-    margin = _sum_of([f"double('{fitted.intercept}')", *terms])
+    fitted = learner.fit(with_feature_vector(observed.union(prior)))
+
+    slopes, buckets = np.split(fitted.coefficients.toArray(), [len(numeric)])
+    points = json.dumps({bucket: value for bucket, value in enumerate(buckets.tolist()) if value})
+    of_term = f"try_element_at(from_json('{points}', 'map<string, double>'), {bucket_of('term')})"
+    parts = [
+        f"double('{fitted.intercept}')",
+        *(f"double('{slope}') * {sql}" for slope, sql in zip(slopes, numeric, strict=True)),
+        f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + nvl({of_term}, 0))",
+    ]
+    margin = f"({' + '.join(parts)})"
     formula = f"1 / (1 + exp(-{margin}))" if task.classify else f"least(greatest({margin}, 0), 1)"
     return PipelineModel([adding_columns([f"{formula} AS {task.prediction}"])])
 
 
-def held_out_quality(task: Task, scored: DataFrame) -> DataFrame:
+def held_out_quality(task: Task, scored: DataFrame, work: Workspace) -> DataFrame:
     """One row about the labelled test rows: their number, and `roc_auc` or `r_squared`."""
     known = scored.where(f"split = 'test' AND {task.label} IS NOT NULL")
     if not task.classify:
@@ -88,42 +97,35 @@ def held_out_quality(task: Task, scored: DataFrame) -> DataFrame:
         return summarize(
             known, test_rows="count(*)", r_squared=f"1 - try_divide({error}, var_pop({task.label}))"
         )
-    bins = summarize(
+    scores = summarize(
         known,
-        ["split", F.expr(f"floor({task.prediction} * {_ROC_BINS}) AS bin")],
+        ["split", task.prediction],
         positives=f"count_if({task.label})",
         negatives=f"count_if(NOT {task.label})",
     )
-    beaten = "sum(negatives) OVER (PARTITION BY split ORDER BY bin) - negatives / 2"
+    pairs_won = "sum(positives * (beaten + negatives / 2))"
     return summarize(
-        bins.selectExpr("*", f"{beaten} AS beaten"),
+        with_total_below(scores, "split", task.prediction, "negatives", "beaten", work),
         test_rows="coalesce(sum(positives + negatives), 0)",
-        roc_auc="try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives))",
+        roc_auc=f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives))",
     )
 
 
 def train_and_score(warehouse: Warehouse, task: Task, examples: DataFrame) -> DataFrame:
     """Train, and store `<name>_model`, `<name>_scores` and `<name>_quality`. Returns the scores."""
 
-    def store_scores(scored: DataFrame) -> DataFrame:
+    def store_scores(scored: DataFrame, work: Workspace) -> DataFrame:
         shown = scored.select(task.key, "split", task.label, task.prediction)
         scores = warehouse.save(f"{task.name}_scores", shown)
-        warehouse.save(f"{task.name}_quality", held_out_quality(task, scores))
+        warehouse.save(f"{task.name}_quality", held_out_quality(task, scores, work))
         return scores
 
-    with staged(examples) as rows:
+    with workspace(warehouse.spark) as work:
+        rows = work.keep(examples)
         model = fit(task, rows)
         scored = model.transform(rows)
         scores, _ = run_concurrently(
             warehouse.spark,
-            [lambda: store_scores(scored), lambda: save_model(warehouse, task.name, model)],
+            [lambda: store_scores(scored, work), lambda: save_model(warehouse, task.name, model)],
         )
     return scores
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """A sum bracketed in halves, since a long flat one nests too deeply for Spark's analyzer."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_sum_of(terms[:half])}\n + {_sum_of(terms[half:])})"

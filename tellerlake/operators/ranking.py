@@ -1,4 +1,4 @@
-"""Picking the greatest rows of each key."""
+"""Picking the greatest rows of each key, and ranking within groups of any size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tellerlake.operators.aggregates import summarize
+from tellerlake.sources.scratch import Workspace
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
@@ -23,3 +26,21 @@ def top_per_key(
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row with the greatest `order` per key, once."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def with_total_below(
+    values: DataFrame, group: str, value: str, weight: str, name: str, work: Workspace
+) -> DataFrame:
+    """To one row per `group` and `value`, add `name`: the summed `weight` of its smaller values.
+
+    A window over each group would put it into one task. Instead the rows are cut into ranges and
+    summed within those, and only the ranges' totals are added up per group. No group may be null.
+    """
+    ranged = values.repartitionByRange(group, value)
+    ranged = work.keep(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+    earlier = f"sum(_total) OVER (PARTITION BY {group} ORDER BY _range) - _total AS _earlier"
+    ranges = summarize(ranged, [group, "_range"], _total=f"sum({weight})").selectExpr("*", earlier)
+    within = f"sum({weight}) OVER (PARTITION BY {group}, _range ORDER BY {value}) - {weight}"
+    return ranged.join(ranges, [group, "_range"]).selectExpr(
+        *values.columns, f"_earlier + {within} AS {name}"
+    )

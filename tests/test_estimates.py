@@ -81,7 +81,7 @@ def test_classifier_ranks_held_out_rows(spark, supplied_dir, warehouse, job, tas
     auc = roc_auc(held_out[task.label].astype(bool), held_out[task.prediction])
     assert auc >= least
     reported = spark.read.parquet(warehouse.path(f"{task.name}_quality")).first()
-    assert (reported.test_rows, reported.roc_auc) == (len(held_out), pytest.approx(auc, abs=1e-3))
+    assert (reported.test_rows, reported.roc_auc) == (len(held_out), pytest.approx(auc, abs=1e-12))
 
 
 def test_churn_model_explains_half_the_held_out_variance(spark, supplied_dir, warehouse):
@@ -139,6 +139,34 @@ def test_a_planted_rule_is_learnt_whatever_its_category_is_called(spark):
     assert all((row.score > 0.5) == row.fraud_is_flagged for row in held_out)
 
 
+def test_rare_categories_are_learnt_too(spark):
+    rows = [
+        {"transaction_id": f"T{n}", "merchant_category": f"shop {n % 250}"}
+        | {"fraud_is_flagged": n % 250 < 10, "transaction_date": date(2023 + n // 4000, 6, 1)}
+        for n in range(5000)
+    ]
+    examples = tasks.fraud_examples(derive_star(lambda of: frame(spark, snapshot_spec(of), rows)))
+
+    scored = fit(tasks.FRAUD_FLAG, examples).transform(examples).where("split = 'test'").toPandas()
+
+    assert roc_auc(scored.fraud_is_flagged, scored.score) > 0.95
+
+
+def test_extreme_inputs_keep_their_order(spark):
+    rows = [
+        {"transaction_id": f"T{n}", "transaction_amount": 100.0 + n}
+        | {"fraud_is_flagged": n % 7 < n / 30, "transaction_date": date(2023, 6, 1)}
+        for n in range(100)
+    ]
+    rows += [{"transaction_id": f"X{n}", "transaction_amount": 10.0**n} for n in (3, 4, 5)]
+    examples = tasks.fraud_examples(derive_star(lambda of: frame(spark, snapshot_spec(of), rows)))
+
+    scored = fit(tasks.FRAUD_FLAG, examples).transform(examples).where("split = 'test'")
+
+    low, middle, high = (score for _, score in rows_of(scored, "transaction_id", "score"))
+    assert low < middle < high
+
+
 def test_a_saved_model_scores_again_without_training(spark, odd_dir, warehouse):
     trained = models.fraud_flag_model(spark, odd_dir, warehouse.root)
 
@@ -215,11 +243,11 @@ def test_anomaly_scores_match_plain_numpy(result, data_dir):
         with np.errstate(all="ignore"):
             z_scores = np.where(levels.std(0) > 1e-9, (levels - levels.mean(0)) / levels.std(0), 0)
             deviances = np.where(seen > due, 2 * (seen * np.log(seen / due) - seen + due), 0)
-        excesses = np.hstack([z_scores, np.sqrt(deviances.clip(0))]).clip(0, 10)
+        excesses = np.hstack([z_scores, np.sqrt(deviances.clip(0))]).clip(0)
         expected.update(zip(peers, np.linalg.norm(excesses, axis=1)))
 
     scores = dict(tuples(result.select(["customer_id", "anomaly_score"])))
-    assert scores == pytest.approx(expected, abs=0.001)
+    assert scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_structuring_stands_out_only_among_peers_who_do_not_do_it(spark):
@@ -239,3 +267,24 @@ def test_structuring_stands_out_only_among_peers_who_do_not_do_it(spark):
 
     assert (ranked["R7"].segment_rank, ranked["R7"].main_signal) == (1, "near_threshold_share")
     assert (ranked["B7"].anomaly_score, ranked["B7"].main_signal) == (0, None)
+
+
+def test_the_further_of_two_extreme_customers_ranks_first(spark):
+    wires = {f"C{n}": 0 for n in range(40)} | {"far": 120, "farthest": 500}
+    snapshots = {
+        CUSTOMER: [{"customer_id": id} for id in wires],
+        TRANSACTION: [
+            {"transaction_id": f"{id}-{n}", "customer_id": id}
+            | {"transaction_type": "Wire" if n < count else "Fee"}
+            for id, count in wires.items()
+            for n in range(500)
+        ],
+    }
+    star = derive_star(lambda entity: frame(spark, snapshot_spec(entity), snapshots[entity]))
+
+    top = rank_anomalies(star).where("segment_rank < 3").orderBy("segment_rank").collect()
+
+    assert [(row.customer_id, round(row.anomaly_score)) for row in top] == [
+        ("farthest", 51),
+        ("far", 17),
+    ]
