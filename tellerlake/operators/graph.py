@@ -1,30 +1,36 @@
 """Connected components and distances in an undirected graph, as repeated joins.
 
 Edges are rows of (`node`, `neighbour`) and are listed in both directions. Every pass writes its
-result to the shared scratch folder. That cuts the lineage, lets the job outlive lost executors,
+result to the caller's workspace. That cuts the lineage, lets the job outlive lost executors,
 and leaves both sides of the next join plain scans, whose skewed keys Spark splits by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.aggregates import summarize, union_all
-from tellerlake.sources.scratch import stash, stash_counted
+from tellerlake.sources.scratch import Workspace
+
+# Most searches end within this many passes, and would not repay the work of preparing for more.
+_PLAIN_PASSES = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """Give each node that has an edge a `component`: some node that stands for all it connects to.
 
     Each pass merges every node into a nearby one and keeps the edges between the merged nodes, so
     the graph shrinks geometrically and a chain of n nodes takes O(log n) passes. See Bögeholz,
     Brand and Todor, "In-database connected component analysis", ICDE 2020.
     """
-    edges, edge_count = stash_counted(edges)
+    edges, edge_count = work.keep_counted(edges)
     merges = []
     while edge_count:
-        merges.append(_merge_nearby(edges, seed=len(merges)))
-        edges, edge_count = stash_counted(_edges_between_merged(edges, merges[-1]))
+        merges.append(_merge_nearby(edges, len(merges), work))
+        edges, edge_count = work.keep_counted(_edges_between_merged(edges, merges[-1]))
 
     components = edges.selectExpr("node", "node AS component")
     for merged in reversed(merges):
@@ -35,10 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_nearby(edges: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Pick a `target` per node: its lowest neighbour by a random order, or that one's if lower."""
     ranked = f"struct(xxhash64({seed}, neighbour) AS rank, neighbour AS node)"
-    lowest = stash(summarize(edges, ["node"], near=f"min({ranked})"))
+    lowest = work.keep(summarize(edges, ["node"], near=f"min({ranked})"))
     onward = lowest.selectExpr("node AS via", "near AS far")
     return (
         lowest.selectExpr("node", "near", "near.node AS via")
@@ -58,21 +64,55 @@ def _edges_between_merged(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search breadth-first from all `sources`, rows of (`node`, `source`), at once.
+def nearest_sources(edges: DataFrame, sources: DataFrame, work: Workspace) -> DataFrame:
+    """Search from all `sources`, rows of (`node`, `source`), at once.
 
     Each node reached gets `hops`, its distance, and the smallest `source` at that distance. A pass
-    costs only its frontier's edges: a step back can only lead into the last two frontiers.
+    follows the routes of the nodes that the last one improved. A search that goes on for long also
+    gets shortcuts of doubling length, so that a chain of n nodes takes O(log n) passes. And each
+    time the number of passes doubles, what is settled leaves the search.
+    """
+    routes = work.keep(edges.selectExpr("node", "neighbour", "1 AS length"))
+    shortcuts = _chain_shortcuts(routes, work)
+    starts = summarize(sources, ["node"], hops="0", source="min(source)", is_new="true")
+    known, settled = work.keep(starts), []
+    for passes in count(1):
+        offers = routes.join(known.where("is_new"), "node").selectExpr(
+            "neighbour AS node", "hops + length AS hops", "source", "is_new"
+        )
+        held = known.selectExpr("* EXCEPT (is_new)", "false AS is_new")
+        choices = union_all([held, offers])
+        best = summarize(choices, ["node"], best="min(struct(hops, source, is_new))")
+        known, improved = work.keep_counted(best.select("node", "best.*"), where="is_new")
+        if not improved:
+            break
+        if passes >= _PLAIN_PASSES:
+            routes = union_all([routes, *islice(shortcuts, 1)])
+            if passes.bit_count() == 1:
+                # A node this near has had its final distance since the pass before.
+                settled.append(known.where(f"hops < {passes}"))
+                known = known.where(f"hops >= {passes}")
+                done = settled[-1].selectExpr("node AS neighbour")
+                routes = work.keep(routes.join(done, "neighbour", "left_anti"))
+    nearest = summarize(union_all([known, *settled]), ["node"], best="min(struct(hops, source))")
+    return nearest.select("node", "best.*")
+
+
+def _chain_shortcuts(edges: DataFrame, work: Workspace) -> Iterator[DataFrame]:
+    """The walks of 2, 4, 8, ... steps that never turn back, among nodes with two neighbours.
+
+    `after` is a walk's second node and `before` its last but one.
     """
-    edges = stash(edges)
-    frontiers: list[DataFrame] = []
-    reached = summarize(sources, ["node"], source="min(source)")
-    while True:
-        frontier, size = stash_counted(reached.selectExpr("*", f"{len(frontiers)} AS hops"))
-        frontiers.append(frontier)
-        if not size:
-            return union_all(frontiers)
-        steps = edges.join(frontier, "node").selectExpr("neighbour AS node", "source")
-        reached = summarize(steps, ["node"], source="min(source)").join(
-            union_all(frontiers[-2:]), "node", "left_anti"
+    pairs = summarize(edges, ["node"], n="count(*)", ends="array(min(neighbour), max(neighbour))")
+    steps = pairs.where("n = 2").selectExpr("node", "explode(ends) AS neighbour")
+    walks, total = work.keep_counted(steps.selectExpr("*", "neighbour AS after", "node AS before"))
+    length = 2
+    while length < total:
+        onward = walks.toDF("neighbour", "far", "onward_after", "far_before")
+        walks, total = work.keep_counted(
+            walks.join(onward, "neighbour")
+            .where("onward_after != before")
+            .selectExpr("node", "far AS neighbour", "after", "far_before AS before")
         )
+        yield walks.selectExpr("node", "neighbour", f"{length} AS length")
+        length *= 2

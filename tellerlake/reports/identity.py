@@ -16,30 +16,32 @@ from pyspark.sql import DataFrame
 from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.graph import connected_components, nearest_sources
 from tellerlake.operators.joins import salted_join
-from tellerlake.sources.scratch import stash
+from tellerlake.sources.scratch import stash, workspace
 
 _IS_PEP = "pep_status = 'PEP'"
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Give each customer the smallest id, the size and the source systems of their cluster."""
-    holdings = _shared_holdings(customers, "source_system")
-    components = connected_components(_edges(holdings))
-    members = summarize(holdings, ["customer_id", "source_system"], node="min(node)")
-    members = stash(
-        members.join(components, "node", "left").selectExpr(
-            "customer_id", "source_system", "coalesce(component, node) AS component"
+    with workspace(customers.sparkSession) as work:
+        holdings = work.keep(_shared_holdings(customers, "source_system"))
+        components = connected_components(_edges(holdings), work)
+        members = summarize(holdings, ["customer_id", "source_system"], node="min(node)")
+        members = work.keep(
+            salted_join(members, components, ["node"], "left", "customer_id").selectExpr(
+                "customer_id", "source_system", "coalesce(component, node) AS component"
+            )
         )
-    )
-    clusters = summarize(
-        members,
-        ["component"],
-        cluster_id="min(customer_id)",
-        cluster_size="count(*)",
-        source_systems="count(DISTINCT source_system)",
-    )
-    linked = salted_join(members, clusters, ["component"], "inner", "customer_id")
-    return customers.join(linked.drop("source_system"), "customer_id", "left").selectExpr(
+        clusters = summarize(
+            members,
+            ["component"],
+            cluster_id="min(customer_id)",
+            cluster_size="count(*)",
+            source_systems="count(DISTINCT source_system)",
+        )
+        linked = salted_join(members, clusters, ["component"], "inner", "customer_id")
+        linked = stash(linked.drop("component", "source_system"))
+    return customers.join(linked, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(cluster_id, customer_id) AS cluster_id",
         "coalesce(cluster_size, 1) AS cluster_size",
@@ -49,14 +51,15 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 def pep_link_distance(customers: DataFrame) -> DataFrame:
     """The politically exposed persons, and everyone linked to one with the fewest links needed."""
-    holdings = _shared_holdings(customers, "pep_status")
-    exposed = holdings.where(_IS_PEP).selectExpr("node", "customer_id AS source")
-    reached = holdings.join(nearest_sources(_edges(holdings), exposed), "node")
     peps = customers.where(_IS_PEP).selectExpr("customer_id", "0 AS hops", "customer_id AS source")
-    paths = peps.unionByName(reached.selectExpr("customer_id", "hops + 1 AS hops", "source"))
-    return summarize(
-        paths, ["customer_id"], hops="min(hops)", nearest_pep_id="min(struct(hops, source)).source"
-    )
+    with workspace(customers.sparkSession) as work:
+        holdings = work.keep(_shared_holdings(customers, "pep_status"))
+        exposed = holdings.where(_IS_PEP).selectExpr("node", "customer_id AS source")
+        distances = nearest_sources(_edges(holdings), exposed, work)
+        reached = salted_join(holdings, distances, ["node"], "inner", "customer_id")
+        paths = peps.unionByName(reached.selectExpr("customer_id", "hops + 1 AS hops", "source"))
+        nearest = "min(struct(hops, source)).source"
+        return stash(summarize(paths, ["customer_id"], hops="min(hops)", nearest_pep_id=nearest))
 
 
 def _shared_holdings(customers: DataFrame, attribute: str) -> DataFrame:
@@ -70,7 +73,7 @@ def _shared_holdings(customers: DataFrame, attribute: str) -> DataFrame:
         "customer_id", attribute, f"explode(array_compact({identifiers})) AS node"
     )
     shared = summarize(holdings, ["node"], holders="count(*)").where("holders > 1").select("node")
-    return stash(salted_join(holdings, shared, ["node"], "left_semi", "customer_id"))
+    return salted_join(holdings, shared, ["node"], "left_semi", "customer_id")
 
 
 def _digits(column: str) -> str:

@@ -13,8 +13,10 @@ from tellerlake.operators import joins
 from tellerlake.operators.aggregates import histogram
 from tellerlake.operators.constraints import with_surrogate_id
 from tellerlake.operators.graph import connected_components, nearest_sources
-from tellerlake.operators.parsing import with_parsed_json
+from tellerlake.operators.parsing import with_envelope
+from tellerlake.operators.ranking import with_total_below
 from tellerlake.operators.timeline import with_neighbours, with_running_count
+from tellerlake.sources.scratch import Workspace, workspace
 from tests.support import assert_same_rows, day, physical_plan, rows_of, settings
 
 NO_AUTOMATIC_HELP = {
@@ -24,7 +26,8 @@ NO_AUTOMATIC_HELP = {
 
 CONVERSIONS = {
     "bigint": {"12": 12, "2.5": 3, "-2.5": -3, "2.49": 2, "1e3": 1000, "1e30": None, "x": None},
-    "double": {" 1.5 ": 1.5, "-.5": -0.5, "": None, "NaN": None, "5d": None, "$1": None},
+    "double": {" 1.5 ": 1.5, "-.5": -0.5, "": None, "NaN": None, "5d": None, "$1": None}
+    | {"1e308": 1e308, "1e999": None, "-1e999": None},
     "boolean": {"true": True, "FALSE": False, "n": None, "1": None, "unknown": None},
     "date": {
         "2024-02-29": date(2024, 2, 29),
@@ -44,6 +47,12 @@ CONVERSIONS = {
 }
 
 
+@pytest.fixture
+def work(spark):
+    with workspace(spark) as opened:
+        yield opened
+
+
 @pytest.mark.parametrize("type_", CONVERSIONS)
 def test_conversion(spark, type_):
     texts = spark.createDataFrame([(text,) for text in CONVERSIONS[type_]], "text string")
@@ -53,15 +62,19 @@ def test_conversion(spark, type_):
 
 def test_only_exactly_one_json_value_is_accepted(spark):
     # The damaged texts are made up for the test.
-    good = ['{"a": 1}', ' {"a": 1}\r\n', "[]", "null", "3"]
+    good = ['{"bank": 1}', ' {"bank": 1}\r\n', '{"bank": 1, "customers": "none"}']
+    good += [r'{"bank": 1, "a": "{\"b\": 1, \"b\": 2}", "c": "\u005b", "d": [{}], "e": null}']
+    good += ["[]", "null", "3", '""']
     bad = ["", '{"a": 1} {"a": 2}', "{},{}", "{}] tail", '{},"x"]', '{"a": 01}', '{"a": NaN}']
-    bad += ['{"a": {"b": 1, "b": 2}}', "{'a': 1}", '{"a": 1,}', '"open', "[1"]
+    bad += ['{"a": {"b": 1, "b": 2}}', "{'a': 1}", '{"a": 1,}', '"open', "[1", "{}]}"]
+    bad += ['{"bank": 1, "bank": 1}', '{"customers": [{"a": 1, "a": 1}]}', '{"bank": NaN}']
+    bad += ['{}],"all":[{}', '{}],"more":[{}']
     texts = spark.createDataFrame([(text,) for text in good + bad], "text string")
 
-    parsed = with_parsed_json(texts, "text", "value", "struct<a: string>").collect()
+    parsed = with_envelope(texts, "text").selectExpr("text", "is_json", "int(envelope.bank)")
 
-    assert {row.text for row in parsed if row.is_json} == set(good)
-    assert {row.text for row in parsed if row.value} == set(good[:2])
+    assert {text for text, is_json, _ in parsed.collect() if is_json} == set(good)
+    assert {text for text, _, bank in parsed.collect() if bank} == set(good[:4])
 
 
 @pytest.mark.parametrize(
@@ -70,10 +83,15 @@ def test_only_exactly_one_json_value_is_accepted(spark):
         ([0.1] * 50_000, 0.01, 0.1),
         ([-1_004_999.99, -0.01], -1.01, -502_500.0),
         ([50.0, 50.1] * 3, 0.0, 50.1),
+        ([124_999.60], 0.12, 124_999.6),
+        ([-4_999.9999999999], 0.0, -5000.0),
+        ([0.0499999999] * 3, 0.0, 0.0),
+        ([1e30, 125_000.0, -1e30], 0.13, 41_666.7),
+        ([1e15, -999_999_999_875_000.0], 0.13, 62_500.0),
         ([1e300, 1e300], 2e294, 1e300),
         ([None], None, None),
     ],
-    ids=["many small values", "negative tie", "tie in the mean", "beyond decimals", "no values"],
+    ids=lambda value: str(value)[:30],
 )
 def test_ties_round_away_from_zero(spark, values, total, mean):
     rows = spark.createDataFrame([(value,) for value in values], "x double")
@@ -171,6 +189,16 @@ def test_running_count_carries_across_hours(events, histories, backwards):
     assert_same_rows(rows_of(result, "key", "at", "total"), expected)
 
 
+def test_totals_below_carry_across_ranges(spark, work):
+    values = spark.range(600).selectExpr("int(id >= 500) AS group", "-id AS value", "id % 3 AS n")
+
+    with settings(spark, NO_AUTOMATIC_HELP):
+        result = with_total_below(values, "group", "value", "n", "below", work)
+
+    plain = values.selectExpr("*", "sum(n) OVER (PARTITION BY group ORDER BY value) - n")
+    assert rows_of(result) == rows_of(plain) and len(result.inputFiles()) > 4
+
+
 def graph_of(spark, chain_length):
     """A shuffled chain, a star, a ring and some random edges, as a frame and as a dict."""
     random = Random(5)
@@ -198,23 +226,23 @@ def distances_from(source, neighbours):
     return distances
 
 
-def test_connected_components(spark):
+def test_connected_components(spark, work):
     edges, neighbours = graph_of(spark, chain_length=300)
 
     found = defaultdict(set)
-    for row in connected_components(edges).collect():
+    for row in connected_components(edges, work).collect():
         found[row.component].add(row.node)
 
     expected = {frozenset(distances_from(node, neighbours)) for node in neighbours}
     assert set(map(frozenset, found.values())) == expected
 
 
-def test_nearest_sources(spark):
-    edges, neighbours = graph_of(spark, chain_length=14)
-    sources = [0, 5007, 5003, 6000, 6004, 7001, 7002, 9999]
+def test_nearest_sources_need_far_fewer_passes_than_hops(spark, tmp_path):
+    edges, neighbours = graph_of(spark, chain_length=3000)
+    sources = [0, 1, 5007, 5003, 6000, 6004, 7001, 7002, 9999]
     starts = spark.createDataFrame([(node, node) for node in sources], "node bigint, source bigint")
 
-    result = nearest_sources(edges, starts)
+    result = nearest_sources(edges, starts, Workspace(str(tmp_path)))
 
     best = {}
     for source in sources:
@@ -222,3 +250,4 @@ def test_nearest_sources(spark):
             best[node] = min(best.get(node, (hops, source)), (hops, source))
     expected = [(node, *nearest) for node, nearest in best.items()]
     assert_same_rows(rows_of(result, "node", "hops", "source"), expected)
+    assert max(hops for hops, _ in best.values()) > 700 and len(list(tmp_path.iterdir())) < 45
