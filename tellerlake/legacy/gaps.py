@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tellerlake.layers.gold import derive_star
-from tellerlake.layers.silver import typed_rows, without_reloads
+from tellerlake.layers.gold import gold_rows
+from tellerlake.layers.silver import without_reloads
 from tellerlake.legacy.reports import fact_repeats
-from tellerlake.legacy.star import legacy_star
+from tellerlake.legacy.star import legacy_records, star_of_records
+from tellerlake.legacy.wide import one_per_file_time
 from tellerlake.operators.aggregates import summarize, union_labeled
-from tellerlake.operators.unnest import customer_records
-from tellerlake.schema.star import FACTS
-from tellerlake.schema.tables import entity_columns
-from tellerlake.sources.scratch import stash
+from tellerlake.operators.joins import keep_matching
+from tellerlake.operators.parsing import spread_out
+from tellerlake.operators.unnest import elements, typed_columns
+from tellerlake.schema.star import FACTS, GoldTable
+from tellerlake.sources.scratch import staged, stash
+
+_MEASURES = [fact.columns[fact.measure] for fact in FACTS]
 
 
 def fact_gaps(documents: DataFrame) -> DataFrame:
@@ -21,19 +25,27 @@ def fact_gaps(documents: DataFrame) -> DataFrame:
     `lost_entities` counts the ids that the legacy fact lacks, because their document shared its
     file time with another. `overstatement` is the legacy total over the true one.
     """
-    columns = {column for fact in FACTS for column in entity_columns(fact.source)}
-    records = stash(customer_records(without_reloads(documents), columns))
-    star = derive_star(lambda entity: typed_rows(records, entity))
-    current = {
-        fact.name: star.table(fact).selectExpr(
-            f"{fact.key} AS business_id", f"{fact.measure} AS measure", "true AS is_current"
+    with staged(legacy_records(spread_out(documents, "id"), _MEASURES)) as records:
+        true_records, old_records = (
+            keep_matching(records, choose(documents).selectExpr("id AS document_id"))
+            for choose in (without_reloads, one_per_file_time)
         )
-        for fact in FACTS
-    }
-    measures = [fact.columns[fact.measure] for fact in FACTS]
-    legacy = fact_repeats(legacy_star(documents, measures, parse_once=True))
+        current = {fact.name: _current_measures(fact, true_records) for fact in FACTS}
+        legacy = fact_repeats(star_of_records(old_records, _MEASURES))
+        return stash(_compared(union_labeled("table_name", current), legacy))
+
+
+def _current_measures(fact: GoldTable, records: DataFrame) -> DataFrame:
+    narrow, entity = fact.narrowed(fact.name, [fact.measure]), fact.source
+    typed = typed_columns(entity, entity.select(narrow.columns.values()))
+    return gold_rows(narrow, elements(records, entity).selectExpr("*", *typed)).selectExpr(
+        f"{fact.key} AS business_id", f"{fact.measure} AS measure", "true AS is_current"
+    )
+
+
+def _compared(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return summarize(
-        union_labeled("table_name", current).join(legacy, ["table_name", "business_id"], "full"),
+        current.join(legacy, ["table_name", "business_id"], "full"),
         ["table_name"],
         entities="count(is_current)",
         lost_entities="count_if(fact_rows IS NULL)",

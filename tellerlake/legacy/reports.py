@@ -7,6 +7,9 @@ Their cost is thus linear in the input, where the joins themselves would be cubi
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tellerlake.operators.aggregates import side_by_side, summarize, union_label
 from tellerlake.reports import dashboard
 from tellerlake.reports.transactions import TXN_MONTH
 from tellerlake.schema.star import DIM_BRANCH, FACTS, Star
-from tellerlake.sources.scratch import stash
+from tellerlake.sources.scratch import stash, workspace
 
 _BRANCH_GROUP = ("region", "state", "branch_name", "branch_type")
 
@@ -47,7 +50,10 @@ def kpi_summary(documents: DataFrame) -> DataFrame:
         "loan_amount",
         "loan_outstanding_balance",
     ]
-    star = legacy_star(documents, columns, parse_once=True)
+    return _from_one_parse(documents, columns, _kpis)
+
+
+def _kpis(star: Star) -> DataFrame:
     sums = summarize(
         _customers_with_facts(star),
         total_customers="count(*)",
@@ -85,7 +91,10 @@ def kpi_summary(documents: DataFrame) -> DataFrame:
 def regional_perf(documents: DataFrame) -> DataFrame:
     """Branch figures over every description of a branch joined to its accounts and its loans."""
     columns = ["current_balance", "interest_earned_ytd", "loan_amount", "loan_outstanding_balance"]
-    star = legacy_star(documents, [*columns, *DIM_BRANCH.columns.values()], parse_once=True)
+    return _from_one_parse(documents, [*columns, *DIM_BRANCH.columns.values()], _branch_figures)
+
+
+def _branch_figures(star: Star) -> DataFrame:
     places = stash(summarize(star.branches, ["branch_id", *_BRANCH_GROUP], descriptions="count(*)"))
     joined = (
         places.join(_account_sums(star, "branch_id"), "branch_id", "left")
@@ -188,8 +197,16 @@ def top_risk_exposure(documents: DataFrame, count: int = 20) -> DataFrame:
         "loan_outstanding_balance",
         "loan_missed_payments",
     ]
-    star = legacy_star(documents, columns, parse_once=True)
-    return dashboard.top_risk_exposure(star, count, "repeats")
+    largest = partial(dashboard.top_risk_exposure, count=count, weight="repeats")
+    return _from_one_parse(documents, columns, largest)
+
+
+def _from_one_parse(
+    documents: DataFrame, columns: Collection[str], report: Callable[[Star], DataFrame]
+) -> DataFrame:
+    """Run a report that reads several tables, and keep nothing of the parse but its result."""
+    with workspace(documents.sparkSession) as work:
+        return stash(report(legacy_star(documents, columns, work)))
 
 
 def _customers_with_facts(star: Star) -> DataFrame:

@@ -11,7 +11,7 @@ from tellerlake.operators.ranking import latest_per_key
 from tellerlake.operators.unnest import customer_records, elements, typed_columns
 from tellerlake.schema.fields import ACCOUNT, CUSTOMER, ENTITIES, LOAN, TRANSACTION
 from tellerlake.schema.star import DIM_CUSTOMER, FACTS, GoldTable, Star
-from tellerlake.sources.scratch import stash
+from tellerlake.sources.scratch import Workspace
 
 # How many wide rows each list of a customer contributes as a factor; an empty list counts as one.
 _FACTORS = (
@@ -27,10 +27,13 @@ _REPEATS = {
     LOAN: "account_pairs * transactions * cards",
 }
 
+_IDS = ("primary_branch_id", *(entity.id for entity in ENTITIES))
 _REPEATS_PER_CHUNK = 100
 
 
-def legacy_star(documents: DataFrame, columns: Collection[str], parse_once: bool = False) -> Star:
+def legacy_star(
+    documents: DataFrame, columns: Collection[str], work: Workspace | None = None
+) -> Star:
     """The legacy tables over bronze documents.
 
     Customers are their newest element, branches and products every description ever seen, and the
@@ -38,14 +41,22 @@ def legacy_star(documents: DataFrame, columns: Collection[str], parse_once: bool
 
     Args:
         columns: the silver columns to read, besides the ids.
-        parse_once: stash the parsed documents, which pays if they are read more than once.
+        work: where to keep the parsed documents, which pays if they are read more than once.
     """
-    wanted = {*columns, "primary_branch_id", *(entity.id for entity in ENTITIES)}
-    records = customer_records(one_per_file_time(documents), wanted).selectExpr(
-        "document_id", FILE_TIME, CUSTOMER.position, CUSTOMER.name, *_FACTORS
+    records = legacy_records(one_per_file_time(documents), columns)
+    return star_of_records(work.keep(records) if work else records, columns)
+
+
+def legacy_records(documents: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The documents' customers, parsed as far as `star_of_records` needs for `columns`."""
+    return customer_records(documents, {*columns, *_IDS}).select(
+        "document_id", FILE_TIME, "_stg_file_name", CUSTOMER.position, CUSTOMER.name
     )
-    if parse_once:
-        records = stash(records)
+
+
+def star_of_records(records: DataFrame, columns: Collection[str]) -> Star:
+    """Like `legacy_star`, from the `legacy_records` of one document per file time."""
+    records, wanted = records.selectExpr("*", *_FACTORS), {*columns, *_IDS}
 
     def load(table: GoldTable) -> DataFrame:
         entity = table.source

@@ -7,15 +7,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.layers.gold import derive_star
 from tellerlake.layers.silver import silver_rows
 from tellerlake.operators.constraints import ConstraintViolation
 from tellerlake.plans.inputs import landing_of, star_of
 from tellerlake.quality import documents, keys, loads, reconciliation, validation
 from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CUSTOMER, ENTITIES
 from tellerlake.schema.star import GOLD_SOURCES
-from tellerlake.schema.tables import REFRESH_LOG, snapshot_spec
+from tellerlake.schema.tables import REFRESH_LOG, silver_spec, snapshot_spec
 from tellerlake.sources.inputs import LOAD_ATTEMPTS, RAW_DOCUMENTS, Inputs
+from tellerlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,6 @@ def post_load_validation(spark: SparkSession, data_dir: str, must_pass: bool = F
     outcome = validation.validate(
         inputs.documents(),
         silver,
-        derive_star(silver.get),
         bronze_name=RAW_DOCUMENTS.name,
         silver_name=lambda entity: snapshot_spec(entity).name,
     )
@@ -67,11 +66,19 @@ def beneficiary_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.beneficiary_share_gaps(accounts, beneficiaries)
 
 
-def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm that silver gets its declared types; count the values that each column would lose."""
+def cast_failure_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Confirm that silver has its declared types; count the values that each column would lose.
+
+    The types are those in the files of the silver tables under `output_dir`. For a table that is
+    not stored there, they are the types that flattening would give it.
+    """
     bronze = Inputs(spark, data_dir).documents()
     for entity in ENTITIES:
-        if mistyped := validation.mistyped_columns(silver_rows(bronze, entity), entity):
+        stored = Warehouse.at(spark, output_dir).table(silver_spec(entity))
+        silver = stored.as_stored() if stored.exists() else silver_rows(bronze, entity)
+        if mistyped := validation.mistyped_columns(silver, entity):
             raise TypeError(f"silver columns without their declared type: {mistyped}")
     return documents.cast_failures(bronze)
 

@@ -13,6 +13,7 @@ from tellerlake.legacy.wide import SILVER_WIDE, one_per_file_time, wide_rows
 from tellerlake.schema.star import FACTS
 from tellerlake.session import run_concurrently
 from tellerlake.sources.inputs import Inputs
+from tellerlake.sources.scratch import stash, workspace
 from tellerlake.sources.warehouse import Warehouse
 
 
@@ -32,10 +33,11 @@ def gold_facts_as_written(
     """
     warehouse = Warehouse.at(spark, output_dir, prefix="legacy_")
     columns = {column for fact in FACTS for column in fact.columns.values()}
-    star = legacy_star(Inputs(spark, data_dir).documents(), columns, parse_once=True)
-    facts = {fact.name: repeated_rows(star.table(fact)) for fact in FACTS}
-    run_concurrently(spark, [partial(warehouse.save, *fact) for fact in facts.items()])
-    return reports.fact_repeats(star)
+    with workspace(spark) as work:
+        star = legacy_star(Inputs(spark, data_dir).documents(), columns, work)
+        facts = {fact.name: repeated_rows(star.table(fact)) for fact in FACTS}
+        run_concurrently(spark, [partial(warehouse.save, *fact) for fact in facts.items()])
+        return stash(reports.fact_repeats(star))
 
 
 def kpi_summary_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

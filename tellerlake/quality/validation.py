@@ -9,19 +9,22 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tellerlake.layers.gold import SNAPSHOT_ORDER
 from tellerlake.operators.aggregates import summarize, union_all
-from tellerlake.quality.keys import orphans
-from tellerlake.schema.fields import Entity
-from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_TABLES, Star
+from tellerlake.schema.fields import CUSTOMER, TRANSACTION, Entity
+from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES, GOLD_TABLES, GoldTable
 from tellerlake.schema.tables import BRONZE, entity_columns, silver_spec
 from tellerlake.sources.scratch import stash
+from tellerlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 ROW_CHECKS = ("row_count", "null_keys", "duplicate_keys", "orphans")
 
+# SQL aggregates by (check, table).
+Checks = dict[tuple[str, str], str]
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -48,54 +51,111 @@ def mistyped_columns(rows: DataFrame, entity: Entity) -> list[str]:
 def validate(
     bronze: DataFrame,
     silver: Mapping[Entity, DataFrame],
-    star: Star,
     bronze_name: str = BRONZE.name,
     silver_name: Callable[[Entity], str] = lambda entity: silver_spec(entity).name,
 ) -> Validation:
-    """Run all checks. A row count passes above 0; every other check counts faults and passes at 0.
+    """Check snapshot tables and the gold that they would give, grouping each table only once.
 
-    Bronze must have its required columns filled; silver must have its declared types and a unique
-    id in every row; and every transaction must belong to a known customer. A check that cannot be
-    run, say because its column is gone, fails with nothing observed and stops no other.
+    A row count passes above 0; every other check counts faults and passes at 0. Bronze must have
+    its required columns filled; silver must have its declared types and a unique id in every row;
+    and every transaction must belong to a known customer. Checks that cannot be run, say because
+    their column is gone, fail with nothing observed and stop no other table's.
     """
     observe = partial(_observe, bronze.sparkSession)
-    has_gap = " OR ".join(f"{name} IS NULL" for name in BRONZE.required)
-    unfilled = f"count_if({has_gap})"
-    checks = [observe(bronze_name, lambda: bronze, row_count="count(*)", unfilled=unfilled)]
+    results = [observe(lambda: bronze, _bronze_checks(bronze_name))]
     for entity, rows in silver.items():
-        per_id = partial(summarize, rows, [entity.id], copies="count(*)")
-        checks.append(observe(silver_name(entity), per_id, **_silver_checks(entity, rows)))
+        name, is_own = silver_name(entity), f"id_column = '{entity.id}'"
+        checks = {
+            ("row_count", name): f"sum(copies) FILTER (WHERE {is_own})",
+            ("null_keys", name): f"sum(nameless) FILTER (WHERE {is_own})",
+            ("duplicate_keys", name): f"sum(repeated_ids) FILTER (WHERE {is_own})",
+            ("mistyped", name): str(len(mistyped_columns(rows, entity))),
+        }
+        for table in _fed_by(entity):
+            is_key = f"id_column = '{table.columns[table.key]}'"
+            checks["row_count", table.name] = f"sum(ids) FILTER (WHERE {is_key})"
+        if entity is TRANSACTION:
+            checks["orphans", FACT_TRANSACTIONS.name] = "sum(ids) FILTER (WHERE known IS NULL)"
+        results.append(observe(partial(_id_counts, entity, silver), checks))
+    return _judged(results)
+
+
+def validate_warehouse(warehouse: Warehouse) -> Validation:
+    """Check the stored tables of a built warehouse, by the rules of `validate`.
+
+    Its silver keeps every extract on purpose, so here it is gold whose ids must not repeat.
+    """
+    observe, star = partial(_observe, warehouse.spark), warehouse.star()
+    results = [observe(warehouse.table(BRONZE).read, _bronze_checks(BRONZE.name))]
+    for entity in GOLD_SOURCES:
+        silver = warehouse.table(silver_spec(entity))
+        checks = {
+            ("row_count", silver.spec.name): "count(*)",
+            ("null_keys", silver.spec.name): f"count_if({entity.id} IS NULL)",
+            ("mistyped", silver.spec.name): str(len(mistyped_columns(silver.as_stored(), entity))),
+        }
+        results.append(observe(silver.read, checks))
     for table in GOLD_TABLES:
-        checks.append(observe(table.name, partial(star.table, table), row_count="count(*)"))
-    checks.append(observe(FACT_TRANSACTIONS.name, partial(_orphans, star), orphans="count(*)"))
+        checks = {
+            ("row_count", table.name): "count(*)",
+            ("duplicate_keys", table.name): f"count(*) - count(DISTINCT {table.key})",
+        }
+        results.append(observe(partial(star.table, table), checks))
+    owners = summarize(star.transactions, ["customer_id"], ids="count(*)")
+    unknown = partial(owners.join, star.customers, "customer_id", "left_anti")
+    return _judged([*results, observe(unknown, {("orphans", FACT_TRANSACTIONS.name): "sum(ids)"})])
 
-    passed = "if(check_name = 'row_count', observed > 0, observed = 0) IS TRUE AS passed"
-    results = union_all(checks).selectExpr("check_name", "table_name", "observed", passed)
-    return Validation(stash(results))
+
+def _bronze_checks(name: str) -> Checks:
+    has_gap = " OR ".join(f"{column} IS NULL" for column in BRONZE.required)
+    return {("row_count", name): "count(*)", ("unfilled", name): f"count_if({has_gap})"}
 
 
-def _silver_checks(entity: Entity, rows: DataFrame) -> dict[str, str]:
-    """A silver table's checks, as aggregates over the `copies` of each of its ids."""
-    return {
-        "row_count": "coalesce(sum(copies), 0)",
-        "null_keys": f"coalesce(sum(copies) FILTER (WHERE {entity.id} IS NULL), 0)",
-        "duplicate_keys": f"count_if({entity.id} IS NOT NULL AND copies > 1)",
-        "mistyped": f"{len(mistyped_columns(rows, entity))}L",
-    }
+def _fed_by(entity: Entity) -> list[GoldTable]:
+    return [table for table in GOLD_TABLES if table.source is entity]
 
 
-def _orphans(star: Star) -> DataFrame:
-    return orphans(star.transactions, star.customers, FACT_TRANSACTIONS.key)
+def _id_counts(entity: Entity, silver: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Rows and ids per `id_column` that keys a gold table.
 
+    Transactions are also counted per the customer of their newest version, who may be `known`.
+    """
+    columns = [table.columns[table.key] for table in _fed_by(entity)]
+    pairs = ", ".join(f"'{column}', string({column})" for column in columns)
+    keys = silver[entity].selectExpr("*", f"stack({len(columns)}, {pairs}) AS (id_column, id)")
+    newest = f"max(struct({', '.join(SNAPSHOT_ORDER)}, customer_id)).customer_id"
+    owner = {"customer_id": newest} if entity is TRANSACTION else {}
+    counts = summarize(
+        summarize(keys, ["id_column", "id"], copies="count(*)", **owner),
+        ["id_column", *owner],
+        nameless="sum(copies) FILTER (WHERE id IS NULL)",
+        ids="count(id)",
+        repeated_ids="count(id) FILTER (WHERE copies > 1)",
+        copies="sum(copies)",
+    )
+    if not owner:
+        return counts
+    customers = silver[CUSTOMER].selectExpr("customer_id", "true AS known").distinct()
+    return counts.join(customers, "customer_id", "left")
+
+
+def _observe(spark: SparkSession, rows: Callable[[], DataFrame], checks: Checks) -> DataFrame:
+    """One row per check, with the value of its aggregate over `rows()` in `observed`."""
+
+    def results(over: DataFrame, values: Checks) -> DataFrame:
+        entries = (
+            f"struct('{check}' AS check_name, '{table}' AS table_name, bigint({sql}) AS observed)"
+            for (check, table), sql in values.items()
+        )
+        return over.selectExpr(f"array({', '.join(entries)}) AS found").selectExpr("inline(found)")
 
-def _observe(
-    spark: SparkSession, table: str, rows: Callable[[], DataFrame], **checks: str
-) -> DataFrame:
-    """One row per named aggregate over `rows()`, with its value in `observed`."""
     try:
-        counted = summarize(rows(), **checks)
+        return results(rows(), {name: f"coalesce({sql}, 0)" for name, sql in checks.items()})
     except AnalysisException as error:
-        logger.warning("cannot check %s of %s: %s", list(checks), table, error.getCondition())
-        counted = spark.range(1).selectExpr(*(f"bigint(NULL) AS {name}" for name in checks))
-    results = counted.unpivot([], list(checks), "check_name", "observed")
-    return results.withColumn("table_name", F.lit(table))
+        logger.warning("cannot check %s: %s", list(checks), error.getCondition())
+        return results(spark.range(1), dict.fromkeys(checks, "NULL"))
+
+
+def _judged(results: list[DataFrame]) -> Validation:
+    passed = "if(check_name = 'row_count', observed > 0, observed = 0) IS TRUE AS passed"
+    return Validation(stash(union_all(results).selectExpr("*", passed)))

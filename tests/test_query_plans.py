@@ -2,17 +2,21 @@
 
 import inspect
 import re
+from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tellerlake.cli import all_jobs
 from tellerlake.layers.silver import silver_rows, without_reloads
-from tellerlake.plans import audits, migration, reports
+from tellerlake.plans import audits, compliance, migration, reports
 from tellerlake.plans.inputs import landing_of
+from tellerlake.quality import validation
 from tellerlake.schema.fields import BENEFICIARY
 from tellerlake.sources.inputs import Inputs
 from tellerlake.sources.json_files import read_documents
-from tests.support import physical_plan, rows_of, settings
+from tellerlake.sources.scratch import Workspace
+from tests.support import is_shuffled_whole, physical_plan, rows_of, settings
 
 # These jobs store or iterate on the way, so the plan of their result says nothing about them.
 EAGER = {"pep_link_distance", "post_load_validation"}
@@ -23,6 +27,10 @@ READ_ONLY = [
 ]
 
 
+def parses_in(plan):
+    return plan.count("from_json(StructField(end_")
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -54,7 +62,7 @@ def test_documents_are_parsed_once_and_shuffled_only_to_fill_idle_cores(
         documents = without_reloads(Inputs(spark, odd_dir).documents())
         plan = physical_plan(silver_rows(documents, BENEFICIARY))
 
-    assert plan.count("parseJson") == 1
+    assert parses_in(plan) == 1
     assert plan[: plan.index("FileScan")].count("Exchange") == shuffles
 
 
@@ -75,10 +83,54 @@ def test_too_many_reloads_to_broadcast_give_the_same_documents(spark, odd_dir, m
         audits.document_header_check,
         audits.schema_drift_report,
         migration.fraud_by_reason_as_written,
-        lambda spark, folder: read_documents(landing_of(spark, folder).files()),
+        lambda spark, folder: read_documents(landing_of(spark, folder).arrivals()),
     ],
 )
 def test_no_filter_makes_spark_parse_twice(spark, odd_dir, job):
     plan = physical_plan(job(spark, odd_dir))
 
-    assert plan.count("parseJson") == 1 and "EvalPython" not in plan
+    assert parses_in(plan) == 1 and "EvalPython" not in plan
+
+
+def test_only_repeated_notices_are_shuffled(spark, odd_dir):
+    files = landing_of(spark, odd_dir).files()
+
+    assert not is_shuffled_whole(files, "landing_files")
+    assert files.count() == files.select("file_name", "modified_at").distinct().count()
+
+
+def test_validation_groups_each_table_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(validation, "stash", Mock(side_effect=validation.stash))
+
+    audits.post_load_validation(spark, odd_dir)
+
+    plan = physical_plan(validation.stash.call_args.args[0])
+    # The sixth scan reads the customers' ids for the orphans.
+    assert plan.count("FileScan") == 6 and plan.count("SortMergeJoin") == 1
+
+
+def test_the_migration_gaps_come_from_one_narrow_parse(spark, odd_dir):
+    with patch.object(Workspace, "keep", autospec=True, side_effect=Workspace.keep) as keep:
+        migration.migration_gap_report(spark, odd_dir)
+
+    ((_, parsed),) = [call.args for call in keep.call_args_list]
+    assert parses_in(physical_plan(parsed)) == 1
+    assert "amount" in parsed.schema.json() and "merchant" not in parsed.schema.json()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.cast_failure_report,
+        compliance.pep_link_distance,
+        migration.kpi_summary_as_written,
+        migration.migration_gap_report,
+    ],
+)
+def test_a_job_leaves_nothing_in_scratch_but_its_result(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("tellerlake.sources.scratch._scratch_root", lambda spark: str(tmp_path))
+
+    result = job(spark, odd_dir)
+
+    left = {file.parent.name for file in tmp_path.rglob("*.parquet")}
+    assert left == {Path(file).parent.name for file in result.inputFiles()}
