@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.layers.build import build_warehouse, refresh_warehouse
+from tellerlake.functions.rules import CustomerPolicy
+from tellerlake.layers.build import build_warehouse, open_warehouse, refresh_warehouse
 from tellerlake.plans import (
     audits,
     compliance,
@@ -22,16 +26,16 @@ from tellerlake.plans import (
     warehouse,
 )
 from tellerlake.quality.changes import control_totals
-from tellerlake.quality.loads import load_history, refresh_history, stage_backlog
-from tellerlake.quality.validation import validate
+from tellerlake.quality.loads import load_history, refresh_history
+from tellerlake.quality.validation import validate_warehouse
+from tellerlake.reports.stored import DASHBOARD, HISTORY, run_reports, store_reports
 from tellerlake.reports.views import VIEWS, view
-from tellerlake.schema.star import GOLD_SOURCES
-from tellerlake.schema.tables import BRONZE, LOAD_LOG, REFRESH_LOG, silver_spec
+from tellerlake.schema.tables import BRONZE, LOAD_LOG, REFRESH_LOG
 from tellerlake.session import build_session
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import FileFilter, LandingFolder
 from tellerlake.sources.warehouse import Warehouse
-from tellerlake.streaming.ingest import stream_warehouse
+from tellerlake.streaming.ingest import ingest_status, stream_warehouse
 from tellerlake.streaming.queries import GOLD_LAG, SILVER_LAG
 
 _JOB_MODULES = (loads, tables, warehouse, streams, reports, compliance, audits, models, migration)
@@ -69,7 +73,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = _warehouse(spark, arguments)
     landing, json_format = _landing(spark, arguments), _json_format(arguments)
-    build_warehouse(target, landing, json_format, reload=arguments.reload, strict=arguments.strict)
+    policy = _policy(arguments)
+    build_warehouse(target, landing, json_format, arguments.reload, arguments.strict, policy)
     control_totals(target).show(truncate=False)
 
 
@@ -92,19 +97,29 @@ def _view(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(view(arguments.name, _warehouse(spark, arguments).star()), arguments)
 
 
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    make = store_reports if arguments.store else run_reports
+    _deliver(make(_warehouse(spark, arguments), [arguments.name])[arguments.name], arguments)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    target = replace(_warehouse(spark, arguments), database=arguments.database or "default")
+    open_warehouse(target, _policy(arguments))
+    spark.catalog.setCurrentDatabase(target.database)
+    _deliver(spark.sql(arguments.query), arguments)
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    target = _warehouse(spark, arguments)
-    silver = {entity: target.table(silver_spec(entity)).read() for entity in GOLD_SOURCES}
-    outcome = validate(target.table(BRONZE).read(), silver, target.star())
+    outcome = validate_warehouse(_warehouse(spark, arguments))
     _deliver(outcome.results.orderBy("passed", "table_name", "check_name"), arguments)
     return 0 if outcome.passed() else 1
 
 
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = _warehouse(spark, arguments)
-    load_log = target.table(LOAD_LOG).read()
-    stage_backlog(_landing(spark, arguments), load_log).groupBy("state").count().show()
-    load_history(load_log, target.table(BRONZE).read()).show(truncate=False)
+    status = ingest_status(target, _landing(spark, arguments))
+    print(", ".join(f"{name}: {value}" for name, value in status._asdict().items()))
+    load_history(target.table(LOAD_LOG).read(), target.table(BRONZE).read()).show(truncate=False)
     refresh_history(target.table(REFRESH_LOG).read(), count=1).show(truncate=False)
 
 
@@ -121,6 +136,11 @@ def _json_format(arguments: argparse.Namespace) -> JsonFormat:
     return JsonFormat(arguments.compression, **dict.fromkeys(arguments.json, True))
 
 
+def _policy(arguments: argparse.Namespace) -> CustomerPolicy:
+    config = json.loads(arguments.policy.read_text(encoding="utf-8")) if arguments.policy else {}
+    return CustomerPolicy.from_config(config)
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -142,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     switches = [name for name, value in vars(STRICT_JSON).items() if value is False]
     landed.add_argument("--json", nargs="+", default=[], choices=switches, help="format options")
 
+    ruled = argparse.ArgumentParser(add_help=False)
+    ruled.add_argument("--policy", type=Path, help="JSON file of rules for the SQL functions")
+
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=40, help="rows to print otherwise")
@@ -155,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    build = command("build", _build, [stored, landed], "load new files and refresh all layers")
+    build = command("build", _build, [stored, landed, ruled], "load new files, refresh all layers")
     build.add_argument("--reload", action="store_true", help="forget all earlier loads first")
     build.add_argument("--strict", action="store_true", help="fail on an unconvertible value")
 
@@ -170,8 +193,15 @@ def _parser() -> argparse.ArgumentParser:
     show_view = command("view", _view, [stored, result], "query an analytic view")
     show_view.add_argument("name", choices=VIEWS)
 
+    report = command("report", _report, [stored, result], "run a dashboard or history report")
+    report.add_argument("name", choices=[*DASHBOARD, *HISTORY])
+    report.add_argument("--store", action="store_true", help="keep it as a table of the warehouse")
+
+    sql = command("sql", _sql, [stored, ruled, result], "query the tables, views and functions")
+    sql.add_argument("query")
+
     command("validate", _validate, [stored, result], "run the checks; exit with 1 if any fails")
-    command("status", _status, [stored, landed], "show waiting files, recent loads and refreshes")
+    command("status", _status, [stored, landed], "show ingestion, recent loads and refreshes")
 
     commands.add_parser("jobs", help="list the jobs")
     run = command("run", _run, [result], "run a job over a data folder")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
+from tellerlake.functions.bands import CREDIT_TIERS, INCOME_TIERS, Tiers
 from tellerlake.functions.literals import text_literal
 
 
@@ -25,6 +27,41 @@ class Criteria(NamedTuple):
     kyc_status: str
 
 
+LABEL_RULES = (
+    LabelRule(750, 850, "Low", "Prime"),
+    LabelRule(300, 850, "High", "Watch"),
+    LabelRule(650, 850, None, "Standard"),
+    LabelRule(300, 649, None, "Subprime"),
+)
+
+ALLOWED_CRITERIA = (
+    Criteria("High", "Excellent", "Verified"),
+    Criteria("High", "Good", "Verified"),
+    Criteria("Middle", "Excellent", "Verified"),
+)
+
+
+@dataclass(frozen=True)
+class CustomerPolicy:
+    """A bank's own rules for labelling and admitting customers."""
+
+    rules: Sequence[LabelRule] = LABEL_RULES
+    allowed: Sequence[Criteria] = ALLOWED_CRITERIA
+    income_tiers: Tiers = INCOME_TIERS
+    credit_tiers: Tiers = CREDIT_TIERS
+
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> CustomerPolicy:
+        """Build a policy from parsed JSON whose keys are attribute names, at every depth."""
+        readers = {
+            "rules": lambda rules: [LabelRule(**rule) for rule in rules],
+            "allowed": lambda allowed: [Criteria(**criteria) for criteria in allowed],
+            "income_tiers": lambda tiers: Tiers(**tiers),
+            "credit_tiers": lambda tiers: Tiers(**tiers),
+        }
+        return cls(**{name: readers[name](value) for name, value in config.items()})
+
+
 def first_matching_label(rules: Sequence[LabelRule], otherwise: str = "Unrated") -> str:
     """SQL over `credit_score` and `risk_rating`. A null score matches no rule."""
     labels = []

@@ -6,30 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.functions.rules import Criteria, LabelRule
+from tellerlake.functions.rules import ALLOWED_CRITERIA, LABEL_RULES, Criteria, LabelRule
 from tellerlake.layers.gold import current_snapshots
 from tellerlake.plans.inputs import star_of
 from tellerlake.reports import customers, dashboard, history, portfolio, slices, transactions
 from tellerlake.reports.views import view
-from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, LOAN
+from tellerlake.schema.fields import ACCOUNT, CARD, LOAN
 from tellerlake.schema.star import DIM_BRANCH
 from tellerlake.sources.inputs import Inputs
 from tellerlake.sources.scratch import stash
 from tellerlake.sources.warehouse import Warehouse
 
-LABEL_RULES = (
-    LabelRule(750, 850, "Low", "Prime"),
-    LabelRule(300, 850, "High", "Watch"),
-    LabelRule(650, 850, None, "Standard"),
-    LabelRule(300, 649, None, "Subprime"),
-)
-
-ALLOWED_CRITERIA = (
-    Criteria("High", "Excellent", "Verified"),
-    Criteria("High", "Good", "Verified"),
-    Criteria("Middle", "Excellent", "Verified"),
-)
-
 WATCHED_SLICE = slices.CustomerSlice(
     segments=("Retail", "Affluent"),
     ratings=("High", "Medium"),
@@ -188,12 +175,8 @@ def customer_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one profile row per customer across all products and channels."""
-    inputs = Inputs(spark, data_dir)
-    profiles = customers.customer_overview(
-        star_of(spark, data_dir),
-        current_snapshots(inputs.snapshots(CARD), CARD),
-        inputs.snapshots(BENEFICIARY),
-    )
+    snapshots = Inputs(spark, data_dir).snapshots
+    profiles = customers.customer_overview(star_of(spark, data_dir), snapshots)
     return Warehouse.at(spark, output_dir).save("customer_overview", profiles)
 
 

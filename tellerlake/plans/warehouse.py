@@ -8,17 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.functions.literals import timestamp_literal
-from tellerlake.layers.bronze import adopt_bronze, load_files
+from tellerlake.functions.rules import CustomerPolicy
+from tellerlake.layers.bronze import adopt_bronze, load_landing
 from tellerlake.layers.build import build_warehouse, refresh_warehouse
 from tellerlake.layers.gold import merge_into_gold
-from tellerlake.operators.aggregates import side_by_side
+from tellerlake.operators.aggregates import side_by_side, union_all, union_labeled
+from tellerlake.operators.describe import cells, column_profile
 from tellerlake.plans.inputs import landing_of
 from tellerlake.quality import changes
-from tellerlake.reports import dashboard, views
+from tellerlake.reports import dashboard, stored, views
+from tellerlake.reports.sql_functions import probe_calendar_and_functions
 from tellerlake.schema.fields import CUSTOMER, LOAN
 from tellerlake.schema.star import DIM_CUSTOMER, FACTS, GOLD_SOURCES, GOLD_TABLES, GoldTable
 from tellerlake.schema.tables import BRONZE
 from tellerlake.sources.inputs import Inputs
+from tellerlake.sources.scratch import stash
 from tellerlake.sources.warehouse import Warehouse
 
 _CUSTOMERS_AND_FACTS = (DIM_CUSTOMER, *FACTS)
@@ -37,6 +41,46 @@ def warehouse_build(
     return changes.control_totals(warehouse)
 
 
+def warehouse_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse, and deliver the six tables of the risk dashboard cell by cell."""
+    warehouse = Warehouse.at(spark, output_dir)
+    build_warehouse(warehouse, landing_of(spark, data_dir))
+    reports = stored.run_reports(warehouse, stored.DASHBOARD)
+    return union_labeled("report", {name: cells(rows) for name, rows in reports.items()})
+
+
+def warehouse_history_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse, store the six reports that need its history, and profile each column.
+
+    The profile lets a monitor see at a glance that a report is there, filled and plausible.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    build_warehouse(warehouse, landing_of(spark, data_dir))
+    reports = stored.store_reports(warehouse, stored.HISTORY)
+    return union_labeled("report", {name: column_profile(rows) for name, rows in reports.items()})
+
+
+def warehouse_calendar_and_functions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prefix: str = "desk_",
+    database: str = "default",
+    policy: CustomerPolicy = CustomerPolicy(),
+) -> DataFrame:
+    """Build and publish the warehouse; use its calendar and SQL functions by name, as analysts do.
+
+    It counts the days of each quarter, and the stored rows for each result of each function.
+    """
+    warehouse = Warehouse.at(spark, output_dir, prefix, database)
+    build_warehouse(warehouse, landing_of(spark, data_dir), policy=policy)
+    return probe_calendar_and_functions(warehouse, policy)
+
+
 def warehouse_full_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,7 +124,7 @@ def top_risk_exposure_from_files(
 ) -> DataFrame:
     """Go from the landed files to the twenty high-risk customers who owe most."""
     warehouse = Warehouse.at(spark, output_dir)
-    load_files(warehouse, landing_of(spark, data_dir).files())
+    load_landing(warehouse, landing_of(spark, data_dir))
     refresh_warehouse(warehouse, [CUSTOMER, LOAN])
     return dashboard.top_risk_exposure(warehouse.star())
 
@@ -102,9 +146,13 @@ def gold_incremental_refresh(
     increment = {entity: rows.where(is_new) for entity, rows in snapshots.items()}
 
     merge_into_gold(warehouse, earlier, tables, full=True)
-    before = _gold(warehouse, tables)
-    merge_into_gold(warehouse, increment, tables)
-    return changes.merge_actions(increment, before, _gold(warehouse, tables))
+    actions = []
+
+    def record(table: GoldTable, compared: DataFrame) -> None:
+        actions.append(stash(changes.merge_actions(table, compared)))
+
+    merge_into_gold(warehouse, increment, tables, on_compared=record)
+    return union_all(actions)
 
 
 def publish_views(

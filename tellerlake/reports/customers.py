@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tellerlake.functions.bands import CREDIT_TIERS, INCOME_TIERS, Tiers
 from tellerlake.functions.rules import Criteria, LabelRule, first_matching_label, is_allowed
+from tellerlake.layers.gold import current_snapshots
 from tellerlake.operators.aggregates import histogram, summarize, with_shares
 from tellerlake.reports.portfolio import AT_RISK
+from tellerlake.schema.fields import ACCOUNT, BENEFICIARY, CARD, Entity
 from tellerlake.schema.star import Star
 
 MIX_ATTRIBUTES = ("customer_segment", "employment_status", "kyc_status")
@@ -61,19 +63,17 @@ def flag_criteria(
     return tiered.selectExpr("*", f"{is_allowed(allowed)} AS meets_criteria")
 
 
-def customer_overview(star: Star, cards: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+def customer_overview(star: Star, snapshots: Callable[[Entity], DataFrame]) -> DataFrame:
     """One profile row per customer across accounts, loans, cards, transactions and channels.
 
-    Args:
-        star: derived from snapshots, so that its versions hold their record ids.
-        cards: the current card snapshots.
-        beneficiaries: all beneficiary snapshots; those sent with a current account count.
+    `snapshots` supplies what gold lacks: cards, and the beneficiaries sent with current accounts.
     """
+    accounts, cards = (current_snapshots(snapshots(entity), entity) for entity in (ACCOUNT, CARD))
     parts = [
         summarize(
             star.accounts, ["customer_id"], accounts="count(*)", deposits="sum(current_balance)"
         ),
-        _beneficiary_counts(star.accounts, beneficiaries),
+        _beneficiary_counts(accounts, snapshots(BENEFICIARY)),
         summarize(
             star.loans,
             ["customer_id"],
@@ -94,7 +94,7 @@ def customer_overview(star: Star, cards: DataFrame, beneficiaries: DataFrame) ->
 
 
 def _beneficiary_counts(accounts: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    holders = accounts.selectExpr("version.record_id AS account_record_id", "customer_id")
+    holders = accounts.selectExpr("record_id AS account_record_id", "customer_id")
     named = beneficiaries.select("account_record_id", "beneficiary_id")
     return summarize(
         named.join(holders, "account_record_id"),

@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
 from tellerlake.functions.conversions import convert
-from tellerlake.functions.rules import Criteria, LabelRule, first_matching_label, is_allowed
+from tellerlake.functions.rules import CustomerPolicy, first_matching_label, is_allowed
+from tellerlake.operators.aggregates import summarize, union_labeled
+from tellerlake.operators.parsing import with_envelope
 from tellerlake.schema.fields import INTEGER
+from tellerlake.schema.star import DIM_CUSTOMER, DIM_DATE
+from tellerlake.schema.tables import BRONZE
 from tellerlake.sources.warehouse import Warehouse
 
 
-def publish_functions(
-    warehouse: Warehouse, rules: Sequence[LabelRule], allowed: Sequence[Criteria]
-) -> None:
+def publish_functions(warehouse: Warehouse, policy: CustomerPolicy) -> None:
     """Create or replace three functions in the warehouse's database, under its prefix.
 
-    - `customer_label(credit_score, risk_rating)`: the label of the first of `rules` that matches.
-    - `meets_criteria(income_tier, credit_tier, kyc_status)`: whether these are among `allowed`.
-    - `json_int(variant)`: a JSON value as an integer, converted as silver does; null if it is none.
+    - `prominent_index(credit_score, risk_rating)`: the label of the first rule that matches.
+    - `three_sub_index_criteria(income_tier, credit_tier, kyc_status)`: whether these are allowed.
+    - `get_int(variant)`: a JSON value as an integer, converted as silver does; null if it is none.
     """
     if not warehouse.database:
         raise ValueError("functions can only be published for a warehouse that names a database")
     definitions = {
-        "customer_label": ("credit_score bigint, risk_rating string", first_matching_label(rules)),
-        "meets_criteria": (
+        "prominent_index": (
+            "credit_score bigint, risk_rating string",
+            first_matching_label(policy.rules),
+        ),
+        "three_sub_index_criteria": (
             "income_tier string, credit_tier string, kyc_status string",
-            is_allowed(allowed),
+            is_allowed(policy.allowed),
         ),
-        "json_int": ("json variant", convert("CAST(json AS string)", INTEGER)),
+        "get_int": ("json variant", convert("CAST(json AS string)", INTEGER)),
     }
     for name, (parameters, body) in definitions.items():
         function = f"{warehouse.sql_name(name)}({parameters})"
         warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {function} RETURN {body}")
+
+
+def probe_calendar_and_functions(warehouse: Warehouse, policy: CustomerPolicy) -> DataFrame:
+    """Use the published calendar and functions by name, and count the rows behind each result."""
+    days, customers, bronze = (
+        warehouse.spark.table(warehouse.sql_name(table.name))
+        for table in (DIM_DATE, DIM_CUSTOMER, BRONZE)
+    )
+    tiers = {
+        "income_tier": policy.income_tiers.of("annual_income"),
+        "credit_tier": policy.credit_tiers.of("credit_score"),
+    }
+    calls = {
+        "prominent_index": (customers, "credit_score, risk_rating"),
+        "three_sub_index_criteria": (
+            customers.withColumns(tiers),
+            "income_tier, credit_tier, kyc_status",
+        ),
+        "get_int": (with_envelope(bronze, "json_data"), "envelope.record_count"),
+    }
+    results = {DIM_DATE.name: days.selectExpr("year || '-Q' || quarter AS result")}
+    for name, (rows, arguments) in calls.items():
+        call = f"{warehouse.sql_name(name)}({arguments})"
+        results[name] = rows.selectExpr(f"string({call}) AS result")
+    by = ["object_name", "result"]
+    return summarize(union_labeled("object_name", results), by, row_count="count(*)")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tellerlake.functions.bands import Tiers
-from tellerlake.functions.rules import Criteria, LabelRule
+from tellerlake.functions.rules import Criteria, CustomerPolicy, LabelRule
 from tellerlake.layers.gold import derive_star
 from tellerlake.operators.constraints import ConstraintViolation
 from tellerlake.plans.audits import post_load_validation
@@ -82,13 +82,15 @@ def test_the_caller_gives_the_tiers_and_criteria(star, allowed):
 
 def test_sql_users_get_the_rules_as_functions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "demo_", "default")
-    publish_functions(warehouse, [], [])
-    publish_functions(warehouse, [LabelRule(1, 9, "Low", "Prime")], [Criteria("a", "b", "c")])
+    policy = CustomerPolicy([LabelRule(1, 9, "Low", "Prime")], [Criteria("a", "b", "c")])
+    publish_functions(warehouse, CustomerPolicy([], []))
+    publish_functions(warehouse, policy)
 
     answers = spark.sql("""
-        SELECT demo_customer_label(5, 'Low'), demo_customer_label(NULL, 'Low'),
-               demo_meets_criteria('a', 'b', 'c'), demo_meets_criteria('a', 'b', NULL),
-               demo_json_int(parse_json('"2.5"')), demo_json_int(parse_json('[1]'))""")
+        SELECT demo_prominent_index(5, 'Low'), demo_prominent_index(NULL, 'Low'),
+               demo_three_sub_index_criteria('a', 'b', 'c'),
+               demo_three_sub_index_criteria('a', 'b', NULL),
+               demo_get_int(parse_json('"2.5"')), demo_get_int(parse_json('[1]'))""")
 
     assert answers.collect() == [("Prime", "Unrated", True, False, 3, None)]
 
@@ -154,7 +156,7 @@ def test_validation_reports_every_fault_even_when_a_check_cannot_run(spark, odd_
     )
     bronze = frame(spark, BRONZE, [document(1, day(1), None), document(2, day(1), "{}")])
 
-    outcome = validate(bronze, silver, derive_star(silver.get))
+    outcome = validate(bronze, silver)
 
     failures = {(check, table): seen for check, table, seen, _ in outcome.failures().collect()}
     assert not outcome.passed()

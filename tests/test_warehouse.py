@@ -3,10 +3,15 @@
 The customers and the damaged files are made up for the tests.
 """
 
+import json
+from contextlib import ExitStack
+from itertools import count
+from unittest.mock import patch
+
 import pytest
 
 from tellerlake import cli
-from tellerlake.layers.bronze import load_files, load_outcomes
+from tellerlake.layers.bronze import load_files, load_landing, load_outcomes
 from tellerlake.layers.build import build_warehouse, refresh_warehouse
 from tellerlake.layers.refresh import utc_now
 from tellerlake.layers.silver import silver_rows
@@ -14,13 +19,16 @@ from tellerlake.legacy import reports as legacy
 from tellerlake.legacy.star import legacy_star, repeated_rows
 from tellerlake.legacy.wide import wide_rows
 from tellerlake.quality.changes import control_totals
+from tellerlake.reports.stored import DASHBOARD, HISTORY
 from tellerlake.reports.views import view
 from tellerlake.schema.fields import CUSTOMER, LOAN
-from tellerlake.schema.star import FACTS
-from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG
+from tellerlake.schema.star import DIM_DATE, FACTS
+from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG, silver_spec
+from tellerlake.sources.folder_source import read_listed
 from tellerlake.sources.inputs import LANDING_FILES
 from tellerlake.sources.json_files import JsonFormat
 from tellerlake.sources.landing import FileFilter, LandingFolder, LandingTable
+from tellerlake.sources.scratch import write_counted
 from tellerlake.sources.warehouse import Warehouse
 from tests.support import (
     add_part,
@@ -32,7 +40,6 @@ from tests.support import (
     notice,
     put_file,
     rows_of,
-    settings,
 )
 
 THREE_CUSTOMERS = extract(
@@ -167,15 +174,119 @@ def test_a_folder_is_loaded_by_name_and_time(spark, warehouse, tmp_path):
     assert landing.listing().count() == 4
 
 
-def test_a_later_load_does_not_open_the_earlier_files(spark, warehouse, tmp_path):
+def test_a_later_load_does_not_open_the_earlier_files(spark, warehouse, tmp_path, monkeypatch):
     landing = LandingFolder(spark, str(tmp_path / "landing"), FileFilter())
-    put_file(tmp_path / "landing" / "old.json", THREE_CUSTOMERS, day(1))
-    load_files(warehouse, landing.files())
-    put_file(tmp_path / "landing" / "new.json", extract(), day(2))
+    put_file(tmp_path / "landing" / "old.json", THREE_CUSTOMERS, day(2))
+    load_landing(warehouse, landing)
+    for name, number in (("new.json", 1), ("other.json", 3)):
+        put_file(tmp_path / "landing" / name, extract(), day(number))
+
+    def read_new_only(path, listed):
+        batches = list(listed)
+        if any("old.json" in batch["file_name"].to_pylist() for batch in batches):
+            raise AssertionError("the old file was opened")
+        return read_listed(path, batches)
+
+    monkeypatch.setattr("tellerlake.sources.landing.read_listed", read_new_only)
+    assert load_landing(warehouse, landing) == 2
+
+
+def test_a_load_writes_each_payload_once_and_no_empty_folder(warehouse, land):
+    load_landing(warehouse, land(notice("first", day(1), THREE_CUSTOMERS)))
+    written = []
+
+    def counting(rows, *arguments, **options):
+        written.append(rows.columns)
+        return write_counted(rows, *arguments, **options)
+
+    with ExitStack() as patches:
+        for module in ("layers.bronze", "sources.table", "sources.scratch"):
+            patches.enter_context(patch(f"tellerlake.{module}.write_counted", counting))
+        assert load_landing(warehouse, land(notice("second", day(2), THREE_CUSTOMERS))) == 1
+
+    assert sum("json_data" in columns for columns in written) == 1
+    assert [warehouse.table(spec).batches() for spec in (BRONZE, QUARANTINE)] == [[1, 2], [1]]
+
+
+def test_a_document_larger_than_any_variant_reaches_gold(spark, warehouse, tmp_path):
+    customers = [{"customer_id": f"C{n}", "note": "x" * 47_000} for n in range(3000)]
+    put_file(tmp_path / "landing" / "large.json", extract(*customers), day(1))
+
+    load_landing(warehouse, LandingFolder(spark, str(tmp_path / "landing"), FileFilter()))
+    refresh_warehouse(warehouse, [CUSTOMER])
+
+    assert (tmp_path / "landing" / "large.json").stat().st_size > 141_000_000
+    assert warehouse.star().customers.count() == 3000
+    assert len(warehouse.table(silver_spec(CUSTOMER)).read().inputFiles()) > 1
+
 
-    # Opening the old file would now fail, as it is longer than this.
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
-        assert load_files(warehouse, landing.files()) == 1
+def test_the_calendar_follows_corrections(warehouse, land):
+    def dated(*days):
+        rows = [{"transaction_id": f"T{n}", "transaction_date": on} for n, on in enumerate(days)]
+        return extract({"customer_id": "C1", "transactions": rows})
+
+    build_warehouse(warehouse, land(notice("first", day(1), dated("2024-02-27", "2024-12-31"))))
+    build_warehouse(warehouse, land(notice("second", day(2), dated("2024-02-29", "2024-03-01"))))
+
+    assert rows_of(warehouse.table(DIM_DATE).read(), "month", "day") == [(2, 29), (3, 1)]
+
+
+def test_command_line_reports_on_a_built_warehouse(spark, tmp_path, capsys, monkeypatch):
+    def run(*command):
+        saved = str(tmp_path / f"result-{next(numbers)}")
+        assert cli.main([*command, *stored, "--save", saved]) == 0
+        return rows_of(spark.read.parquet(saved))
+
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    numbers, landed = count(), ["--landing", str(tmp_path / "landing")]
+    stored = ["--warehouse", str(tmp_path / "warehouse"), "--table-prefix", "cli_"]
+    again = {
+        "customer_id": "C1",
+        "risk_rating": "High",
+        "compliance": {"pep_status": "PEP"},
+        "credit_score": 600,
+        "financial_summary": {"total_loans": 2},
+        "loans": [
+            {"loan_id": "L1", "loan_status": "Defaulted", "outstanding_balance": 124_499.6}
+            | {"disbursement_date": "2024-02-29"}
+        ],
+    }
+    put_file(tmp_path / "landing" / "second.json", extract(again), day(40))
+    assert cli.main(["build", *landed, *stored]) == 0
+    put_file(tmp_path / "landing" / "_first.json", THREE_CUSTOMERS, day(1))
+    put_file(tmp_path / "landing" / "empty.json", "", day(1))
+    assert cli.main(["build", *landed, *stored]) == 0
+    rule = {"lowest_score": 600, "highest_score": 600, "rating": None, "label": "Ours"}
+    (tmp_path / "policy.json").write_text(json.dumps({"rules": [rule]}))
+
+    assert {name: run("report", name) for name in DASHBOARD} == {
+        "risk_kpis": [(3, 1, 650.0, None, 1, 0, 33.3)],
+        "risk_rating_counts": [("High", 1), (None, 2)],
+        "credit_score_histogram": [(600, 1, "600-649"), (700, 1, "700-749"), (None, 1, None)],
+        "loans_by_status": [("Defaulted", 1, 0.0, None, False), (None, 1, 0.0, None, False)],
+        "fraud_by_reason": [("Unspecified", 1, 0.0)],
+        "top_risk_exposure": [("C1", None, 600, None, "PEP", 2, 0.12, None)],
+    }
+    history = {name: run("report", name, "--store") for name in HISTORY}
+    assert [row[1:] for row in history["duplicate_keys"]] == [
+        (None, 2, 2, 1),
+        ("C1", 2, 2, 2),
+        ("L1", 2, 2, 2),
+    ]
+    assert history["customer_risk_history"][:2] == [
+        ("C1", 1, "High", None, None, day(1), day(40), 1),
+        ("C1", 2, "High", None, "PEP", day(40), None, 1),
+    ]
+    assert history["month_end_aum"] == [(day(31).date(), None, 3, 450.0)]
+    assert history["loan_status_transitions"] == [(None, "Defaulted", 1, 1, 124_499.6, 1.0)]
+    assert history["summary_reconciliation"] == [("C1", "loans", 2, 1, None, 124_499.6)]
+    assert history["customer_overview"][0][4:10] == (2, 400.0, 0, 2, 124_999.6, 1)
+    query = """SELECT weekday, cli_prominent_index(600, 'High'), cli_get_int(parse_json('2.5')),
+                      cli_three_sub_index_criteria('High', 'Good', 'Verified') FROM cli_dim_date"""
+    assert run("sql", query, "--policy", str(tmp_path / "policy.json")) == [(4, "Ours", 3, True)]
+    assert cli.main(["validate", *stored]) == cli.main(["status", *landed, *stored]) == 0
+    status = "running: False, files: 3, ignored: 0, loaded: 2, failed: 1, waiting: 0"
+    assert status in capsys.readouterr().out
 
 
 def test_command_line_builds_validates_and_answers(spark, tmp_path, capsys, monkeypatch):
