@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from tellerlake.operators.joins import MAX_HOT_KEYS, MAX_SALTS, ROWS_PER_SALT, fits_broadcast
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a stored frame, and mark it for broadcast if it fits. Else joins shuffle it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

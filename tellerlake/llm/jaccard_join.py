@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.batches import flat, map_batches, map_groups, nested, text_bytes
-from tellerlake.llm.groups import broadcast_if_small, join_groups
+from tellerlake.llm.groups import join_groups
 from tellerlake.llm.hashing import GOLDEN, scramble, window_hashes, word_hashes
 from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.graph import connected_components
+from tellerlake.operators.joins import broadcast_if_small
 from tellerlake.sources.scratch import Workspace, stash, workspace
 
 # A tile compares two blocks of about this many n-grams. A short text counts as a minimum, which
@@ -285,7 +286,7 @@ def _classes(nodes: DataFrame, reports: DataFrame, work: Workspace) -> DataFrame
     )
     links = summarize(reports, ["node"], links="sum(links)")
     members = work.keep(
-        nodes.join(connected_components(edges.distinct()), "node", "left")
+        nodes.join(connected_components(edges.distinct(), work), "node", "left")
         .join(links, "node", "left")
         .selectExpr(
             "fingerprint",
