@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ UNDETERMINED = "und"
 # Prototypes travel with every task. More labels than this are a mistake, and are refused.
 MAX_LANGUAGES = 4096
 
-_TEXTS_PER_BLOCK = 48
-_GRAMS_PER_SLICE = 1 << 18
+_TEXTS_PER_BLOCK = 128
+_GRAMS_PER_SLICE = 1 << 20
 _VECTORS_PER_PRODUCT = 256
 _SPACE = ord(" ")
 
@@ -42,13 +43,13 @@ class ProfileEncoder:
     gram_length: int = 3
     seed: int = 0
 
-    def profiles(self, texts: Sequence[str]) -> np.ndarray:
-        """One row per text. All sums are whole numbers, so their order cannot change them."""
+    def profiles(self, texts: Sequence[str], together: bool = False) -> np.ndarray:
+        """One row per text, or with `together` their sum. All entries are whole numbers."""
         letters, owners = _letters(texts)
-        profiles = np.zeros((len(texts), self.dimensions))
+        profiles = np.zeros((1 if together else len(texts), self.dimensions))
         for start in range(0, len(letters), _GRAMS_PER_SLICE):
             part = slice(start, start + _GRAMS_PER_SLICE + self.gram_length - 1)
-            profiles += self._bundle(letters[part], owners[part], len(texts))
+            profiles += self._bundle(letters[part], owners[part], len(profiles))
         return profiles
 
     def letter_vectors(self, code_points: np.ndarray) -> np.ndarray:
@@ -58,13 +59,12 @@ class ProfileEncoder:
         draws = scramble(streams[:, None] + steps).astype("<u8").view(np.uint8)
         return np.unpackbits(draws, axis=1, count=self.dimensions).view(np.int8) * 2 - 1
 
-    def _bundle(self, letters: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-        """Count each text's n-grams, and bind the vector of each distinct n-gram only once."""
+    def _bundle(self, letters: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
+        """Count the n-grams per row, and bind the vector of each distinct n-gram only once."""
         hashes = window_hashes(letters.astype(np.uint64), self.gram_length)
         starts = np.flatnonzero(owners[: len(hashes)] == owners[self.gram_length - 1 :])
-        grams, distinct = pd.factorize(hashes[starts])
-        counts = np.bincount(grams * texts + owners[starts], minlength=len(distinct) * texts)
-        counts = counts.reshape(-1, texts).astype(np.float32)
+        grams, distinct = pd.factorize(hashes[starts], size_hint=_VECTORS_PER_PRODUCT)
+        cells, counts = np.unique(grams * rows + owners[starts] % rows, return_counts=True)
         examples = np.empty(len(distinct), np.int64)
         examples[grams] = starts
 
@@ -72,13 +72,14 @@ class ProfileEncoder:
         alphabet, spelled = np.unique(spelled, return_inverse=True)
         vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, place, axis=1) for place in range(self.gram_length)]
-        bundled = np.zeros((texts, self.dimensions), np.float32)
-        for start in range(0, len(distinct), _VECTORS_PER_PRODUCT):
-            part = slice(start, start + _VECTORS_PER_PRODUCT)
-            bound = rotated[0][spelled[part, 0]]
-            for place in range(1, self.gram_length):
-                bound *= rotated[place][spelled[part, place]]
-            bundled += counts[part].T @ bound.astype(np.float32)
+        bundled = np.zeros((rows, self.dimensions), np.float32)
+        for first in range(0, len(distinct), _VECTORS_PER_PRODUCT):
+            places = spelled[first : first + _VECTORS_PER_PRODUCT].T
+            bound = reduce(np.multiply, (turned[at] for turned, at in zip(rotated, places)))
+            part = slice(*np.searchsorted(cells, [first * rows, (first + len(bound)) * rows]))
+            weights = np.zeros((len(bound), rows), np.float32)
+            weights.flat[cells[part] - first * rows] = counts[part]
+            bundled += weights.T @ bound.astype(np.float32)
         return bundled
 
 
@@ -131,7 +132,7 @@ def learn_languages(
                 texts[lang].append(text)
             for lang in texts:
                 for block in blocks(texts[lang], lambda _: 1, _TEXTS_PER_BLOCK):
-                    sums[lang] += encoder.profiles(block).sum(axis=0)
+                    sums[lang] += encoder.profiles(block, together=True)[0]
         for lang, total in sums.items():
             places = np.flatnonzero(total)
             yield [lang] * len(places), places, total[places].astype(np.int64)

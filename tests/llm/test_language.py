@@ -26,7 +26,9 @@ def test_a_profile_is_the_sum_of_bound_letter_vectors(monkeypatch, gram_length):
     encoder = ProfileEncoder(dimensions=200, gram_length=gram_length)
     texts = ["Ab, ba!  ÄÖ 12 ст", "", "a", "...", " ".join(prose(1, 150)), "𝒜𝒷 漢字"]
 
-    assert np.array_equal(encoder.profiles(texts), [plain_profile(encoder, t) for t in texts])
+    expected = np.array([plain_profile(encoder, text) for text in texts])
+    assert np.array_equal(encoder.profiles(texts), expected)
+    assert np.array_equal(encoder.profiles(texts, together=True), [expected.sum(axis=0)])
 
 
 def test_the_whole_text_decides_and_not_its_start(spark):
