@@ -12,6 +12,7 @@ The scan shuffles nothing. Learning the dictionary shuffles only counts of words
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from random import Random
@@ -19,11 +20,12 @@ from statistics import median
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.batches import computed, count_in_texts, decoded, text_bytes
+from tellerlake.llm.batches import computed, decoded, map_batches, text_bytes
 
 # The kinds of secret that a pattern finds, each with the least length of the group `secret`.
 PATTERNS = {
@@ -38,10 +40,10 @@ PATTERNS = {
 NOVEL = "novel"
 
 # What makes the text after it sensitive: a telling word, or the user name in a URL.
-_SENSITIVE = (
-    r"(?ai:auth|bearer|cookie|cred|key|pass|private|pwd|secret|session|signature|token)"
-    r"|://[^\s/:@]*:"
-)
+_TELLING_WORDS = "auth|bearer|cookie|cred|key|pass|private|pwd|secret|session|signature|token"
+_SENSITIVE = rf"(?ai:{_TELLING_WORDS})|://[^\s/:@]*:"
+# Every kind of secret needs one of these. An automaton rules out the other texts in a single pass.
+_ANY_SIGN = rf"(?i:{_TELLING_WORDS})|://|AKIA|[0-9a-f]{{24}}"
 _CANDIDATE = r"[A-Za-z0-9+/_-]+={0,2}"
 # Names of one case without a digit are words, however rare. Keys are all but never like that.
 _PLAIN_NAME = r"[A-Z]?[a-z/_-]*|[A-Z/_-]*"
@@ -159,7 +161,16 @@ class Scanner:
 
 def learn_identifiers(docs: DataFrame, size: int = 4096) -> list[str]:
     """The `size` words that the most documents share, counted over all of them, commonest last."""
-    counts = count_in_texts(docs, lambda text: set(re.findall(_IDENTIFIER, text)))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            counts = Counter()
+            for text in decoded(batch["text"]):
+                counts.update(set(re.findall(_IDENTIFIER, text)))
+            yield list(counts), list(counts.values())
+
+    tallies = map_batches(docs.select(text_bytes().alias("text")), tally, "word string, count long")
+    counts = tallies.groupBy("word").agg(F.sum("count").alias("count"))
     commonest = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()
     return [word for word, _ in reversed(commonest)]
 
@@ -174,7 +185,8 @@ def find_secrets(
     """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
-        return list(map(Scanner(identifiers, rules).scan, decoded(texts)))
+        suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, b"")
+        return list(map(Scanner(identifiers, rules).scan, decoded(suspects)))
 
     spans = "array<struct<kind string, start int, end int>>"
     return docs.withColumn("secrets", computed(docs.sparkSession, scan, spans, text_bytes()))
