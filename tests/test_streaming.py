@@ -185,6 +185,7 @@ def test_streams_go_on_after_a_batch_reload(spark, warehouse, tmp_path):
     put_file(tmp_path / "a" / "1.json", extract({"customer_id": "gone"}), day(1))
     ingest.stream_warehouse(warehouse, landing, until_caught_up=True)
 
+    (tmp_path / "a" / "1.json").unlink()
     put_file(tmp_path / "b" / "2.json", extract({"customer_id": "reloaded"}), day(2))
     build_warehouse(warehouse, other, reload=True)
     put_file(tmp_path / "a" / "3.json", extract({"customer_id": "streamed"}), day(3))
