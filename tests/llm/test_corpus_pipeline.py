@@ -47,5 +47,15 @@ def test_a_stage_returns_the_columns_it_was_given(spark, name, stage):
     assert rows and {row[column] for row in rows for column in CLASHING} == {"mine"}
 
 
+def test_the_last_stage_encodes_every_odd_row(spark):
+    docs = frame(spark, odd_documents(), [*CLASHING, "token_ids", "n_tokens"])
+
+    rows = rows_of(corpus_pipeline.tokenize(spark, docs, "unused"))
+
+    assert len(rows) == docs.count()
+    assert all(row["n_tokens"] == len(row["token_ids"]) for row in rows)
+    assert all(bool(row["n_tokens"]) == bool(row["n_chars"]) for row in rows)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_folder(tmp_path, []))) == []
