@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, TypeVar
 
@@ -17,7 +16,6 @@ T = TypeVar("T")
 
 BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_WORDS_PER_TALLY = 1 << 19
 
 
 def _bound_batches(spark: SparkSession) -> None:
@@ -94,23 +92,6 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
-def count_in_texts(docs: DataFrame, find: Callable[[str], Iterable[str]]) -> DataFrame:
-    """Every distinct `word` that `find` yields for the texts, with its `count` over all of them."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = Counter()
-        for batch in batches:
-            for text in decoded(batch["text"]):
-                counts.update(find(text))
-            if len(counts) >= _WORDS_PER_TALLY:
-                yield list(counts), list(counts.values())
-                counts.clear()
-        yield list(counts), list(counts.values())
-
-    tallies = map_batches(docs.select(text_bytes().alias("text")), tally, "word string, count long")
-    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
-
-
 def blocks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items, in lists that end as soon as their sizes reach `limit`."""
     block, total = [], 0

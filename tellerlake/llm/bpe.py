@@ -14,9 +14,8 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -27,109 +26,189 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm.batches import blocks, computed, count_in_texts, decoded, nested, text_bytes
+from tellerlake.llm.batches import blocks, computed, flat, map_batches, nested, text_bytes
 from tellerlake.sources.scratch import staged
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(range(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # Bounds on the broadcast table. They decide where a word is replayed, never what it becomes.
-SHARED_WORDS = 1 << 18
+SHARED_WORDS = 1 << 19
 SHARED_WORD_BYTES = 32
 
-_CHARACTERS_PER_BLOCK = 1 << 20
-_ID = np.dtype("<i4")
-_NO_TOKEN = -1
+# Words are replayed together up to this size, which keeps the index in the processor's cache.
+_BYTES_PER_REPLAY = 1 << 16
+_NONE = -1
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """Each token's bytes with its rank, which is also its id, and the pattern that finds words."""
+    """Each token's bytes with its rank, which is also its id."""
 
-    ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        self.ranks = dict(ranks)
 
 
-def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+def read_vocabulary(path: str | Path) -> Vocabulary:
     """Read a local `.tiktoken` file, whose lines hold a token in base 64, a space and its rank."""
     lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-    return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
+    return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Encode all words together. Each result holds a word's ids as little-endian 32-bit integers.
+def replay_merges(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """The ids of each word.
 
     A word that is a token is that token. In any other, the adjacent pair that forms the token of
     lowest rank merges first, leftmost first, until no pair forms a token.
     """
-    data = b"".join(words)
-    bounds = list(pairwise(accumulate(map(len, words), initial=0)))
-    # A token is known by its first byte. `ends` gives its end, or _NO_TOKEN once it is absorbed.
-    ends = list(range(1, len(data) + 1))
-    previous = list(range(-1, len(data)))
-    for start, end in bounds:
-        previous[end] = _NO_TOKEN
-        if start < end and data[start:end] in ranks:
-            ends[start:end] = [end] + [_NO_TOKEN] * (end - start - 1)
-
-    # The inverted index: from a pair, by the rank of the token it forms, to its byte ranges.
-    places: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
-    waiting: list[int] = []
-
-    def index_pair(left: int) -> None:
-        right = ends[left]
-        if right != _NO_TOKEN and previous[right] != _NO_TOKEN:
-            rank = ranks.get(data[left : ends[right]])
-            if rank is not None:
-                if not places[rank]:
-                    heappush(waiting, rank)
-                heappush(places[rank], (left, ends[right]))
-
-    for start in range(len(data)):
-        index_pair(start)
-    while waiting:
-        # The lowest rank is looked up each time, since a merge can create a pair below its own.
-        lowest = places[waiting[0]]
-        left, end = heappop(lowest)
-        if not lowest:
-            heappop(waiting)
-        right = ends[left]
-        if left < right < end and ends[right] == end:
-            ends[left], ends[right] = end, _NO_TOKEN
-            if previous[end] != _NO_TOKEN:
+    words = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    parts = [_Replay(block, ranks).run() for block in blocks(words, len, _BYTES_PER_REPLAY)]
+    merged = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+    whole = [[ranks[word]] if word and word in ranks else None for word in words]
+    return pc.coalesce(pa.array(whole, merged.type), merged)
+
+
+class _Replay:
+    """Words end to end, as linked lists of tokens. A token is known by its first byte's position.
+
+    `pairs` holds at each position the rank of the token that it would form with the next one, and
+    `places` is its inverted index. An entry there that `pairs` no longer confirms is skipped.
+    """
+
+    def __init__(self, words: Sequence[bytes], ranks: Mapping[bytes, int]) -> None:
+        self.data, self.ranks = b"".join(words), ranks
+        self.bounds = np.cumsum([0, *map(len, words)])
+        codes = np.frombuffer(self.data + b"\0", np.uint8).astype(np.uint16)
+        previous = np.arange(-1, len(self.data))
+        previous[self.bounds] = _NONE
+
+        self.tokens = np.array([ranks[bytes([byte])] for byte in range(256)])[codes[:-1]].tolist()
+        self.ends, self.previous = list(range(1, len(codes))), previous.tolist()
+        self.places: defaultdict[int, list[int]] = defaultdict(list)
+        pairs, lefts = np.full(len(self.data), _NONE), np.flatnonzero(previous[1:] != _NONE)
+        two_bytes = codes[lefts] << 8 | codes[lefts + 1]
+        order = np.argsort(two_bytes, kind="stable")
+        for same in np.split(lefts[order], np.flatnonzero(np.diff(two_bytes[order])) + 1):
+            if len(same) and (rank := ranks.get(self.data[same[0] : same[0] + 2])) is not None:
+                pairs[same], self.places[rank] = rank, same.tolist()
+        self.pairs = pairs.tolist()
+
+    def run(self) -> pa.ListArray:
+        """Apply every merge in rank order, and return each word's ids."""
+        waiting = sorted(self.places)
+        while waiting:
+            self._merge(heappop(waiting), waiting)
+        tokens = np.array(self.tokens, np.int32)
+        starts = np.flatnonzero(tokens != _NONE)
+        return nested(tokens[starts], np.diff(np.searchsorted(starts, self.bounds)))
+
+    def _merge(self, rank: int, waiting: list[int]) -> None:
+        """Merge the pairs of one rank from left to right, and index the pairs that this creates."""
+        data, rank_of, places = self.data, self.ranks.get, self.places
+        tokens, ends, previous, pairs = self.tokens, self.ends, self.previous, self.pairs
+        lefts = places[rank]
+        lefts.sort(reverse=True)
+        while lefts:
+            left = lefts.pop()
+            if pairs[left] != rank:
+                continue
+            right = ends[left]
+            end = ends[left] = ends[right]
+            tokens[left] = rank
+            tokens[right] = pairs[right] = pairs[left] = _NONE
+            touched = [(previous[left], end)] if previous[left] != _NONE else []
+            if previous[end] != _NONE:
                 previous[end] = left
-                index_pair(left)
-            if previous[left] != _NO_TOKEN:
-                index_pair(previous[left])
+                touched.append((left, ends[end]))
+            for first, last in touched:
+                formed = pairs[first] = rank_of(data[first:last], _NONE)
+                if formed != _NONE:
+                    if not places[formed]:
+                        heappush(waiting, formed)
+                    places[formed].append(first)
+            if lefts and waiting and waiting[0] < rank:
+                # A new pair ranks below this one, and goes first.
+                return heappush(waiting, rank)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words in an array of strings, and each string as indexes into them.
+
+    The pattern has to run only on distinct pieces, and not on those that are plainly one word.
+    """
+    cut = _cut(texts.cast(pa.string()))
+    pieces = cut.flatten().dictionary_encode()
+    distinct, find = pieces.dictionary, regex.compile(SPLIT_PATTERN).findall
+    others = np.flatnonzero(pc.invert(pc.match_substring_regex(distinct, r"^ ?\pL+$")))
+    found = _patched(
+        nested(distinct, np.ones(len(distinct))),
+        others,
+        pa.array(map(find, distinct.take(others).to_pylist()), pa.list_(pa.string())),
+    )
+    words = found.flatten().dictionary_encode()
+    by_piece = nested(words.indices, found.value_lengths())
+    return words.dictionary, _expand(nested(pieces.indices, cut.value_lengths()), by_piece)
+
+
+def _cut(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts into pieces, without a copy, at two kinds of places where a word always starts.
+
+    Those are a space before anything but white space, and in ASCII a non-letter after a letter.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds, is_cut = bounds - bounds[0], np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] |= ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return nested(pieces, np.diff(np.searchsorted(cuts, bounds)))
+
+
+def _patched(lists: pa.ListArray, rows: np.ndarray, replacements: pa.ListArray) -> pa.ListArray:
+    """The lists, with those at the given rows replaced."""
+    chosen = np.arange(len(lists))
+    chosen[rows] = len(lists) + np.arange(len(rows))
+    return pa.concat_arrays([lists.cast(replacements.type), replacements]).take(chosen)
+
+
+def _expand(indexes: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """Replace each index by the elements of the list that it points to."""
+    taken = lists.take(indexes.flatten())
+    return pa.ListArray.from_arrays(taken.offsets.take(indexes.offsets), taken.flatten())
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_bytes().cast("string")).alias("text")
+
 
-    def ids(start: int, end: int) -> Iterator[bytes]:
-        while start < end:
-            yield ranks[data[start : ends[start]]].to_bytes(_ID.itemsize, "little")
-            start = ends[start]
+def _count_words(docs: DataFrame) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            words, texts = split_words(batch["text"])
+            yield words, np.bincount(flat(texts))
 
-    return [b"".join(ids(start, end)) for start, end in bounds]
+    tallies = map_batches(docs.select(_valid_text()), tally, "word string, count long")
+    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _replay_frequent_words(docs: DataFrame, pattern: str, ranks: Broadcast) -> dict[str, bytes]:
-    """The ids of at most `SHARED_WORDS` words: all that are short and above some count."""
-    counts = count_in_texts(docs, regex.compile(pattern).findall)
-    counts = counts.where(f"count > 1 AND octet_length(word) <= {SHARED_WORD_BYTES}")
+def _replay_frequent_words(docs: DataFrame, ranks: Broadcast) -> pa.Table:
+    """The `ids` of at most `SHARED_WORDS` words: all that are short and above some count."""
+    counts = _count_words(docs).where(f"count > 1 AND octet_length(word) <= {SHARED_WORD_BYTES}")
     with staged(counts.withColumn("tier", F.floor(4 * F.log2("count")))) as words:
         tiers = sorted(words.groupBy("tier").count().collect(), reverse=True)
         totals = accumulate(size for _, size in tiers)
         shared = [tier for (tier, _), total in zip(tiers, totals) if total <= SHARED_WORDS]
         ids = computed(
-            docs.sparkSession,
-            lambda batch: replay_merges(batch.to_pylist(), ranks.value),
-            "binary",
-            text_bytes("word"),
+            docs.sparkSession, lambda batch: replay_merges(batch, ranks.value), "array<int>", "word"
         )
-        table = words.where(F.col("tier").isin(shared)).select("word", ids.alias("ids")).toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
+        return words.where(F.col("tier").isin(shared)).select("word", ids.alias("ids")).toArrow()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -138,22 +217,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text has no ids, like an empty one, and invalid UTF-8 is read as U+FFFD. Every row
     stays, repeated ones too, and a column that already has the name is replaced.
     """
-    context, pattern = docs.sparkSession.sparkContext, vocabulary.pattern
-    ranks = context.broadcast(dict(vocabulary.ranks))
-    frequent = context.broadcast(_replay_frequent_words(docs, pattern, ranks))
-
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        split, known, encoded = regex.compile(pattern).findall, frequent.value, []
-        for block in blocks(decoded(texts), len, _CHARACTERS_PER_BLOCK):
-            split_texts = [split(text) for text in block]
-            ids = {word: known.get(word) for word in set().union(*split_texts)}
-            rare = [word for word, found in ids.items() if found is None]
-            ids.update(zip(rare, replay_merges([word.encode() for word in rare], ranks.value)))
-            encoded += [b"".join(map(ids.get, words)) for words in split_texts]
-        lengths = [len(ids) // _ID.itemsize for ids in encoded]
-        return nested(np.frombuffer(b"".join(encoded), _ID), lengths)
-
-    token_ids = computed(docs.sparkSession, encode_batch, "array<int>", text_bytes())
+    context = docs.sparkSession.sparkContext
+    ranks = context.broadcast(vocabulary.ranks)
+    table = _replay_frequent_words(docs, ranks)
+    frequent = context.broadcast([column.combine_chunks() for column in table.columns])
+
+    def encode_batch(batch: pa.Array) -> pa.Array:
+        known_words, known_ids = frequent.value
+        words, texts = split_words(batch)
+        ids = known_ids.take(pc.index_in(words, known_words))
+        rare = np.flatnonzero(ids.is_null())
+        return _expand(texts, _patched(ids, rare, replay_merges(words.take(rare), ranks.value)))
+
+    token_ids = computed(docs.sparkSession, encode_batch, "array<int>", _valid_text())
     return docs.withColumn("token_ids", token_ids)
 
 
@@ -177,6 +253,6 @@ def pack(spark: SparkSession, token_ids: Column) -> Column:
 
     def pack_batch(lists: pa.Array) -> list[bytes | None]:
         arrays = lists.to_numpy(zero_copy_only=False)
-        return [None if ids is None else ids.astype(_ID).tobytes() for ids in arrays]
+        return [None if ids is None else ids.astype("<u4").tobytes() for ids in arrays]
 
     return computed(spark, pack_batch, "binary", token_ids.cast("array<int>"))

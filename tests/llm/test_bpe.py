@@ -3,7 +3,9 @@ import struct
 from hashlib import sha256
 from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -33,9 +35,21 @@ def test_replay_is_exact_even_if_ranks_are_in_no_trained_order(seed):
     ranks = {token: rank for rank, token in enumerate(tokens)}
     words = ["".join(rng.choices("ab", k=rng.randrange(16))) for _ in range(300)]
 
-    replayed = bpe.replay_merges([word.encode() for word in words], ranks)
+    replayed = bpe.replay_merges(pa.array(words), ranks)
 
-    assert replayed == [packed(ids) for ids in map(library_encoder(ranks), words)]
+    assert replayed.to_pylist() == list(map(library_encoder(ranks), words))
+
+
+def test_cutting_into_pieces_first_changes_no_word():
+    rng = random.Random(0)
+    spaces = [chr(code) for code in range(0x3100) if regex.match(r"\s", chr(code))]
+    parts = [*spaces, *" " * 20, *"a1.'s\x1c¡ẞ—あя"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+
+    words, indexes = bpe.split_words(pa.array(["skipped", *texts])[1:])
+
+    found = [[words[index].as_py() for index in text] for text in indexes.to_pylist()]
+    assert found == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
 
 
 @pytest.mark.parametrize("shared_words", [0, 20, bpe.SHARED_WORDS])
