@@ -13,14 +13,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.sources.scratch import write_counted
+
 BYTES_PER_BUCKET = 128 * 1024 * 1024
 
 
 def bucket_count(rows: DataFrame) -> int:
-    """Buckets for rows of this estimated size: at most one per shuffle partition."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(estimate // BYTES_PER_BUCKET + 1, partitions)
+    """Buckets for rows as large as their inputs: at most one per shuffle partition."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return min(size // BYTES_PER_BUCKET + 1, _shuffle_partitions(rows.sparkSession))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -33,11 +39,17 @@ class BucketedFolder:
     key: str
     count: int
 
-    def write(self, rows: DataFrame) -> None:
-        """Fill the new folder. Files are sorted, so that a range of keys skips most of each."""
-        writer = rows.repartition(self.count, self.key).write.format("parquet")
+    def write(self, rows: DataFrame) -> int:
+        """Fill the new folder and count the rows. Files are sorted, so a key range skips most."""
+        # Without a number, Spark reuses a partitioning by the key that the rows already have.
+        count = () if self.count == _shuffle_partitions(rows.sparkSession) else (self.count,)
         with self._passing_name() as name:
-            writer.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, path=self.path)
+
+            def save(counted: DataFrame) -> None:
+                writer = counted.write.bucketBy(self.count, self.key).sortBy(self.key)
+                writer.saveAsTable(name, "parquet", path=self.path)
+
+            return write_counted(rows.repartition(*count, self.key), save)
 
     def read(self) -> DataFrame:
         """The rows, which Spark knows to be partitioned by the key."""

@@ -255,15 +255,16 @@ class Table:
         rows = self._laid_out(rows)
         is_base = self.spec.replace_by and (replace or not self.exists())
         buckets = bucket_count(rows) if is_base else 1
-        with self.folder.temporary() as path:
 
-            def save(counted: DataFrame) -> None:
-                if buckets == 1:
-                    return parquet_writer(counted, self.spec.large_values).save(path)
-                self._in_buckets(path, buckets).write(counted)
-                Folder(self.spark, path).create(f"buckets={buckets}")
+        def save(counted: DataFrame) -> None:
+            parquet_writer(counted, self.spec.large_values).save(path)
 
-            count = write_counted(rows, save)
+        with self.folder.temporary() as path:
+            if buckets > 1:
+                count = self._in_buckets(path, buckets).write(rows)
+                Folder(self.spark, path).create(f"buckets={buckets}")
+            else:
+                count = write_counted(rows, save)
             self.adopt(path, count, batch, replace)
         return count
 
