@@ -22,7 +22,7 @@ from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
 from tellerlake.session import overridden, run_concurrently
 from tellerlake.sources.json_files import BAD_ARCHIVE, STRICT_JSON, JsonFormat, read_documents
 from tellerlake.sources.landing import Landing
-from tellerlake.sources.scratch import parquet_writer, staged, workspace, write_counted
+from tellerlake.sources.scratch import parquet_writer, staged, write_counted
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
@@ -130,19 +130,18 @@ def _store(warehouse: Warehouse, documents: DataFrame, names: DataFrame, load_ti
         # Both folders stay open in a task, which spares it a sort of the payloads.
         with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
             added = write_counted(rows, save, where="is_new")
-        written = warehouse.spark.read.schema(rows.schema).parquet(path)
-        written = written.withColumnsRenamed(_FILE_COLUMNS)
-        rejected = written.where("NOT is_new AND reject_reason IS NOT NULL")
-        quarantine = partial(append_new, warehouse.table(QUARANTINE), rejected, FILE_KEY)
-        with workspace(warehouse.spark) as work:
-            summary = partial(work.keep, _log_entries(written, load_time))
-            entries, _ = run_concurrently(warehouse.spark, [summary, quarantine])
-            if added:
-                bronze.adopt(f"{path}/is_new=true", added)
-            elif not bronze.exists():
-                bronze.truncate()
-            log = warehouse.table(LOAD_LOG)
-            log.append(_with_ids(log, unknown_rows(log, entries, [*FILE_KEY, "status"]), "load_id"))
+        others = warehouse.spark.read.schema(rows.schema).parquet(path).where("NOT is_new")
+        rejected = others.withColumnsRenamed(_FILE_COLUMNS).where("reject_reason IS NOT NULL")
+        writes = [partial(append_new, warehouse.table(QUARANTINE), rejected, FILE_KEY)]
+        if added:
+            writes.append(partial(bronze.adopt, f"{path}/is_new=true", added))
+        elif not bronze.exists():
+            writes.append(bronze.truncate)
+        run_concurrently(warehouse.spark, writes)
+
+        adopted = bronze.read_batches(bronze.batches()[-1:] if added else [])
+        everything = union_all([others, adopted]).withColumnsRenamed(_FILE_COLUMNS)
+        _log_files(warehouse.table(LOAD_LOG), everything, load_time)
     return added
 
 
@@ -174,11 +173,11 @@ def _as_bronze_rows(
     return require_filled(_with_ids(bronze, rows, "id"), BRONZE.required, where="is_new")
 
 
-def _log_entries(documents: DataFrame, load_time: str) -> DataFrame:
+def _log_files(log: Table, documents: DataFrame, load_time: str) -> None:
     first_error = (
         "min(struct(line_no, doc_pos, reject_reason)) FILTER (WHERE reject_reason IS NOT NULL)"
     )
-    return summarize(
+    entries = summarize(
         documents,
         FILE_KEY,
         status=f"""CASE WHEN count(reject_reason) = 0 THEN '{LOADED}'
@@ -191,6 +190,7 @@ def _log_entries(documents: DataFrame, load_time: str) -> DataFrame:
         first_error_message=f"({first_error}).reject_reason",
         last_load_time=load_time,
     )
+    log.append(_with_ids(log, unknown_rows(log, entries, [*FILE_KEY, "status"]), "load_id"))
 
 
 def _with_ids(table: Table, rows: DataFrame, column: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tellerlake.reports.views import publish_views
 from tellerlake.schema.fields import ENTITIES, Entity
 from tellerlake.schema.star import DIM_DATE, GOLD_TABLES
 from tellerlake.schema.tables import BRONZE, LOAD_LOG, QUARANTINE, REFRESH_LOG, silver_spec
+from tellerlake.session import run_concurrently
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
 from tellerlake.sources.landing import Landing
 from tellerlake.sources.warehouse import Warehouse
@@ -52,7 +53,13 @@ def build_warehouse(
 
 def open_warehouse(warehouse: Warehouse, policy: CustomerPolicy = CustomerPolicy()) -> None:
     """Give this session's SQL users the tables, views and functions of a built warehouse."""
-    logs = [QUARANTINE, LOAD_LOG, REFRESH_LOG]
-    warehouse.publish([BRONZE, *logs, *map(silver_spec, ENTITIES), DIM_DATE])
-    publish_views(warehouse)
-    publish_functions(warehouse, policy)
+    tables = [BRONZE, QUARANTINE, LOAD_LOG, REFRESH_LOG, *map(silver_spec, ENTITIES), DIM_DATE]
+    warehouse.create_database()
+    run_concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.publish(tables),
+            lambda: publish_views(warehouse),
+            lambda: publish_functions(warehouse, policy),
+        ],
+    )

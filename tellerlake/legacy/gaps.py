@@ -25,7 +25,7 @@ def fact_gaps(documents: DataFrame) -> DataFrame:
     `lost_entities` counts the ids that the legacy fact lacks, because their document shared its
     file time with another. `overstatement` is the legacy total over the true one.
     """
-    with staged(legacy_records(spread_out(documents, "id"), _MEASURES)) as records:
+    with staged(legacy_records(spread_out(documents), _MEASURES)) as records:
         true_records, old_records = (
             keep_matching(records, choose(documents).selectExpr("id AS document_id"))
             for choose in (without_reloads, one_per_file_time)

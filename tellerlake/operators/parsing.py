@@ -69,11 +69,15 @@ def _keys_are_unique(text: str) -> str:
                 AND (forall(_keys, key -> key IN ({known})) OR {unknown_are_valid}))"""
 
 
-def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores, by `keys`, if their files would leave most of the cores idle.
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the files of a scan have too few splits for half of the cores.
 
-    JSON compresses so well that a few file splits can hold minutes of parsing. A table with enough
-    splits, as any large one has, is left where it is.
+    JSON compresses so well that a few splits can hold minutes of parsing. Large tables have enough.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_out(documents: DataFrame) -> DataFrame:
+    """Deal bronze documents out to all cores if their files would leave most of them idle."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores, "id") if leaves_cores_idle(documents) else documents

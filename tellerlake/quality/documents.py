@@ -21,7 +21,7 @@ _CONVERTED_COLUMNS = frozenset(name for name, type_ in COLUMN_TYPES.items() if t
 
 def header_check(documents: DataFrame) -> DataFrame:
     """Whether each document states its date, its version and the true number of its customers."""
-    headers = with_envelope(spread_out(documents, "id"), "json_data").selectExpr(
+    headers = with_envelope(spread_out(documents), "json_data").selectExpr(
         "id",
         f"{convert('string(envelope.extract_date)', DATE)} AS extract_date",
         "string(envelope.schema_version) AS schema_version",
@@ -35,7 +35,7 @@ def header_check(documents: DataFrame) -> DataFrame:
 
 def cast_failures(documents: DataFrame) -> DataFrame:
     """Per silver column that is not text: its elements, and how many lack a value or a good one."""
-    records = customer_records(spread_out(documents, "id"), _CONVERTED_COLUMNS)
+    records = customer_records(spread_out(documents), _CONVERTED_COLUMNS)
     with staged(records.select(CUSTOMER.name)) as parsed:
         return stash(union_all(_cast_failures_of(parsed, entity) for entity in ENTITIES))
 
@@ -81,7 +81,7 @@ def schema_drift(documents: DataFrame) -> DataFrame:
     unknown = ", ".join(_unknown_paths(path, keys) for path, keys in known.items())
     paths = f"array_distinct(flatten(array_compact(array({unknown}))))"
     found = (
-        with_envelope(spread_out(documents, "id"), "json_data")
+        with_envelope(spread_out(documents), "json_data")
         .selectExpr("id", FILE_TIME, "explode_outer(envelope.customers) AS customer")
         .selectExpr("id", FILE_TIME, f"try_cast(customer AS {customer}) AS customer")
         .selectExpr("id", FILE_TIME, f"explode({paths}) AS path")

@@ -21,8 +21,7 @@ def publish_functions(warehouse: Warehouse, policy: CustomerPolicy) -> None:
     - `three_sub_index_criteria(income_tier, credit_tier, kyc_status)`: whether these are allowed.
     - `get_int(variant)`: a JSON value as an integer, converted as silver does; null if it is none.
     """
-    if not warehouse.database:
-        raise ValueError("functions can only be published for a warehouse that names a database")
+    warehouse.create_database()
     definitions = {
         "prominent_index": (
             "credit_score bigint, risk_rating string",

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tellerlake.operators.aggregates import summarize
 from tellerlake.operators.joins import fits_broadcast, keep_matching
+from tellerlake.operators.parsing import leaves_cores_idle
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.schema.tables import FILE_KEY
@@ -86,14 +87,20 @@ class LandingTable(Landing):
         return self._notices().where(self.wanted.matches())
 
     def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Repeats are found by name and time. While they are few, only they are shuffled."""
+        """Repeats are found by name and time. While they are few, only they are shuffled.
+
+        A table of so few splits that most cores would be idle is worth shuffling anyway.
+        """
+        spread = leaves_cores_idle(arrivals)
         if only is not None:
             arrivals = keep_matching(arrivals, only)
+        if spread:
+            arrivals = arrivals.repartition(self.spark.sparkContext.defaultParallelism, *FILE_KEY)
         if self.spec.key:
             return arrivals
         counts = summarize(arrivals, FILE_KEY, notices="count(*)")
         repeated = counts.where("notices > 1").select(*FILE_KEY)
-        if not fits_broadcast(repeated):
+        if spread or not fits_broadcast(repeated):
             return latest_per_key(arrivals, FILE_KEY, FILE_KEY)
         single, several = (
             arrivals.join(F.broadcast(repeated), list(FILE_KEY), how)

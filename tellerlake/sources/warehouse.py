@@ -59,11 +59,15 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish(self, specs: Iterable[TableSpec]) -> None:
-        """Make those of the tables that have been written available to SQL users by name."""
+    def create_database(self) -> None:
+        """Make the catalog database that is published to, unless it exists."""
         if not self.database:
             raise ValueError("only a warehouse that names a database can be published")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
+    def publish(self, specs: Iterable[TableSpec]) -> None:
+        """Make those of the tables that have been written available to SQL users by name."""
+        self.create_database()
         tables = map(self.table, specs)
         run_concurrently(self.spark, [table.register for table in tables if table.exists()])
 

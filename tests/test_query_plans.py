@@ -93,7 +93,8 @@ def test_no_filter_makes_spark_parse_twice(spark, odd_dir, job):
 
 
 def test_only_repeated_notices_are_shuffled(spark, odd_dir):
-    files = landing_of(spark, odd_dir).files()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        files = landing_of(spark, odd_dir).files()
 
     assert not is_shuffled_whole(files, "landing_files")
     assert files.count() == files.select("file_name", "modified_at").distinct().count()
