@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.models.anomalies import rank_anomalies
 from tellerlake.plans.inputs import customers_of, star_of
-from tellerlake.reports import compliance, history, identity
+from tellerlake.reports import compliance, history, identity, laundering
 from tellerlake.schema.fields import CUSTOMER
-from tellerlake.sources.inputs import Inputs
+from tellerlake.sources.inputs import MONITORED_TRANSACTIONS, Inputs
 from tellerlake.sources.warehouse import Warehouse
 
 
@@ -70,3 +70,11 @@ def aml_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells an analyst whom to look at first, and by `main_signal` what to look for.
     """
     return rank_anomalies(star_of(spark, data_dir))
+
+
+def laundering_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who split deposits, pass money straight on, or send bursts of it abroad.
+
+    Each alert names its pattern, days and amount, which is what an investigator starts from.
+    """
+    return laundering.laundering_alerts(Inputs(spark, data_dir).read(MONITORED_TRANSACTIONS))

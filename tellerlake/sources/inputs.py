@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tellerlake.schema.declaration import TableSpec, columns_of
-from tellerlake.schema.fields import TEXT, TIMESTAMP, Entity
+from tellerlake.schema.fields import FLAG, INTEGER, NUMBER, TEXT, TIMESTAMP, Entity
 from tellerlake.schema.tables import BRONZE, LOAD_ATTEMPT_COLUMNS, snapshot_spec
 
 LANDING_FILES = TableSpec(
@@ -21,22 +20,31 @@ UPLOAD_FILES = TableSpec(
 )
 RAW_DOCUMENTS = TableSpec("raw_documents", BRONZE.columns)
 LOAD_ATTEMPTS = TableSpec("load_log", columns_of(LOAD_ATTEMPT_COLUMNS))
+MONITORED_TRANSACTIONS = TableSpec(
+    "monitored_transactions",
+    columns_of(
+        {
+            "record_id": INTEGER,
+            "customer_id": TEXT,
+            "transaction_type": TEXT,
+            "transaction_timestamp": TIMESTAMP,
+            "transaction_amount": NUMBER,
+            "transaction_status": TEXT,
+            "is_international": FLAG,
+        }
+    ),
+)
 
 # A backlog is worked off in micro-batches of about this much input, each committed by itself.
 MAX_BYTES_PER_BATCH = 512 * 1024**3
 
 
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A file stream reader that takes late files too; by default Spark skips week-old ones."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet folder as it grows, or a single Parquet file."""
+    """Stream a Parquet folder as it grows, or a single file. No file is too late to count."""
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark accepts a single file as a stream source only if it is given as a pattern.
-    return file_stream(spark, schema).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,13 @@ from random import Random
 
 from tellerlake.schema.fields import CUSTOMER, ENTITIES
 from tellerlake.schema.tables import REFRESH_LOG, snapshot_spec
-from tellerlake.sources.inputs import LANDING_FILES, LOAD_ATTEMPTS, RAW_DOCUMENTS, UPLOAD_FILES
+from tellerlake.sources.inputs import (
+    LANDING_FILES,
+    LOAD_ATTEMPTS,
+    MONITORED_TRANSACTIONS,
+    RAW_DOCUMENTS,
+    UPLOAD_FILES,
+)
 from tests.support import add_part, day
 
 SPECS = [
@@ -19,6 +25,7 @@ SPECS = [
     RAW_DOCUMENTS,
     LOAD_ATTEMPTS,
     REFRESH_LOG,
+    MONITORED_TRANSACTIONS,
     *map(snapshot_spec, ENTITIES),
 ]
 
@@ -104,6 +111,13 @@ def tables(seed):
             | {"refresh_id": n, "table_name": random.choice("aaaaaaabbbc")}
             for n in range(40)
         ],
+        "monitored_transactions": [
+            _row(random, MONITORED_TRANSACTIONS)
+            | {"record_id": n, "transaction_type": random.choice(["Deposit", "WIRE", None])}
+            | {"transaction_amount": random.choice([9e3, 9e3, 1e4, -9e3, None])}
+            | {"transaction_status": random.choice(["Completed"] * 5 + [None])}
+            for n in range(400)
+        ],
     }
 
 
