@@ -34,9 +34,9 @@ from tellerlake.operators.joins import broadcast_if_small
 from tellerlake.sources.scratch import Workspace, stash, workspace
 
 # A tile compares two blocks of about this many n-grams. A short text counts as a minimum, which
-# holds a block to about a thousand texts.
+# holds a block to about five hundred texts.
 GRAMS_PER_BLOCK = 1 << 19
-_MIN_GRAMS = 512
+_MIN_GRAMS = 1024
 
 _GRAMS_PER_SLICE = 2048
 
@@ -209,8 +209,10 @@ def _verify(
             "greatest(block, other) AS high",
         )
     )
-    verify = partial(_verify_tile, similarity)
-    return map_groups(tiles, ["home", "low", "high"], verify, "node long, root long, links long")
+    # Ranges hold equally many rows each, whereas a hash would send several full tiles to one task.
+    tile, verify = ["home", "low", "high"], partial(_verify_tile, similarity)
+    balanced = tiles.repartitionByRange(*tile)
+    return map_groups(balanced, tile, verify, "node long, root long, links long")
 
 
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> tuple:
