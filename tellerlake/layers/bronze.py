@@ -19,7 +19,7 @@ from tellerlake.operators.constraints import require_filled, with_surrogate_id
 from tellerlake.operators.joins import broadcast_if_small, drop_known, keep_matching
 from tellerlake.operators.merge import append_new, unknown_rows
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, QUARANTINE
-from tellerlake.session import overridden, run_concurrently
+from tellerlake.session import run_concurrently
 from tellerlake.sources.json_files import BAD_ARCHIVE, STRICT_JSON, JsonFormat, read_documents
 from tellerlake.sources.landing import Landing
 from tellerlake.sources.scratch import parquet_writer, staged, write_counted
@@ -92,7 +92,7 @@ def load_files(
     """
 
     def chosen(only: DataFrame | None) -> DataFrame:
-        return files if only is None else keep_matching(files, only)
+        return files if only is None else keep_matching(files, only.select(*FILE_KEY))
 
     return _load_waiting(warehouse, files, chosen, json_format, now, retry_failed)
 
@@ -111,11 +111,11 @@ def _load_waiting(
     if not log.exists():
         return _store(warehouse, read_documents(open_files(None), json_format), names, load_time)
     done = log.read().where(f"status != '{LOAD_FAILED}'") if retry_failed else log.read()
-    with staged(drop_known(names, done.select(*FILE_KEY)).distinct()) as waiting:
+    with staged(drop_known(arrivals.drop("content"), done.select(*FILE_KEY)).distinct()) as waiting:
         if waiting.isEmpty():
             return 0
         documents = read_documents(open_files(waiting), json_format)
-        return _store(warehouse, documents, waiting, load_time)
+        return _store(warehouse, documents, waiting.select(*FILE_KEY), load_time)
 
 
 def _store(warehouse: Warehouse, documents: DataFrame, names: DataFrame, load_time: str) -> int:
@@ -127,9 +127,7 @@ def _store(warehouse: Warehouse, documents: DataFrame, names: DataFrame, load_ti
         def save(counted: DataFrame) -> None:
             parquet_writer(counted, large_values=True).partitionBy("is_new").save(path)
 
-        # Both folders stay open in a task, which spares it a sort of the payloads.
-        with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-            added = write_counted(rows, save, where="is_new")
+        added = write_counted(rows, save, where="is_new")
         others = warehouse.spark.read.schema(rows.schema).parquet(path).where("NOT is_new")
         rejected = others.withColumnsRenamed(_FILE_COLUMNS).where("reject_reason IS NOT NULL")
         writes = [partial(append_new, warehouse.table(QUARANTINE), rejected, FILE_KEY)]

@@ -34,7 +34,10 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the session for the length of the block."""
+    """Apply SQL settings to the session for the length of the block.
+
+    Other threads see them come and go, so they must be settings that no plan depends on.
+    """
     before = {name: spark.conf.get(name) for name in settings}
     changed = {name: value for name, value in settings.items() if value != before[name]}
     try:

@@ -25,6 +25,8 @@ from tellerlake.sources.folder_source import CONTENT_COLUMNS, FolderListing, rea
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.inputs import LANDING_FILES, stream_parquet
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class FileFilter:
@@ -60,7 +62,7 @@ class Landing(ABC):
     def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """One row, with its `content`, per file of a batch of arrivals.
 
-        `only` narrows these down to some of their names and times, which it lists once each.
+        `only` narrows these down to some of them, which it lists once each and without content.
         """
 
     @abstractmethod
@@ -93,7 +95,7 @@ class LandingTable(Landing):
         """
         spread = leaves_cores_idle(arrivals)
         if only is not None:
-            arrivals = keep_matching(arrivals, only)
+            arrivals = keep_matching(arrivals, only.select(*FILE_KEY))
         if spread:
             arrivals = arrivals.repartition(self.spark.sparkContext.defaultParallelism, *FILE_KEY)
         if self.spec.key:
@@ -128,9 +130,11 @@ class LandingFolder(Landing):
         return self._listed_by(reader).where(self.wanted.matches())
 
     def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Only the names are shuffled, so that all cores share the reading."""
-        names = (arrivals if only is None else only).select(*FILE_KEY)
-        names = names.repartition(self.spark.sparkContext.defaultParallelism)
+        """Only the names are shuffled, to as many tasks as the files' sizes call for."""
+        listed = arrivals if only is None else only
+        size = listed.selectExpr("nvl(sum(size_bytes), 0)").first()[0]
+        tasks = max(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        names = listed.select(*FILE_KEY).repartition(tasks)
         return names.mapInArrow(partial(read_listed, self._root()), CONTENT_COLUMNS)
 
     def listing(self) -> DataFrame:
