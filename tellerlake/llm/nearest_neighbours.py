@@ -137,7 +137,10 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
+    """Floats stay floats until a task scores them, which halves what is shuffled."""
+    rows = rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = "forall(vector, x -> abs(x) < double('inf'))"
     rows = rows.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
