@@ -163,9 +163,10 @@ def _cut(texts: pa.StringArray) -> pa.ListArray:
     bounds, is_cut = bounds - bounds[0], np.zeros(len(data) + 1, bool)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] |= ~_MAY_BEGIN_SPACE[data[spaces + 1]]
     is_cut[bounds] = True
+    # A space that ends its text is followed by nothing, whatever the next text begins with.
+    spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
+    is_cut[spaces] |= ~_MAY_BEGIN_SPACE[data[spaces + 1]]
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return nested(pieces, np.diff(np.searchsorted(cuts, bounds)))
