@@ -60,7 +60,10 @@ def computed(
     arrow_type = to_arrow_type(DataType.fromDDL(type_))
 
     def run(*arrays: pa.Array) -> pa.Array:
-        return pa.array(function(*arrays), arrow_type)
+        result = pa.array(function(*arrays), arrow_type)
+        # Workers outlive their tasks, and would hold on to the most that any batch has needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Else Spark would evaluate the function a second time below any filter on its result.
     return F.arrow_udf(run, type_).asNondeterministic()(*inputs)

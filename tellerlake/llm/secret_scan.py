@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from random import Random
 from statistics import median
 from typing import NamedTuple
@@ -22,10 +23,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.batches import computed, decoded, map_batches, text_bytes
+from tellerlake.llm.batches import computed, decoded, map_batches, text_bytes, with_fields
 
 # The kinds of secret that a pattern finds, each with the least length of the group `secret`.
 PATTERNS = {
@@ -38,6 +39,7 @@ PATTERNS = {
     "hex": (r"(?P<secret>[0-9a-f]{24,})", 24),
 }
 NOVEL = "novel"
+_SPANS = "array<struct<kind string, start int, end int>>"
 
 # What makes the text after it sensitive: a telling word, or the user name in a URL.
 _TELLING_WORDS = "auth|bearer|cookie|cred|key|pass|private|pwd|secret|session|signature|token"
@@ -183,32 +185,36 @@ def find_secrets(
     The span of an assignment is its value. Spans of different kinds may overlap. A null or empty
     text has none. Every row stays, repeated ones too, and a column of the same name is replaced.
     """
+    scan = partial(_scan_batch, identifiers, rules)
+    return docs.withColumn("secrets", computed(docs.sparkSession, scan, _SPANS, text_bytes()))
 
-    def scan(texts: pa.Array) -> list[list[Span]]:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, b"")
-        return list(map(Scanner(identifiers, rules).scan, decoded(suspects)))
 
-    spans = "array<struct<kind string, start int, end int>>"
-    return docs.withColumn("secrets", computed(docs.sparkSession, scan, spans, text_bytes()))
-
-
-def redacted(docs: DataFrame, placeholder: str = "<SECRET>") -> Column:
-    """The `text` with each stretch that its `secrets` cover replaced, and all else as it was."""
+def redact_secrets(
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    rules: NoveltyRules = NoveltyRules(),
+    placeholder: str = "<SECRET>",
+) -> DataFrame:
+    """Like `find_secrets`, and add `redacted`: the text with each stretch of secrets replaced."""
 
-    def redact(text: str, spans: list[dict]) -> str:
-        parts, done = [], 0
+    def without(text: pa.BinaryScalar, spans: list[Span]) -> str:
+        text, parts, done = text.as_py().decode(errors="replace"), [], 0
         for span in spans:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], placeholder]
-            done = max(done, span["end"])
+            if span.start >= done:
+                parts += [text[done : span.start], placeholder]
+            done = max(done, span.end)
         return "".join([*parts, text[done:]])
 
-    has_secrets = F.size("secrets") > 0
-    changed = computed(
-        docs.sparkSession,
-        lambda texts, spans: list(map(redact, decoded(texts), spans.to_pylist())),
-        "string",
-        F.when(has_secrets, text_bytes()).otherwise(F.lit(b"")),
-        F.col("secrets"),
-    )
-    return F.when(has_secrets, changed).otherwise(F.col("text"))
+    def redact(texts: pa.Array) -> list[tuple]:
+        """Clean texts are not sent back."""
+        found = zip(texts, _scan_batch(identifiers, rules, texts), strict=True)
+        return [(spans, without(text, spans) if spans else None) for text, spans in found]
+
+    columns = f"secrets {_SPANS}, redacted string"
+    scanned = with_fields(docs, computed(docs.sparkSession, redact, columns, text_bytes()))
+    return scanned.withColumn("redacted", F.coalesce("redacted", "text"))
+
+
+def _scan_batch(identifiers: Sequence[str], rules: NoveltyRules, texts: pa.Array) -> list[list]:
+    suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, b"")
+    return list(map(Scanner(identifiers, rules).scan, decoded(suspects)))
