@@ -15,7 +15,7 @@ from tellerlake.llm.jaccard_join import drop_near_duplicates
 from tellerlake.llm.jobs import production_vocabulary, read_table
 from tellerlake.llm.language import identify_languages, learn_languages
 from tellerlake.llm.mixing import mix_sources, tempered_weights
-from tellerlake.llm.secret_scan import find_secrets, learn_identifiers, redacted
+from tellerlake.llm.secret_scan import learn_identifiers, redact_secrets
 from tellerlake.sources.scratch import stash, workspace
 
 # Four times the cosine that two unrelated profiles of 2048 dimensions typically have.
@@ -43,19 +43,19 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder and correct `n_chars`. Other documents are untouched."""
-    scanned = find_secrets(_beside_whole_row(docs, "text"), learn_identifiers(docs))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
-    cleaned = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    scanned = scanned.withColumn("text", redacted(scanned))
+    scanned = redact_secrets(_beside_whole_row(docs, "text"), learn_identifiers(docs))
+    n_chars = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("doc.n_chars"))
+    cleaned = F.col("doc").withField("text", F.col("redacted")).withField("n_chars", n_chars)
     return scanned.select(cleaned.alias("doc")).select("doc.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighted by the square root of their size, and sort by that order.
 
-    What a source has beyond its weight goes; no document is repeated.
+    What a source has beyond its weight goes; no document is repeated. Each file that is written
+    from the result holds one unbroken run of the mix.
     """
     mixed = mix_sources(_beside_whole_row(docs, "doc_id", "source"), tempered_weights(docs))
     return mixed.where("position IS NOT NULL").orderBy("position").select("doc.*")
@@ -70,7 +70,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language_id", keep_known_languages),
     ("jaccard_join", keep_one_of_each_class),
-    ("secret_scan", redact_secrets),
+    ("secret_scan", hide_secrets),
     ("source_mixing", mix_to_target_weights),
     ("bpe_encoding", tokenize),
 ]
