@@ -3,11 +3,14 @@
 1. Each text gets a MinHash signature, cut into bands. Texts with equal n-gram sets become one node.
 2. Nodes are shuffled on their band hashes. Two nodes in one bucket are a candidate pair.
 3. Buckets with the same smallest node form a neighbourhood, so that a text travels about once and
-   not once per band. A large neighbourhood is cut into tiles of bounded size.
-4. A task verifies a tile's candidates on their full n-gram sets. A pair counts only in the first
-   band that it shares, and so exactly once. Pairs never become rows: a tile reports each node's
-   number of links and a node that it is connected to.
-5. The connected components of those reports are the classes.
+   not once per band.
+4. In a neighbourhood too large for one task, each full n-gram set is compared with one centre.
+   Jaccard distance is a metric, so the nodes within half the allowed distance of it, the core, are
+   all linked to each other. Their links are counted without a look at any pair.
+5. All other candidates are verified on their full n-gram sets, in tiles of bounded size. A pair
+   counts only in the first band that it shares, and so exactly once. Pairs never become rows: a
+   tile reports each node's number of links and a node that it is connected to.
+6. The connected components of those reports are the classes.
 
 See Leskovec, Rajaraman and Ullman, "Mining of massive datasets", chapter 3.
 """
@@ -37,6 +40,7 @@ from tellerlake.sources.scratch import Workspace, stash, workspace
 # holds a block to about five hundred texts.
 GRAMS_PER_BLOCK = 1 << 19
 _MIN_GRAMS = 1024
+_WEIGHT = f"sum(greatest(grams, {_MIN_GRAMS}))"
 
 _GRAMS_PER_SLICE = 2048
 
@@ -119,9 +123,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             bands="first(bands)",
         )
         nodes = work.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
-        seats = _seats_in_tiles(_neighbourhoods(nodes, work), work)
+        neighbours = _neighbourhoods(nodes, work)
+        cores = _cores(neighbours, nodes, texts, similarity, work)
+        seats = _seats_in_tiles(neighbours, cores, work)
         reports = work.keep(_verify(seats, nodes, texts, similarity, work))
-        classes = _classes(nodes, reports, work)
+        classes = _classes(nodes, reports.unionByName(cores), work)
 
         rows = join_groups(worded.select("row", "fingerprint"), classes, "fingerprint", ["row"])
         alone = signed.where("grams = 0").selectExpr("row", "row", "1L", "0L")
@@ -175,33 +181,126 @@ def _neighbourhoods(nodes: DataFrame, work: Workspace) -> DataFrame:
     return work.keep(summarize(shared, ["home", "node", "grams"], home_bands="collect_list(band)"))
 
 
-def _seats_in_tiles(neighbours: DataFrame, work: Workspace) -> DataFrame:
-    """Deal each neighbourhood into as many `blocks` as it needs, and name each node's `block`."""
-    blocks = f"ceil(sum(greatest(grams, {_MIN_GRAMS})) / {GRAMS_PER_BLOCK})"
-    homes = summarize(neighbours, ["home"], members="count(*)", blocks=f"least({blocks}, count(*))")
-    large = work.keep(homes.where("blocks > 1"))
-    return join_groups(neighbours, large, "home", ["node"], "left").selectExpr(
+def _blocks(weight: str, members: str) -> str:
+    """SQL for the number of blocks that some nodes fill."""
+    return f"least(ceil(({weight}) / {GRAMS_PER_BLOCK}), {members})"
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the `row` of each stored node by that row's `text`."""
+    fetched = texts.join(broadcast_if_small(nodes.select("row")), "row", "left_semi")
+    return nodes.join(fetched.dropDuplicates(["row"]), "row").drop("row")
+
+
+def _cores(
+    neighbours: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    work: Workspace,
+) -> DataFrame:
+    """For each node in a core: the core's smallest node as `root`, and its `links` within it.
+
+    A node tries only the largest of its crowded neighbourhoods, so cores do not overlap. A centre
+    is taken from a single block. How good it is decides the cost, but never a link.
+    """
+    homes = summarize(neighbours, ["home"], members="count(*)", blocks=_blocks(_WEIGHT, "count(*)"))
+    crowds, crowd_count = work.keep_counted(homes.where("blocks > 1"))
+    if not crowd_count:
+        return nodes.limit(0).selectExpr("node", "node AS root", "copies AS links")
+
+    crowded = join_groups(neighbours.select("home", "node"), crowds, "home", ["node"])
+    chosen = summarize(crowded, ["node"], crowd="max(struct(members, home, blocks))")
+    chosen = chosen.join(nodes, "node").select("node", "row", "copies", "crowd.*")
+    members = work.keep(chosen.selectExpr("*", "pmod(xxhash64(node), blocks) AS block"))
+    first_blocks = _with_texts(members.where("block = 0"), texts)
+    centres = map_groups(
+        first_blocks,
+        ["home"],
+        partial(_centre, similarity),
+        "home long, blocks long, centre array<long>",
+    ).selectExpr("home", "centre", "explode(sequence(0, blocks - 1)) AS block")
+    blocks = _with_texts(members, texts).unionByName(centres, allowMissingColumns=True)
+    near = partial(_near_centre, similarity)
+    inner = work.keep(
+        map_groups(blocks, ["home", "block"], near, "home long, node long, copies long")
+    )
+    sizes = summarize(inner, ["home"], members="count(*)", root="min(node)", rows="sum(copies)")
+    return join_groups(inner, work.keep(sizes), "home", ["node"]).selectExpr(
+        "node", "root", "rows - copies AS links"
+    )
+
+
+def _centre(similarity: Similarity, block: pa.Table) -> tuple:
+    """The n-grams that most texts of a block have, which no single copy's edits can move."""
+    sets = [similarity.grams(text) for text in block["text"].to_pylist()]
+    grams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    centre = grams[2 * holders > len(sets)].view(np.int64)
+    return block["home"][:1], block["blocks"][:1], nested(centre, [len(centre)])
+
+
+def _near_centre(similarity: Similarity, block: pa.Table) -> list:
+    """The nodes of a block that are less than half the allowed distance from its centre, if any."""
+    centre = flat(block["centre"]).view(np.uint64)
+    members = block.filter(block["node"].is_valid())
+
+    def is_near(text: bytes) -> bool:
+        grams = similarity.grams(text)
+        common = len(np.intersect1d(grams, centre, assume_unique=True))
+        return common / (len(grams) + len(centre) - common) > (1 + similarity.threshold) / 2
+
+    are_near = pa.array(map(is_near, members["text"].to_pylist()), pa.bool_())
+    return members.select(["home", "node", "copies"]).filter(are_near).columns
+
+
+def _seats_in_tiles(neighbours: DataFrame, cores: DataFrame, work: Workspace) -> DataFrame:
+    """Name each node's `block` in each neighbourhood, and how many of the first `blocks` it meets.
+
+    The neighbourhood's largest core fills the last blocks, which need not meet each other. A node
+    outside all cores gets a negative `core` of its own.
+    """
+    neighbours = neighbours.join(cores.selectExpr("node", "root AS core"), "node", "left")
+    parts = summarize(neighbours, ["home", "core"], size="count(*)", load=_WEIGHT)
+    homes = summarize(
+        parts,
+        ["home"],
+        members="sum(size)",
+        weight="sum(load)",
+        main="max(struct(size, load, core)) FILTER (WHERE core IS NOT NULL)",
+    ).selectExpr(
         "home",
-        "node",
-        "home_bands",
-        "coalesce(blocks, 1) AS blocks",
-        "pmod(xxhash64(node), coalesce(blocks, 1)) AS block",
+        "members",
+        "main.core AS main_core",
+        f"{_blocks('nvl(main.load, 0)', 'nvl(main.size, 0)')} AS core_blocks",
+        f"{_blocks('weight - nvl(main.load, 0)', 'members - nvl(main.size, 0)')} AS rim_blocks",
+    )
+    divided = work.keep(homes.where("core_blocks > 0 OR rim_blocks > 1"))
+    return work.keep(
+        join_groups(neighbours, divided, "home", ["node"], "left")
+        .selectExpr(
+            "home",
+            "node",
+            "home_bands",
+            "nvl(core, -1 - node) AS core",
+            "if(core = main_core, rim_blocks, nvl(rim_blocks + core_blocks, 1)) AS blocks",
+            """if(core = main_core, rim_blocks + pmod(xxhash64(node), core_blocks),
+                  pmod(xxhash64(node), nvl(rim_blocks, 1))) AS block""",
+        )
+        .where("blocks > 0")
     )
 
 
 def _verify(
     seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
-    """Fetch one text per candidate node, and run `_verify_tile` on each pair of blocks."""
+    """Fetch one text per seated node, and run `_verify_tile` on each pair of blocks that meet."""
     candidates = work.keep(
         nodes.select("node", "row", "copies", "bands").join(
             seats.select("node").distinct(), "node", "left_semi"
         )
     )
-    wanted = broadcast_if_small(candidates.select("row"))
-    fetched = texts.join(wanted, "row", "left_semi").dropDuplicates(["row"])
     tiles = (
-        seats.join(candidates.join(fetched, "row").drop("row"), "node")
+        seats.join(_with_texts(candidates, texts), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
             "* EXCEPT (other, blocks)",
@@ -218,10 +317,11 @@ def _verify(
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> tuple:
     """For each node with a link here: a `root` that it is connected to, and its `links` to rows."""
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    core = tile["core"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
-    linked = _first_meet_here(tile, left, right)
+    linked = _first_meet_here(tile, left, right) & (core[left, None] != core[right])
     if low == high:
         linked = np.triu(linked, 1)
     if linked.any():

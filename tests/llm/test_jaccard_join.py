@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tellerlake.llm import jaccard_join as module
@@ -67,6 +68,36 @@ def test_tiles_and_salts_change_nothing(spark, as_if_large, monkeypatch):
     assert Counter(map(tuple, jaccard_join(frame(spark, rows)).collect())) == brute_force(rows)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
+    base, size, sent, map_groups = prose("crowd", 150), 3000, Counter(), module.map_groups
+    crowd = [document(n, [*base[: n % 150], f"typo{n}", *base[n % 150 + 1 :]]) for n in range(size)]
+
+    def counting(rows, keys, *arguments):
+        sent[keys[-1]] += rows.count()
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    result = jaccard_join(frame(spark, crowd))
+
+    assert sorted(map(tuple, result.collect())) == [(n, 0, size, size - 1) for n in range(size)]
+    assert sent["high"] == 0 and sent.total() < 1.5 * size
+
+
+def test_a_core_ends_short_of_half_the_allowed_distance():
+    similarity, words = Similarity(), prose("core", 104)
+    centre = dict(home=0, node=None, copies=None, text=None)
+    centre["centre"] = similarity.grams(" ".join(words).encode()).view("int64")
+    members = [
+        dict(home=0, node=grams, copies=1, text=" ".join(words[: grams + 4]).encode())
+        for grams in (100, 91, 90, 80)
+    ]
+    block = pa.Table.from_pylist([centre, *members])
+
+    assert module._near_centre(similarity, block)[1].to_pylist() == [100, 91]
+    assert module._near_centre(similarity, block[1:])[1].to_pylist() == []
+    assert module._near_centre(similarity, block[:1])[1].to_pylist() == []
+
+
 def test_one_row_of_each_class_stays(spark):
     base, other = prose(1, 200), prose(2, 200)
     first, alone = document(3, base), document(3, other)
