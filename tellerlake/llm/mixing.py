@@ -60,12 +60,15 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float =
 
     A source is granted a part of the corpus in proportion to its size to the power of `exponent`,
     or all its documents if it has fewer. Sources under `min_share` of the corpus are pooled as
-    `OTHERS`, which leaves at most 1 / `min_share` named ones.
+    `OTHERS`, which leaves at most 1 / `min_share` named ones. If that pool is too small for one
+    slot of a period, the smallest named source joins it, so that it never goes without a weight.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     total = docs.count()
     named = sizes.where(F.col("source").isNotNull() & (F.col("count") >= min_share * total))
     pools = dict(named.collect())
+    if 0 < total - sum(pools.values()) < total / MAX_PERIOD:
+        del pools[min(pools, key=lambda source: (pools[source], source))]
     pools[OTHERS] = total - sum(pools.values())
     pools = {source: pools[source] for source in _in_order(pools)}
 

@@ -87,6 +87,15 @@ def test_tempered_weights_trim_large_sources_and_pool_small_ones(spark):
     assert tempered_weights(docs, min_share=0.1) == {"books": 100, "web": 300, OTHERS: 25}
 
 
+def test_a_source_too_rare_for_a_slot_of_its_own_is_still_mixed_in(spark):
+    docs = frame(spark, corpus(web=20_000, books=9_998, rare=1))
+
+    weights = tempered_weights(docs)
+
+    assert set(weights) == {"web", OTHERS}
+    assert mix_sources(docs, weights).where("source = 'rare'").first()["position"] is not None
+
+
 @pytest.mark.parametrize("weights", [dict(a=0.5), dict(a=-1), dict(a=1, b=10_000)])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
