@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def velocity_flags(star: Star, min_count: int = 3) -> DataFrame:
     The 24 hours up to a moment are that day so far plus the rest of the day before. So each moment
     is entered twice, when it happens and a day later when it expires, and within one customer's
     day a forward sum of the first kind plus a backward sum of the second gives the window. That is
-    linear however dense the bursts, and splits the busiest customer by day.
+    linear however dense the bursts. The sums run within minutes, and only the minutes' totals
+    meet per day, so no task holds more than a minute of the busiest customer.
     """
     moment = ["customer_id", "transaction_timestamp"]
     transactions = star.transactions.select("transaction_id", *moment, "amount")
@@ -64,20 +66,40 @@ def velocity_flags(star: Star, min_count: int = 3) -> DataFrame:
         """inline(array(struct(transaction_timestamp AS at, true AS happens),
                         struct(transaction_timestamp + INTERVAL 1 DAY AS at, false AS happens)))""",
     )
+    parts = {
+        f"{value}_{kind}": f"if({is_of_kind}, {value}, 0)"
+        for value in ("n", "amount")
+        for kind, is_of_kind in (("new", "happens"), ("expiring", "NOT happens"))
+    }
+    minute = ["customer_id", "day", "minute"]
+    entries = entries.selectExpr(
+        "*",
+        "date(at) AS day",
+        "60 * hour(at) + minute(at) AS minute",
+        *(f"{part} AS {name}" for name, part in parts.items()),
+    )
 
-    def in_window(value: str) -> str:
-        day = "PARTITION BY customer_id, day"
-        today = f"sum(if(happens, {value}, 0)) OVER ({day} ORDER BY at, happens)"
-        unexpired = f"sum(if(happens, 0, {value})) OVER ({day} ORDER BY at DESC, happens DESC)"
-        return f"coalesce({today}, 0) + coalesce({unexpired}, 0)"
+    def in_window(value: str, per: list[str], order: list[str], up_to: str) -> str:
+        """SQL for what has happened so far in a group, plus what has yet to expire in it."""
+        group, frame = ", ".join(per), f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+        orders = {"new": ", ".join(order), "expiring": ", ".join(f"{key} DESC" for key in order)}
+        return " + ".join(
+            f"nvl(sum({value}_{kind}) OVER (PARTITION BY {group} ORDER BY {by} {frame}), 0)"
+            for kind, by in orders.items()
+        )
 
+    within = partial(in_window, per=minute, order=["at", "happens"], up_to="CURRENT ROW")
+    around = partial(in_window, per=minute[:2], order=["minute"], up_to="1 PRECEDING")
+    minutes = summarize(entries, minute, **{name: f"sum({name})" for name in parts}).selectExpr(
+        *minute, f"{around('n')} AS n_around", f"{around('amount')} AS amount_around"
+    )
     bursts = (
-        entries.selectExpr("*", "date(at) AS day")
+        entries.join(minutes, minute)
         .selectExpr(
             *moment,
             "happens",
-            f"{in_window('n')} AS window_count",
-            f"{in_window('amount')} AS window_amount",
+            f"n_around + {within('n')} AS window_count",
+            f"amount_around + {within('amount')} AS window_amount",
         )
         .where(f"happens AND window_count >= {min_count:d}")
         .drop("happens")
