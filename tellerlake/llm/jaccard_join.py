@@ -42,6 +42,9 @@ GRAMS_PER_BLOCK = 1 << 19
 _MIN_GRAMS = 1024
 _WEIGHT = f"sum(greatest(grams, {_MIN_GRAMS}))"
 
+# The majority of this many near copies is almost surely the text that they were all made from.
+_TEXTS_PER_CENTRE = 16
+
 _GRAMS_PER_SLICE = 2048
 
 
@@ -202,7 +205,7 @@ def _cores(
     """For each node in a core: the core's smallest node as `root`, and its `links` within it.
 
     A node tries only the largest of its crowded neighbourhoods, so cores do not overlap. A centre
-    is taken from a single block. How good it is decides the cost, but never a link.
+    is taken from a few texts. How good it is decides the cost, but never a link.
     """
     homes = summarize(neighbours, ["home"], members="count(*)", blocks=_blocks(_WEIGHT, "count(*)"))
     crowds, crowd_count = work.keep_counted(homes.where("blocks > 1"))
@@ -213,9 +216,9 @@ def _cores(
     chosen = summarize(crowded, ["node"], crowd="max(struct(members, home, blocks))")
     chosen = chosen.join(nodes, "node").select("node", "row", "copies", "crowd.*")
     members = work.keep(chosen.selectExpr("*", "pmod(xxhash64(node), blocks) AS block"))
-    first_blocks = _with_texts(members.where("block = 0"), texts)
+    is_drawn = f"pmod(xxhash64(node), greatest(blocks, members div {_TEXTS_PER_CENTRE})) = 0"
     centres = map_groups(
-        first_blocks,
+        _with_texts(members.where(is_drawn), texts),
         ["home"],
         partial(_centre, similarity),
         "home long, blocks long, centre array<long>",
@@ -231,12 +234,12 @@ def _cores(
     )
 
 
-def _centre(similarity: Similarity, block: pa.Table) -> tuple:
-    """The n-grams that most texts of a block have, which no single copy's edits can move."""
-    sets = [similarity.grams(text) for text in block["text"].to_pylist()]
+def _centre(similarity: Similarity, drawn: pa.Table) -> tuple:
+    """The n-grams that most of the drawn texts have, which no single copy's edits can move."""
+    sets = [similarity.grams(text) for text in drawn["text"].to_pylist()]
     grams, holders = np.unique(np.concatenate(sets), return_counts=True)
     centre = grams[2 * holders > len(sets)].view(np.int64)
-    return block["home"][:1], block["blocks"][:1], nested(centre, [len(centre)])
+    return drawn["home"][:1], drawn["blocks"][:1], nested(centre, [len(centre)])
 
 
 def _near_centre(similarity: Similarity, block: pa.Table) -> list:

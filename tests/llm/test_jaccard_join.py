@@ -80,7 +80,7 @@ def test_a_crowd_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch)
     result = jaccard_join(frame(spark, crowd))
 
     assert sorted(map(tuple, result.collect())) == [(n, 0, size, size - 1) for n in range(size)]
-    assert sent["high"] == 0 and sent.total() < 1.5 * size
+    assert sent["high"] == 0 and sent["home"] < 50 and sent.total() < 1.1 * size
 
 
 def test_a_core_ends_short_of_half_the_allowed_distance():
