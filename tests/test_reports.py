@@ -1,6 +1,7 @@
 """Report parameters and edge cases that the jobs' own settings do not reach."""
 
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 
@@ -131,6 +132,25 @@ def test_a_velocity_window_excludes_its_start_and_includes_ties(spark):
     assert shown == [("T2", 3, 1110.0), ("T3", 3, 1110.0)]
 
 
+def test_velocity_windows_add_up_across_crowded_minutes(spark):
+    rng = Random(3)
+    times = [day(rng.randint(2, 4), seconds=rng.randint(-150, 150)) for _ in range(400)]
+    rows = [
+        {"transaction_id": f"T{n:03}", "customer_id": "C1", "transaction_timestamp": time}
+        | {"transaction_amount": float(-n) if n % 7 else None}
+        for n, time in enumerate(times)
+    ]
+    windows = [[n for n, at in enumerate(times) if end - timedelta(1) < at <= end] for end in times]
+
+    flags = compliance.velocity_flags(star_with(spark, transactions=rows))
+
+    assert rows_of(flags, "transaction_id", "window_count", "window_amount") == [
+        (f"T{n:03}", len(window), sum(other for other in window if other % 7))
+        for n, window in enumerate(windows)
+        if len(window) >= 3
+    ]
+
+
 def test_the_caller_sets_now_and_the_look_back(spark):
     log = [{"load_id": n, "file_name": "f", "last_load_time": day(n)} for n in (1, 2, 3)]
 
