@@ -129,7 +129,10 @@ def _take_in(
         return write(typed_rows(records, entity, strict), due.batches[-1])
 
     columns = {column for entity in entities for column in entity_columns(entity)}
-    with staged(customer_records(documents, columns, spread=_is_lopsided(documents))) as records:
+    parsed = customer_records(
+        documents, columns, spread=_is_lopsided(documents), check_keys=ADOPTED_BATCH in due.batches
+    )
+    with staged(parsed) as records:
         refreshes = {
             silver_spec(entity).name: Refresh(partial(store, records, entity), due.full)
             for entity in entities

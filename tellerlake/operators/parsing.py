@@ -24,12 +24,13 @@ _ENVELOPE = {
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def with_envelope(rows: DataFrame, text: str) -> DataFrame:
+def with_envelope(rows: DataFrame, text: str, check_keys: bool = True) -> DataFrame:
     """Add `envelope`: the known members of the extract in the column `text`, as variants.
 
     Keys are case-sensitive, and a member that is missing is null, as is `customers` if it is no
     array. The added column `is_json` tells whether the text is exactly one JSON value with no key
-    repeated in any object; where it is not, `envelope` is null.
+    repeated in any object; where it is not, `envelope` is null. Texts known to repeat no key can
+    do without `check_keys`, which saves up to three passes over each.
 
     Spark stops reading after the first value and would silently lose a second document. The text
     is therefore parsed as the first element of an array whose second must hold a random mark.
@@ -41,7 +42,8 @@ def with_envelope(rows: DataFrame, text: str) -> DataFrame:
     has_shape = f"_parts._corrupt_record IS NULL AND get(_parts.{_END_MARK}, 1).{_END_MARK} <=> 1"
     # What lacks the shape of an extract is parsed once more, whole, to see if it is JSON at all.
     other = f"try_variant_get(try_parse_json({listed}), '$.{_END_MARK}', 'array<{element}>')"
-    values = f"if({has_shape}, if({_keys_are_unique(text)}, _parts.{_END_MARK}, NULL), {other})"
+    keys_are_unique = _keys_are_unique(text) if check_keys else "true"
+    values = f"if({has_shape}, if({keys_are_unique}, _parts.{_END_MARK}, NULL), {other})"
     is_json = f"get(_values, 1).{_END_MARK} <=> 1"
     return (
         rows.selectExpr("*", f"{in_parts} AS _parts", f"json_object_keys({text}) AS _keys")

@@ -22,6 +22,7 @@ def customer_records(
     columns: Collection[str] | None = None,
     keep_empty: bool = False,
     spread: bool = False,
+    check_keys: bool = True,
 ) -> DataFrame:
     """One row per element of each document's `customers`, as the unconverted struct `customer`.
 
@@ -33,8 +34,9 @@ def customer_records(
             inside of a JSON cast by itself.
         keep_empty: give a document without customers one row with a null `customer`.
         spread: deal the customers out to all cores as soon as they are cut out of their document.
+        check_keys: look for repeated keys, which a load has already ruled out for its documents.
     """
-    records = with_envelope(documents, "json_data").selectExpr(
+    records = with_envelope(documents, "json_data", check_keys).selectExpr(
         "id AS document_id",
         "* EXCEPT (id, json_data, is_json, envelope)",
         "try_cast(envelope.bank AS string) AS bank_name",
