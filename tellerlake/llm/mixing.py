@@ -7,6 +7,7 @@ then met, so after any t slots a source has had w * t blocks, give or take less
 
 With whole weights the order repeats after as many slots as they add up to. That one period depends
 on the weights alone, and a document's slot follows by arithmetic from its rank within its source.
+The weights and the period are tables, so neither the number of sources nor the period is limited.
 Rows are touched by Spark's built-in functions only.
 """
 
@@ -22,16 +23,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.batches import free_name
+from tellerlake.llm.groups import join_groups
+from tellerlake.sources.scratch import Workspace, stash, workspace
 
-# The key, in a mapping of weights, of all documents whose source is null or not named in it.
+# The source, among the weights, of all documents whose source is null or not named there.
 OTHERS = None
-# The longest period: weights are exact to one part in this many.
-MAX_PERIOD = 10_000
 
 _MIN_BUCKETS = 1024
 _ROWS_PER_BUCKET = 100_000
-
-Weights = Mapping[str | None, int]
+_MIN_SLOTS_PER_STRETCH = 1024
+
+# Each wave joins a queue sorted by deadline, whose head then takes the slots before `until`.
+# A run says that the wave's members from `member` on have the slots from `start` to before `stop`.
+_TAKEN = "least(head.members - head.member, wave.until - now.slot)"
+_RUNS = f"""aggregate(
+    waves,
+    named_struct(
+        'slot', settled,
+        'queue', cast(array() AS array<struct<
+            deadline: long, weight: long, turn: long, members: long, member: long>>),
+        'runs', cast(array() AS array<struct<
+            weight: long, turn: long, member: long, start: long, stop: long>>)),
+    (state, wave) -> transform(
+        array(sort_array(array_append(state.queue, wave.entry))),
+        ready -> aggregate(
+            slice(ready, 1, int(least(greatest(wave.until - state.slot, 0), size(ready)))),
+            named_struct('slot', state.slot, 'queue', ready, 'runs', state.runs),
+            (now, head) -> if(now.slot >= wave.until, now, named_struct(
+                'slot', now.slot + {_TAKEN},
+                'queue', concat(
+                    filter(
+                        array(named_struct(
+                            'deadline', head.deadline, 'weight', head.weight, 'turn', head.turn,
+                            'members', head.members, 'member', head.member + {_TAKEN})),
+                        rest -> rest.member < rest.members),
+                    slice(now.queue, 2, size(now.queue))),
+                'runs', array_append(now.runs, named_struct(
+                    'weight', head.weight, 'turn', head.turn, 'member', head.member,
+                    'start', now.slot, 'stop', now.slot + {_TAKEN}))))))[0],
+    state -> state.runs)"""
+
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
@@ -55,32 +87,27 @@ def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001) -> Weights:
-    """Weights that flatten the sizes of the sources without repeating a document.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A `weight` for every `source`, which flattens their sizes without repeating a document.
 
     A source is granted a part of the corpus in proportion to its size to the power of `exponent`,
-    or all its documents if it has fewer. Sources under `min_share` of the corpus are pooled as
-    `OTHERS`, which leaves at most 1 / `min_share` named ones. If that pool is too small for one
-    slot of a period, the smallest named source joins it, so that it never goes without a weight.
+    or all its documents if it has fewer. Its weight is that grant in whole documents, and at least
+    one. Documents without a source count as one source.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    total = docs.count()
-    named = sizes.where(F.col("source").isNotNull() & (F.col("count") >= min_share * total))
-    pools = dict(named.collect())
-    if 0 < total - sum(pools.values()) < total / MAX_PERIOD:
-        del pools[min(pools, key=lambda source: (pools[source], source))]
-    pools[OTHERS] = total - sum(pools.values())
-    pools = {source: pools[source] for source in _in_order(pools)}
-
-    scale = total / sum(size**exponent for size in pools.values()) if total else 0
-    quotas = {source: min(size, round(scale * size**exponent)) for source, size in pools.items()}
-    periods = -(-sum(quotas.values()) // MAX_PERIOD)
-    return {source: quota // periods for source, quota in quotas.items()}
+    sizes = stash(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    tempered = F.pow("count", F.lit(exponent))
+    # A sum of decimals does not depend on the order of its terms.
+    total, mass = sizes.select(F.sum("count"), F.sum(tempered.cast("decimal(38, 12)"))).first()
+    grant = F.bround(tempered * (total / float(mass) if total else 0)).cast("long")
+    return sizes.select("source", F.least("count", F.greatest(grant, F.lit(1))).alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
     """Give each document its `position` in a mix that has the whole-numbered target `weights`.
 
+    These are a mapping, or a frame with one row per `source` and its `weight`. Scheduling takes
+    work in proportion to their sum. Equal deadlines go to the lighter source, and then by name.
+
     Each `source` is shuffled by a hash of `seed` and `doc_id`, and cut into blocks of
     `block_size` documents. The mix ends before the first slot whose source has no full block left,
     so its positions run from 0 without a gap. Documents past that end, or without a positive
@@ -90,84 +117,166 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
     A row without an id is hashed as a whole, and repeated rows get a position each. Texts play no
     part. An empty table, or an empty source with a positive weight, gives no or few positions.
     """
-    if any(weight < 0 or weight != int(weight) for weight in weights.values()) or block_size < 1:
-        raise ValueError("weights must be whole and not negative, and blocks not empty")
-    sources = _in_order(weights)
-    divisor = gcd(*(int(weights[source]) for source in sources))
-    turns = [int(weights[source]) // divisor for source in sources]
-    period = sum(turns)
-    if period > MAX_PERIOD:
-        raise ValueError(f"in lowest terms the weights may add up to {MAX_PERIOD} at most")
+    if block_size < 1:
+        raise ValueError("blocks must not be empty")
+    if not isinstance(weights, DataFrame):
+        weights = _in_lowest_terms(docs.sparkSession, weights)
 
     identities = F.col("doc_id").cast("string"), F.struct("*").cast("string")
     rows = docs.select(
         F.struct("*").alias("doc"),
-        _stream(weights, sources).alias("stream"),
+        _key(F.col("source")).alias("key"),
         F.xxhash64(F.lit(seed), F.coalesce(*identities)).alias("draw"),
     )
-    sizes = dict(rows.groupBy("stream").count().collect())
-    slots = earliest_deadline_first(turns)
-    first_missing = [divmod(sizes.get(n, 0) // block_size, own) for n, own in enumerate(turns)]
-    end = min(
-        (lap * period + slots[n][turn] for n, (lap, turn) in enumerate(first_missing)), default=0
-    )
-
-    ranked = _with_rank(rows, max(_MIN_BUCKETS, sum(sizes.values()) // _ROWS_PER_BUCKET))
-    blocks = ranked.withColumns(
-        {
-            "block": F.expr(f"rank div {block_size}"),
-            "turns": F.get(_literal(turns, "array<long>"), F.col("stream")),
-        }
-    ).withColumn("turn", F.col("block") % F.col("turns"))
-    table = F.broadcast(_period_table(docs.sparkSession, slots))
-    slot = F.expr(f"(block div turns) * {period} + slot_in_period")
+    with workspace(docs.sparkSession) as work:
+        streams = _streams(weights, work)
+        counted = rows.groupBy("key").agg(F.count("*").alias("members"))
+        sources = stash(_with_stream(counted, streams))
+        table, period = _period_table(streams, work)
+        sizes = sources.groupBy("stream").agg(F.sum("members").alias("size"))
+        first_missing = streams.join(sizes, "stream", "left").withColumn(
+            "block", F.expr(f"nvl(size, 0) div {block_size}")
+        )
+        ends = _with_slot(first_missing, table, period)
+        end, total = ends.selectExpr("nvl(min(slot), 0)", "nvl(sum(size), 0)").first()
+
+    bucket = F.pmod("draw", F.lit(max(_MIN_BUCKETS, total // _ROWS_PER_BUCKET)))
+    dealt = join_groups(rows, sources, "key", ["draw"]).withColumn("bucket", bucket)
+    ranked = _with_rank(dealt, "stream", "draw")
+    blocks = ranked.withColumn("block", F.expr(f"rank div {block_size}"))
+    slot = F.col("slot")
     added = {
-        "target_weight": F.try_divide("turns", F.lit(period)),
-        "release": F.expr(f"(block * {period}) div turns"),
-        "deadline": F.expr(f"((block + 1) * {period} + turns - 1) div turns"),
+        "target_weight": F.try_divide(F.nullifzero("weight"), F.lit(period)),
+        **_window("block", period),
         "slot": slot,
         "position": F.when(slot < end, slot * block_size + F.col("rank") % block_size),
     }
     record = F.struct(*(column.alias(name) for name, column in added.items()))
     mix = free_name(docs, "mix")
-    placed = blocks.join(table, ["stream", "turn"], "left").select("doc.*", record.alias(mix))
+    placed = _with_slot(blocks, table, period).select("doc.*", record.alias(mix))
     return placed.withColumns({name: F.col(mix)[name] for name in added}).drop(mix)
 
 
-def _in_order(weights: Weights) -> list[str | None]:
-    """The sources of positive weight by name, with `OTHERS` last."""
-    positive = (source for source, weight in weights.items() if weight > 0)
-    return sorted(positive, key=lambda source: (source is OTHERS, source or ""))
+def _in_lowest_terms(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
+    """A mapping of weights as a frame, in a single call into the JVM."""
+    if any(weight < 0 or weight != int(weight) for weight in weights.values()):
+        raise ValueError("weights must be whole and not negative")
+    divisor = gcd(*map(int, weights.values())) or 1
+    rows = [{"source": name, "weight": int(own) // divisor} for name, own in weights.items()]
+    listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<source string, weight long>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def _literal(value: object, type_: str) -> Column:
-    """A list or a mapping as one constant, in a single call into the JVM."""
-    return F.from_json(F.lit(json.dumps(value)), type_)
+def _key(source: Column) -> Column:
+    """A source as a text that is never null, and sorts by name with `OTHERS` last."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("others"))
 
 
-def _stream(weights: Weights, sources: Sequence[str | None]) -> Column:
-    """A document's index into `sources`, or -1 if it has no weight."""
-    index = defaultdict(lambda: -1, {source: n for n, source in enumerate(sources)})
-    named = {source: index[source] for source in weights if source is not OTHERS}
-    own = F.try_element_at(_literal(named, "map<string, int>"), F.col("source").cast("string"))
-    return F.coalesce(own, F.lit(index[OTHERS]))
+def _streams(weights: DataFrame, work: Workspace) -> DataFrame:
+    """Each `stream` with its `weight`, and as `member` its number among those of that weight."""
+    named = weights.select(_key(F.col("source")).alias("stream"), "weight")
+    is_usable = "count(*) = 1 AND every(nvl(weight >= 0 AND weight = bigint(weight), false))"
+    checked = named.groupBy("stream").agg(
+        F.max("weight").cast("long").alias("weight"), F.expr(is_usable).alias("is_usable")
+    )
+    ranges = checked.repartitionByRange("weight", "stream")
+    ordered, unusable = work.keep_counted(
+        ranges.withColumn("bucket", F.spark_partition_id()), "NOT is_usable"
+    )
+    if unusable:
+        raise ValueError("weights must be whole and not negative, and one per source")
+    ranked = _with_rank(ordered, "weight", "stream")
+    return work.keep(ranked.selectExpr("stream", "weight", "rank AS member"))
+
 
+def _with_stream(sources: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add each source's own stream, or else that of `OTHERS`, or else one of weight 0."""
+    others = streams.where(F.col("stream") == _key(F.lit(OTHERS))).first()
+    fallback = others.asDict() if others else {"stream": "", "weight": 0, "member": 0}
+    return sources.join(streams, F.col("key") == F.col("stream"), "left").fillna(fallback)
 
-def _period_table(spark: SparkSession, slots: list[list[int]]) -> DataFrame:
-    streams = F.posexplode(_literal(slots, "array<array<long>>")).alias("stream", "slots")
-    turns = F.posexplode("slots").alias("turn", "slot_in_period")
-    return spark.range(1, numPartitions=1).select(streams).select("stream", turns)
+
+def _window(block: str, period: int) -> dict[str, Column]:
+    """The `release` and `deadline` of a block. As decimals, the products cannot overflow."""
+    start = f"cast({block} AS decimal(19, 0)) * {period}"
+    return {
+        "release": F.expr(f"({start}) div nullifzero(weight)"),
+        "deadline": F.expr(f"({start} + {period} + weight - 1) div nullifzero(weight)"),
+    }
+
+
+def _with_slot(blocks: DataFrame, table: DataFrame, period: int) -> DataFrame:
+    """Add the `slot` of each `block` of a stream; null if the stream has no weight."""
+    turns = blocks.withColumn("turn", F.expr("nvl(try_mod(block, weight), block)"))
+    slot = F.expr(f"(block div nullifzero(weight)) * {period} + slot_in_period")
+    return turns.join(table, ["weight", "member", "turn"], "left").withColumn("slot", slot)
+
+
+def _period_table(streams: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """The slots of `earliest_deadline_first` by `weight`, `member` and `turn`, and their number.
+
+    Streams of one weight release their blocks together, as a wave, and there are fewer different
+    weights than the root of twice the period. The period is cut into stretches of slots, each of
+    which is scheduled on its own from the waves whose windows touch it.
+    """
+    weighted = streams.where("weight > 0")
+    classes = work.keep(weighted.groupBy("weight").agg(F.count("*").alias("members")))
+    period, count = classes.selectExpr("nvl(sum(weight * members), 0)", "count(*)").first()
+    length = max(_MIN_SLOTS_PER_STRETCH, 4 * count)
+
+    entry = "struct(deadline, weight, turn, members, 0L AS member) AS entry"
+    waves = F.expr(f"sort_array(collect_list(struct(release, weight, until, {entry}))) AS waves")
+    stretches = _waves(classes, period, length).groupBy("opens", "settled").agg(waves)
+    runs = stretches.selectExpr("opens", f"inline_outer({_RUNS})").where("stop > opens")
+    slots = runs.withColumn("slot", F.expr("explode(sequence(greatest(start, opens), stop - 1))"))
+    columns = "weight", "member + slot - start AS member", "turn", "slot AS slot_in_period"
+    return stash(slots.selectExpr(*columns)), period
+
+
+def _waves(classes: DataFrame, period: int, length: int) -> DataFrame:
+    """The waves that touch each stretch, and `until` which slot the queue is served after each.
+
+    The `settled` blocks were due before the stretch `opens`. Which of the other earlier blocks
+    still wait follows from the queue's length alone: of the blocks released up to some moment, no
+    more can wait than the shortest queue since then held, and those are the ones due last. So the
+    earlier waves are replayed, and after each the queue is served down to that length.
+    """
+    spark = classes.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, period // _ROWS_PER_BUCKET)
+    stretches = spark.range(0, period, length, tasks).selectExpr(
+        "id AS opens", f"least(id + {length}, {period}) AS closes"
+    )
+    first = f"(cast(opens AS decimal(19, 0)) * weight) div {period}"
+    last = f"(cast(closes AS decimal(19, 0)) * weight - 1) div {period}"
+    stretch = Window.partitionBy("opens")
+    forwards = stretch.orderBy("release", "weight")
+    backwards = stretch.orderBy(F.desc("release"), F.desc("weight"))
+    same_wave = Window.partitionBy("weight", "turn").orderBy("opens")
+    earlier = same_wave.rowsBetween(Window.unboundedPreceding, -1)
+    due_before = F.expr(f"if(turn = {first}, turn * members, 0)")
+    queue_length = F.expr("if(following >= opens, released - following, NULL)")
+    return (
+        stretches.crossJoin(F.broadcast(classes))
+        .withColumn("turn", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumns(_window("turn", period))
+        .withColumn("settled", F.sum(due_before).over(stretch))
+        .withColumn("released", F.col("settled") + F.sum("members").over(forwards))
+        .withColumn("following", F.coalesce(F.lead("release").over(forwards), "closes"))
+        .withColumn("shortest", F.min(queue_length).over(backwards))
+        .withColumn("carried", F.min("shortest").over(earlier))
+        .withColumn("until", F.expr("if(following >= opens, following, released - carried)"))
+        .repartition(tasks, "opens")
+    )
 
 
-def _with_rank(rows: DataFrame, buckets: int) -> DataFrame:
-    """Number each stream's rows from 0 without bringing a stream together in one task.
+def _with_rank(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """Number each group's rows from 0, by `bucket` and `order`, without gathering it in one task.
 
-    Rows are numbered within buckets. Only the buckets' sizes are summed up per stream.
+    Rows are numbered within buckets. Only the buckets' sizes are summed up per group.
     """
-    rows = rows.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
-    so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket"))
-    sizes = rows.groupBy("stream", "bucket").count()
-    offsets = sizes.select("stream", "bucket", (so_far - F.col("count")).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("draw")) - 1
-    numbered = rows.withColumn("within", within).join(offsets, ["stream", "bucket"])
-    return numbered.select("doc", "stream", (F.col("offset") + F.col("within")).alias("rank"))
+    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("bucket"))
+    sizes = rows.groupBy(group, "bucket").count()
+    offsets = sizes.select(group, "bucket", (so_far - F.col("count")).alias("offset"))
+    within = F.row_number().over(Window.partitionBy(group, "bucket").orderBy(order)) - 1
+    numbered = rows.withColumn("within", within).join(offsets, [group, "bucket"])
+    return numbered.withColumn("rank", F.col("offset") + F.col("within"))

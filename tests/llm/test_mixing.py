@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -81,27 +82,66 @@ def test_odd_rows_are_all_placed(spark):
     assert [(row["rank"], row["doc"], row["mix"]) for row in result] == [("mine",) * 3] * len(rows)
 
 
-def test_tempered_weights_trim_large_sources_and_pool_small_ones(spark):
+def test_tempered_weights_trim_large_sources_and_keep_small_ones(spark):
     docs = frame(spark, corpus(web=400, books=100, a=12, b=13))
 
-    assert tempered_weights(docs, min_share=0.1) == {"books": 100, "web": 300, OTHERS: 25}
+    assert dict(tempered_weights(docs).collect()) == dict(web=283, books=100, a=12, b=13)
 
 
-def test_a_source_too_rare_for_a_slot_of_its_own_is_still_mixed_in(spark):
+def test_a_very_rare_source_is_mixed_in_with_a_weight_of_its_own(spark):
     docs = frame(spark, corpus(web=20_000, books=9_998, rare=1))
 
     weights = tempered_weights(docs)
 
-    assert set(weights) == {"web", OTHERS}
+    assert dict(weights.collect()) == dict(web=17_501, books=9_998, rare=1)
     assert mix_sources(docs, weights).where("source = 'rare'").first()["position"] is not None
 
 
-@pytest.mark.parametrize("weights", [dict(a=0.5), dict(a=-1), dict(a=1, b=10_000)])
+def test_a_long_tail_of_sources_is_kept_whole(spark):
+    tail = {f"site{n}": 2 for n in range(12_000)}
+    docs = frame(spark, corpus(web=10_000, **tail))
+
+    mix = in_mix_order(rows_of(mix_sources(docs, tempered_weights(docs))))
+
+    # 34,000 * 100 / (100 + 12,000 * sqrt(2)) pages are granted, and one opens the next period.
+    assert Counter(row["source"] for row in mix) == dict(web=199 + 1, **tail)
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [1, 10_000],
+        [1] * 300 + [2] * 40 + [7, 7, 90, 400],
+        sorted(Random(1).choices(range(1, 40), k=60)),
+        sorted(900 // n for n in range(1, 400)),
+    ],
+)
+def test_stretches_add_up_to_the_sequential_schedule(spark, monkeypatch, as_if_large, weights):
+    monkeypatch.setattr(mixing, "_MIN_SLOTS_PER_STRETCH", 1)
+    named = {f"site{n:03}": weight for n, weight in enumerate(weights)}
+
+    mix = in_mix_order(rows_of(mix_sources(frame(spark, corpus(**named)), named)))
+
+    slots = zip(named, earliest_deadline_first(weights), strict=True)
+    owners = {slot: name for name, own in slots for slot in own}
+    assert {row["slot"]: row["source"] for row in mix} == owners
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in mix)
+
+
+@pytest.mark.parametrize("weights", [dict(a=0.5), dict(a=-1)])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(frame(spark, []), weights)
 
 
+@pytest.mark.parametrize("weights", [[0.5], [-1.0], [None], [1.0, 1.0]])
+def test_an_unusable_table_of_weights_is_refused(spark, weights):
+    table = spark.createDataFrame([("a", own) for own in weights], "source string, weight double")
+
+    with pytest.raises(ValueError, match="weights"):
+        mix_sources(frame(spark, []), table)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = frame(spark, [])
 
@@ -113,5 +153,6 @@ def test_the_job_keeps_its_weights_without_python(spark, supplied_dir):
 
     order = [row["source"] for row in in_mix_order(rows_of(result))]
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert worst_deviation(order, tempered_weights(jobs.read_table(spark, supplied_dir))) < 1
+    weights = dict(tempered_weights(jobs.read_table(spark, supplied_dir)).collect())
+    assert worst_deviation(order, weights) < 1
     assert order and "Python" not in plan and "RDD" not in plan
