@@ -12,6 +12,7 @@ The scan shuffles nothing. Learning the dictionary shuffles only counts of words
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -47,6 +48,16 @@ _SENSITIVE = rf"(?ai:{_TELLING_WORDS})|://[^\s/:@]*:"
 # Every kind of secret needs one of these. An automaton rules out the other texts in a single pass.
 _ANY_SIGN = rf"(?i:{_TELLING_WORDS})|://|AKIA|[0-9a-f]{{24}}"
 _CANDIDATE = r"[A-Za-z0-9+/_-]+={0,2}"
+_NEXT_PART = rf"\.({_CANDIDATE})"
+# A sign that leaves its value to the next line, also with a quote, a bracket or a YAML block mark.
+_OPEN_ASSIGNMENT = r"""[:=][\x20\t"'`(\[|>+\\-]*+\r?\n\s*+"""
+# The body of a key block. One that was cut off reaches to the next block or the end of the text.
+_KEY_BLOCK = r"(?s)-----BEGIN [A-Z0-9 ]*KEY(?: BLOCK)?-----(.*?)(?=-----(?:END|BEGIN) |\Z)"
+# Base64 over several lines, which may be quoted or end in an escape. Only the last can be short.
+_BASE64_LINE = r"(?<!\\)[A-Za-z0-9+/]{16,}+={0,2}"
+_LINE_BREAK = r"""(?:\s|\\[rn]|["'](?:\s*+[+,])?)++"""
+_LAST_LINE = r"""[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n"'\\]|\Z))"""
+_WRAPPED = rf"{_BASE64_LINE}(?:{_LINE_BREAK}{_BASE64_LINE})*+(?:{_LINE_BREAK}{_LAST_LINE})?"
 # Names of one case without a digit are words, however rare. Keys are all but never like that.
 _PLAIN_NAME = r"[A-Z]?[a-z/_-]*|[A-Z/_-]*"
 # Only plain words enter the dictionary, or a key that leaked often enough would hide itself.
@@ -83,8 +94,11 @@ class Span(NamedTuple):
 class NoveltyRules:
     """A candidate starts at most `reach` characters after a sensitive word, on the same line.
 
-    It must add `min_bytes_per_character`, or `ample_bytes` in all since long keys get a code table
-    of their own, and at least `min_share_of_shuffled` of what its shuffled characters add.
+    If that line ends in a ':' or '=' within reach, the reach starts anew on the next one. The
+    further dot-joined parts of a string are candidates at any distance, as is a key block's body.
+
+    Each must add `min_bytes_per_character`, or `ample_bytes` in all since long keys get a code
+    table of their own, and at least `min_share_of_shuffled` of what its shuffled characters add.
     """
 
     min_length: int = 16
@@ -109,6 +123,10 @@ class Scanner:
         ]
         self._rules = rules
         self._candidate = re.compile(_CANDIDATE)
+        self._next_part = re.compile(_NEXT_PART)
+        self._to_next_line = re.compile(rf"[^\n]{{0,{rules.reach}}}{_OPEN_ASSIGNMENT}")
+        self._wrapped = re.compile(_WRAPPED)
+        self._base64_line = re.compile(_BASE64_LINE)
 
     def scan(self, text: str) -> list[Span]:
         """All secrets by start, then by kind as in `PATTERNS`, with novel ones last."""
@@ -119,10 +137,14 @@ class Scanner:
             if len(match["secret"]) >= min_length
         ]
         known = {span[1:] for span in spans}
+        bodies = list(self._key_bodies(text))
+        spans += [Span(NOVEL, *place) for place in bodies if place not in known]
         spans += [
             Span(NOVEL, *place)
             for place in self._candidates(text)
-            if place not in known and self._is_incompressible(text, *place)
+            if place not in known
+            and not _lies_within(place, bodies)
+            and self._is_incompressible(text, *place)
         ]
         return sorted(spans, key=lambda span: span.start)
 
@@ -145,20 +167,56 @@ class Scanner:
         shuffled = "".join(Random(0).sample(candidate, len(candidate)))
         return added >= rules.min_share_of_shuffled * self.novelty(shuffled, context)
 
+    def _could_be_key(self, string: str) -> bool:
+        is_long = len(string) >= self._rules.min_length
+        return is_long and not re.fullmatch(_PLAIN_NAME, string.rstrip("="))
+
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """Long strings in sensitive places. No character is looked at twice."""
+        """Long strings in sensitive places. No string is looked at twice."""
         done = 0
         for word in re.finditer(_SENSITIVE, text):
+            places = []
             if word.end() > done:
-                rest_of_name = self._candidate.match(text, word.end() - 1)
-                done = rest_of_name.end() if rest_of_name else word.end()
-            in_reach = text[word.end() : word.end() + self._rules.reach + 1].partition("\n")[0]
-            while first := self._candidate.search(text, done, word.end() + len(in_reach)):
-                string = self._candidate.match(text, first.start())
-                done = string.end()
-                is_long = len(string[0]) >= self._rules.min_length
-                if is_long and not re.fullmatch(_PLAIN_NAME, string[0].rstrip("=")):
-                    yield string.span()
+                done = word.end()
+                if rest_of_name := self._candidate.match(text, word.end() - 1):
+                    places += self._further_parts(text, rest_of_name.end())
+                    done = places[-1][1] if places else rest_of_name.end()
+            next_line = self._to_next_line.match(text, word.end())
+            for start in [word.end(), next_line.end()] if next_line else [word.end()]:
+                in_reach = text[start : start + self._rules.reach + 1].partition("\n")[0]
+                while first := self._candidate.search(text, done, start + len(in_reach)):
+                    string = self._candidate.match(text, first.start())
+                    places += [string.span(), *self._further_parts(text, string.end())]
+                    done = places[-1][1]
+            yield from (place for place in places if self._could_be_key(text[slice(*place)]))
+
+    def _further_parts(self, text: str, end: int) -> Iterator[tuple[int, int]]:
+        """The strings that dots join to the one which ends at `end`."""
+        while part := self._next_part.match(text, end):
+            yield part.span(1)
+            end = part.end()
+
+    def _key_bodies(self, text: str) -> Iterator[tuple[int, int]]:
+        """The bodies of key blocks that are novel as a whole or in any line, each in one piece.
+
+        A key's fixed framing and its short last line would not be novel on their own.
+        """
+        for block in re.finditer(_KEY_BLOCK, text):
+            for body in self._wrapped.finditer(text, *block.span(1)):
+                lines = self._base64_line.finditer(text, *body.span())
+                places = [line.span() for line in lines if self._could_be_key(line[0])]
+                verdicts = (self._is_incompressible(text, *at) for at in [*places, body.span()])
+                if places and any(verdicts):
+                    yield body.span()
+
+
+def _lies_within(place: tuple[int, int], places: Sequence[tuple[int, int]]) -> bool:
+    """Whether one of `places`, which are in order and apart, covers `place`.
+
+    Its first character is not counted, as that may be the letter of an escaped line break.
+    """
+    before = bisect_right(places, place[0] + 1, key=lambda other: other[0])
+    return before > 0 and place[1] <= places[before - 1][1]
 
 
 def learn_identifiers(docs: DataFrame, size: int = 4096) -> list[str]:
