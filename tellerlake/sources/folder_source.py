@@ -1,8 +1,8 @@
 """A Spark source for every file of a folder.
 
 Spark's own file sources skip empty files and names that start with `_` or `.`, and as a stream they
-read a path only once. A landing folder may lose none of those. So it is listed by a Python data
-source, one task per subfolder, and its files are opened by tasks through Arrow's file systems.
+read a path only once. A landing folder may lose none of those. So tasks list its directories and
+open its files through Arrow's file systems, and a stream of ticks says when to look again.
 """
 
 from __future__ import annotations
@@ -10,24 +10,20 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from hashlib import sha256
 from itertools import islice
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    InputPartition,
-)
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # Task code travels with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CONTENT_COLUMNS = "file_name string, modified_at timestamp_ntz, content binary"
+ENTRY_COLUMNS = "file_name string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 _FILES_PER_BATCH = 10_000
 
@@ -39,15 +35,15 @@ class _Store:
         self._files, root = fs.FileSystem.from_uri(quote(path, safe="/:@"))
         self._root = root.rstrip("/")
 
-    def subfolders(self) -> list[str]:
-        entries = self._entries("")
-        return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-
-    def files(self, subfolder: str) -> Iterator[tuple[str, datetime, int]]:
-        """Name, time and size of all files below a subfolder, or for '' of those beside them."""
-        for entry in self._entries(subfolder):
+    def entries(self, folder: str) -> Iterator[tuple]:
+        """The `ENTRY_COLUMNS` of what lies directly in a subfolder, or for '' in the folder."""
+        path = f"{self._root}/{folder}".rstrip("/")
+        for entry in self._files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            name = entry.path[len(self._root) + 1 :]
             if entry.is_file:
-                yield entry.path[len(self._root) + 1 :], self._time(entry), entry.size
+                yield name, self._time(entry), entry.size, False
+            elif entry.type == fs.FileType.Directory:
+                yield name, None, None, True
 
     def read(self, name: str, modified_at: datetime) -> bytes | None:
         """A file's bytes; None if it has been removed or overwritten since it was listed."""
@@ -59,65 +55,51 @@ class _Store:
         entry = self._files.get_file_info(f"{self._root}/{name}")
         return content if entry.is_file and self._time(entry) == modified_at else None
 
-    def _entries(self, subfolder: str) -> list[fs.FileInfo]:
-        path = f"{self._root}/{subfolder}".rstrip("/")
-        return self._files.get_file_info(fs.FileSelector(path, True, recursive=bool(subfolder)))
-
     @staticmethod
     def _time(entry: fs.FileInfo) -> datetime:
         return entry.mtime.astimezone(UTC).replace(tzinfo=None)
 
 
-def _batch(rows: list[tuple], last: str, type_: pa.DataType) -> pa.RecordBatch:
-    schema = pa.schema({"file_name": pa.string(), "modified_at": pa.timestamp("us"), last: type_})
+def _batch(rows: list[tuple], **further: pa.DataType) -> pa.RecordBatch:
+    schema = pa.schema({"file_name": pa.string(), "modified_at": pa.timestamp("us"), **further})
     return pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
 
-class _Lister:
-    def __init__(self, path: str) -> None:
-        self._path = path
-
-    def partitions(self, *offsets: dict) -> list[InputPartition]:
-        return [InputPartition(name) for name in ("", *_Store(self._path).subfolders())]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files = _Store(self._path).files(partition.value)
-        while rows := list(islice(files, _FILES_PER_BATCH)):
-            yield _batch(rows, "size_bytes", pa.int64())
-
-
-class _BatchLister(_Lister, DataSourceReader):
-    """Lists the folder once."""
-
-
-class _StreamLister(_Lister, DataSourceStreamReader):
-    """Lists the folder anew whenever a digest of its names and times has changed."""
-
+class _Ticker(DataSourceStreamReader):
     def initialOffset(self) -> dict:
-        return {"digest": ""}
+        return {"tick": ""}
 
     def latestOffset(self) -> dict:
-        store = _Store(self._path)
-        files = (file for part in self.partitions() for file in store.files(part.value))
-        digests = (int.from_bytes(sha256(repr(file).encode()).digest()) for file in files)
-        return {"digest": hex(sum(digests))}
+        return {"tick": uuid4().hex}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(None)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        yield (True,)
 
 
-class FolderListing(DataSource):
-    """Name, time and size of each file. As a stream, all of them each time that any has changed."""
+class Ticks(DataSource):
+    """A stream that has a new batch of one row at every trigger, and touches no file."""
 
     @classmethod
     def name(cls) -> str:
-        return "tellerlake_folder_listing"
+        return "tellerlake_ticks"
 
     def schema(self) -> str:
-        return "file_name string, modified_at timestamp_ntz, size_bytes bigint"
-
-    def reader(self, schema: object) -> DataSourceReader:
-        return _BatchLister(self.options["path"])
+        return "tick boolean"
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _StreamLister(self.options["path"])
+        return _Ticker()
+
+
+def list_folders(path: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of subfolders' names into the `ENTRY_COLUMNS` of what lies directly in them."""
+    store = _Store(path)
+    names = (name for batch in folders for name in batch["file_name"].to_pylist())
+    entries = (entry for name in names for entry in store.entries(name))
+    while rows := list(islice(entries, _FILES_PER_BATCH)):
+        yield _batch(rows, size_bytes=pa.int64(), is_folder=pa.bool_())
 
 
 def read_listed(path: str, listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +114,7 @@ def read_listed(path: str, listed: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             rows.append((*key, content))
             size += len(content)
         if size >= _BYTES_PER_BATCH or len(rows) == _FILES_PER_BATCH:
-            yield _batch(rows, "content", pa.binary())
+            yield _batch(rows, content=pa.binary())
             rows, size = [], 0
     if rows:
-        yield _batch(rows, "content", pa.binary())
+        yield _batch(rows, content=pa.binary())

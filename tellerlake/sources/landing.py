@@ -7,23 +7,31 @@ them that a load asks for.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tellerlake.operators.aggregates import summarize
+from tellerlake.operators.aggregates import summarize, union_all
 from tellerlake.operators.joins import fits_broadcast, keep_matching
 from tellerlake.operators.parsing import leaves_cores_idle
 from tellerlake.operators.ranking import latest_per_key
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.schema.tables import FILE_KEY
-from tellerlake.sources.folder_source import CONTENT_COLUMNS, FolderListing, read_listed
+from tellerlake.sources.folder_source import (
+    CONTENT_COLUMNS,
+    ENTRY_COLUMNS,
+    Ticks,
+    list_folders,
+    read_listed,
+)
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.inputs import LANDING_FILES, stream_parquet
+from tellerlake.sources.scratch import Workspace, stash, workspace
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -56,7 +64,15 @@ class Landing(ABC):
 
     @abstractmethod
     def arrivals(self, streaming: bool = False) -> DataFrame:
-        """Notices of the wanted files, with at least their names and times. They may repeat."""
+        """Notices of the wanted files, with at least their names and times. They may repeat.
+
+        A batch of the stream gives its notices through `announced`.
+        """
+
+    @contextmanager
+    def announced(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The notices that a batch of the stream stands for, for the length of the block."""
+        yield batch
 
     @abstractmethod
     def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -126,8 +142,16 @@ class LandingFolder(Landing):
     """
 
     def arrivals(self, streaming: bool = False) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
-        return self._listed_by(reader).where(self.wanted.matches())
+        """The stream only ticks. Each tick announces all files, and a load picks the new ones."""
+        if streaming:
+            self.spark.dataSource.register(Ticks)
+            return self.spark.readStream.format(Ticks.name()).load()
+        return self.listing().where(self.wanted.matches())
+
+    @contextmanager
+    def announced(self, batch: DataFrame) -> Iterator[DataFrame]:
+        with workspace(self.spark) as work:
+            yield self._walk(work).where(self.wanted.matches())
 
     def open(self, arrivals: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Only the names are shuffled, to as many tasks as the files' sizes call for."""
@@ -138,11 +162,20 @@ class LandingFolder(Landing):
         return names.mapInArrow(partial(read_listed, self._root()), CONTENT_COLUMNS)
 
     def listing(self) -> DataFrame:
-        return self._listed_by(self.spark.read)
-
-    def _listed_by(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        self.spark.dataSource.register(FolderListing)
-        return reader.format(FolderListing.name()).load(self._root())
+        with workspace(self.spark) as work:
+            return stash(self._walk(work))
+
+    def _walk(self, work: Workspace) -> DataFrame:
+        """List the folder level by level. Each level's directories are dealt out over tasks."""
+        list_level, levels = partial(list_folders, self._root()), []
+        folders, count = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_name"), 1
+        while count:
+            listed = folders.mapInArrow(list_level, ENTRY_COLUMNS)
+            entries, count = work.keep_counted(listed, "is_folder")
+            levels.append(entries.where("NOT is_folder").drop("is_folder"))
+            tasks = min(max(count, 1), self.spark.sparkContext.defaultParallelism)
+            folders = entries.where("is_folder").select("file_name").repartition(tasks)
+        return union_all(levels)
 
     def _root(self) -> str:
         return Folder(self.spark, self.path).qualified()

@@ -17,7 +17,7 @@ from tellerlake.schema.star import GOLD_SOURCES
 from tellerlake.schema.tables import BRONZE, FILE_KEY, LOAD_LOG, silver_spec
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.json_files import STRICT_JSON, JsonFormat
-from tellerlake.sources.landing import Landing
+from tellerlake.sources.landing import Landing, LandingFolder
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming import queries
 from tellerlake.streaming.heartbeat import is_alive, start_heartbeat
@@ -45,12 +45,13 @@ def ingest(
 ) -> StreamingQuery:
     """Load each arriving file into bronze exactly once, however often or late it is announced."""
 
-    def load(arrivals: DataFrame, _: int) -> None:
-        load_landing(warehouse, landing, json_format, arrivals)
+    def load(batch: DataFrame, _: int) -> None:
+        with landing.announced(batch) as arrivals:
+            load_landing(warehouse, landing, json_format, arrivals)
 
     query = queries.start(warehouse, _INGEST, landing.arrivals(streaming=True), load, lag)
     start_heartbeat(_marker(warehouse), query)
-    return query
+    return queries.TickingQuery(query) if isinstance(landing, LandingFolder) else query
 
 
 def ingest_status(warehouse: Warehouse, landing: Landing) -> IngestStatus:

@@ -17,6 +17,25 @@ GOLD_LAG = "20 minutes"
 ON_DEMAND = None
 
 
+class TickingQuery(StreamingQuery):
+    """A query whose source moves at every trigger, so that Spark never sees it as caught up."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        super().__init__(query._jsq)
+
+    def processAllAvailable(self) -> None:
+        """Wait for two batches to end, since the first may have begun before this call."""
+        for _ in range(2):
+            last = self._last_batch()
+            while self._last_batch() == last:
+                if self.awaitTermination(timeout=0.1):
+                    return
+
+    def _last_batch(self) -> int | None:
+        progress = self._jsq.lastProgress()
+        return None if progress is None else progress.batchId()
+
+
 def start(
     warehouse: Warehouse,
     name: str,

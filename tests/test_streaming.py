@@ -6,6 +6,7 @@ from random import Random
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tellerlake.layers.bronze import load_outcomes
@@ -14,6 +15,7 @@ from tellerlake.plans import streams
 from tellerlake.plans.sql import cross_checks
 from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.tables import BRONZE, REFRESH_LOG, snapshot_spec
+from tellerlake.sources import folder_source
 from tellerlake.sources.landing import FileFilter, LandingFolder
 from tellerlake.streaming import heartbeat, ingest
 from tellerlake.streaming.queries import ON_DEMAND, await_all
@@ -164,6 +166,30 @@ def test_a_stream_takes_hidden_empty_and_overwritten_files(spark, warehouse, tmp
     ]
 
 
+def test_directories_below_one_subfolder_are_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    names = [f"raw-data/json/{month}/{n}.json" for month in range(8) for n in range(2)]
+    for name in names:
+        put_file(tmp_path / name, extract(), day(1))
+    list_folders = folder_source.list_folders
+
+    def with_task_as_size(path, folders):
+        for batch in list_folders(path, folders):
+            tasks = [TaskContext.get().taskAttemptId()] * len(batch)
+            yield batch.from_pydict(batch.to_pydict() | {"size_bytes": tasks}, batch.schema)
+
+    monkeypatch.setattr("tellerlake.sources.landing.list_folders", with_task_as_size)
+    listed = rows_of(LandingFolder(spark, str(tmp_path)).listing(), "file_name", "size_bytes")
+
+    assert [name for name, _ in listed] == names
+    assert len({task for _, task in listed}) == min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_trigger_needs_no_folder_to_find_its_offset():
+    ticks = folder_source.Ticks({}).streamReader(None)
+
+    assert ticks.initialOffset() != ticks.latestOffset() != ticks.latestOffset()
+
+
 def test_another_session_sees_ingestion_until_its_heartbeat_ends(spark, warehouse, tmp_path):
     def seen_from_outside(seconds_later):
         later = Mock(time=lambda: time.time() + seconds_later)
