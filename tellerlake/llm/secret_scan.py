@@ -128,15 +128,16 @@ class Scanner:
         self._wrapped = re.compile(_WRAPPED)
         self._base64_line = re.compile(_BASE64_LINE)
 
-    def scan(self, text: str) -> list[Span]:
+    def scan(self, text: str, whole_matches: bool = False) -> list[Span]:
         """All secrets by start, then by kind as in `PATTERNS`, with novel ones last."""
-        spans = [
-            Span(kind, *match.span("secret"))
+        hits = [
+            (kind, match)
             for kind, (pattern, min_length) in PATTERNS.items()
             for match in re.finditer(pattern, text)
             if len(match["secret"]) >= min_length
         ]
-        known = {span[1:] for span in spans}
+        spans = [Span(kind, *match.span(0 if whole_matches else "secret")) for kind, match in hits]
+        known = {match.span("secret") for _, match in hits}
         bodies = list(self._key_bodies(text))
         spans += [Span(NOVEL, *place) for place in bodies if place not in known]
         spans += [
@@ -236,14 +237,18 @@ def learn_identifiers(docs: DataFrame, size: int = 4096) -> list[str]:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), rules: NoveltyRules = NoveltyRules()
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    rules: NoveltyRules = NoveltyRules(),
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the (`kind`, `start`, `end`) of each secret in the whole `text`, in order.
 
-    The span of an assignment is its value. Spans of different kinds may overlap. A null or empty
-    text has none. Every row stays, repeated ones too, and a column of the same name is replaced.
+    The span of an assignment is its value; with `whole_matches` it starts at the name. Spans of
+    different kinds may overlap. A null or empty text has none. Every row stays, repeated ones too,
+    and a column of the same name is replaced.
     """
-    scan = partial(_scan_batch, identifiers, rules)
+    scan = partial(_scan_batch, identifiers, rules, whole_matches=whole_matches)
     return docs.withColumn("secrets", computed(docs.sparkSession, scan, _SPANS, text_bytes()))
 
 
@@ -273,6 +278,9 @@ def redact_secrets(
     return scanned.withColumn("redacted", F.coalesce("redacted", "text"))
 
 
-def _scan_batch(identifiers: Sequence[str], rules: NoveltyRules, texts: pa.Array) -> list[list]:
+def _scan_batch(
+    identifiers: Sequence[str], rules: NoveltyRules, texts: pa.Array, whole_matches: bool = False
+) -> list[list]:
     suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, b"")
-    return list(map(Scanner(identifiers, rules).scan, decoded(suspects)))
+    scanner = Scanner(identifiers, rules)
+    return [scanner.scan(text, whole_matches) for text in decoded(suspects)]
