@@ -35,7 +35,10 @@ _DOCUMENT_COLUMNS = {
 }
 
 SILVER_WIDE = TableSpec(
-    "silver_wide", columns_of({**_DOCUMENT_COLUMNS, **COLUMN_TYPES}), replace_by=FILE_TIME
+    "silver_wide",
+    columns_of({**_DOCUMENT_COLUMNS, **COLUMN_TYPES}),
+    replace_by=FILE_TIME,
+    large_groups=True,
 )
 
 

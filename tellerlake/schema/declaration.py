@@ -30,6 +30,8 @@ class TableSpec:
             upserted table always are.
         large_values: whether single cells can be megabytes long.
         drop_before_create: whether creating the table discards an existing one.
+        large_groups: whether any number of rows can share a value of `replace_by`. They are then
+            stored by the tasks that made them, and not gathered into buckets.
     """
 
     name: str
@@ -40,6 +42,7 @@ class TableSpec:
     auto_compact: bool = False
     large_values: bool = False
     drop_before_create: bool = False
+    large_groups: bool = False
 
     def __post_init__(self) -> None:
         invalid = [name for name in (self.name, *self.names) if not is_plain_name(name)]

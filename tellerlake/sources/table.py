@@ -11,6 +11,8 @@ point and a running query keeps the rows it started with. One application writes
 
 In an upserted table the first batch is the base, and the later ones are changes that supersede some
 of its rows. The base is never shuffled: few changes are broadcast, and a large base is bucketed.
+A table with `large_groups` is the exception. It has no buckets, but even large changes to it have
+few keys, and it is shuffled only if those are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.constraints import require_filled, require_unique
+from tellerlake.operators.joins import fits_broadcast
 from tellerlake.schema.declaration import TableSpec
 from tellerlake.sources.buckets import BucketedFolder, bucket_count
 from tellerlake.sources.folders import Folder
@@ -222,11 +225,18 @@ class Table:
         base = self.folder.size(f"generation={generation}/batch={batches[0]}")
         return base, self.folder.size(f"generation={generation}") - base
 
+    def _has_few_changed_keys(self, generation: int, batches: Sequence[int]) -> bool:
+        if self._sizes(generation, batches)[1] <= SMALL_CHANGES_BYTES:
+            return True
+        return self.spec.large_groups and fits_broadcast(
+            self._changes(generation, batches).select(self.spec.replace_by).distinct()
+        )
+
     def _current_rows(
         self, generation: int, batches: Sequence[int], parts: Sequence[str], changes: str
     ) -> str:
         """SQL for the rows of the relations `parts` that no later row of `changes` supersedes."""
-        is_small = self._sizes(generation, batches)[1] <= SMALL_CHANGES_BYTES
+        is_small = self._has_few_changed_keys(generation, batches)
         terms = {
             "strategy": "BROADCAST" if is_small else "SHUFFLE_HASH",
             "columns": ", ".join(self.spec.names),
@@ -254,7 +264,7 @@ class Table:
     def _write(self, rows: DataFrame, batch: int | None, replace: bool) -> int:
         rows = self._laid_out(rows)
         is_base = self.spec.replace_by and (replace or not self.exists())
-        buckets = bucket_count(rows) if is_base else 1
+        buckets = bucket_count(rows) if is_base and not self.spec.large_groups else 1
 
         def save(counted: DataFrame) -> None:
             parquet_writer(counted, self.spec.large_values).save(path)
