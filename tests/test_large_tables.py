@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tellerlake.plans.migration import silver_wide
 from tellerlake.plans.streams import silver_stream_refresh
 from tellerlake.sources.inputs import RAW_DOCUMENTS
 from tests.support import add_part, day, document, extract, is_shuffled_whole, rows_of, settings
@@ -59,3 +60,13 @@ def test_a_streamed_document_is_spread_and_withdrawn_without_a_shuffle(spark, wa
 
     assert not is_shuffled_whole(rows, "batch=1")
     assert rows_of(rows, "customer_id", "loan_id") == [("new", "l1"), ("new", "l2")]
+
+
+def test_the_wide_rows_of_one_document_are_stored_by_many_tasks(spark, warehouse, deliver):
+    folder = deliver(RAW_DOCUMENTS, [document(1, day(1), busy_customer("c", 400))])
+
+    rows = silver_wide(spark, folder, warehouse.root)
+
+    expected = [(f"t{n}", loan) for n in range(400) for loan in ("l1", "l2")]
+    assert is_spread(rows)
+    assert rows_of(rows, "transaction_id", "loan_id") == sorted(expected)
