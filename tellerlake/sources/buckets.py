@@ -16,13 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.sources.scratch import write_counted
 
 BYTES_PER_BUCKET = 128 * 1024 * 1024
+# One task sorts a bucket, and in memory rows take about ten times the room of their files.
+INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
+MAX_BUCKETS_BY_SIZE = 10_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def bucket_count(rows: DataFrame) -> int:
-    """Buckets for rows as large as their inputs: at most one per shuffle partition."""
+    """One bucket if the rows' inputs fit into it, and else at least one per shuffle partition.
+
+    With fewer, rows that are already spread by their key would be gathered into a few tasks again.
+    There are more where the session's partitions are too few for inputs of this size.
+    """
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    return min(size // BYTES_PER_BUCKET + 1, _shuffle_partitions(rows.sparkSession))
+    if size < BYTES_PER_BUCKET:
+        return 1
+    needed = size // INPUT_BYTES_PER_TASK + 1 if size < _UNKNOWN_SIZE else 1
+    return max(min(needed, MAX_BUCKETS_BY_SIZE), _shuffle_partitions(rows.sparkSession))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -7,6 +7,11 @@ import pytest
 
 from tellerlake.plans.migration import silver_wide
 from tellerlake.plans.streams import silver_stream_refresh
+from tellerlake.plans.tables import fact_transactions
+from tellerlake.schema.fields import TRANSACTION
+from tellerlake.schema.star import GOLD_SOURCES
+from tellerlake.schema.tables import snapshot_spec
+from tellerlake.sources import buckets
 from tellerlake.sources.inputs import RAW_DOCUMENTS
 from tests.support import add_part, day, document, extract, is_shuffled_whole, rows_of, settings
 
@@ -70,3 +75,39 @@ def test_the_wide_rows_of_one_document_are_stored_by_many_tasks(spark, warehouse
     expected = [(f"t{n}", loan) for n in range(400) for loan in ("l1", "l2")]
     assert is_spread(rows)
     assert rows_of(rows, "transaction_id", "loan_id") == sorted(expected)
+
+
+@pytest.fixture
+def snapshots(deliver):
+    """400 transactions, of which the first 100 are corrected at the end of the year."""
+    rows = [
+        {
+            "record_id": n,
+            "transaction_id": f"t{n % 400}",
+            "transaction_amount": float(n),
+            "index_record_ts": day(1),
+            "_copy_data_ts": day(1 if n < 400 else 365),
+        }
+        for n in range(500)
+    ]
+    folder = deliver(snapshot_spec(TRANSACTION), rows)
+    for entity in GOLD_SOURCES:
+        if entity is not TRANSACTION:
+            add_part(folder, snapshot_spec(entity), [])
+    return folder
+
+
+def test_a_large_fact_is_stored_by_all_tasks(spark, warehouse, snapshots):
+    rows = fact_transactions(spark, snapshots, warehouse.root)
+
+    assert is_spread(rows)
+    assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
+
+
+def test_buckets_grow_in_number_beyond_the_partitions(spark, warehouse, snapshots, monkeypatch):
+    monkeypatch.setattr(buckets, "INPUT_BYTES_PER_TASK", buckets.BYTES_PER_BUCKET // (2 * TASKS))
+
+    rows = fact_transactions(spark, snapshots, warehouse.root)
+
+    assert len(rows.inputFiles()) > 2 * TASKS
+    assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
