@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from tellerlake.plans.migration import silver_wide
-from tellerlake.plans.streams import silver_stream_refresh
+from tellerlake.plans.streams import gold_stream_refresh, silver_stream_refresh
 from tellerlake.plans.tables import fact_transactions
 from tellerlake.schema.fields import TRANSACTION
-from tellerlake.schema.star import GOLD_SOURCES
+from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES
 from tellerlake.schema.tables import snapshot_spec
 from tellerlake.sources import buckets
 from tellerlake.sources.inputs import RAW_DOCUMENTS
@@ -111,3 +111,10 @@ def test_buckets_grow_in_number_beyond_the_partitions(spark, warehouse, snapshot
 
     assert len(rows.inputFiles()) > 2 * TASKS
     assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
+
+
+def test_a_stream_fills_a_large_fact_with_all_tasks(spark, warehouse, snapshots):
+    winners = gold_stream_refresh(spark, snapshots, warehouse.root)
+
+    assert is_spread(warehouse.table(FACT_TRANSACTIONS.spec).read())
+    assert sorted(rows_of(winners, "record_id")) == [(n,) for n in range(100, 500)]
