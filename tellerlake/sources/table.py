@@ -272,7 +272,11 @@ class Table:
         with self.folder.temporary() as path:
             if buckets > 1:
                 count = self._in_buckets(path, buckets).write(rows)
-                Folder(self.spark, path).create(f"buckets={buckets}")
+                if count:
+                    Folder(self.spark, path).create(f"buckets={buckets}")
+                else:
+                    # Empty buckets have no files, and a view needs one to find the columns in.
+                    parquet_writer(rows.limit(0)).save(path, mode="append")
             else:
                 count = write_counted(rows, save)
             self.adopt(path, count, batch, replace)

@@ -8,11 +8,13 @@ import pytest
 from tellerlake.plans.migration import silver_wide
 from tellerlake.plans.streams import gold_stream_refresh, silver_stream_refresh
 from tellerlake.plans.tables import fact_transactions
+from tellerlake.plans.warehouse import publish_views
 from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES
 from tellerlake.schema.tables import snapshot_spec
 from tellerlake.sources import buckets
 from tellerlake.sources.inputs import RAW_DOCUMENTS
+from tellerlake.sources.table import Table
 from tests.support import add_part, day, document, extract, is_shuffled_whole, rows_of, settings
 
 TASKS = 8
@@ -118,3 +120,20 @@ def test_a_stream_fills_a_large_fact_with_all_tasks(spark, warehouse, snapshots)
 
     assert is_spread(warehouse.table(FACT_TRANSACTIONS.spec).read())
     assert sorted(rows_of(winners, "record_id")) == [(n,) for n in range(100, 500)]
+
+
+def test_a_large_fact_under_the_views_is_stored_by_all_tasks(spark, warehouse, snapshots):
+    publish_views(spark, snapshots, warehouse.root, prefix="spread_")
+
+    rows = spark.table("spread_fact_transactions")
+    assert is_spread(rows)
+    assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
+
+
+def test_a_large_input_without_ids_gives_an_empty_view(spark, warehouse, deliver):
+    folder = deliver(snapshot_spec(TRANSACTION), [{"record_id": 1, "index_record_ts": day(1)}])
+
+    fact_transactions(spark, folder, warehouse.root)
+    Table(spark, f"{warehouse.root}/fact_transactions", FACT_TRANSACTIONS.spec, "idless").register()
+
+    assert rows_of(spark.table("idless"), "transaction_id") == []
