@@ -8,7 +8,7 @@ import pytest
 from tellerlake.plans.migration import silver_wide
 from tellerlake.plans.streams import gold_stream_refresh, silver_stream_refresh
 from tellerlake.plans.tables import fact_transactions
-from tellerlake.plans.warehouse import publish_views
+from tellerlake.plans.warehouse import gold_incremental_refresh, publish_views
 from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES
 from tellerlake.schema.tables import snapshot_spec
@@ -137,3 +137,13 @@ def test_a_large_input_without_ids_gives_an_empty_view(spark, warehouse, deliver
     Table(spark, f"{warehouse.root}/fact_transactions", FACT_TRANSACTIONS.spec, "idless").register()
 
     assert rows_of(spark.table("idless"), "transaction_id") == []
+
+
+def test_an_increment_meets_a_large_fact_in_all_tasks(spark, warehouse, snapshots):
+    actions = gold_incremental_refresh(spark, snapshots, warehouse.root)
+
+    rows = warehouse.table(FACT_TRANSACTIONS.spec).read()
+    assert sum("/batch=1/" in file for file in rows.inputFiles()) == TASKS
+    assert not is_shuffled_whole(rows, "batch=1")
+    assert rows_of(actions, "action", "record_id") == [("update", n) for n in range(400, 500)]
+    assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
