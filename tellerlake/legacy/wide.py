@@ -25,6 +25,10 @@ FILE_TIME = "index_record_ts"
 # Of the documents with one file time, the one that is greatest in these, and then in id, is kept.
 DOCUMENT_ORDER = ("_stg_file_load_ts", "_stg_file_name")
 
+# Transactions that share one copy of their customer; fewer if they would make more rows than this.
+TRANSACTIONS_PER_SLICE = 8
+ROWS_PER_SLICE = 10_000
+
 _DOCUMENT_COLUMNS = {
     FILE_TIME: TIMESTAMP,
     "json_version": TEXT,
@@ -51,18 +55,17 @@ def wide_rows(documents: DataFrame) -> DataFrame:
     """One row per customer and combination of account-beneficiary pair, transaction, loan and card.
 
     A list without elements acts as one null element. Values are converted once, before they are
-    multiplied, and stay packed in structs until the end. Transactions, the longest list, are
-    exploded first and spread out, so a large customer's combinations are made by many tasks.
+    multiplied, and stay packed in structs until the end. Transactions, the longest list, are cut
+    into slices and spread out, so a large customer's combinations are made by many tasks. The task
+    that parses a customer buffers a copy of it for each slice, rather than for each transaction.
     """
     rows = customer_records(documents, keep_empty=True).selectExpr(
         f"* EXCEPT ({CUSTOMER.name})",
         f"struct({', '.join(typed_columns(CUSTOMER, CUSTOMER.fields))}) AS {CUSTOMER.name}",
         *map(_typed_array, CUSTOMER.children),
     )
-    rows = _cross(rows, TRANSACTION).repartition(
-        "document_id", CUSTOMER.position, TRANSACTION.position
-    )
-    for entity in (ACCOUNT, LOAN, CARD):
+    rows = _in_slices(rows).repartition("document_id", CUSTOMER.position, "_slice")
+    for entity in (TRANSACTION, ACCOUNT, LOAN, CARD):
         rows = _cross(rows, entity)
     rows = rows.selectExpr("*", "explode_outer(account.beneficiaries) AS beneficiary")
     unpacked = rows.selectExpr(*_DOCUMENT_COLUMNS, *(f"{entity.name}.*" for entity in ENTITIES))
@@ -75,6 +78,23 @@ def _typed_array(entity: Entity) -> str:
     return f"transform({array}, {entity.name} -> struct({', '.join(members)})) AS {entity.array}"
 
 
+def _in_slices(customers: DataFrame) -> DataFrame:
+    """One row per customer and numbered `_slice` of its transactions, even if it has none."""
+
+    def times(array: str) -> str:
+        return f"greatest(size({array}), 1D)"
+
+    listed = TRANSACTION.array
+    pairs = f"aggregate({ACCOUNT.array}, 0D, (n, one) -> n + {times(f'one.{BENEFICIARY.array}')})"
+    rows_each = f"greatest({pairs}, 1) * {times(LOAN.array)} * {times(CARD.array)}"
+    length = f"int(greatest(least({ROWS_PER_SLICE} / ({rows_each}), {TRANSACTIONS_PER_SLICE}), 1))"
+    starts = f"sequence(1, greatest(size({listed}), 1), _length)"
+    slices = f"transform({starts}, start -> slice({listed}, start, _length))"
+    return customers.selectExpr("*", f"{length} AS _length").selectExpr(
+        f"* EXCEPT ({listed}, _length)", f"posexplode_outer({slices}) AS (_slice, {listed})"
+    )
+
+
 def _cross(rows: DataFrame, entity: Entity) -> DataFrame:
     exploded = f"posexplode_outer({entity.array}) AS ({entity.position}, {entity.name})"
     return rows.selectExpr(f"* EXCEPT ({entity.array})", exploded)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tellerlake.legacy.wide import wide_rows
 from tellerlake.plans.migration import silver_wide
 from tellerlake.plans.streams import gold_stream_refresh, silver_stream_refresh
 from tellerlake.plans.tables import fact_transactions
@@ -13,7 +14,7 @@ from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES
 from tellerlake.schema.tables import snapshot_spec
 from tellerlake.sources import buckets
-from tellerlake.sources.inputs import RAW_DOCUMENTS
+from tellerlake.sources.inputs import RAW_DOCUMENTS, Inputs
 from tellerlake.sources.table import Table
 from tests.support import add_part, day, document, extract, is_shuffled_whole, rows_of, settings
 
@@ -147,3 +148,35 @@ def test_an_increment_meets_a_large_fact_in_all_tasks(spark, warehouse, snapshot
     assert not is_shuffled_whole(rows, "batch=1")
     assert rows_of(actions, "action", "record_id") == [("update", n) for n in range(400, 500)]
     assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
+
+
+def shuffled(rows, metric):
+    """Compute a frame with a single shuffle, and return one of that shuffle's metrics."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    node = rows._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    return node.metrics().apply(metric).value()
+
+
+def test_a_customer_is_not_buffered_once_per_transaction(spark, deliver):
+    name, transactions = "c" * 20_000, 61
+    folder = deliver(RAW_DOCUMENTS, [document(1, day(1), busy_customer(name, transactions))])
+
+    rows = wide_rows(Inputs(spark, folder).documents())
+
+    assert shuffled(rows, "dataSize") < transactions * len(name) / 4
+    expected = [(name, f"t{n}", loan) for n in range(transactions) for loan in ("l1", "l2")]
+    assert rows_of(rows, "customer_id", "transaction_id", "loan_id") == sorted(expected)
+
+
+def test_transactions_that_make_many_rows_are_spread_singly(spark, deliver, monkeypatch):
+    monkeypatch.setattr("tellerlake.legacy.wide.ROWS_PER_SLICE", 3)
+    folder = deliver(RAW_DOCUMENTS, [document(1, day(1), busy_customer("c", 5))])
+
+    rows = wide_rows(Inputs(spark, folder).documents())
+
+    assert shuffled(rows, "shuffleRecordsWritten") == 5
+    expected = [(f"t{n}", loan) for n in range(5) for loan in ("l1", "l2")]
+    assert rows_of(rows, "transaction_id", "loan_id") == expected
