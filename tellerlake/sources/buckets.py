@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.session import with_settings
 from tellerlake.sources.scratch import write_counted
 
 BYTES_PER_BUCKET = 128 * 1024 * 1024
@@ -20,6 +21,7 @@ BYTES_PER_BUCKET = 128 * 1024 * 1024
 INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
 MAX_BUCKETS_BY_SIZE = 10_000
 _UNKNOWN_SIZE = 2**63 - 1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def bucket_count(rows: DataFrame) -> int:
@@ -28,16 +30,35 @@ def bucket_count(rows: DataFrame) -> int:
     With fewer, rows that are already spread by their key would be gathered into a few tasks again.
     There are more where the session's partitions are too few for inputs of this size.
     """
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    size = _input_bytes(rows)
     if size < BYTES_PER_BUCKET:
         return 1
-    needed = size // INPUT_BYTES_PER_TASK + 1 if size < _UNKNOWN_SIZE else 1
-    return max(min(needed, MAX_BUCKETS_BY_SIZE), _shuffle_partitions(rows.sparkSession))
+    return max(_tasks_for(size), _shuffle_partitions(rows.sparkSession))
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, shuffled into more partitions if their inputs outgrow the session's.
+
+    This also holds for frames built on the result. A `repartition` would not do: ahead of a ranking
+    it would send all rows of a frequent key to one task, and after it, it comes too late.
+    """
+    needed = _tasks_for(_input_bytes(rows))
+    if needed <= _shuffle_partitions(rows.sparkSession):
+        return rows
+    return with_settings(rows, {_SHUFFLE_PARTITIONS: str(needed)})
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
+def _tasks_for(size: int) -> int:
+    return min(size // INPUT_BYTES_PER_TASK + 1, MAX_BUCKETS_BY_SIZE) if size < _UNKNOWN_SIZE else 1
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tellerlake.operators.constraints import require_filled, require_unique
 from tellerlake.operators.joins import fits_broadcast
 from tellerlake.schema.declaration import TableSpec
-from tellerlake.sources.buckets import BucketedFolder, bucket_count
+from tellerlake.sources.buckets import BucketedFolder, bucket_count, in_bounded_tasks
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.scratch import parquet_writer, write_counted
 
@@ -265,6 +265,8 @@ class Table:
         rows = self._laid_out(rows)
         is_base = self.spec.replace_by and (replace or not self.exists())
         buckets = bucket_count(rows) if is_base and not self.spec.large_groups else 1
+        if buckets > 1:
+            rows = in_bounded_tasks(rows)
 
         def save(counted: DataFrame) -> None:
             parquet_writer(counted, self.spec.large_values).save(path)

@@ -1,7 +1,9 @@
 """Tables that outgrow one bucket are written by many tasks. All rows are made up for the tests."""
 
+import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -13,10 +15,20 @@ from tellerlake.plans.warehouse import gold_incremental_refresh, publish_views
 from tellerlake.schema.fields import TRANSACTION
 from tellerlake.schema.star import FACT_TRANSACTIONS, GOLD_SOURCES
 from tellerlake.schema.tables import snapshot_spec
+from tellerlake.session import with_settings
 from tellerlake.sources import buckets
 from tellerlake.sources.inputs import RAW_DOCUMENTS, Inputs
 from tellerlake.sources.table import Table
-from tests.support import add_part, day, document, extract, is_shuffled_whole, rows_of, settings
+from tests.support import (
+    add_part,
+    day,
+    document,
+    extract,
+    is_shuffled_whole,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 TASKS = 8
 
@@ -180,3 +192,30 @@ def test_transactions_that_make_many_rows_are_spread_singly(spark, deliver, monk
     assert shuffled(rows, "shuffleRecordsWritten") == 5
     expected = [(f"t{n}", loan) for n in range(5) for loan in ("l1", "l2")]
     assert rows_of(rows, "transaction_id", "loan_id") == expected
+
+
+def test_settings_for_one_frame_leave_its_session_alone(spark):
+    rows = with_settings(spark.range(100), {"spark.sql.shuffle.partitions": "23"})
+
+    assert rows.repartition("id").rdd.getNumPartitions() == 23
+    assert sorted(rows_of(rows)) == [(n,) for n in range(100)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(TASKS)
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'tellerlake_*'").isEmpty()
+
+
+def shuffle_widths(plan):
+    """The number of partitions of each shuffle by key."""
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)]
+
+
+def test_a_stream_ranks_a_large_fact_in_its_buckets(spark, warehouse, snapshots, monkeypatch):
+    monkeypatch.setattr(buckets, "INPUT_BYTES_PER_TASK", buckets.BYTES_PER_BUCKET // (2 * TASKS))
+
+    with patch.object(buckets, "write_counted", side_effect=buckets.write_counted) as write:
+        winners = gold_stream_refresh(spark, snapshots, warehouse.root)
+
+    written = [call.args[0] for call in write.call_args_list]
+    (plan,) = [physical_plan(rows) for rows in written if "transaction_id" in rows.columns]
+    assert len(shuffle_widths(plan)) == 1 and min(shuffle_widths(plan)) > 2 * TASKS
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+    assert sorted(rows_of(winners, "record_id")) == [(n,) for n in range(100, 500)]
