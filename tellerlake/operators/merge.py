@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.joins import drop_known, keep_matching
+from tellerlake.sources.buckets import in_bounded_tasks
 from tellerlake.sources.table import Table
 
 IS_NEWER = "replaced IS NULL OR version > replaced.version"
@@ -27,7 +28,7 @@ def with_replaced(table: Table, rows: DataFrame, remember: Sequence[str] = ()) -
 
     It is null if there is no such row. Only the stored rows with these keys are ever shuffled.
     """
-    key = table.spec.replace_by
+    key, rows = table.spec.replace_by, in_bounded_tasks(rows)
     stored = keep_matching(table.read(), rows.select(key)) if table.exists() else table.read()
     stored = stored.selectExpr(key, f"struct({', '.join([*remember, 'version'])}) AS replaced")
     return rows.join(stored, key, "left")

@@ -18,6 +18,7 @@ from tellerlake.schema.tables import snapshot_spec
 from tellerlake.session import with_settings
 from tellerlake.sources import buckets
 from tellerlake.sources.inputs import RAW_DOCUMENTS, Inputs
+from tellerlake.sources.scratch import Workspace
 from tellerlake.sources.table import Table
 from tests.support import (
     add_part,
@@ -219,3 +220,18 @@ def test_a_stream_ranks_a_large_fact_in_its_buckets(spark, warehouse, snapshots,
     assert len(shuffle_widths(plan)) == 1 and min(shuffle_widths(plan)) > 2 * TASKS
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
     assert sorted(rows_of(winners, "record_id")) == [(n,) for n in range(100, 500)]
+
+
+def test_a_large_increment_is_compared_by_more_tasks(spark, warehouse, snapshots, monkeypatch):
+    monkeypatch.setattr(buckets, "INPUT_BYTES_PER_TASK", buckets.BYTES_PER_BUCKET // (2 * TASKS))
+    monkeypatch.setattr("tellerlake.operators.joins.BROADCAST_BYTES", 0)
+
+    with patch.object(Workspace, "keep", autospec=True, side_effect=Workspace.keep) as keep:
+        actions = gold_incremental_refresh(spark, snapshots, warehouse.root)
+
+    compared = [call.args[1] for call in keep.call_args_list]
+    (plan,) = [physical_plan(rows) for rows in compared if "transaction_id" in rows.columns]
+    assert min(shuffle_widths(plan)) > 2 * TASKS
+    assert rows_of(actions, "action", "record_id") == [("update", n) for n in range(400, 500)]
+    rows = warehouse.table(FACT_TRANSACTIONS.spec).read()
+    assert rows_of(rows, "amount") == [(float(n),) for n in range(100, 500)]
