@@ -105,11 +105,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _row_key() -> Column:
     """What tells rows apart even if ids are null or repeated. It sorts by id, nulls last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("is_nameless"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_bytes()).alias("text_hash"),
-    ).alias("row")
+    key = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), F.xxhash64(text_bytes()))
+    # Every field is nullable, as in a stored key. Else a join of the two would cast this one, and
+    # shuffle texts again that are already dealt out by it.
+    return key.cast("struct<is_nameless: boolean, doc_id: long, text_hash: long>").alias("row")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,7 +128,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         neighbours = _neighbourhoods(nodes, work)
         cores = _cores(neighbours, nodes, texts, similarity, work)
         seats = _seats_in_tiles(neighbours, cores, work)
-        reports = work.keep(_verify(seats, nodes, texts, similarity, work))
+        candidates = _candidates(neighbours, nodes, similarity)
+        reports = work.keep(_verify(seats, candidates, texts, similarity, work))
         classes = _classes(nodes, reports.unionByName(cores), work)
 
         rows = join_groups(worded.select("row", "fingerprint"), classes, "fingerprint", ["row"])
@@ -191,7 +191,7 @@ def _blocks(weight: str, members: str) -> str:
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Replace the `row` of each stored node by that row's `text`."""
-    fetched = texts.join(broadcast_if_small(nodes.select("row")), "row", "left_semi")
+    fetched = texts.join(broadcast_if_small(nodes.select("row").distinct()), "row", "left_semi")
     return nodes.join(fetched.dropDuplicates(["row"]), "row").drop("row")
 
 
@@ -283,7 +283,6 @@ def _seats_in_tiles(neighbours: DataFrame, cores: DataFrame, work: Workspace) ->
         .selectExpr(
             "home",
             "node",
-            "home_bands",
             "nvl(core, -1 - node) AS core",
             "if(core = main_core, rim_blocks, nvl(rim_blocks + core_blocks, 1)) AS blocks",
             """if(core = main_core, rim_blocks + pmod(xxhash64(node), core_blocks),
@@ -293,17 +292,34 @@ def _seats_in_tiles(neighbours: DataFrame, cores: DataFrame, work: Workspace) ->
     )
 
 
+def _candidates(neighbours: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share a bucket, with their `row`, `copies` and their buckets' `homes` by band.
+
+    Within a band, homes tell buckets apart just as hashes do. So the hashes, which are the bulk of
+    `nodes`, stay out of the join. A node is the home of a bucket that it has to itself.
+    """
+    bands, _ = similarity.banding()
+    entries = neighbours.select("node", "home", F.explode("home_bands").alias("band"))
+    shared = summarize(
+        entries, ["node"], home_of="map_from_entries(collect_list(struct(band, home)))"
+    )
+    homes = f"transform(sequence(0, {bands - 1}), band -> nvl(try_element_at(home_of, band), node))"
+    return shared.join(nodes, "node").selectExpr("node", "row", "copies", f"{homes} AS homes")
+
+
 def _verify(
-    seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+    seats: DataFrame,
+    candidates: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    work: Workspace,
 ) -> DataFrame:
-    """Fetch one text per seated node, and run `_verify_tile` on each pair of blocks that meet."""
-    candidates = work.keep(
-        nodes.select("node", "row", "copies", "bands").join(
-            seats.select("node").distinct(), "node", "left_semi"
-        )
-    )
+    """Fetch one text per seated node, and run `_verify_tile` on each pair of blocks that meet.
+
+    The texts are joined last, so that they are shuffled only to their seats and to the tiles.
+    """
     tiles = (
-        seats.join(_with_texts(candidates, texts), "node")
+        _with_texts(work.keep(seats.join(candidates, "node")), texts)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
             "* EXCEPT (other, blocks)",
@@ -342,14 +358,12 @@ def _verify_tile(similarity: Similarity, tile: pa.Table) -> tuple:
 
 def _first_meet_here(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which pairs share a band, and have the bucket of their first such band at this home."""
-    bands = flat(tile["bands"]).reshape(len(tile), -1)
-    is_at_home = np.zeros(bands.shape, bool)
-    home_bands = tile["home_bands"].combine_chunks()
-    is_at_home[home_bands.value_parent_indices().to_numpy(), flat(home_bands)] = True
+    homes = flat(tile["homes"]).reshape(len(tile), -1)
+    is_at_home = homes == tile["home"][0].as_py()
 
     meet_here = np.zeros((len(left), len(right)), bool)
-    for band in reversed(range(bands.shape[1])):
-        collide = bands[left, band, None] == bands[right, band]
+    for band in reversed(range(homes.shape[1])):
+        collide = homes[left, band, None] == homes[right, band]
         meet_here = (collide & is_at_home[left, band, None]) | (~collide & meet_here)
     return meet_here
 

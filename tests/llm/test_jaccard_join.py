@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from tellerlake.llm import jaccard_join as module
 from tellerlake.llm import jobs
 from tellerlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from tellerlake.sources.scratch import stash
 from tests.llm.corpora import document, frame, odd_documents, prose, rows_of, words_of
+from tests.support import settings, shuffled_columns
 
 
 def brute_force(rows):
@@ -83,6 +86,20 @@ def test_a_crowd_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch)
     assert sent["high"] == 0 and sent["home"] < 50 and sent.total() < 1.1 * size
 
 
+def test_texts_reach_the_tiles_in_two_shuffles_and_without_band_hashes(spark, monkeypatch):
+    monkeypatch.setattr(module, "map_groups", Mock(side_effect=module.map_groups))
+    rows = tangled_corpus()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = jaccard_join(stash(frame(spark, rows)))
+        shuffles = shuffled_columns(module.map_groups.call_args.args[0])
+
+    # Where repeated rows are dropped, Spark calls the text `first`.
+    assert sum("text" in columns or "first" in columns for columns in shuffles) == 2
+    assert not any("bands" in columns for columns in shuffles)
+    assert Counter(map(tuple, result.collect())) == brute_force(rows)
+
+
 def test_a_core_ends_short_of_half_the_allowed_distance():
     similarity, words = Similarity(), prose("core", 104)
     centre = dict(home=0, node=None, copies=None, text=None)

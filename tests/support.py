@@ -137,6 +137,19 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result):
+    """For each shuffle that is planned for a frame, the names of the columns that it moves."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        children = node.children()
+        for n in range(children.size()):
+            yield from below(children.apply(n))
+
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def is_shuffled_whole(result, location):
     """Whether the files at `location` reach a shuffle before anything has reduced their rows."""
 
