transaction_velocity_flags: sum ordinary customers after one shuffle

Symptom: Flagging bursts wrote 236 MB of shuffle and read 252 MB for 0.04 GB of transactions.
Evidence: Only 29 MB went into finding the newest versions. The rest came from treating every customer as a hot key: each moment was entered twice, totalled per minute and per day, and joined back twice.
Fix: Shuffle transactions once by customer, into tasks that grow in number with the input, and run the same linear sums there. The busiest customers, a broadcast list of at most 1,000 ids, are still spread by the minute.
Effect: at 1 GB of input CPU 530 -> 376 s, shuffle 2.59 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.77 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 149 MB; at 6 GB of input CPU 2054 -> 968 s, shuffle 15.39 -> 4.21 GB, spill 1.35 -> 0.00 GB, read 3.64 -> 4.90 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 1208 -> 440 MB; with hot keys, at 1 GB of input CPU 531 -> 443 s, shuffle 2.51 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.78 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 604 -> 231 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,10 +11,22 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.bands import AML_BANDS, Tiers
 from tellerlake.operators.aggregates import summarize
-from tellerlake.operators.joins import salted_join
+from tellerlake.operators.joins import MAX_HOT_KEYS, salted_join
 from tellerlake.schema.star import Star
+from tellerlake.sources.buckets import task_count
 from tellerlake.sources.scratch import stash
 
+# A customer who would fill more than this share of an average task makes the tasks uneven.
+BUSY_TASK_SHARE = 0.25
+
+_MOMENT = ["customer_id", "transaction_timestamp"]
+# SQL for what an entry adds to the count `n` and to the `amount`, as it happens and as it expires.
+_PARTS = {
+    f"{value}_{kind}": f"if({is_of_kind}, {value}, 0)"
+    for value in ("n", "amount")
+    for kind, is_of_kind in (("new", "happens"), ("expiring", "NOT happens"))
+}
+
 
 def aml_exposure(star: Star, bands: Tiers = AML_BANDS) -> DataFrame:
     """Customers, deposits and loans per band of the 0-100 score; other scores are 'Unknown'."""
@@ -55,48 +68,55 @@ def velocity_flags(star: Star, min_count: int = 3) -> DataFrame:
     The 24 hours up to a moment are that day so far plus the rest of the day before. So each moment
     is entered twice, when it happens and a day later when it expires, and within one customer's
     day a forward sum of the first kind plus a backward sum of the second gives the window. That is
-    linear however dense the bursts. The sums run within minutes, and only the minutes' totals
-    meet per day, so no task holds more than a minute of the busiest customer.
+    linear however dense the bursts. Most customers are summed in one task each, after one shuffle.
+    The busiest, whose list has a fixed bound, are spread over many tasks by the minute.
     """
-    moment = ["customer_id", "transaction_timestamp"]
-    transactions = star.transactions.select("transaction_id", *moment, "amount")
-    timed = stash(transactions.dropna(subset=moment))
-    entries = summarize(timed, moment, n="count(*)", amount="sum(abs(amount))").selectExpr(
-        "*",
-        """inline(array(struct(transaction_timestamp AS at, true AS happens),
-                        struct(transaction_timestamp + INTERVAL 1 DAY AS at, false AS happens)))""",
+    transactions = star.transactions.select("transaction_id", *_MOMENT, "amount")
+    timed = stash(transactions.dropna(subset=_MOMENT))
+    tasks = task_count(timed)
+    busiest = (
+        summarize(timed, ["customer_id"], n="count(*)")
+        .where(F.col("n") > BUSY_TASK_SHARE * timed.count() / tasks)
+        .orderBy(F.desc("n"), "customer_id")
+        .limit(MAX_HOT_KEYS)
     )
-    parts = {
-        f"{value}_{kind}": f"if({is_of_kind}, {value}, 0)"
-        for value in ("n", "amount")
-        for kind, is_of_kind in (("new", "happens"), ("expiring", "NOT happens"))
-    }
-    minute = ["customer_id", "day", "minute"]
-    entries = entries.selectExpr(
-        "*",
-        "date(at) AS day",
-        "60 * hour(at) + minute(at) AS minute",
-        *(f"{part} AS {name}" for name, part in parts.items()),
+    busiest = F.broadcast(stash(busiest.select("customer_id")))
+    usual = timed.join(busiest, "customer_id", "left_anti").repartition(tasks, "customer_id")
+    busy = timed.join(busiest, "customer_id", "left_semi")
+    return _bursts_by_day(usual, min_count).unionByName(_bursts_by_minute(busy, min_count))
+
+
+def _bursts_by_day(timed: DataFrame, min_count: int) -> DataFrame:
+    """The sums run over whole days. Rows that are dealt out by customer are not shuffled again."""
+    counted = timed.selectExpr("transaction_id", *_MOMENT, "1 AS n", "abs(amount) AS amount")
+    within = partial(_in_window, per=["customer_id", "day"])
+    return (
+        _entered_twice(counted)
+        .selectExpr("*", f"{within('n')} AS window_count", f"{within('amount')} AS window_amount")
+        .where(f"happens AND window_count >= {min_count:d}")
+        .select("transaction_id", *_MOMENT, "window_count", "window_amount")
     )
 
-    def in_window(value: str, per: list[str], order: list[str], up_to: str) -> str:
-        """SQL for what has happened so far in a group, plus what has yet to expire in it."""
-        group, frame = ", ".join(per), f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
-        orders = {"new": ", ".join(order), "expiring": ", ".join(f"{key} DESC" for key in order)}
-        return " + ".join(
-            f"nvl(sum({value}_{kind}) OVER (PARTITION BY {group} ORDER BY {by} {frame}), 0)"
-            for kind, by in orders.items()
-        )
 
-    within = partial(in_window, per=minute, order=["at", "happens"], up_to="CURRENT ROW")
-    around = partial(in_window, per=minute[:2], order=["minute"], up_to="1 PRECEDING")
-    minutes = summarize(entries, minute, **{name: f"sum({name})" for name in parts}).selectExpr(
+def _bursts_by_minute(timed: DataFrame, min_count: int) -> DataFrame:
+    """The sums run within minutes, and only the minutes' totals meet per day.
+
+    So no task holds more than a minute of the busiest customer.
+    """
+    entries = _entered_twice(summarize(timed, _MOMENT, n="count(*)", amount="sum(abs(amount))"))
+    entries = entries.selectExpr(
+        "*", "60 * hour(transaction_timestamp) + minute(transaction_timestamp) AS minute"
+    )
+    minute = ["customer_id", "day", "minute"]
+    within = partial(_in_window, per=minute)
+    around = partial(_in_window, per=minute[:2], order=["minute"], up_to="1 PRECEDING")
+    minutes = summarize(entries, minute, **{name: f"sum({name})" for name in _PARTS}).selectExpr(
         *minute, f"{around('n')} AS n_around", f"{around('amount')} AS amount_around"
     )
     bursts = (
         entries.join(minutes, minute)
         .selectExpr(
-            *moment,
+            *_MOMENT,
             "happens",
             f"n_around + {within('n')} AS window_count",
             f"amount_around + {within('amount')} AS window_amount",
@@ -104,7 +124,35 @@ def velocity_flags(star: Star, min_count: int = 3) -> DataFrame:
         .where(f"happens AND window_count >= {min_count:d}")
         .drop("happens")
     )
-    flagged = salted_join(
-        timed.select("transaction_id", *moment), bursts, moment, "inner", "transaction_id"
+    return salted_join(
+        timed.select("transaction_id", *_MOMENT), bursts, _MOMENT, "inner", "transaction_id"
+    )
+
+
+def _entered_twice(rows: DataFrame) -> DataFrame:
+    """Each row when it `happens`, and with its time moved to when it expires, and their parts."""
+    at = "if(happens, transaction_timestamp, transaction_timestamp + INTERVAL 1 DAY)"
+    return (
+        rows.selectExpr("*", "explode(array(true, false)) AS happens")
+        .withColumn("transaction_timestamp", F.expr(at))
+        .selectExpr(
+            "*",
+            "date(transaction_timestamp) AS day",
+            *(f"{part} AS {name}" for name, part in _PARTS.items()),
+        )
+    )
+
+
+def _in_window(
+    value: str,
+    per: Sequence[str],
+    order: Sequence[str] = ("transaction_timestamp", "happens"),
+    up_to: str = "CURRENT ROW",
+) -> str:
+    """SQL for what has happened so far in a group, ties included, plus what has yet to expire."""
+    group, frame = ", ".join(per), f"RANGE BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    orders = {"new": ", ".join(order), "expiring": ", ".join(f"{key} DESC" for key in order)}
+    return " + ".join(
+        f"nvl(sum({value}_{kind}) OVER (PARTITION BY {group} ORDER BY {by} {frame}), 0)"
+        for kind, by in orders.items()
     )
-    return flagged.select("transaction_id", *moment, "window_count", "window_amount")

@@ -36,6 +36,11 @@ def bucket_count(rows: DataFrame) -> int:
     return max(_tasks_for(size), _shuffle_partitions(rows.sparkSession))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if they are too few for the rows' inputs."""
+    return max(_tasks_for(_input_bytes(rows)), _shuffle_partitions(rows.sparkSession))
+
+
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     """The same rows, shuffled into more partitions if their inputs outgrow the session's.
 

@@ -100,6 +100,17 @@ def test_only_repeated_notices_are_shuffled(spark, odd_dir):
     assert files.count() == files.select("file_name", "modified_at").distinct().count()
 
 
+def test_without_busy_customers_bursts_take_one_shuffle(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tellerlake.reports.compliance.MAX_HOT_KEYS", 0, raising=False)
+    flags = compliance.transaction_velocity_flags(spark, odd_dir)
+
+    assert flags.collect()
+
+    plan = physical_plan(flags).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert plan.index("Generate") < plan.index("Exchange hashpartitioning")
+
+
 def test_validation_groups_each_table_once(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(validation, "stash", Mock(side_effect=validation.stash))
 

@@ -151,6 +151,43 @@ def test_velocity_windows_add_up_across_crowded_minutes(spark):
     ]
 
 
+@pytest.mark.parametrize("busy_customers", [0, 1, 1000])
+def test_velocity_windows_are_the_same_whoever_counts_as_busy(spark, monkeypatch, busy_customers):
+    monkeypatch.setattr(compliance, "MAX_HOT_KEYS", busy_customers)
+    rng, names = Random(5), ["customer_id", "transaction_timestamp", "transaction_amount"]
+    times = [None, *(day(1, hours=hours) for hours in range(0, 240, 6))]
+    current = [
+        ("C1", day(1), float("-inf")),
+        ("C2", day(1), 1e30),
+        *[("C3", day(2), None)] * 3,
+        *(
+            (rng.choice(["C1", "C1", "C2", "c2", "", None]), rng.choice(times), amount)
+            for amount in rng.choices([None, 0.0, -2.5, 40.0], k=300)
+        ),
+    ]
+    rows = [
+        dict(zip(names, values), transaction_id=f"T{n:03}", index_record_ts=day(21))
+        for n, values in enumerate(current)
+    ]
+    older = [row | {"customer_id": "C3", "index_record_ts": day(20)} for row in rows[::5]]
+    nameless = [row | {"transaction_id": None} for row in rows[::7]]
+    timed = [(f"T{n:03}", *values) for n, values in enumerate(current) if None not in values[:2]]
+    windows = {
+        (name, owner, end): [
+            abs(amount or 0)
+            for _, customer, at, amount in timed
+            if customer == owner and end - timedelta(1) < at <= end
+        ]
+        for name, owner, end, _ in timed
+    }
+
+    star = star_with(spark, transactions=[*rows, *rows[::3], *older, *nameless])
+
+    assert rows_of(compliance.velocity_flags(star)) == [
+        (*key, len(window), sum(window)) for key, window in windows.items() if len(window) >= 3
+    ]
+
+
 def test_the_caller_sets_now_and_the_look_back(spark):
     log = [{"load_id": n, "file_name": "f", "last_load_time": day(n)} for n in (1, 2, 3)]
 
