language_id (op1): spend less work on each text's profile

Symptom: Identifying languages took 455 CPU seconds a GB on 0.51 GB of documents, 429 of them in Python.
Evidence: Half of prediction went into the step that multiplies every text by the n-grams of all 128 texts in its block, of which it holds about a ninth. Most of the rest was passes over arrays with a cell for each letter of the block.
Fix: Put texts of like alphabets into one block and leave rows without those n-grams out of each product. Reduce letters to n-gram counts in cache-sized pieces, and look up only non-ASCII characters. Profiles and scores stay exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 522 -> 334 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3960 -> 2236 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 277 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,7 +32,12 @@ MAX_LANGUAGES = 4096
 _TEXTS_PER_BLOCK = 128
 _GRAMS_PER_SLICE = 1 << 20
 _VECTORS_PER_PRODUCT = 256
+# Counting passes over its input many times, and pieces of this size stay in the processor's cache.
+_GRAMS_PER_PIECE = 1 << 14
+# How much of a text's start is read to tell which others it should share a block with.
+_ALPHABET_CHARS = 256
 _SPACE = ord(" ")
+_LAST_ASCII = 0x7F
 
 
 @dataclass(frozen=True)
@@ -61,36 +66,59 @@ class ProfileEncoder:
 
     def _bundle(self, letters: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
         """Count the n-grams per row, and bind the vector of each distinct n-gram only once."""
-        hashes = window_hashes(letters.astype(np.uint64), self.gram_length)
-        starts = np.flatnonzero(owners[: len(hashes)] == owners[self.gram_length - 1 :])
-        grams, distinct = pd.factorize(hashes[starts], size_hint=_VECTORS_PER_PRODUCT)
-        cells, counts = np.unique(grams * rows + owners[starts] % rows, return_counts=True)
-        examples = np.empty(len(distinct), np.int64)
-        examples[grams] = starts
+        examples, grams, holders, counts = self._count(letters, owners, rows)
 
         spelled = letters[examples[:, None] + np.arange(self.gram_length)]
         alphabet, spelled = np.unique(spelled, return_inverse=True)
         vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, place, axis=1) for place in range(self.gram_length)]
         bundled = np.zeros((rows, self.dimensions), np.float32)
-        for first in range(0, len(distinct), _VECTORS_PER_PRODUCT):
+        for first in range(0, len(examples), _VECTORS_PER_PRODUCT):
             places = spelled[first : first + _VECTORS_PER_PRODUCT].T
             bound = reduce(np.multiply, (turned[at] for turned, at in zip(rotated, places)))
-            part = slice(*np.searchsorted(cells, [first * rows, (first + len(bound)) * rows]))
-            weights = np.zeros((len(bound), rows), np.float32)
-            weights.flat[cells[part] - first * rows] = counts[part]
-            bundled += weights.T @ bound.astype(np.float32)
+            part = slice(*np.searchsorted(grams, [first, first + len(bound)]))
+            cells = holders[part] * len(bound) + grams[part] - first
+            weights = np.bincount(cells, counts[part], rows * len(bound)).reshape(rows, -1)
+            held = slice(holders[part].min(), holders[part].max() + 1)
+            bundled[held] += weights[held].astype(np.float32) @ bound.astype(np.float32)
         return bundled
 
+    def _count(self, letters: np.ndarray, owners: np.ndarray, rows: int) -> tuple[np.ndarray, ...]:
+        """One start of each distinct n-gram, and the columns (n-gram, row, count) by n-gram.
+
+        N-grams are numbered as they appear, so earlier rows have none of the later ones. A row
+        that spans several pieces has a count from each.
+        """
+        hashes, starts, counts = map(np.concatenate, zip(*self._pieces(letters, owners, rows)))
+        grams, distinct = pd.factorize(hashes, size_hint=_GRAMS_PER_PIECE)
+        examples = np.empty(len(distinct), np.int64)
+        examples[grams] = starts
+        order = np.argsort(grams)
+        return examples, grams[order], owners[starts[order]] % rows, counts[order]
+
+    def _pieces(self, letters: np.ndarray, owners: np.ndarray, rows: int) -> Iterator[tuple]:
+        """Piece by piece, each row's distinct n-grams: their hashes, one start and their counts."""
+        for first in range(0, len(letters), _GRAMS_PER_PIECE):
+            piece = slice(first, first + _GRAMS_PER_PIECE + self.gram_length - 1)
+            hashes = window_hashes(letters[piece].astype(np.uint64), self.gram_length)
+            texts = owners[piece][: len(hashes)]
+            starts = np.flatnonzero(texts == owners[piece][self.gram_length - 1 :])
+            keys = hashes + texts.astype(np.uint64) if rows > 1 else hashes
+            cells, distinct = pd.factorize(keys[starts])
+            examples = np.empty(len(distinct), np.int64)
+            examples[cells] = starts
+            yield hashes[examples], first + examples, np.bincount(cells)
+
 
 def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each between two spaces, and the text that each belongs to."""
     padded = [f" {text.lower()} " for text in texts]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<U1")
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])
-    is_letter = np.strings.isalpha(characters)
+    is_letter = (points >= ord("a")) & (points <= ord("z"))
+    np.strings.isalpha(points.view("<U1"), out=is_letter, where=points > _LAST_ASCII)
     is_needed = is_letter | np.append(True, is_letter[:-1] | (owners[1:] != owners[:-1]))
-    return np.where(is_letter, characters.view("<u4"), _SPACE)[is_needed], owners[is_needed]
+    return np.maximum(points * is_letter, _SPACE)[is_needed], owners[is_needed]
 
 
 @dataclass(frozen=True)
@@ -103,13 +131,28 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str]) -> Iterator[tuple[str, float]]:
         """The nearest language of each text, with its cosine."""
-        for block in blocks(texts, lambda _: 1, _TEXTS_PER_BLOCK):
-            for text, profile in zip(block, _unit_rows(self.encoder.profiles(block)), strict=True):
-                if self.languages and any(map(str.isalpha, text)):
+        found = [(UNDETERMINED, 0.0)] * len(texts)
+        for block in _blocks_of_like_texts(texts):
+            profiles = _unit_rows(self.encoder.profiles([texts[n] for n in block]))
+            for n, profile in zip(block, profiles, strict=True):
+                if self.languages and any(map(str.isalpha, texts[n])):
                     cosines = self.prototypes @ profile
-                    yield self.languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
-                else:
-                    yield UNDETERMINED, 0.0
+                    score = min(max(float(cosines.max()), 0.0), 1.0)
+                    found[n] = self.languages[cosines.argmax()], score
+        return iter(found)
+
+
+def _blocks_of_like_texts(texts: Sequence[str]) -> Iterator[list[int]]:
+    """The texts' positions, in blocks that are cheap to bundle. This never decides a result.
+
+    A text pays for the n-grams of all texts before it in its block. So texts go together by their
+    greatest letter, which tells scripts and accents apart, and the short ones of a block go first.
+    """
+    alphabets = (filter(str.isalpha, set(text[:_ALPHABET_CHARS])) for text in texts)
+    greatest = [max(alphabet, default="") for alphabet in alphabets]
+    by_alphabet = sorted(range(len(texts)), key=greatest.__getitem__)
+    for block in blocks(by_alphabet, lambda _: 1, _TEXTS_PER_BLOCK):
+        yield sorted(block, key=lambda n: len(texts[n]))
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -1,10 +1,16 @@
 import zlib
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 
 from tellerlake.llm import jobs, language
-from tellerlake.llm.language import ProfileEncoder, identify_languages, learn_languages
+from tellerlake.llm.language import (
+    LanguageModel,
+    ProfileEncoder,
+    identify_languages,
+    learn_languages,
+)
 from tests.llm.corpora import SYLLABLES, document, frame, odd_documents, prose, rows_of
 
 TRAINING = [document(n, prose(n, 80, lang), lang) for lang in SYLLABLES for n in range(8)]
@@ -31,6 +37,36 @@ def test_a_profile_is_the_sum_of_bound_letter_vectors(monkeypatch, gram_length):
     assert np.array_equal(encoder.profiles(texts, together=True), [expected.sum(axis=0)])
 
 
+@pytest.mark.parametrize("gram_length", [1, 3, 5])
+def test_counts_add_up_over_small_pieces_and_products(monkeypatch, gram_length):
+    monkeypatch.setattr(language, "_GRAMS_PER_PIECE", 11, raising=False)
+    monkeypatch.setattr(language, "_VECTORS_PER_PRODUCT", 7)
+    monkeypatch.setattr(language, "window_hashes", Mock(side_effect=language.window_hashes))
+    encoder = ProfileEncoder(dimensions=200, gram_length=gram_length)
+    texts = ["", "again " * 50, "".join(map(chr, range(1200))), "?", "again " * 50, "İ \u212a 漢"]
+
+    expected = np.array([plain_profile(encoder, text) for text in texts])
+    assert np.array_equal(encoder.profiles(texts), expected)
+    assert np.array_equal(encoder.profiles(texts, together=True), [expected.sum(axis=0)])
+    assert all(len(call.args[0]) < 11 + gram_length for call in language.window_hashes.mock_calls)
+
+
+def test_scripts_are_bundled_apart_and_answered_in_the_given_order(monkeypatch):
+    monkeypatch.setattr(language, "_TEXTS_PER_BLOCK", 4)
+    texts = [" ".join(prose(n, 90 - 10 * n, lang)) for n in range(8) for lang in ("en", "ru")]
+    encoder = ProfileEncoder()
+    model = LanguageModel(encoder, ("en", "ru"), language._unit_rows(encoder.profiles(texts[:2])))
+    with_odd = [*texts, *(row["text"] or "" for row in odd_documents())]
+
+    assert list(model.predict(with_odd)) == [next(model.predict([text])) for text in with_odd]
+
+    profiles = ProfileEncoder.profiles
+    with patch.object(ProfileEncoder, "profiles", autospec=True, side_effect=profiles) as bundled:
+        assert [lang for lang, _ in model.predict(texts)] == ["en", "ru"] * 8
+    scripts = [{text.isascii() for text in call.args[1]} for call in bundled.call_args_list]
+    assert scripts == [{True}, {True}, {False}, {False}]
+
+
 def test_the_whole_text_decides_and_not_its_start(spark):
     mixed = document(1, prose(50, 300, "en") + prose(51, 90_000, "ru"), lang="en")
     model = learn_languages(frame(spark, TRAINING))
